@@ -12,6 +12,11 @@ from stockstrata.lake import Lake
 from stockstrata.settings import REPORTING_DATE
 
 
+def dim_date(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the calendar, one row per day."""
+    return store_dimension(Lake(spark, landing_dir, warehouse_dir), dimensions.DATE)
+
+
 def dim_product(
     spark: SparkSession,
     landing_dir: str,
