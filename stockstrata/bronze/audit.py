@@ -49,44 +49,46 @@ def malformed_records(files: DataFrame) -> DataFrame:
     )
 
 
+def file_summaries(files: DataFrame) -> DataFrame:
+    """Replace the text of each packed file with its digest and, if it loads, its record count."""
+    records = F.filter(csv_text.body_lines(F.col("file_text")), csv_text.has_content)
+    summary = {
+        "digest": F.sha2("file_text", 256),
+        "record_count": F.when(is_loadable(), F.size(records)).cast("bigint"),
+    }
+    return files.withColumns(summary).drop("file_text")
+
+
 def file_audit(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report on every packed file: whether it loads, its records, and what it is a copy of.
 
-    The details go to the audit tables ``header_faults`` and ``malformed_records``.
+    The details go to the audit tables ``delivered_files``, ``malformed_records`` and
+    ``header_faults``. Copies are found by their digest, so no file text is shuffled.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    files, audit = lake.landing.packed_deliveries().files(), lake.warehouse.audit
-    details = {"header_faults": header_faults(files), "malformed_records": malformed_records(files)}
-    run_concurrently(spark, lambda name: audit[name].overwrite(details[name]), details)
+    packed, audit = lake.landing.packed_deliveries().files(), lake.warehouse.audit
+    details = {"delivered_files": file_summaries, "malformed_records": malformed_records}
+    files, malformed = run_concurrently(
+        spark, lambda name: audit.save(name, details[name](packed)), details
+    )
+    audit["header_faults"].overwrite(header_faults(files))
 
     surplus = F.col("field_count") - F.col("column_count")
-    malformed = audit["malformed_records"].read().groupBy("file_id")
-    faults = malformed.agg(
+    faults = malformed.groupBy("file_id").agg(
         F.count_if(surplus < 0).alias("short_records"),
         F.count_if(surplus > 0).alias("long_records"),
     )
-
-    # Copies are found by a digest, so that no file text is shuffled.
     same_file = ["source_root", "file_name", "digest"]
-    files = files.withColumn("digest", F.sha2("file_text", 256))
     originals = files.groupBy(*same_file).agg(
-        F.min(F.struct("arrived_ts", "file_id")).getField("file_id").alias("original_id")
+        F.min_by("file_id", F.struct("arrived_ts", "file_id")).alias("original_id")
     )
-    records = F.filter(csv_text.body_lines(F.col("file_text")), csv_text.has_content)
-    counted = files.select(
-        "file_id",
-        *same_file,
-        "status",
-        F.when(is_loadable(), F.size("columns")).alias("column_count"),
-        F.when(is_loadable(), F.size(records)).cast("bigint").alias("record_count"),
-    )
-    return lookup(counted.join(faults, "file_id", "left"), originals, same_file).select(
+    return lookup(files.join(faults, "file_id", "left"), originals, same_file).select(
         "file_id",
         "file_name",
         "status",
-        "column_count",
+        F.when(is_loadable(), F.size("columns")).alias("column_count"),
         "record_count",
         F.when(is_loadable(), or_zero("short_records")).alias("short_records"),
         F.when(is_loadable(), or_zero("long_records")).alias("long_records"),

@@ -41,10 +41,12 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
 
 
+def with_shorthands_expanded(sql: str) -> str:
+    """Write out the cleaning rules and date conversions that a statement names."""
+    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), sql)
+
+
 @cache
 def _texts() -> dict[str, str]:
-    def expand(call: re.Match[str]) -> str:
-        return _SHORTHANDS[call[1]].replace("@", call[2])
-
     files = Path(__file__).parent.glob("*/sql/*.sql")
-    return {file.stem: _SHORTHAND_CALL.sub(expand, file.read_text("utf-8")) for file in files}
+    return {file.stem: with_shorthands_expanded(file.read_text("utf-8")) for file in files}

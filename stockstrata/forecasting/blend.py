@@ -45,7 +45,9 @@ def fit_ridge(
     ]
     system = examples.groupBy(group).agg(F.count("*").alias("train_count"), *sums)
     for pivot, pivot_equation in enumerate(equations):
-        unit = [F.col(pivot_equation)[j] / F.col(pivot_equation)[pivot] for j in range(len(terms))]
+        # No pivot is truly below the penalty, but with huge, equal features rounding makes it so.
+        divisor = F.greatest(F.col(pivot_equation)[pivot], F.lit(penalty))
+        unit = [F.col(pivot_equation)[j] / divisor for j in range(len(terms))]
         reduced = {
             name: F.array(*(F.col(name)[j] - F.col(name)[pivot] * by for j, by in enumerate(unit)))
             for name in equations

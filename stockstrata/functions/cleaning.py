@@ -5,7 +5,7 @@ No rule raises, with or without ANSI mode: a value that can't be read becomes nu
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ QUANTITY_TYPE = "decimal(18,4)"
 # The exponent is bounded because scaling by an absurd one would stall a task.
 _NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,5})?\s*\z"
 _DAY = r"\A(?!0000)[0-9]{8}\z"
-_MONTH = r"\A(?!0000)[0-9]{6}\z"
+_MONTH = r"\A(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])\z"
 
 
 def text(value: Column) -> Column:
@@ -45,7 +45,9 @@ def supplier_number(value: Column) -> Column:
 
 def number(value: Column) -> Column:
     """Read a quantity or price, rounding half away from zero to four places."""
-    return F.when(value.rlike(_NUMBER), value.try_cast(QUANTITY_TYPE))
+    # Most values hold nothing but digits and a point, which is quicker to test than the pattern.
+    is_plain = F.ltrim(value, F.lit("0123456789.")) == ""
+    return F.when(is_plain | value.rlike(_NUMBER), value.try_cast(QUANTITY_TYPE))
 
 
 def whole_number(value: Column) -> Column:
@@ -61,9 +63,25 @@ def day(value: Column) -> Column:
 
 def month(value: Column) -> Column:
     """Read a yyyyMM period as the first day of its month."""
-    iso = F.concat_ws("-", value.substr(1, 4), value.substr(5, 2))
-    return F.when(value.rlike(_MONTH), iso.try_cast("date"))
+    year, month_number = whole_number(value.substr(1, 4)), whole_number(value.substr(5, 2))
+    return F.when(value.rlike(_MONTH), F.make_date(year, month_number, F.lit(1)))
+
+
+def computed_once(columns: Sequence[Column]) -> Column:
+    """Wrap named columns for a ``select``, so that each is computed once per row.
+
+    Spark moves a filter below a projection by pasting the projected expression into it wherever
+    the column is mentioned, so a test on a date key would parse the date a dozen times. It moves
+    no filter below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
 
 
 # The rules that can reject a value.
 PARSING_RULES = (number, whole_number, day, month)
+
+# The rules that yield dates and fiscal periods, which most reports filter on.
+PERIOD_RULES = (whole_number, day, month)
+
+# The rules whose values all start with the same run of zeros.
+PADDING_RULES = (material_number, supplier_number)

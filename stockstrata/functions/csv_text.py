@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_THROUGH_HEADER = r"\A\uFEFF?(?:[^\S\n]*+\n)*+([^\n]*?)(?:\r?\n|\z)"
+BYTE_ORDER_MARK = "\ufeff"
+
+_THROUGH_HEADER = rf"\A{BYTE_ORDER_MARK}?(?:[^\S\n]*+\n)*+([^\n]*?)(?:\r?\n|\z)"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _NEXT_FIELD = rf',((?:"{_INSIDE_QUOTES})?[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'

@@ -39,11 +39,27 @@ def in_calendar(day: str, until: date = CALENDAR_END) -> Column:
     return F.col(day).between(date_literal(CALENDAR_START), date_literal(until))
 
 
+def in_last_months(day: str, months: int, until: date) -> Column:
+    """Test whether a date column lies in the month of ``until`` or in those just before it."""
+    last = date_literal(until)
+    return F.col(day).between(F.add_months(F.trunc(last, "month"), 1 - months), F.last_day(last))
+
+
 def month_index(day: Column | str) -> Column:
     """Number months consecutively, so that differences count calendar months."""
     return F.year(day) * 12 + F.month(day)
 
 
+def months_between_keys(later: str, earlier: str) -> Column:
+    """Return the calendar months from one date key column to another."""
+
+    def months(key: str) -> Column:
+        year_month = (F.col(key) / 100).cast("int")
+        return (year_month / 100).cast("int") * 12 + year_month % 100
+
+    return months(later) - months(earlier)
+
+
 def fiscal_month(year: str, period: str) -> Column:
     """Return the first day of the month that a fiscal period names; special periods name none."""
     is_month = F.col(year).between(1000, 9999) & F.col(period).between(1, 12)

@@ -25,7 +25,7 @@ def product_versions(mara: DataFrame) -> DataFrame:
     attributes = F.struct(*PRODUCT_ATTRIBUTES)
     next_start = F.lead("effective_from_date").over(timeline)
     spans = (
-        current.latest_versions(daily, ["matnr", "effective_from_date"])
+        current.latest_versions(daily, MARA, "effective_from_date")
         .select(
             *current.unpacked(MARA, ["matnr", *PRODUCT_ATTRIBUTES], silver.MARA.as_stored),
             "effective_from_date",

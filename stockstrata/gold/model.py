@@ -108,6 +108,11 @@ class Fact:
         return self.dimensions if dimensions is None else dimensions
 
 
+def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
+    """Return the dimensions that any of the facts refers to, each once."""
+    return list(dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions))
+
+
 def resolve_keys(rows: DataFrame, dimensions: Iterable[Dimension], lake: Lake) -> DataFrame:
     """Add the surrogate key of each dimension by natural key, never adding or dropping a row."""
     for dimension in dimensions:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.measures import or_zero, total
-from stockstrata.gold.model import DATE_KEY, Dimension, Fact
+from stockstrata.gold.model import DATE_KEY, Dimension, Fact, dimensions_of
 from stockstrata.lake import Lake
 from stockstrata.session import run_concurrently
 
@@ -44,25 +44,29 @@ def store_facts(lake: Lake, facts: Sequence[Fact]) -> None:
     run_concurrently(lake.spark, overwrite, facts)
 
 
-def store_missing(lake: Lake, facts: Sequence[Fact]) -> None:
-    """Store those of the facts that the warehouse lacks, and the dimensions that these need."""
+def store_missing(lake: Lake, tables: Sequence[Dimension | Fact]) -> None:
+    """Store those of the tables that the warehouse lacks, and the dimensions that they need."""
     gold = lake.warehouse.gold
-    missing = [fact for fact in facts if not gold[fact.name].exists()]
-    needed = dict.fromkeys(dimension for fact in missing for dimension in fact.dimensions)
+    facts = [each for each in tables if isinstance(each, Fact) and not gold[each.name].exists()]
+    named = [each for each in tables if isinstance(each, Dimension)]
+    needed = dict.fromkeys([*named, *dimensions_of(facts)])
     store_dimensions(lake, [each for each in needed if not gold[each.name].exists()])
-    store_facts(lake, missing)
+    store_facts(lake, facts)
 
 
 def stored_gold(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None, facts: Sequence[Fact]
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None,
+    tables: Sequence[Dimension | Fact],
 ) -> Lake:
-    """Open a lake for a job that works on stored facts.
+    """Open a lake for a job that works on stored gold tables.
 
-    A given warehouse is taken as it is. Without one, the facts are first built in a new one.
+    A given warehouse is taken as it is. Without one, the tables are first built in a new one.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
     if warehouse_dir is None:
-        store_missing(lake, facts)
+        store_missing(lake, tables)
     return lake
 
 

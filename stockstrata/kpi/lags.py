@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstrata.functions.dates import in_calendar, month_index, month_of_key
+from stockstrata.functions.dates import in_calendar, month_index, months_between_keys
 from stockstrata.functions.measures import (
     absolute_error,
     accuracy,
@@ -35,7 +35,7 @@ _CELL = ["material", "market", "target_date"]
 
 def snapshot_lag() -> Column:
     """Return the calendar months from issue to target, for rows of the snapshot fact."""
-    return month_index(month_of_key(DATE_KEY)) - month_index(month_of_key("snapshot_key"))
+    return months_between_keys(DATE_KEY, "snapshot_key")
 
 
 def lag_analysis(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stockstrata.kpi.demand import PERIOD
-from stockstrata.kpi.semantic_model import Filters, evaluate
+from stockstrata.kpi.semantic_model import Filters, Span, evaluate
 from stockstrata.lake import Lake
 from stockstrata.settings import CALENDAR_END, CALENDAR_START
 
@@ -35,9 +35,10 @@ def any_grain(
     measures: Sequence[str] = HEADLINE_MEASURES,
     grain: Sequence[str] = (PERIOD, "matkl"),
     filters: Filters = WHOLE_CALENDAR,
+    span: Span | None = None,
 ) -> DataFrame:
     """Evaluate any measures at any grain; by default all facts by month and material group."""
-    return evaluate(Lake(spark, landing_dir, warehouse_dir), measures, grain, filters)
+    return evaluate(Lake(spark, landing_dir, warehouse_dir), measures, grain, filters, span)
 
 
 def sales_history(
@@ -78,3 +79,21 @@ def actual_versus_forecast(
     """Return the monthly trend lines of sales and both forecasts for each material type."""
     measures = ["total_sales_history", "forecast_consensus", "forecast_ibp"]
     return any_grain(spark, landing_dir, warehouse_dir, measures, [PERIOD, "mtart"])
+
+
+def spend_to_date(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Return what was ordered from each supplier in each currency since January, month by month."""
+    measures = ["order_quantity", "order_value", "delivered_share"]
+    grain = ["supplier_id", "currency_code", PERIOD]
+    return any_grain(spark, landing_dir, warehouse_dir, measures, grain, span="ytd")
+
+
+def trailing_defect_rate(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, months: int = 3
+) -> DataFrame:
+    """Return the defect rate of each plant and material group over its last few months."""
+    measures = ["inspection_lot_qty", "defective_qty", "defect_rate"]
+    grain = ["plant_code", "matkl", PERIOD]
+    return any_grain(spark, landing_dir, warehouse_dir, measures, grain, span=months)

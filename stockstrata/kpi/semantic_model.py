@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockstrata.functions.dates import month_index
 from stockstrata.functions.measures import accuracy, or_zero, ratio
 from stockstrata.gold import dimensions, facts
 from stockstrata.gold.model import Dimension, Fact
 from stockstrata.kpi.demand import PERIOD
 from stockstrata.kpi.lags import snapshot_lag
 from stockstrata.lake import Lake
+from stockstrata.operators import time_series
 from stockstrata.operators.combine import stack
 from stockstrata.operators.lookup import lookup
 
 Filters = Mapping[str, Collection[object]]
 
+# The months that a row totals: those of its year so far, or a number of trailing ones.
+Span = Literal["ytd"] | int
+
 
 @dataclass(frozen=True)
 class Sum:
@@ -107,7 +113,11 @@ ATTRIBUTES = {name: owner for owner, names in _DIMENSION_ATTRIBUTES.items() for
 
 
 def evaluate(
-    lake: Lake, measures: Sequence[str], grain: Sequence[str] = (), filters: Filters | None = None
+    lake: Lake,
+    measures: Sequence[str],
+    grain: Sequence[str] = (),
+    filters: Filters | None = None,
+    span: Span | None = None,
 ) -> DataFrame:
     """Return measures for each combination of the grain's attributes that any of their facts has.
 
@@ -119,6 +129,7 @@ def evaluate(
         measures: Names from ``SUMS`` and ``FORMULAS``.
         grain: Names from ``ATTRIBUTES``; none for one grand total.
         filters: The values to keep of any attributes.
+        span: The months, of those that pass the filters, that each row of a monthly grain totals.
 
     Raises:
         ValueError: If a name is unknown, or a measure has no meaning at that grain.
@@ -141,7 +152,31 @@ def evaluate(
         FORMULAS[name].function(*FORMULAS[name].inputs).alias(name) if name in FORMULAS else name
         for name in measures
     ]
-    return stack(contributions).groupBy(*grain).agg(*totals).select(*grain, *results)
+    rows = stack(contributions).groupBy(*grain).agg(*totals)
+    if span is not None:
+        rows = _accumulated(rows, grain, sums, span)
+    return rows.select(*grain, *results)
+
+
+def _accumulated(
+    months: DataFrame, grain: Sequence[str], sums: Mapping[str, Sum], span: Span
+) -> DataFrame:
+    """Replace each monthly sum with its total over the span."""
+    if span != "ytd" and not (isinstance(span, int) and span > 0):
+        raise ValueError(f'a span is "ytd" or a number of months, not {span!r}')
+    if PERIOD not in grain or "calendar_date" in grain:
+        raise ValueError(f"a span needs {PERIOD} as the finest date in the grain")
+    for name, each in sums.items():
+        if each.needs == PERIOD:
+            raise ValueError(f"{name} can't be added across values of {PERIOD}")
+    series = [name for name in grain if ATTRIBUTES[name] is not dimensions.DATE]
+    window = (
+        time_series.year_to_date(series, PERIOD)
+        if span == "ytd"
+        else time_series.trailing(series, "month", span)
+    )
+    numbered = months.withColumn("month", month_index(PERIOD))
+    return numbered.withColumns({name: F.sum(name).over(window) for name in sums})
 
 
 def _sums_behind(measures: Sequence[str]) -> dict[str, Sum]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from datetime import date, datetime
 from typing import TYPE_CHECKING
 
@@ -48,6 +48,7 @@ class Lake:
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.run_date = run_date
         self._loads: Column | None = None
+        self._plans: dict[Hashable, DataFrame] = {}
 
     def loaded_before(self, cutoff: datetime) -> Lake:
         """Return a view whose raw and silver tables know only the loads before a point in time."""
@@ -67,12 +68,14 @@ class Lake:
         stored = self.warehouse.silver[table.name]
         if self._loads is None and stored.exists():
             return stored.read().select(*columns or "*")
-        return table.build(self.raw(table.source), columns)
+        return self._derived((table, columns), lambda: table.build(self.raw(table.source), columns))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """Return a dimension, with its unknown member."""
         stored = self.warehouse.gold[dimension.name]
-        return stored.read() if stored.exists() else dimension.build(self)
+        if stored.exists():
+            return stored.read()
+        return self._derived(dimension, lambda: dimension.build(self))
 
     def fact(self, fact: Fact, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
         """Return a fact with the surrogate keys of all its dimensions, or of the given ones."""
@@ -81,6 +84,12 @@ class Lake:
             return stored.read().select(*fact.columns(dimensions))
         return fact.build(self, dimensions)
 
+    def _derived(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """Plan a table once, however many facts refer to it."""
+        if key not in self._plans:
+            self._plans[key] = build()
+        return self._plans[key]
+
     def _csv(self, source: Source) -> DataFrame:
         stored = self.warehouse.bronze[source.name]
         if stored.exists():
@@ -94,4 +103,5 @@ class Lake:
     def _only_loads(self, condition: Column) -> Lake:
         view = copy.copy(self)
         view._loads = condition if self._loads is None else self._loads & condition
+        view._plans = {}
         return view

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.measures import or_zero, ratio
@@ -15,6 +15,7 @@ from stockstrata.layout.files import TARGET_FILE_BYTES, footprints, rewrite, row
 from stockstrata.operators.combine import stack
 from stockstrata.operators.keys import KEY_BITS
 from stockstrata.operators.lookup import lookup
+from stockstrata.operators.running import with_running_total
 from stockstrata.storage.table import Table
 
 PURCHASE_ORDER_KEYS = ("product_key", "supplier_key", "location_key")
@@ -89,7 +90,14 @@ def file_skipping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = rows.select(F.input_file_name().alias("file"), *keys).unpivot(
         "file", list(keys), "key_column", "key"
     )
-    ranks = _ranks(values.select("key_column", "key").dropna().distinct())
+    ranks = with_running_total(
+        values.select("key_column", "key").dropna().distinct(),
+        "rank",
+        group=["key_column"],
+        order=F.col("key"),
+        value=F.lit(1),
+        bucket=_leading_bits("key", _RANK_BUCKET_BITS),
+    )
     files = values.groupBy("key_column", "file").agg(
         F.min("key").alias("least"), F.max("key").alias("greatest"), F.count("*").alias("rows")
     )
@@ -105,16 +113,6 @@ def file_skipping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return report.withColumn("skipped_share", ratio("mean_files_skipped", "file_count"))
 
 
-def _ranks(values: DataFrame) -> DataFrame:
-    """Number the distinct keys of each column in order, bucket by bucket to avoid one big sort."""
-    bucket = ["key_column", "bucket"]
-    bucketed = values.withColumn("bucket", _leading_bits("key", _RANK_BUCKET_BITS))
-    through = F.sum("count").over(Window.partitionBy("key_column").orderBy("bucket"))
-    offsets = bucketed.groupBy(*bucket).count().withColumn("offset", through - F.col("count"))
-    rank = F.col("offset") + F.row_number().over(Window.partitionBy(*bucket).orderBy("key"))
-    return bucketed.join(offsets, bucket).select("key_column", "key", rank.alias("rank"))
-
-
 def cluster_purchase_orders(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -33,8 +33,8 @@ RETENTION_HOURS = 168
 def optimize(lake: Lake, retention_hours: float = RETENTION_HOURS) -> DataFrame:
     """Compact and cluster the facts in one rewrite, then refresh statistics and expire old files.
 
-    The audit table ``expired_folders`` lists the gold folders past their retention, and whether
-    each was removed or is left to the storage's lifecycle rules.
+    The audit table ``expired_folders`` lists the folders of all layers that are past their
+    retention, and whether each was removed or is left for the storage's owner to remove.
     """
     warehouse = lake.warehouse
 
@@ -49,11 +49,12 @@ def optimize(lake: Lake, retention_hours: float = RETENTION_HOURS) -> DataFrame:
     reports = run_concurrently(lake.spark, rearrange, CLUSTER_KEYS)
     refresh_statistics(warehouse)
     expired = [
-        (table.name, *outcome)
-        for table in warehouse.gold.tables()
+        (layer.name, table.name, *outcome)
+        for layer in warehouse.layers
+        for table in layer.tables()
         for outcome in table.expire(timedelta(hours=retention_hours)).items()
     ]
-    schema = "table_name string, path string, removed boolean"
+    schema = "layer string, table_name string, path string, removed boolean"
     warehouse.audit["expired_folders"].overwrite(literal_rows(lake.spark, expired, schema))
     return stack(reports)
 

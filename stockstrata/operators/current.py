@@ -6,11 +6,12 @@ stored columns from left to right with nulls first, so the choice never depends
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockstrata.functions.cleaning import PADDING_RULES, PERIOD_RULES, computed_once
 from stockstrata.settings import LOADED_AT
 from stockstrata.sources.definitions import Source
 
@@ -30,32 +31,36 @@ def version(source: Source, columns: Collection[str]) -> Column:
 
 def versions(raw: DataFrame, source: Source, columns: Collection[str]) -> DataFrame:
     """Return the cleaned grain and the ``VERSION`` of every raw row."""
-    return raw.select(*source.cleaned(*source.grain), version(source, columns).alias(VERSION))
+    grain = _projection(source, {name: source.clean(name) for name in source.grain})
+    return raw.select(*grain, version(source, columns).alias(VERSION))
 
 
-def latest_versions(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Keep the smallest ``VERSION`` of each grain; null equals null.
+def latest_versions(rows: DataFrame, source: Source, *within: str) -> DataFrame:
+    """Keep the smallest ``VERSION`` of each grain and value of ``within``; null equals null.
 
     As an aggregate, this reduces a much-repeated grain inside every task before the shuffle.
     Spark sorts by the grouping columns to do so. Zero-padded keys all start alike, so their hash
-    goes first, which lets most comparisons end at the sort prefix.
+    goes first, which lets most comparisons end at the sort prefix. Document numbers need no hash,
+    and without it a following join on the same grain needs no shuffle.
     """
-    groups = rows.groupBy(F.xxhash64(*grain), *grain)
-    return groups.agg(F.min(VERSION).alias(VERSION)).select(*grain, VERSION)
+    keys = [*source.grain, *within]
+    is_padded = source.columns[keys[0]] in PADDING_RULES
+    groups = rows.groupBy(F.xxhash64(*keys), *keys) if is_padded else rows.groupBy(*keys)
+    return groups.agg(F.min(VERSION).alias(VERSION)).select(*keys, VERSION)
 
 
 def unpacked(
     source: Source, columns: Sequence[str], as_stored: Collection[str] = ()
 ) -> list[Column]:
-    """Return the columns of versioned rows, cleaned unless named in ``as_stored``."""
+    """Select columns of versioned rows, cleaned unless named in ``as_stored``; periods go last."""
 
     def value(name: str) -> Column:
-        if name in source.grain:
-            return F.col(name)
         stored = F.col(f"{VERSION}.{name}")
         return stored if name in as_stored else source.columns[name](stored)
 
-    return [value(name).alias(name) for name in columns]
+    grain = [F.col(name) for name in columns if name in source.grain]
+    values = {name: value(name) for name in columns if name not in source.grain}
+    return [*grain, *_projection(source, values)]
 
 
 def loaded_at() -> Column:
@@ -67,5 +72,17 @@ def current_rows(
     raw: DataFrame, source: Source, columns: Sequence[str], as_stored: Collection[str] = ()
 ) -> DataFrame:
     """Return the given columns of the current row of every cleaned grain."""
-    latest = latest_versions(versions(raw, source, columns), source.grain)
+    latest = latest_versions(versions(raw, source, columns), source)
     return latest.select(*unpacked(source, columns, as_stored))
+
+
+def all_rows(raw: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
+    """Return the given columns of every row, cleaned, repeats and superseded rows included."""
+    return raw.select(*_projection(source, {name: source.clean(name) for name in columns}))
+
+
+def _projection(source: Source, values: Mapping[str, Column]) -> list[Column]:
+    plain, periods = [], []
+    for name, value in values.items():
+        (periods if source.columns[name] in PERIOD_RULES else plain).append(value.alias(name))
+    return [*plain, computed_once(periods)] if periods else plain

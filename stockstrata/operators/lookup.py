@@ -28,7 +28,8 @@ def lookup(
         rows: The many side.
         table: The one side.
         on: The key columns, named alike on both sides.
-        how: ``left`` keeps rows without a match, ``inner`` drops them, ``anti`` keeps only them.
+        how: ``left`` keeps rows without a match, ``inner`` and ``semi`` drop them, and ``anti``
+            keeps only them.
         null_matches: Whether null equals null. By default a null key refers to nothing.
     """
     theirs = {name: f"looked_up_{name}" for name in on}

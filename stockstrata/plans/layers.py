@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,26 +16,33 @@ from stockstrata.operators.combine import count_rows, stack
 from stockstrata.session import run_concurrently
 from stockstrata.settings import REPORTING_DATE
 from stockstrata.silver.model import SilverTable
-from stockstrata.silver.tables import CORE_TABLES, OPTIONAL_TABLES
+from stockstrata.silver.tables import CORE_TABLES, GOLD_INPUTS, OPTIONAL_TABLES
 
 
 def store_silver(lake: Lake) -> None:
     """Overwrite the core silver tables, and any optional one that has been stored before."""
-    silver = lake.warehouse.silver
-
-    def overwrite(table: SilverTable) -> None:
-        silver[table.name].overwrite(table.build(lake.raw(table.source)))
-
-    stored_before = [table for table in OPTIONAL_TABLES if silver[table.name].exists()]
-    run_concurrently(lake.spark, overwrite, [*CORE_TABLES, *stored_before])
+    stored_before = [each for each in OPTIONAL_TABLES if lake.warehouse.silver[each.name].exists()]
+    _overwrite_silver(lake, [*CORE_TABLES, *stored_before])
 
 
 def store_gold(lake: Lake) -> None:
-    """Overwrite all dimensions, then all facts, resolved against those stored dimensions."""
+    """Overwrite all dimensions, then all facts, resolved against those stored dimensions.
+
+    Most silver tables feed several gold tables, so any that is missing is stored first.
+    """
+    missing = [each for each in GOLD_INPUTS if not lake.warehouse.silver[each.name].exists()]
+    _overwrite_silver(lake, missing)
     store_dimensions(lake, DIMENSIONS)
     store_facts(lake, FACTS)
 
 
+def _overwrite_silver(lake: Lake, tables: Sequence[SilverTable]) -> None:
+    def overwrite(table: SilverTable) -> None:
+        lake.warehouse.silver[table.name].overwrite(table.build(lake.raw(table.source)))
+
+    run_concurrently(lake.spark, overwrite, tables)
+
+
 def build_silver(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks that follow a quantity or a value from one layer to the next."""
+"""Checks that follow a quantity or a value from one layer or source to another."""
 
 from __future__ import annotations
 
@@ -13,8 +13,8 @@ from stockstrata.gold.fact_rows import present_stock
 from stockstrata.gold.model import DATE_KEY
 from stockstrata.lake import Lake
 from stockstrata.operators import current
-from stockstrata.operators.combine import drill_across
-from stockstrata.silver.tables import MBEW
+from stockstrata.operators.combine import drill_across, stack
+from stockstrata.silver.tables import CKMLCR, MBEW, MBEWH
 from stockstrata.sources.definitions import DEMAND_ACTUAL
 
 
@@ -84,3 +84,38 @@ def valuation_fanout(
         or_zero(F.sum(own_value)).alias("value_by_plant"),
     )
     return materials.where(F.col("stock_rows") > 0)
+
+
+def ledger_reconciliation(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare the standard prices of the material ledger and the price history, by area and year.
+
+    Stock is valued from the history while accounting books from the ledger, so the two must agree
+    for each material and period. Prices are compared per unit, as they may be quoted for different
+    quantities; a pair in which either has none is ``unpriced``.
+    """
+    lake = Lake(spark, landing_dir, warehouse_dir)
+    period = ["matnr", "valuation_area", "fiscal_year", "fiscal_period"]
+    quotes = [
+        lake.silver(table, *table.grain, "stprs", "peinh")
+        .toDF(*period, f"{name}_price", f"{name}_units")
+        .withColumn(f"in_{name}", F.lit(True))
+        for name, table in (("ledger", CKMLCR), ("history", MBEWH))
+    ]
+    rows = stack(quotes).dropna(subset=period)
+    sides = (F.max(name).alias(name) for name in rows.columns if name not in period)
+    pairs = rows.groupBy(*period).agg(*sides)
+    agrees = F.when(
+        (F.col("ledger_units") != 0) & (F.col("history_units") != 0),
+        F.col("ledger_price") * F.col("history_units")
+        == F.col("history_price") * F.col("ledger_units"),
+    )
+    in_both = F.col("in_ledger") & F.col("in_history")
+    return pairs.groupBy("valuation_area", "fiscal_year").agg(
+        F.count_if(agrees).alias("agreeing"),
+        F.count_if(~agrees).alias("differing"),
+        F.count_if(in_both & F.isnull(agrees)).alias("unpriced"),
+        F.count_if(F.isnull("in_history")).alias("only_in_ledger"),
+        F.count_if(F.isnull("in_ledger")).alias("only_in_history"),
+    )

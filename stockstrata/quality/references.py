@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.measures import or_zero
 from stockstrata.gold.dimensions import DATE, DIMENSIONS
 from stockstrata.gold.facts import FACTS
-from stockstrata.gold.model import DATE_KEY, Dimension, Fact
+from stockstrata.gold.model import DATE_KEY, Dimension, Fact, dimensions_of
 from stockstrata.gold.store import stored_gold
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows, stack
@@ -65,7 +65,7 @@ def unmatched_keys(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """List the codes behind the null surrogate keys of every fact, for master data to repair."""
-    lake = Lake(spark, landing_dir, warehouse_dir)
+    lake = stored_gold(spark, landing_dir, warehouse_dir, dimensions_of(FACTS))
     misses = stack(_misses(lake.fact(fact), fact) for fact in FACTS)
     return misses.groupBy(*misses.columns).agg(F.count("*").alias("row_count"))
 
@@ -96,7 +96,7 @@ def relationships(
     """
     lake = stored_gold(spark, landing_dir, warehouse_dir, FACTS)
     links = [(fact, dimension) for fact in FACTS for dimension in fact.dimensions]
-    dimensions = dict.fromkeys(dimension for _, dimension in links)
+    dimensions = dimensions_of(FACTS)
     members = _key_usage({each.name: lake.dimension(each).select(each.key) for each in dimensions})
     one_side = members.groupBy("key_column").agg(
         F.sum("rows").alias("member_count"), F.count_if(F.col("rows") > 1).alias("duplicate_keys")

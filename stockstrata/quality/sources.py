@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions import cleaning
-from stockstrata.functions.measures import amount, or_zero, total
+from stockstrata.functions.measures import amount, any_null, or_zero, total
 from stockstrata.lake import Lake
 from stockstrata.operators import current
 from stockstrata.operators.combine import literal_rows, stack
+from stockstrata.operators.lookup import lookup
 from stockstrata.operators.profile import summary_rows
 from stockstrata.settings import LOADED_AT
 from stockstrata.sources.definitions import (
@@ -29,27 +30,34 @@ def source_grain(
     column outside the grain, since then the choice of the current row matters.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    rows = stack(_grain_and_content(lake.raw(source), source) for source in LANDED_SOURCES)
-    grains = rows.groupBy("source_name", "grain").agg(
-        F.count("*").alias("rows"), F.count_distinct("content").alias("versions")
-    )
+    grains = stack(_grains(lake.raw(source), source) for source in LANDED_SOURCES)
     findings = grains.groupBy("source_name").agg(
         F.sum("rows").alias("row_count"),
         F.count("*").alias("grain_count"),
         F.count_if(F.col("rows") > 1).alias("repeated_grains"),
-        F.count_if(F.col("versions") > 1).alias("conflicting_grains"),
-        F.count_if(F.exists("grain", F.isnull)).alias("null_grains"),
+        F.count_if("conflicts").alias("conflicting_grains"),
+        F.count_if("has_null").alias("null_grains"),
         F.max("rows").alias("largest_group"),
     )
     names = literal_rows(spark, [[source.name] for source in LANDED_SOURCES], "source_name string")
     return names.join(findings, "source_name", "left").fillna(0)
 
 
-def _grain_and_content(raw: DataFrame, source: Source) -> DataFrame:
-    return raw.select(
-        F.lit(source.name).alias("source_name"),
-        F.array(*(source.clean(name).cast("string") for name in source.grain)).alias("grain"),
-        F.array(*(name for name in source.columns if name not in source.grain)).alias("content"),
+def _grains(raw: DataFrame, source: Source) -> DataFrame:
+    """Return one row per grain. Rows are compared by a 64-bit digest, so no text is shuffled."""
+    content = [name for name in source.columns if name not in source.grain]
+    # A hash passes over nulls, so their places go into it as well.
+    digest = F.xxhash64(*content, *map(F.isnull, content))
+    return (
+        raw.select(*source.cleaned(*source.grain), digest.alias("digest"))
+        .groupBy(*source.grain)
+        .agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("conflicts"))
+        .select(
+            F.lit(source.name).alias("source_name"),
+            "rows",
+            "conflicts",
+            any_null(source.grain).alias("has_null"),
+        )
     )
 
 
@@ -141,22 +149,24 @@ def snapshot_duplicates(
 ) -> DataFrame:
     """List the forecasts that were loaded more than once, and how much they inflate the totals.
 
-    The snapshot fact keeps every row, so each of these overstates the forecast at its lag.
+    The snapshot fact keeps every row, so each of these overstates the forecast at its lag. Few
+    grains repeat, so a first pass shuffles nothing but hashes to find the rows worth comparing.
     """
     source, forecast = DEMAND_FORECAST_SNAPSHOT, "consensus_forecast"
-    rows = Lake(spark, landing_dir, warehouse_dir).raw(source)
-    values = rows.groupBy(*source.cleaned(*source.grain), source.clean(forecast).alias("value")).agg(
-        F.count("*").alias("rows"),
-        F.min(current.version(source, [forecast])).alias(current.VERSION),
-    )
-    current_value = cleaning.number(F.min(current.VERSION)[forecast])
+    raw = Lake(spark, landing_dir, warehouse_dir).raw(source)
+    rows = current.versions(raw, source, [forecast]).withColumn("hash", F.xxhash64(*source.grain))
+    suspects = rows.groupBy("hash").count().where(F.col("count") > 1)
+    value = cleaning.number(F.col(current.VERSION)[forecast])
     return (
-        values.groupBy(*source.grain)
+        lookup(rows, suspects, ["hash"], how="semi")
+        .groupBy(*source.grain, value.alias("value"))
+        .agg(F.count("*").alias("rows"), F.min(current.VERSION).alias(current.VERSION))
+        .groupBy(*source.grain)
         .agg(
             F.sum("rows").alias("row_count"),
             F.count("value").alias("distinct_values"),
             total(F.col("value") * F.col("rows")).alias("total_qty"),
-            amount(current_value).alias("current_qty"),
+            amount(F.min_by("value", current.VERSION)).alias("current_qty"),
         )
         .where(F.col("row_count") > 1)
         .withColumn("excess_qty", F.col("total_qty") - F.col("current_qty"))

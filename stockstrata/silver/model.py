@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.operators.current import current_rows
+from stockstrata.operators.current import all_rows, current_rows
 from stockstrata.sources.definitions import Source
 
 
@@ -45,6 +45,12 @@ class CleansedTable:
     as_stored: tuple[str, ...] = ()
     keep_repeats: bool = False
 
+    @property
+    def grain(self) -> tuple[str, ...]:
+        """The grain of the source, under the table's column names."""
+        renamed = {how.inputs[0]: name for name, how in self.derived.items() if not how.formula}
+        return tuple(renamed.get(name, name) for name in self.source.grain)
+
     def build(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Return the table for raw rows. Asking for fewer columns reads and shuffles fewer."""
         outputs = {
@@ -52,7 +58,7 @@ class CleansedTable:
         }
         inputs = list(dict.fromkeys(name for how in outputs.values() for name in how.inputs))
         if self.keep_repeats:
-            rows = raw.select(*self.source.cleaned(*inputs))
+            rows = all_rows(raw, self.source, inputs)
         else:
             rows = current_rows(raw, self.source, inputs, self.as_stored)
         return rows.select(*(how.value().alias(name) for name, how in outputs.items()))
@@ -65,6 +71,7 @@ class ReshapedTable:
     name: str
     source: Source
     reshape: Callable[[DataFrame], DataFrame]
+    grain: tuple[str, ...]
 
     def build(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Return the table, or some of its columns, for raw rows."""

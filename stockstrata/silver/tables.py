@@ -42,7 +42,9 @@ MARD = _grain_and(sources.MARD, *LOOSE_STOCK)
 MCHB = _grain_and(sources.MCHB, *BATCH_STOCK)
 MARDH = _grain_and(sources.MARDH, *LOOSE_STOCK)
 MCHBH = _grain_and(sources.MCHBH, *BATCH_STOCK)
-MARCH_AGG = ReshapedTable("march_agg", sources.MARCH, reshape.in_transit_by_period)
+MARCH_AGG = ReshapedTable(
+    "march_agg", sources.MARCH, reshape.in_transit_by_period, ("matnr", "werks", "lfgja", "lfmon")
+)
 MBEW = _grain_and(
     sources.MBEW,
     *("stprs", "peinh", "effective_unit_cost"),
@@ -60,15 +62,17 @@ EKPO = _grain_and(
     as_stored=("werks", "lgort", "meins", "aedat"),
 )
 EKET = _grain_and(sources.EKET, "eindt", "menge")
-EKET_AGG = ReshapedTable("eket_agg", sources.EKET, reshape.schedule_by_item)
+EKET_AGG = ReshapedTable("eket_agg", sources.EKET, reshape.schedule_by_item, EKPO.grain)
 EKBE = _grain_and(sources.EKBE, "bwart", "shkzg", "budat", "menge")
-EKBE_AGG = ReshapedTable("ekbe_agg", sources.EKBE, reshape.delivered_by_item)
-EKBE_NET = ReshapedTable("ekbe_net", sources.EKBE, reshape.net_receipts_by_item)
+EKBE_AGG = ReshapedTable("ekbe_agg", sources.EKBE, reshape.delivered_by_item, EKPO.grain)
+EKBE_NET = ReshapedTable("ekbe_net", sources.EKBE, reshape.net_receipts_by_item, EKPO.grain)
 
 # Quality inspection
 QALS = CleansedTable("qals", sources.QALS, tuple(sources.QALS.columns))
-QAVE_AGG = ReshapedTable("qave_agg", sources.QAVE, reshape.decisions_by_lot)
-LATEST_DECISION = ReshapedTable("latest_decision", sources.QAVE, reshape.standing_decisions)
+QAVE_AGG = ReshapedTable("qave_agg", sources.QAVE, reshape.decisions_by_lot, QALS.grain)
+LATEST_DECISION = ReshapedTable(
+    "latest_decision", sources.QAVE, reshape.standing_decisions, QALS.grain
+)
 
 # Demand planning
 DEMAND_ACTUAL = CleansedTable(
@@ -103,18 +107,24 @@ FORECAST_ISSUES = CleansedTable(
     _SNAPSHOT_NAMES,
 )
 SNAPSHOT_FROM_WIDE = ReshapedTable(
-    "snapshot_from_wide", sources.DEMAND_FORECAST, reshape.snapshots_from_wide
+    "snapshot_from_wide",
+    sources.DEMAND_FORECAST,
+    reshape.snapshots_from_wide,
+    FORECAST_ISSUES.grain,
 )
 FORECAST_VARIANCE = ReshapedTable(
-    "forecast_variance", sources.DEMAND_FORECAST, reshape.variance_from_snapshots
+    "forecast_variance", sources.DEMAND_FORECAST, reshape.variance_from_snapshots, _PLAN_MONTH
 )
 
-# What every build of the layer stores.
-CORE_TABLES = (
+# What the dimensions and facts are built from, the largest first.
+GOLD_INPUTS = (
     *(DEMAND_FORECAST_SNAPSHOT, DEMAND_FORECAST, DEMAND_ACTUAL),
-    *(MARA, MARC, MARD, MCHB, MARDH, MCHBH, MARCH_AGG, MBEW, MBEWH),
-    *(EKKO, EKPO, EKET_AGG, EKBE_AGG, QALS, QAVE_AGG),
+    *(EKPO, EKBE_AGG, EKKO, QALS),
+    *(MCHBH, MARDH, MBEWH, MCHB, MARD, MBEW, MARC, MARA),
 )
 
+# What every build of the layer stores.
+CORE_TABLES = (*GOLD_INPUTS, EKET_AGG, QAVE_AGG, MARCH_AGG)
+
 # Stored by jobs of their own. Once they are, a build of the layer refreshes them too.
 OPTIONAL_TABLES = (LFA1, CKMLCR)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -10,27 +11,24 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions import csv_text
 from stockstrata.operators.combine import stack
-from stockstrata.sources.deliveries import FILE_COLUMNS, audit_columns, describe, is_loadable
+from stockstrata.operators.lookup import lookup
+from stockstrata.sources.deliveries import AUDIT_COLUMNS, audit_columns, describe, is_loadable
 from stockstrata.storage.staging import staged
 
 _CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def _file_columns() -> list[Column]:
-    """Return ``FILE_COLUMNS`` from the metadata of a file scan."""
-    path = F.col("_metadata.file_path")
-    steps = F.split(_decoded(path), "/")
-    values = (
-        F.xxhash64(path),
-        F.element_at(steps, -2),
-        F.element_at(steps, -1),
-        F.col("_metadata.file_modification_time"),
-    )
-    return [value.alias(name) for value, name in zip(values, FILE_COLUMNS)]
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
 
 
-def _decoded(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
+
+def _as_pattern(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 class CsvFolders:
@@ -40,34 +38,42 @@ class CsvFolders:
         self._files = described
 
     @classmethod
-    def of(cls, spark: SparkSession, folders: Sequence[str]) -> CsvFolders:
-        """Find the files directly inside the folders, reading the first block of each."""
-        line = F.regexp_replace("value", r"\A\uFEFF", "")
-        first_lines = (
-            spark.read.text([f"{folder}/*" for folder in folders])
+    def of(cls, spark: SparkSession, root: str, folders: Sequence[str]) -> CsvFolders:
+        """Find the files in some folders of ``root``, a full path, reading each one's first block."""
+        line = F.ltrim("value", F.lit(csv_text.BYTE_ORDER_MARK))
+        place = F.when(csv_text.has_content(line), F.monotonically_increasing_id())
+        steps, depth = F.split("path", "/+"), len(re.split("/+", root))
+        files = (
+            spark.read.text([f"{_as_pattern(root)}/{folder}/*" for folder in folders])
             .where(F.col("_metadata.file_block_start") == 0)
             .select(
-                *_file_columns(),
-                _decoded(F.col("_metadata.file_path")).alias("path"),
+                _file_id().alias("file_id"),
+                F.col("_metadata.file_modification_time").alias("arrived_ts"),
+                F.col("_metadata.file_path").alias("uri"),
                 line.alias("line"),
-                F.when(csv_text.has_content(line), F.monotonically_increasing_id()).alias("place"),
+                place.alias("place"),
             )
-            .groupBy(*FILE_COLUMNS, "path")
+            .groupBy("file_id", "arrived_ts", "uri")
             .agg(F.coalesce(F.min_by("line", "place"), F.lit("")).alias("header_line"))
+            .withColumn("path", _decoded("uri"))
+            .withColumns({"source_root": steps[depth], "file_name": steps[depth + 1]})
         )
-        return cls(describe(first_lines, F.col("header_line")))
+        return cls(describe(files, F.col("header_line")))
 
     def files(self) -> DataFrame:
+        """Return one row per file that isn't empty."""
         return self._files
 
     def records(self, of_files: Column, columns: Mapping[str, str]) -> DataFrame:
         """Scan the files once per distinct header. Only headers and paths are collected."""
         files = self._files.where(of_files & is_loadable())
         layouts = files.groupBy("columns").agg(F.collect_list("path")).collect()
-        no_rows = files.limit(0).select(
-            *(F.lit(None).cast("string").alias(name) for name in columns), *audit_columns()
-        )
-        return stack([no_rows, *(self._scan(header, paths, columns) for header, paths in layouts)])
+        if not layouts:
+            nothing = (F.lit(None).cast("string").alias(name) for name in columns)
+            return files.limit(0).select(*nothing, *audit_columns())
+        records = stack(self._scan(header, paths, columns) for header, paths in layouts)
+        traced = lookup(records, files.select(*audit_columns()), ["source_file_id"])
+        return traced.select(*columns, *AUDIT_COLUMNS)
 
     @contextmanager
     def by_source(self) -> Iterator[CsvFolders]:
@@ -78,9 +84,10 @@ class CsvFolders:
     def _scan(self, header: list[str], paths: list[str], columns: Mapping[str, str]) -> DataFrame:
         fields = {name: f"field_{place}" for place, name in enumerate(header)}
         schema = ", ".join(f"{field} string" for field in fields.values())
-        scan = self._files.sparkSession.read.options(**_CSV_OPTIONS).csv(paths, schema=schema)
+        reader = self._files.sparkSession.read.options(**_CSV_OPTIONS).schema(schema)
         values = [
             (F.col(fields[name]) if name in fields else F.lit(None).cast("string")).alias(alias)
             for alias, name in columns.items()
         ]
-        return scan.select("*", *_file_columns()).select(*values, *audit_columns())
+        scan = reader.csv([_as_pattern(path) for path in paths])
+        return scan.select(*values, _file_id().alias("source_file_id"))

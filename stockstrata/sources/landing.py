@@ -25,11 +25,13 @@ class Landing:
     * ``<table>.parquet``, raw tables that are landed already;
     * ``extract_files.parquet``, CSV files packed one to a row;
     * ``erp/``, ``ibp/`` and ``mapping/``, plain CSV files, read if there are no packed ones.
+      A large extract may be a folder ``<name>.csv/`` of parts, each with its own header.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = SharedPath(spark, path)
+        self._scans: dict[str, DataFrame] = {}
 
     def has_landed(self, source: Source) -> bool:
         """Tell whether a source is present as a Parquet table."""
@@ -37,25 +39,24 @@ class Landing:
 
     def landed(self, source: Source) -> DataFrame:
         """Return the raw rows of a landed source."""
-        rows = self.spark.read.schema(source.schema).parquet(str(self._table(source.landed_in)))
+        rows = self._scan(source.landed_in, source.schema)
         if source.name == source.landed_in:
             return rows
         return rows.where(F.col("tabname") == source.name.upper())
 
     def packed_deliveries(self) -> PackedDeliveries:
         """Return the packed CSV files."""
-        path = str(self._table(PACKED_TABLE))
-        return PackedDeliveries.of(self.spark.read.schema(PACKED_SCHEMA).parquet(path))
+        return PackedDeliveries.of(self._scan(PACKED_TABLE, PACKED_SCHEMA))
 
     def deliveries(self) -> Deliveries:
         """Return the delivered CSV files, packed or plain."""
         if self._table(PACKED_TABLE).exists():
             return self.packed_deliveries()
-        folders = [self.path / name for name in (*EXTRACT_FOLDERS, MAPPING_FOLDER)]
-        filled = [str(folder) for folder in folders if folder.names()]
+        folders = (*EXTRACT_FOLDERS, MAPPING_FOLDER)
+        filled = [name for name in folders if (self.path / name).names()]
         if not filled:
             raise FileNotFoundError(f"{self.path} holds neither packed nor plain CSV files")
-        return CsvFolders.of(self.spark, filled)
+        return CsvFolders.of(self.spark, str(self.path.absolute()), filled)
 
     def stream(self, table: str, schema: str, max_bytes_per_batch: int) -> DataFrame:
         """Return a Parquet table as a stream of the files that arrive in it."""
@@ -65,5 +66,12 @@ class Landing:
         # By default the source skips files a week older than the newest, which loses backfills.
         return reader.option("maxFileAge", "36500d").schema(schema).parquet(pattern)
 
+    def _scan(self, table: str, schema: str) -> DataFrame:
+        """List a table's files once, so that all steps of a job see the same loads."""
+        if table not in self._scans:
+            rows = self.spark.read.schema(schema).parquet(str(self._table(table)))
+            self._scans.setdefault(table, rows)
+        return self._scans[table]
+
     def _table(self, name: str) -> SharedPath:
         return self.path / f"{name}.parquet"

@@ -141,7 +141,8 @@ class Table:
     def publish(self, release: Release) -> None:
         """Make staged rows the whole table."""
         release = replace(release, published_at=time.time())
-        number = len(self._release_names()) + 1
+        earlier = self._release_names()
+        number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
         (self._release_folder / f"{number:010d}.json").create_text(release.to_json())
         self.register(release)
 
@@ -179,8 +180,8 @@ class Table:
     def expire(self, retention: timedelta) -> dict[str, bool]:
         """Find the folders superseded longer ago than ``retention``, and clear this run's own.
 
-        Returns each such path and whether it was removed. Folders of earlier runs are left for
-        the storage's lifecycle rules: a job never deletes a path that it only read from a file.
+        Returns each such path and whether it was removed. Folders of earlier runs are only
+        reported: a job never deletes a path that it read from a file.
         """
         deadline = time.time() - retention.total_seconds()
         outcome = {}

@@ -21,6 +21,7 @@ class Layer:
     def __init__(self, spark: SparkSession, path: SharedPath, namespace: str) -> None:
         self.spark = spark
         self.path = path
+        self.name = path.name
         self.namespace = namespace
         self._tables: dict[str, Table] = {}
 
@@ -75,9 +76,14 @@ class Warehouse:
         self.replay = self._layer("replay")
         self.audit = self._layer("audit")
 
+    @property
+    def layers(self) -> tuple[Layer, ...]:
+        """All layers, from the raw end."""
+        return self.bronze, self.mapped, self.silver, self.gold, self.replay, self.audit
+
     def register(self) -> None:
         """Make all stored tables available to SQL, in a session without a lasting metastore."""
-        for layer in (self.bronze, self.mapped, self.silver, self.gold, self.replay, self.audit):
+        for layer in self.layers:
             for table in layer.tables():
                 table.register()
 

@@ -16,12 +16,12 @@ from stockstrata.functions.measures import or_zero, total
 from stockstrata.gold.fact_rows import ORDER_ITEM
 from stockstrata.lake import Lake
 from stockstrata.operators import current
-from stockstrata.operators.combine import drill_across
+from stockstrata.operators.combine import drill_across, stack
 from stockstrata.operators.lookup import lookup
 from stockstrata.settings import LOADED_AT
 from stockstrata.silver import tables as silver
 from stockstrata.sources.definitions import EKBE, EKPO, OUTWARD_MOVEMENT
-from stockstrata.storage.merge import merge, replacing
+from stockstrata.storage.merge import merge, partitions_of, replacing
 from stockstrata.storage.staging import staged
 from stockstrata.streaming.runner import BATCH_BYTES, run_available
 
@@ -43,6 +43,27 @@ def _order_bucket() -> Column:
     return F.pmod(F.xxhash64(run), F.lit(ORDER_BUCKETS)).cast("int")
 
 
+def _with_item(batch: DataFrame, items: DataFrame) -> DataFrame:
+    """Add columns of the order items to a staged batch, shuffling only the items of its buckets."""
+    nearby = items.where(_order_bucket().isin(partitions_of(batch, ORDER_BUCKET)))
+    return lookup(batch, nearby, ORDER_ITEM)
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Pass on each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task. An aggregate merges them
+    beforehand. It needs the update output mode.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def upsert_order_items(
     spark: SparkSession,
     landing_dir: str,
@@ -60,7 +81,7 @@ def upsert_order_items(
 
     def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         candidates = stored.select(*changes.columns).union(changes)
-        return current.latest_versions(candidates, [*ORDER_ITEM, ORDER_BUCKET]).select(
+        return current.latest_versions(candidates, EKPO, ORDER_BUCKET).select(
             *current.unpacked(EKPO, _ITEM_COLUMNS),
             current.loaded_at().alias(LOADED_AT),
             current.VERSION,
@@ -102,8 +123,8 @@ def track_open_quantity(
     items = lake.silver(silver.EKPO, *ORDER_ITEM, "menge")
     ordered = items.select(*ORDER_ITEM, or_zero("menge").alias("order_quantity"))
 
-    def apply_batch(totals: DataFrame, batch_id: int) -> None:
-        changes = totals.join(ordered, ORDER_ITEM, "left").select(
+    def replace_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        changes = _with_item(totals, ordered).select(
             *ORDER_ITEM,
             "movement_count",
             "last_posting",
@@ -112,7 +133,10 @@ def track_open_quantity(
             (F.col("order_quantity") - F.col("delivered_quantity")).alias("open_quantity"),
             ORDER_BUCKET,
         )
-        merge(table, changes, ORDER_BUCKET, replacing(ORDER_ITEM), batch_id)
+        return stack([changes, stored.join(totals, ORDER_ITEM, "anti")])
+
+    def apply_batch(totals: DataFrame, batch_id: int) -> None:
+        merge(table, totals, ORDER_BUCKET, replace_totals, batch_id)
 
     run_available(lake, table.name, delivered, apply_batch, output_mode="update")
     return table.read().drop(ORDER_BUCKET)
@@ -132,19 +156,16 @@ def track_daily_receipts(
     lake = Lake(spark, landing_dir, warehouse_dir)
     table = lake.warehouse.gold["daily_receipts"]
     is_outward = F.col("shkzg").eqNullSafe(OUTWARD_MOVEMENT)
-    movements = (
-        lake.landing.stream(EKBE.name, EKBE.schema, batch_bytes)
-        .select(*EKBE.cleaned(*_MOVEMENT_COLUMNS))
-        .dropna(subset="budat")
-        .dropDuplicates()
-        .select(
-            *ORDER_ITEM,
-            F.col("budat").alias("posting_date"),
-            date_key(F.trunc("budat", "month")).alias(POSTING_MONTH),
-            F.lit(1).alias("movement_count"),
-            F.when(~is_outward, F.col("menge")).alias("inward_qty"),
-            F.when(is_outward, F.col("menge")).alias("outward_qty"),
-        )
+    raw = lake.landing.stream(EKBE.name, EKBE.schema, batch_bytes)
+    postings = current.all_rows(raw, EKBE, _MOVEMENT_COLUMNS).dropna(subset="budat")
+    movements = _first_arrivals(postings).select(
+        *ORDER_ITEM,
+        _order_bucket().alias(ORDER_BUCKET),
+        F.col("budat").alias("posting_date"),
+        date_key(F.trunc("budat", "month")).alias(POSTING_MONTH),
+        F.lit(1).alias("movement_count"),
+        F.when(~is_outward, F.col("menge")).alias("inward_qty"),
+        F.when(is_outward, F.col("menge")).alias("outward_qty"),
     )
     items = lake.silver(silver.EKPO, *ORDER_ITEM, "werks")
     plants = items.select(*ORDER_ITEM, code(F.col("werks")).alias("plant_code"))
@@ -153,8 +174,8 @@ def track_daily_receipts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream plans without adaptive execution, which the lookup needs for hot items.
         with staged(batch, spark) as unseen:
-            days = add_up(lookup(unseen, plants, ORDER_ITEM).drop(*ORDER_ITEM))
+            days = add_up(_with_item(unseen, plants).drop(*ORDER_ITEM, ORDER_BUCKET))
             merge(table, days, POSTING_MONTH, add_up, batch_id)
 
-    run_available(lake, table.name, movements, apply_batch)
+    run_available(lake, table.name, movements, apply_batch, output_mode="update")
     return table.read().drop(POSTING_MONTH)

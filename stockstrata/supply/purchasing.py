@@ -1,4 +1,4 @@
-"""How suppliers deliver: late items, on-time rates and lead times."""
+"""How suppliers deliver: late items, on-time rates, lead times and prices."""
 
 from __future__ import annotations
 
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from stockstrata.functions.dates import date_literal, in_calendar
 from stockstrata.functions.measures import amount, ratio
 from stockstrata.gold.fact_rows import ORDER_ITEM, order_headers, order_items
+from stockstrata.gold.facts import PURCHASE_ORDER
+from stockstrata.kpi.demand import PERIOD, monthly_rows
 from stockstrata.lake import Lake
-from stockstrata.operators import quantiles
+from stockstrata.operators import quantiles, time_series
 from stockstrata.operators.combine import drill_across
 from stockstrata.operators.lookup import lookup
 from stockstrata.settings import REPORTING_DATE
@@ -117,3 +119,30 @@ def lead_time_quantiles(
         F.sum("receipts").alias("receipt_count"),
         *(quantiles.percentile("days", p).alias(f"p{p}_days") for p in LEAD_TIME_PERCENTILES),
     )
+
+
+def price_trend(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Return the monthly price paid to each supplier for each material, and how it moved.
+
+    Prices are compared only within one currency and order unit, with the last earlier month in
+    which something was bought. Items without a positive quantity and value have no price.
+    """
+    series = ["matnr", "supplier_id", "currency_code", "uom_code"]
+    quantity, value = F.col("order_quantity"), F.col("net_order_value")
+    items = (
+        monthly_rows(Lake(spark, landing_dir, warehouse_dir), PURCHASE_ORDER)
+        .select(*series, PERIOD, F.lit(1).alias("item_count"), quantity, value)
+        .dropna(subset=series)
+        .where((quantity > 0) & (value > 0))
+    )
+    in_order = time_series.by_month(series, PERIOD)
+    rise = F.col("mean_price") - F.col("previous_price")
+    return (
+        drill_across([*series, PERIOD], items)
+        .withColumn("mean_price", ratio(value, quantity))
+        .withColumn("previous_month", F.lag(PERIOD).over(in_order))
+        .withColumn("previous_price", F.lag("mean_price").over(in_order))
+        .withColumn("price_change", ratio(rise, "previous_price"))
+    )

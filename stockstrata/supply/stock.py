@@ -29,23 +29,16 @@ from stockstrata.silver import tables as silver
 PROJECTED_MONTHS = 6
 
 _MATERIAL_IN_PLANT = ["matnr", "plant_code"]
+_PLANT_MONTH = [*_MATERIAL_IN_PLANT, "month"]
 
 
-def carried_stock_trend(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouse_dir: str | None = None,
-    run_date: date = REPORTING_DATE,
-) -> DataFrame:
-    """Return month-end stock by material and plant for every month up to the run date.
+def month_end_balances(lake: Lake) -> DataFrame:
+    """Return ``stock_qty`` and ``carried_qty`` by material, plant and ``month``, without gaps.
 
     The history has a row only for the months in which a position moved. Each row is turned into
     its change since the position's previous one, and the changes are added up per material and
     plant before any month is filled in, so the many batches are never multiplied by the months.
-    ``carried_qty`` is the part that didn't move in the month.
     """
-    lake = Lake(spark, landing_dir, warehouse_dir)
-    plant_month = [*_MATERIAL_IN_PLANT, "month"]
     position = [*_MATERIAL_IN_PLANT, "tabname", "storage_location_code", "batch_code"]
     balance = F.col("total_stock_qty")
     previous = F.lag(balance).over(time_series.by_month(position, "month"))
@@ -54,26 +47,39 @@ def carried_stock_trend(
         stock_history(lake)
         .dropna(subset=_MATERIAL_IN_PLANT)
         .withColumn("month", fiscal_month(*FISCAL_PERIOD))
-        .where(in_calendar("month", run_date))
+        .where(in_calendar("month", lake.run_date))
         .withColumn("change", balance - or_zero(previous))
-        .groupBy(*plant_month)
+        .groupBy(*_PLANT_MONTH)
         .agg(total("change").alias("change"), total(balance).alias("moved_qty"))
         .withColumn("stock_qty", F.sum("change").over(so_far))
     )
-    months = time_series.carry_forward(moved_months, _MATERIAL_IN_PLANT, "month", run_date)
+    months = time_series.carry_forward(moved_months, _MATERIAL_IN_PLANT, "month", lake.run_date)
+    carried = F.col("stock_qty") - or_zero(F.when(~F.col("is_carried"), F.col("moved_qty")))
+    return months.select(*_PLANT_MONTH, "stock_qty", carried.alias("carried_qty"))
+
 
+def carried_stock_trend(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = REPORTING_DATE,
+) -> DataFrame:
+    """Return month-end stock by material and plant for every month up to the run date.
+
+    ``carried_qty`` is the part that didn't move in the month. Stock in transit is never carried.
+    """
+    lake = Lake(spark, landing_dir, warehouse_dir, run_date)
     in_transit = lake.silver(silver.MARCH_AGG).select(
         "matnr",
         F.col("werks").alias("plant_code"),
         fiscal_month(*FISCAL_PERIOD).alias("month"),
         "in_transit_qty",
     )
-    moved = F.when(~F.col("is_carried"), F.col("moved_qty"))
-    return lookup(months, in_transit, plant_month).select(
+    return lookup(month_end_balances(lake), in_transit, _PLANT_MONTH).select(
         *_MATERIAL_IN_PLANT,
         F.last_day("month").alias("month_end"),
         "stock_qty",
-        (F.col("stock_qty") - or_zero(moved)).alias("carried_qty"),
+        "carried_qty",
         amount("in_transit_qty").alias("in_transit_qty"),
     )
 
