@@ -19,6 +19,8 @@ QUANTITY_TYPE = "decimal(18,4)"
 
 # The exponent is bounded because scaling by an absurd one would stall a task.
 _NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,5})?\s*\z"
+# Spark's cast takes a zero with a large exponent for an overflow.
+_ZERO = r"\A\s*[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]+\s*\z"
 _DAY = r"\A(?!0000)[0-9]{8}\z"
 _MONTH = r"\A(?!0000)[0-9]{4}(?:0[1-9]|1[0-2])\z"
 
@@ -47,7 +49,8 @@ def number(value: Column) -> Column:
     """Read a quantity or price, rounding half away from zero to four places."""
     # Most values hold nothing but digits and a point, which is quicker to test than the pattern.
     is_plain = F.ltrim(value, F.lit("0123456789.")) == ""
-    return F.when(is_plain | value.rlike(_NUMBER), value.try_cast(QUANTITY_TYPE))
+    cast = F.when(is_plain | value.rlike(_NUMBER), value.try_cast(QUANTITY_TYPE))
+    return F.coalesce(cast, F.when(value.rlike(_ZERO), 0))
 
 
 def whole_number(value: Column) -> Column:

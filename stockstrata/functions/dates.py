@@ -23,10 +23,39 @@ def key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def _year_and_month(key: str) -> tuple[Column, Column]:
+    year_month = (F.col(key) / 100).cast("int")
+    return (year_month / 100).cast("int"), year_month % 100
+
+
+def day_of_key(key: str) -> Column:
+    """Return the date that a date key column stands for."""
+    return F.make_date(*_year_and_month(key), F.col(key) % 100)
+
+
 def month_of_key(key: str) -> Column:
     """Return the first day of the month that a date key column falls in."""
-    year_month = (F.col(key) / 100).cast("int")
-    return F.make_date((year_month / 100).cast("int"), year_month % 100, F.lit(1))
+    return F.make_date(*_year_and_month(key), F.lit(1))
+
+
+def months_between_keys(later: str, earlier: str) -> Column:
+    """Return the calendar months from one date key column to another."""
+    (to_year, to_month), (from_year, from_month) = map(_year_and_month, (later, earlier))
+    return (to_year - from_year) * 12 + to_month - from_month
+
+
+def calendar_attributes(day: Column) -> dict[str, Column]:
+    """Return what the date dimension says about a day."""
+    return {
+        "calendar_date": day,
+        "year": F.year(day),
+        "month_number": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "quarter": F.quarter(day),
+        "day_of_month": F.dayofmonth(day),
+        "week_of_year": F.weekofyear(day),
+        "is_month_end": day == F.last_day(day),
+    }
 
 
 def key_in_calendar(key: str) -> Column:
@@ -50,16 +79,6 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def months_between_keys(later: str, earlier: str) -> Column:
-    """Return the calendar months from one date key column to another."""
-
-    def months(key: str) -> Column:
-        year_month = (F.col(key) / 100).cast("int")
-        return (year_month / 100).cast("int") * 12 + year_month % 100
-
-    return months(later) - months(earlier)
-
-
 def fiscal_month(year: str, period: str) -> Column:
     """Return the first day of the month that a fiscal period names; special periods name none."""
     is_month = F.col(year).between(1000, 9999) & F.col(period).between(1, 12)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.cleaning import code
-from stockstrata.functions.dates import date_key, date_literal
+from stockstrata.functions.dates import calendar_attributes, date_key, date_literal
 from stockstrata.gold.model import DATE_KEY, Dimension
 from stockstrata.lake import Lake
 from stockstrata.settings import CALENDAR_END, CALENDAR_START, NO_BATCH, UNKNOWN_CODE
@@ -24,20 +24,10 @@ def _codes_in(table: SilverTable, **codes: str) -> Callable[[Lake], DataFrame]:
 
 
 def _days(lake: Lake) -> DataFrame:
-    day = F.col("calendar_date")
     span = F.sequence(date_literal(CALENDAR_START), date_literal(CALENDAR_END))
-    days = lake.spark.range(0, 1, 1, 1).select(F.explode(span).alias("calendar_date"))
-    return days.select(
-        date_key(day).alias(DATE_KEY),
-        day,
-        F.year(day).alias("year"),
-        F.month(day).alias("month_number"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.quarter(day).alias("quarter"),
-        F.dayofmonth(day).alias("day_of_month"),
-        F.weekofyear(day).alias("week_of_year"),
-        (day == F.last_day(day)).alias("is_month_end"),
-    )
+    days = lake.spark.range(0, 1, 1, 1).select(F.explode(span).alias("day"))
+    columns = {DATE_KEY: date_key("day"), **calendar_attributes(F.col("day"))}
+    return days.withColumns(columns).drop("day")
 
 
 def _products(lake: Lake) -> DataFrame:

@@ -9,10 +9,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.functions.dates import month_index
+from stockstrata.functions import dates
 from stockstrata.functions.measures import accuracy, or_zero, ratio
 from stockstrata.gold import dimensions, facts
-from stockstrata.gold.model import Dimension, Fact
+from stockstrata.gold.model import DATE_KEY, Fact
 from stockstrata.kpi.demand import PERIOD
 from stockstrata.kpi.lags import snapshot_lag
 from stockstrata.lake import Lake
@@ -175,7 +175,7 @@ def _accumulated(
         if span == "ytd"
         else time_series.trailing(series, "month", span)
     )
-    numbered = months.withColumn("month", month_index(PERIOD))
+    numbered = months.withColumn("month", dates.month_index(PERIOD))
     return numbered.withColumns({name: F.sum(name).over(window) for name in sums})
 
 
@@ -200,20 +200,17 @@ def _check_request(sums: Mapping[str, Sum], attributes: Sequence[str], fixed: se
 
 def _sliced(lake: Lake, fact: Fact, attributes: Sequence[str], filters: Filters) -> DataFrame:
     """Return the fact rows that pass the filters, with the attributes from their dimensions."""
-    owners = list(dict.fromkeys(ATTRIBUTES[name] for name in attributes))
-    rows = lake.fact(fact, [owner for owner in owners if owner in fact.dimensions]).drop(*attributes)
+    owners = [each for each in fact.dimensions if each in map(ATTRIBUTES.get, attributes)]
+    rows = lake.fact(fact, owners).drop(*attributes).withColumns(_date_attributes())
     for owner in owners:
         names = [name for name in attributes if ATTRIBUTES[name] is owner]
-        filtered = [name for name in names if name in filters]
-        members = _members(lake, owner).select(owner.key, *names)
-        for name in filtered:
-            members = members.where(F.col(name).isin(list(filters[name])))
-        rows = lookup(rows, members, [owner.key], how="inner" if filtered else "left")
+        rows = lookup(rows, lake.dimension(owner).select(owner.key, *names), [owner.key])
+    for name, values in filters.items():
+        rows = rows.where(F.col(name).isin(list(values)))
     return rows
 
 
-def _members(lake: Lake, dimension: Dimension) -> DataFrame:
-    members = lake.dimension(dimension)
-    if dimension is dimensions.DATE:
-        return members.withColumn(PERIOD, F.trunc("calendar_date", "month"))
-    return members
+def _date_attributes() -> dict[str, Column]:
+    """Compute the calendar from the date key: without a join, a filter on it prunes partitions."""
+    day = F.when(dates.key_in_calendar(DATE_KEY), dates.day_of_key(DATE_KEY))
+    return {**dates.calendar_attributes(day), PERIOD: F.trunc(day, "month")}

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.measures import or_zero, ratio
 from stockstrata.gold.facts import PURCHASE_ORDER
-from stockstrata.gold.store import stored_gold
+from stockstrata.gold.store import store_missing
+from stockstrata.lake import Lake
 from stockstrata.layout.files import TARGET_FILE_BYTES, footprints, rewrite, row_position_hash
 from stockstrata.operators.combine import stack
 from stockstrata.operators.keys import KEY_BITS
@@ -121,7 +122,9 @@ def cluster_purchase_orders(
     Buyers look up a product or a supplier over the years, which partitions by day don't help
     with. Returns the file skipping of both layouts for each key.
     """
-    gold = stored_gold(spark, landing_dir, warehouse_dir, [PURCHASE_ORDER]).warehouse.gold
+    lake = Lake(spark, landing_dir, warehouse_dir)
+    store_missing(lake, [PURCHASE_ORDER])
+    gold = lake.warehouse.gold
     by_date, clustered = gold[PURCHASE_ORDER.name], gold[f"{PURCHASE_ORDER.name}_clustered"]
     size = sum(footprint.size for footprint in footprints(by_date).values())
     files = max(ceil(size / TARGET_FILE_BYTES), MIN_CLUSTERED_FILES)

@@ -5,14 +5,18 @@ from __future__ import annotations
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockstrata.lake import Lake
 from stockstrata.layout.files import TARGET_FILE_BYTES, footprints, rewrite, row_position_hash
-from stockstrata.operators.combine import literal_rows
+from stockstrata.operators.combine import literal_rows, stack
 from stockstrata.operators.lookup import lookup
+from stockstrata.session import run_concurrently
 from stockstrata.storage.table import Partition, Table
 
+_REPORT_SCHEMA = "table_name string, partition int, files_before bigint, files_after bigint"
+
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite just those partitions that have more files than their size calls for.
@@ -50,3 +54,20 @@ def _spread(table: Table, partition_by: str, plan: dict[Partition, int]) -> Data
         .repartitionById(sum(plan.values()), task)
         .select(*rows.columns)
     )
+
+
+def compact_warehouse(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Compact every partitioned table of a warehouse, and return each partition's file counts."""
+    layers = Lake(spark, landing_dir, warehouse_dir).warehouse.layers
+    tables = [table for layer in layers for table in layer.tables() if table.release().partition_by]
+
+    def report(table: Table) -> DataFrame:
+        files = compact(table, target_bytes).toDF("partition", "files_before", "files_after")
+        return files.withColumn("table_name", F.lit(f"{table.namespace}.{table.name}"))
+
+    return stack([literal_rows(spark, [], _REPORT_SCHEMA), *run_concurrently(spark, report, tables)])

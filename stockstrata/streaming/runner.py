@@ -35,10 +35,11 @@ def run_available(
     After a stop Spark replays the last micro-batch under its old id, which ``apply_batch`` must
     tolerate. If there has never been any input, it gets one empty batch to create its tables.
     """
+    checkpoint = lake.warehouse.path / "_streams" / name
     writer = (
         stream.writeStream.foreachBatch(apply_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", str(lake.warehouse.path / "_streams" / name))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(availableNow=True)
     )
     with default_settings(lake.spark, _STATE_ON_DISK):
@@ -47,5 +48,5 @@ def run_available(
             query.awaitTermination()
         finally:
             query.stop()
-    if not any(source.endOffset for update in query.recentProgress for source in update.sources):
+    if not (checkpoint / "commits").names():
         apply_batch(literal_rows(lake.spark, [], stream.schema), -1)

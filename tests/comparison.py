@@ -1,8 +1,10 @@
-"""Compares the result of a job with that of its SQL statement in DuckDB."""
+"""Collects the result of a job, and compares it with that of its SQL statement in DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -25,6 +27,19 @@ def rows_of(result: DataFrame) -> list[dict]:
     ]
 
 
+def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Collect a result, or some of its columns, in sorted order with nulls first."""
+    rows = map(tuple, result.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    """Return the physical plan; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, landing_dir: str) -> tuple[list[str], list[dict]]:
     with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:

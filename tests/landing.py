@@ -35,6 +35,14 @@ def material(number: object) -> str:
     return str(number).zfill(18)
 
 
+def write_plain_files(root: Path, texts: dict[str, str]) -> str:
+    """Make a landing area of plain files, given by their paths within it."""
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    return str(root)
+
+
 class LandingBuilder:
     """A landing area that starts with every table present and empty."""
 
@@ -52,7 +60,9 @@ class LandingBuilder:
         file = self.path / f"{table}.parquet" / f"load-{next(self._numbers):04d}.parquet"
         pq.write_table(pa.Table.from_pylist(stamped, SCHEMAS[table]), file)
 
-    def deliver(self, name: str, text: str, folder: str = "erp", arrived: str = "2025-06-01") -> int:
+    def deliver(
+        self, name: str, text: str, folder: str = "erp", arrived: str = "2025-06-01"
+    ) -> int:
         """Deliver one packed file, and return its id."""
         file_id = next(self._numbers)
         values = (file_id, folder, name, utc(arrived), text)
