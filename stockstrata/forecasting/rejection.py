@@ -79,5 +79,6 @@ def rejection_risk(
     if model is None:
         scored = lots.withColumn("rejection_risk", F.lit(None).cast("double"))
     else:
-        scored = model.transform(lots).withColumn("rejection_risk", vector_to_array("probability")[1])
+        risk = vector_to_array("probability")[1]
+        scored = model.transform(lots).withColumn("rejection_risk", risk)
     return scored.select("prueflos", "rejected", "is_training", "rejection_risk")

@@ -42,6 +42,7 @@ INVENTORY = Fact(
     },
     control_measure="total_stock_qty",
     unknown_where={BATCH: "tabname = 'MARD'"},
+    has_one_date=True,
 )
 MONTH_END_STOCK = Fact(
     "fact_inventory_month_end_stock",

@@ -73,6 +73,7 @@ class Fact:
         measures: The type of each measure.
         control_measure: The quantity whose total is compared across rebuilds and rewrites.
         unknown_where: For a dimension, an SQL condition on the rows that take its unknown member.
+        has_one_date: Whether all rows share a date, so that writing needs no shuffle by date.
     """
 
     name: str
@@ -82,6 +83,7 @@ class Fact:
     measures: Mapping[str, str]
     control_measure: str
     unknown_where: Mapping[Dimension, str] = field(default_factory=dict)
+    has_one_date: bool = False
 
     @property
     def schema(self) -> dict[str, str]:

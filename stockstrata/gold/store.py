@@ -39,7 +39,11 @@ def store_facts(lake: Lake, facts: Sequence[Fact]) -> None:
     """Overwrite facts, schema included, partitioned by date."""
 
     def overwrite(fact: Fact) -> None:
-        lake.warehouse.gold[fact.name].overwrite(fact.build(lake), DATE_KEY)
+        table, rows = lake.warehouse.gold[fact.name], fact.build(lake)
+        if fact.has_one_date:
+            table.publish(table.stage(rows, DATE_KEY))
+        else:
+            table.overwrite(rows, DATE_KEY)
 
     run_concurrently(lake.spark, overwrite, facts)
 

@@ -61,7 +61,8 @@ def slicer_cube(
     cells = _with_year_and_month(drill_across(finest, rows.select(*finest, *DEMAND_MEASURES)))
     sums = (SALES, "forecast_consensus", "forecast_budget")
     slices = cells.cube(*SLICERS).agg(
-        F.grouping_id().cast("int").alias("slice_level"), *(total(name).alias(name) for name in sums)
+        F.grouping_id().cast("int").alias("slice_level"),
+        *(total(name).alias(name) for name in sums),
     )
     return slices.select(
         "slice_level",

@@ -70,6 +70,8 @@ def trailing_periods(
         for span in spans
         for name, measure in (("actual", "actual_quantity"), ("forecast", "forecast_consensus"))
     ]
-    accuracies = {f"fca_{span}m": accuracy(f"actual_{span}m", f"forecast_{span}m") for span in spans}
+    accuracies = {
+        f"fca_{span}m": accuracy(f"actual_{span}m", f"forecast_{span}m") for span in spans
+    }
     numbered = months.withColumn("month", month_index(PERIOD))
     return numbered.select(*series, PERIOD, *sums).withColumns(accuracies)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import accumulate
 from math import ceil
 
@@ -13,6 +14,7 @@ from stockstrata.layout.files import TARGET_FILE_BYTES, footprints, rewrite, row
 from stockstrata.operators.combine import literal_rows, stack
 from stockstrata.operators.lookup import lookup
 from stockstrata.session import run_concurrently
+from stockstrata.storage.catalog import quoted
 from stockstrata.storage.table import Partition, Table
 
 _REPORT_SCHEMA = "table_name string, partition int, files_before bigint, files_after bigint"
@@ -30,7 +32,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     needed = {value: ceil(footprint.size / target_bytes) for value, footprint in before.items()}
     plan = {value: files for value, files in needed.items() if files < before[value].files}
     if plan:
-        rewrite(table, _spread(table, partition_by, plan), plan)
+        rewrite(table, dealt_to_tasks(table.read(plan), partition_by, plan), plan)
     after = footprints(table)
     return literal_rows(
         table.spark,
@@ -39,20 +41,19 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     )
 
 
-def _spread(table: Table, partition_by: str, plan: dict[Partition, int]) -> DataFrame:
-    """Deal the rows of each partition evenly to its own tasks, one per planned file."""
+def dealt_to_tasks(rows: DataFrame, column: str, plan: Mapping[Partition, int]) -> DataFrame:
+    """Deal stored rows evenly to tasks, giving each value of a column as many as planned."""
     tasks = literal_rows(
-        table.spark,
+        rows.sparkSession,
         zip(plan, accumulate(plan.values(), initial=0), plan.values()),
-        f"{partition_by} int, first_task int, task_count int",
+        f"{column} int, first_task int, task_count int",
     )
-    rows = table.read(plan)
     placed = rows.withColumn("row_hash", row_position_hash())
     task = F.col("first_task") + F.pmod("row_hash", "task_count").cast("int")
     return (
-        lookup(placed, tasks, [partition_by], null_matches=True)
-        .repartitionById(sum(plan.values()), task)
-        .select(*rows.columns)
+        lookup(placed, tasks, [column], null_matches=True)
+        .repartitionById(sum(plan.values()) or 1, task)
+        .select(*map(quoted, rows.columns))
     )
 
 
@@ -70,4 +71,5 @@ def compact_warehouse(
         files = compact(table, target_bytes).toDF("partition", "files_before", "files_after")
         return files.withColumn("table_name", F.lit(f"{table.namespace}.{table.name}"))
 
-    return stack([literal_rows(spark, [], _REPORT_SCHEMA), *run_concurrently(spark, report, tables)])
+    no_tables = literal_rows(spark, [], _REPORT_SCHEMA)
+    return stack([no_tables, *run_concurrently(spark, report, tables)])

@@ -11,7 +11,13 @@ from stockstrata.functions.measures import or_zero
 
 
 def with_running_total(
-    rows: DataFrame, name: str, *, group: Sequence[str], order: Column, value: Column, bucket: Column
+    rows: DataFrame,
+    name: str,
+    *,
+    group: Sequence[str],
+    order: Column,
+    value: Column,
+    bucket: Column,
 ) -> DataFrame:
     """Add the total of a value over each group's rows, from its first through the row's own.
 
@@ -31,5 +37,5 @@ def with_running_total(
     before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     parts = bucketed.groupBy(*keys).agg(F.sum(value).alias("part"))
     offsets = parts.select(*keys, or_zero(F.sum("part").over(before)).alias("offset"))
-    within = F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
-    return bucketed.join(offsets, keys).select(*rows.columns, (F.col("offset") + within).alias(name))
+    so_far = F.col("offset") + F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
+    return bucketed.join(offsets, keys).select(*rows.columns, so_far.alias(name))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockstrata.gold.dimensions import DIMENSIONS
 from stockstrata.gold.facts import FACTS

@@ -1,4 +1,4 @@
-"""The full refresh: from the landing area through bronze, silver and gold, in one restartable run."""
+"""The full refresh: one restartable run from the landing area through bronze, silver and gold."""
 
 from __future__ import annotations
 

@@ -10,7 +10,6 @@ from stockstrata.functions.measures import amount, any_null, or_zero, total
 from stockstrata.lake import Lake
 from stockstrata.operators import current
 from stockstrata.operators.combine import literal_rows, stack
-from stockstrata.operators.lookup import lookup
 from stockstrata.operators.profile import summary_rows
 from stockstrata.settings import LOADED_AT
 from stockstrata.sources.definitions import (
@@ -149,16 +148,13 @@ def snapshot_duplicates(
 ) -> DataFrame:
     """List the forecasts that were loaded more than once, and how much they inflate the totals.
 
-    The snapshot fact keeps every row, so each of these overstates the forecast at its lag. Few
-    grains repeat, so a first pass shuffles nothing but hashes to find the rows worth comparing.
+    The snapshot fact keeps every row, so each of these overstates the forecast at its lag.
     """
     source, forecast = DEMAND_FORECAST_SNAPSHOT, "consensus_forecast"
     raw = Lake(spark, landing_dir, warehouse_dir).raw(source)
-    rows = current.versions(raw, source, [forecast]).withColumn("hash", F.xxhash64(*source.grain))
-    suspects = rows.groupBy("hash").count().where(F.col("count") > 1)
     value = cleaning.number(F.col(current.VERSION)[forecast])
     return (
-        lookup(rows, suspects, ["hash"], how="semi")
+        current.versions(raw, source, [forecast])
         .groupBy(*source.grain, value.alias("value"))
         .agg(F.count("*").alias("rows"), F.min(current.VERSION).alias(current.VERSION))
         .groupBy(*source.grain)

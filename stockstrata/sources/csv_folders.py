@@ -39,7 +39,7 @@ class CsvFolders:
 
     @classmethod
     def of(cls, spark: SparkSession, root: str, folders: Sequence[str]) -> CsvFolders:
-        """Find the files in some folders of ``root``, a full path, reading each one's first block."""
+        """Find the files in some folders of ``root``, a full path, and read their headers."""
         line = F.ltrim("value", F.lit(csv_text.BYTE_ORDER_MARK))
         place = F.when(csv_text.has_content(line), F.monotonically_increasing_id())
         steps, depth = F.split("path", "/+"), len(re.split("/+", root))

@@ -40,10 +40,13 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def replace_table(
     spark: SparkSession, table: str, schema: StructType, location: str, partition_by: str | None
 ) -> None:
-    """Declare a Parquet table, in place of any of that name and whatever its schema."""
+    """Declare a Parquet table, in place of any external one of that name, whatever its schema."""
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table, and replacing it would delete its files")
+        spark.sql(f"DROP TABLE {table}")
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} "
         f"LOCATION {_string(location)}"

@@ -13,6 +13,7 @@ import time
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import lru_cache
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,8 @@ class Table:
         self.namespace = namespace
         self._release_folder = path / "_releases"
         self._own_loads: dict[str, OwnFolder] = {}
+        # A written folder never changes, so reading it again needs no second listing.
+        self._scan = lru_cache(maxsize=2)(self._list_and_scan)
 
     @property
     def sql_name(self) -> str:
@@ -98,17 +101,12 @@ class Table:
     ) -> DataFrame:
         """Return all rows, or those of some partitions. Later writes don't change the result."""
         release = release or self.release()
-        paths = [
-            str(self.path / folder)
+        folders = sorted(
+            folder
             for value, folder in release.folders.items()
             if partitions is None or value in partitions
-        ]
-        reader = self.spark.read.schema(release.schema)
-        if release.partition_by is None or not paths:
-            return reader.parquet(*paths)
-        with default_settings(self.spark, listing_settings(self.spark)):
-            rows = reader.option("basePath", str(self.path)).parquet(*paths)
-        return rows.select(*map(catalog.quoted, release.schema.names))
+        )
+        return self._scan(tuple(folders), release.schema, release.partition_by)
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace rows, schema and partitioning."""
@@ -196,6 +194,16 @@ class Table:
                     outcome[str(self.path / folder)] = load in self._own_loads
         return outcome
 
+    def _list_and_scan(
+        self, folders: tuple[str, ...], schema: StructType, partition_by: str | None
+    ) -> DataFrame:
+        paths, reader = [str(self.path / each) for each in folders], self.spark.read.schema(schema)
+        if partition_by is None or not paths:
+            return reader.parquet(*paths)
+        with default_settings(self.spark, listing_settings(self.spark)):
+            rows = reader.option("basePath", str(self.path)).parquet(*paths)
+        return rows.select(*map(catalog.quoted, schema.names))
+
     def _release_names(self) -> list[str]:
         return [name for name in self._release_folder.names() if name.endswith(".json")]
 

@@ -35,8 +35,8 @@ def append_files(bronze: Layer, files: DataFrame, batch_id: int) -> None:
 
         def append(source: str) -> None:
             records = source_records(deliveries, source, schemas[source])
-            staged = bronze[source].stage(records.withColumn(LOAD_BATCH, F.lit(batch_id)), LOAD_BATCH)
-            bronze[source].publish_partitions(staged)
+            batch = records.withColumn(LOAD_BATCH, F.lit(batch_id))
+            bronze[source].publish_partitions(bronze[source].stage(batch, LOAD_BATCH))
 
         run_concurrently(bronze.spark, append, schemas)
 

@@ -21,7 +21,7 @@ from stockstrata.operators.lookup import lookup
 from stockstrata.settings import LOADED_AT
 from stockstrata.silver import tables as silver
 from stockstrata.sources.definitions import EKBE, EKPO, OUTWARD_MOVEMENT
-from stockstrata.storage.merge import merge, partitions_of, replacing
+from stockstrata.storage.merge import merge, partitions_of
 from stockstrata.storage.staging import staged
 from stockstrata.streaming.runner import BATCH_BYTES, run_available
 

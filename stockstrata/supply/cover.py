@@ -31,7 +31,7 @@ def stock_cover(
     """Say how many months each stocked material would last at its recent rate of sales.
 
     ``status`` is the first that applies of ``out_of_stock``, ``non_moving`` (nothing sold lately,
-    net of returns), ``excess`` and ``normal``. With the stock value, it shows where capital is tied.
+    net of returns), ``excess`` and ``normal``. The stock value shows the capital tied up.
     """
     lake = Lake(spark, landing_dir, warehouse_dir, run_date)
     stock = lake.fact(INVENTORY, ()).select("matnr", "available_stock_qty", "total_stock_value")

@@ -69,7 +69,10 @@ def delivery_performance(
     lake = Lake(spark, landing_dir, warehouse_dir)
     item_day = [*ORDER_ITEM, "day"]
     dues = lake.silver(silver.EKET).select(
-        *ORDER_ITEM, F.col("eindt").alias("day"), F.col("menge").alias("owed"), F.lit(1).alias("due")
+        *ORDER_ITEM,
+        F.col("eindt").alias("day"),
+        F.col("menge").alias("owed"),
+        F.lit(1).alias("due"),
     )
     receipts = lake.silver(silver.EKBE).select(
         *ORDER_ITEM, F.col("budat").alias("day"), (-signed_quantity()).alias("owed")

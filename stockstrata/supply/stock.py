@@ -87,7 +87,7 @@ def carried_stock_trend(
 def safety_stock_shortfall(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """List the materials below safety stock in a plant, and how much open orders leave uncovered."""
+    """List the materials below safety stock in a plant, and what open orders leave uncovered."""
     lake = Lake(spark, landing_dir, warehouse_dir)
     still_open = F.greatest("open_quantity", F.lit(0)).alias("on_order_qty")
     supply = drill_across(

@@ -13,6 +13,7 @@ from stockstrata.sources.definitions import Source
 from tests.landing import LandingBuilder, utc
 
 _LONG = "123456789012345678"
+_UNREADABLE_NUMBERS = ("12.5-", "2,417.5", "n/a", " ", "1e14", "\u0663")
 _PLANTS = (["P1", "P2"], [" P1 ", "p1", "P1\t", " ", "UNKNOWN", "P9"])
 
 # For a column, or else for its rule: the usual values and the odd ones.
@@ -24,7 +25,7 @@ _VALUES = {
     cleaning.supplier_number: (["7", "8"], [" 0000000007", " ", "12345678901"]),
     cleaning.number: (
         ["0", "1", "3", "12.5", "40", "250.125"],
-        ["-7", " 2.00005\t", "-0.00005", "1E2", "+.5", "12.5-", "2,417.5", "n/a", " ", "1e14", "\u0663"],
+        ["-7", " 2.00005\t", "-0.00005", "1E2", "+.5", *_UNREADABLE_NUMBERS],
     ),
     cleaning.whole_number: (["1", "2", "11"], ["02", " +3 ", "0", "13", "7.5", "3000000000"]),
     cleaning.day: (
@@ -103,7 +104,8 @@ def _deliver_odd_files(landing: LandingBuilder) -> None:
     landing.deliver("eket.csv", "ebeln,ebelp,menge\n1,1,5\n", folder="archive")
     landing.deliver("Header Only (1).csv", "a,b\r\n", folder="ibp")
     landing.deliver(".csv", "Ingestion TS,source_file_,load_batch,1\nw,x,y,z\n")
-    landing.deliver("plan.csv", 'Qty,Note,"Sold To#"\n1,"unclosed, to the end\n,,\n2,"a""b",c', "ibp")
+    quoted = 'Qty,Note,"Sold To#"\n1,"unclosed, to the end\n,,\n2,"a""b",c'
+    landing.deliver("plan.csv", quoted, "ibp")
     landing.deliver("PLAN.csv", "note,extra\n 007 ,x\n")
     first_issue = [
         "plan,Qty,quantity,1",

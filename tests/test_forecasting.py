@@ -35,7 +35,7 @@ def assert_close(result, key_width: int, expected: dict, tolerance: float) -> No
     assert len(rows) == len(expected)
     assert {row[:key_width] for row in rows} == expected.keys()
     for row in rows:
-        got, wanted = (np.array(each, float) for each in (row[key_width:], expected[row[:key_width]]))
+        got, wanted = np.array([row[key_width:], expected[row[:key_width]]], float)
         np.testing.assert_allclose(got, wanted, rtol=tolerance, atol=tolerance)
 
 

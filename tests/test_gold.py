@@ -117,7 +117,8 @@ def test_stopped_sales_merge_is_run_again_and_spares_months(spark, landing, ware
         merge_sales(spark, landing.dir, warehouse_dir)
     merge_sales(spark, landing.dir, warehouse_dir)
 
-    sales = table.read().drop("customer_id").join(lake.dimension(dimensions.CUSTOMER), "customer_key")
+    customers = lake.dimension(dimensions.CUSTOMER)
+    sales = table.read().drop("customer_id").join(customers, "customer_key")
     assert tuples_of(sales, "date_key", "customer_id", "actual_quantity") == [
         (None, "FR", 3),
         (20250101, "DE", 1),
@@ -128,7 +129,8 @@ def test_stopped_sales_merge_is_run_again_and_spares_months(spark, landing, ware
 
 def test_replay_takes_its_cutoff_and_writes_apart(spark, landing, warehouse_dir):
     landing.add("demand_actual", sale("202501", "1"), loaded="2025-02-28T23:59:59")
-    landing.add("demand_actual", sale("202501", "5"), sale("202501", "7", "FR"), loaded="2025-03-01")
+    corrected, late = sale("202501", "5"), sale("202501", "7", "FR")
+    landing.add("demand_actual", corrected, late, loaded="2025-03-01")
     restated = replay_demand(spark, landing.dir, warehouse_dir, cutoff=datetime(2025, 3, 1))
     assert tuples_of(restated) == [(date(2025, 1, 1), 1, 12, 0, 0, 1, 1)]
     assert Lake(spark, landing.dir, warehouse_dir).warehouse.path.names() == ["replay"]

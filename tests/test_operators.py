@@ -128,7 +128,8 @@ def test_quantiles_of_a_histogram_equal_those_of_its_observations(spark):
     ranked = quantiles.with_ranks(histogram, ["size"], "days", "lots")
     found = ranked.groupBy("size").agg(quantiles.median("days"), quantiles.percentile("days", 90))
     assert tuples_of(found) == [
-        (size, statistics.median(days), days[ceil(size * 0.9) - 1]) for size, days in samples.items()
+        (size, statistics.median(days), days[ceil(size * 0.9) - 1])
+        for size, days in samples.items()
     ]
 
 

@@ -51,7 +51,7 @@ def test_resumed_and_optimized_table_holds_exactly_its_rows(refreshed, odd_landi
         (relationships, "relationship_counts"),
     ],
 )
-def test_report_on_a_warehouse_needs_no_raw_data(spark, refreshed, odd_landing, tmp_path, job, name):
+def test_stored_report_needs_no_raw_data(spark, refreshed, odd_landing, tmp_path, job, name):
     report = job(spark, str(tmp_path), str(refreshed.warehouse.path))
     assert_matches_sql(report, statement(name), odd_landing)
 
@@ -71,8 +71,8 @@ def test_statistics_are_close_to_the_truth_and_known_to_the_planner(spark, refre
         assert (rows, nulls) == (len(values), values.count(None))
         assert distinct == pytest.approx(len(set(values) - {None}), rel=0.15, abs=2)
     sales = refreshed.warehouse.gold[DEMAND_ACTUAL.name]
-    described = dict(tuples_of(spark.sql(f"DESC EXTENDED {sales.sql_name}"), "col_name", "data_type"))
-    assert f"{sales.read().count()} rows" in described["Statistics"]
+    described = spark.sql(f"DESCRIBE EXTENDED {sales.sql_name}").where("col_name = 'Statistics'")
+    assert f"{sales.read().count()} rows" in described.first()["data_type"]
 
 
 def test_inventory_lists_every_table_with_its_rows(spark, refreshed, odd_landing):

@@ -73,6 +73,14 @@ def test_partitions_of_another_type_are_refused(spark, table):
     assert tuples_of(table.read()) == ROWS
 
 
+def test_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE theirs_gold")
+    spark.range(3).write.saveAsTable("theirs_gold.sales")
+    with pytest.raises(ValueError, match="managed table"):
+        Warehouse(spark, str(tmp_path / "theirs")).gold["sales"].overwrite(spark.range(1))
+    assert spark.table("theirs_gold.sales").count() == 3
+
+
 def test_expiry_waits_for_the_retention_and_removes_only_its_own_files(spark, table, warehouse_dir):
     superseded = table.path / table.release().folders[2]
     table.replace_partitions(literal_rows(spark, ROWS[1:2], SCHEMA), "day")
