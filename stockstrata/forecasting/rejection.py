@@ -72,7 +72,7 @@ def rejection_risk(
     """Score every lot from its plant, inspection type and material group.
 
     The model learns from the decided lots created before ``training_end``. Later outcomes are
-    returned beside their scores, to judge the model by.
+    returned beside their scores, to test the model against.
     """
     lots = labelled_lots(Lake(spark, landing_dir, warehouse_dir), training_end)
     model = fit(lots.where("is_training"))

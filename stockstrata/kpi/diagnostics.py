@@ -35,7 +35,7 @@ def forecast_value_added(
 ) -> DataFrame:
     """Return the accuracy that each planning step adds to the one before, by year and group.
 
-    The first step repeats last month's sales. All steps are judged on the same cells, those that
+    The first step repeats last month's sales. All steps are scored on the same cells, those that
     have sales and every figure, and errors don't cancel. A step that adds less than 0 does harm.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
