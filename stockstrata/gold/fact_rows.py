@@ -28,7 +28,7 @@ def _stock(lake: Lake, loose: CleansedTable, batches: CleansedTable) -> DataFram
 
     def conformed(table: CleansedTable, figures: tuple[str, ...], batch: Column) -> DataFrame:
         return lake.silver(table).select(
-            F.lit(table.name.upper()).alias("tabname"),
+            F.lit(table.source.tabname).alias("tabname"),
             "matnr",
             F.col("werks").alias("plant_code"),
             F.col("lgort").alias("storage_location_code"),

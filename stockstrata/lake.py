@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.dates import instant_literal
+from stockstrata.operators.combine import stack
 from stockstrata.settings import LOADED_AT, REPORTING_DATE
-from stockstrata.sources.definitions import Source
+from stockstrata.sources.definitions import Source, sources_within
 from stockstrata.sources.deliveries import is_extract
 from stockstrata.sources.landing import Landing
 from stockstrata.storage.warehouse import Warehouse
@@ -60,7 +61,14 @@ class Lake:
 
     def raw(self, source: Source) -> DataFrame:
         """Return all rows of a source as text, with their load time."""
-        rows = self.landing.landed(source) if self.landing.has_landed(source) else self._csv(source)
+        if self.landing.has_landed(source):
+            rows = self.landing.landed(source)
+        elif parts := sources_within(source):
+            rows = stack(
+                self._csv(part).withColumn("tabname", F.lit(part.tabname)) for part in parts
+            )
+        else:
+            rows = self._csv(source)
         return rows if self._loads is None else rows.where(self._loads)
 
     def silver(self, table: SilverTable, *columns: str) -> DataFrame:

@@ -55,6 +55,11 @@ class Source:
         """The raw schema as DDL."""
         return ", ".join([*(f"{name} string" for name in self.columns), f"{LOADED_AT} timestamp"])
 
+    @property
+    def tabname(self) -> str:
+        """What marks the source's rows in a table that it shares with others."""
+        return self.name.upper()
+
     def clean(self, name: str) -> Column:
         """Return the cleaned value of one raw column."""
         return self.columns[name](F.col(name))
@@ -221,3 +226,8 @@ _LANDED_ALONE = (
 )
 LANDED_TABLES = (*_LANDED_ALONE, STOCK_LEVELS, VALUATION)
 LANDED_SOURCES = (*_LANDED_ALONE, MARD, MCHB, MARDH, MCHBH, MBEW, MBEWH)
+
+
+def sources_within(table: Source) -> list[Source]:
+    """Return the sources that share a landed table; none for a table that is one source itself."""
+    return [each for each in LANDED_SOURCES if each.landed_in == table.name and each is not table]

@@ -42,7 +42,7 @@ class Landing:
         rows = self._scan(source.landed_in, source.schema)
         if source.name == source.landed_in:
             return rows
-        return rows.where(F.col("tabname") == source.name.upper())
+        return rows.where(F.col("tabname") == source.tabname)
 
     def packed_deliveries(self) -> PackedDeliveries:
         """Return the packed CSV files."""

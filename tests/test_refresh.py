@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import suppress
 from datetime import date
 from unittest.mock import Mock, patch
@@ -19,12 +20,19 @@ from stockstrata.kpi.scorecards import any_grain
 from stockstrata.plans import refresh
 from stockstrata.quality.contents import warehouse_inventory
 from stockstrata.quality.references import relationships
+from stockstrata.quality.sources import reject_counts
 from stockstrata.quality.validation import validate_gold
 from stockstrata.silver.tables import CORE_TABLES
 from tests.comparison import assert_matches_sql, rows_of, run_sql, tuples_of
 from tests.landing import write_plain_files
 from tests.stops import stopped
 
+PLAIN_FILES = {
+    "ibp/Demand_Actual.csv": "Material,Market,Period,Actual Qty\n1,DE,202501,80\n",
+    "ibp/demand_forecast.csv": "period,market,material,consensus_demand\n202502,DE,01,100\n",
+    "erp/MARD.csv": "MATNR,WERKS,LABST,INSME\n1,P1,5,n/a\n",
+}
+
 
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_landing, tmp_path_factory) -> Lake:
@@ -116,9 +124,20 @@ def test_validation_reports_missing_tables_and_changed_types(spark, landing, war
 
 
 def test_report_runs_on_nothing_but_plain_csv_files(spark, tmp_path):
-    files = {
-        "ibp/Demand_Actual.csv": "Material,Market,Period,Actual Qty\n1,DE,202501,80\n",
-        "ibp/demand_forecast.csv": "period,market,material,consensus_demand\n202502,DE,01,100\n",
-    }
-    scorecard = customer_scorecard(spark, write_plain_files(tmp_path, files))
+    scorecard = customer_scorecard(spark, write_plain_files(tmp_path, PLAIN_FILES))
     assert tuples_of(scorecard) == [(2025, "DE", 80, 100, 0, 0.75, None)]
+
+
+def test_second_refresh_from_plain_files_replaces_the_first(spark, tmp_path, warehouse_dir):
+    landing_dir = write_plain_files(tmp_path / "landing", PLAIN_FILES)
+    refresh.full_refresh(spark, landing_dir, warehouse_dir)
+    reissued = {"ibp/Demand_Actual.csv": "material,market,period,actual_qty\n1,DE,202502,100\n"}
+    write_plain_files(tmp_path / "landing", reissued)
+    scorecard = refresh.full_refresh(spark, landing_dir, warehouse_dir)
+    assert tuples_of(scorecard) == [(2025, "DE", 100, 100, 0, 1.0, None)]
+    assert tuples_of(spark.table("warehouse_gold.fact_inventory"), "total_stock_qty") == [(5,)]
+
+    rejects = reject_counts(spark, landing_dir, warehouse_dir).where("rejected_count > 0")
+    assert tuples_of(rejects) == [("stock_levels", "insme", 1, 0, 1, "n/a")]
+    quarantine = spark.table("warehouse_audit.quarantine").first()
+    assert json.loads(quarantine["raw_key"]) == {"tabname": "MARD", "matnr": "1", "werks": "P1"}

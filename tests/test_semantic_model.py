@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from stockstrata import Lake
+from stockstrata.gold.facts import DEMAND_ACTUAL
+from stockstrata.gold.store import store_missing
 from stockstrata.kpi.semantic_model import evaluate
 from tests.comparison import tuples_of
 
@@ -44,6 +47,14 @@ def test_filters_apply_without_being_in_the_grain(lake):
     assert tuples_of(evaluate(lake, [SALES, "fca_lag3"], filters=filters)) == [(11, None)]
 
 
+def test_date_filter_never_opens_the_files_of_other_dates(lake):
+    store_missing(lake, [DEMAND_ACTUAL])
+    (december,) = lake.warehouse.gold[DEMAND_ACTUAL.name].read([20241201]).inputFiles()
+    # The file is corrupted for the test, so that reading it would fail.
+    Path(december.removeprefix("file://")).write_bytes(b"not Parquet")
+    assert tuples_of(evaluate(lake, [SALES], filters={"year": [2025]})) == [(140,)]
+
+
 @pytest.mark.parametrize(("span", "totals"), [("ytd", [1, 40, 140]), (2, [1, 41, 100])])
 def test_spans_count_calendar_months(lake, span, totals):
     months = [date(2024, 12, 1), date(2025, 1, 1), date(2025, 3, 1)]

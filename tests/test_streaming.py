@@ -7,7 +7,9 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from stockstrata.bronze.ingest import ingest
 from stockstrata.crosscheck import statement
 from stockstrata.storage.warehouse import Warehouse
 from stockstrata.streaming.demand import track_budget_attainment
@@ -75,6 +77,14 @@ def test_backlog_is_cut_into_batches_and_later_columns_are_kept(spark, landing,
     assert len(set(tuples_of(records, "load_batch"))) == 2
 
 
+def test_files_that_a_full_load_stored_are_not_appended_again(spark, landing, warehouse_dir):
+    landing.deliver("plan.csv", "a\n1\n")
+    ingest(spark, landing.dir, warehouse_dir)
+    with pytest.raises(StreamingQueryException, match="not partitioned by load_batch"):
+        append_extracts(spark, landing.dir, warehouse_dir)
+    assert Warehouse(spark, warehouse_dir).bronze["plan"].read().count() == 1
+
+
 def test_stream_that_never_had_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "ekpo.parquet").mkdir()
     assert upsert_order_items(spark, str(tmp_path)).isEmpty()
