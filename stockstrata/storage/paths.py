@@ -47,6 +47,10 @@ class SharedPath:
         summary = self._file_system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def modified_at(self) -> float:
+        """Return the time of the last change, in seconds since the epoch."""
+        return self._file_system.getFileStatus(self._path).getModificationTime() / 1000
+
     def read_text(self) -> str:
         """Return the content of a small file."""
         stream = self._file_system.open(self._path)

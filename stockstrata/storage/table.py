@@ -176,24 +176,34 @@ class Table:
             catalog.add_partitions(self.spark, self.sql_name, release.partition_by, locations)
 
     def expire(self, retention: timedelta) -> dict[str, bool]:
-        """Find the folders superseded longer ago than ``retention``, and clear this run's own.
+        """Find the folders out of use for longer than ``retention``, and clear this run's own.
 
-        Returns each such path and whether it was removed. Folders of earlier runs are only
-        reported: a job never deletes a path that it read from a file.
+        These are the superseded ones, and those that a stopped write never published. Returns each
+        path and whether it was removed. Folders of earlier runs are only reported: a job never
+        deletes a path that it didn't make.
         """
         deadline = time.time() - retention.total_seconds()
+        releases = [self._read_release(name) for name in self._release_names()]
+        superseded = [
+            folder
+            for old, new in pairwise(releases)
+            if new.published_at <= deadline
+            for folder in set(old.folders.values()) - set(new.folders.values())
+        ]
         outcome = {}
-        for old, new in pairwise(map(self._read_release, self._release_names())):
-            if new.published_at > deadline:
-                break
-            for folder in set(old.folders.values()) - set(new.folders.values()):
-                if (self.path / folder).exists():
-                    load, _, partition = folder.partition("/")
-                    if load in self._own_loads:
-                        self._own_loads[load].remove(partition)
-                    outcome[str(self.path / folder)] = load in self._own_loads
+        for folder in [*superseded, *self._abandoned_loads(releases, deadline)]:
+            if (self.path / folder).exists():
+                load, _, partition = folder.partition("/")
+                if load in self._own_loads:
+                    self._own_loads[load].remove(partition)
+                outcome[str(self.path / folder)] = load in self._own_loads
         return outcome
 
+    def _abandoned_loads(self, releases: list[Release], deadline: float) -> list[str]:
+        used = {folder.partition("/")[0] for each in releases for folder in each.folders.values()}
+        loads = {name for name in self.path.names() if name.startswith(_LOAD_PREFIX)}
+        return [load for load in loads - used if (self.path / load).modified_at() <= deadline]
+
     def _list_and_scan(
         self, folders: tuple[str, ...], schema: StructType, partition_by: str | None
     ) -> DataFrame:

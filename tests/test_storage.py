@@ -94,6 +94,13 @@ def test_expiry_waits_for_the_retention_and_removes_only_its_own_files(spark, ta
     assert tuples_of(table.read()) == ROWS
 
 
+def test_expiry_finds_what_a_stopped_write_left_behind(spark, table):
+    abandoned = table.path / table.stage(spark.range(3)).folders[None]
+    assert table.expire(timedelta(hours=1)) == {}
+    assert table.expire(timedelta(0)) == {str(abandoned): True}
+    assert tuples_of(table.read()) == ROWS
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(3)) as rows:
         file = SharedPath(spark, rows.inputFiles()[0])
