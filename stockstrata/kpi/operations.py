@@ -16,6 +16,7 @@ from stockstrata.kpi.demand import PERIOD, member_code, monthly_rows
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import drill_across
 from stockstrata.operators.lookup import lookup
+from stockstrata.storage.staging import materialized
 
 _PROCESS_MEASURES = {
     facts.DEMAND_ACTUAL: ["actual_quantity"],
@@ -92,9 +93,9 @@ def stock_summary(
         "total_stock_qty",
         "total_stock_value",
     )
-    products = drill_across(["matnr", "plant_code"], rows)
+    products = materialized(drill_across(["matnr", "plant_code"], rows))
     # A window over the plant would send all products of a large plant through one task.
-    plants = rows.groupBy("plant_code").agg(F.sum("total_stock_value").alias("plant_value"))
+    plants = products.groupBy("plant_code").agg(F.sum("total_stock_value").alias("plant_value"))
     return (
         lookup(products, plants, ["plant_code"], null_matches=True)
         .withColumn("plant_value_share", ratio("total_stock_value", "plant_value"))

@@ -16,6 +16,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(SharedPath(spark, shared_folder(spark)), f"{purpose}_")
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows once, for a result that reads them several times and outlasts its job."""
+    folder = str(scratch_folder(rows.sparkSession, "kept"))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute rows once, for a block that reads them several times, and clear them after it.
