@@ -25,7 +25,7 @@ def with_running_total(
     Only those totals pass through one task per group.
 
     Args:
-        rows: One row per group and value of ``order``, neither of which is null.
+        rows: Rows whose group is not null. Those that tie in ``order`` are counted one by one.
         name: The name of the new column.
         group: The columns within which to total.
         order: What to order each group by.
@@ -37,5 +37,6 @@ def with_running_total(
     before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     parts = bucketed.groupBy(*keys).agg(F.sum(value).alias("part"))
     offsets = parts.select(*keys, or_zero(F.sum("part").over(before)).alias("offset"))
-    so_far = F.col("offset") + F.sum(value).over(Window.partitionBy(*keys).orderBy(order))
+    through = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.col("offset") + F.sum(value).over(through)
     return bucketed.join(offsets, keys).select(*rows.columns, so_far.alias(name))

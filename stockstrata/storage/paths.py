@@ -60,11 +60,15 @@ class SharedPath:
             stream.close()
 
     def create_text(self, content: str) -> None:
+        """Create a small file of UTF-8 text, as ``create_bytes`` does."""
+        self.create_bytes(content.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._path, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft._path, self._path):
