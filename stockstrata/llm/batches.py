@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 18
 
+_ROW_OVERHEAD = 128
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -25,7 +26,7 @@ def batch_udf(
     """
 
     def run(*columns: pa.Array) -> pa.Array:
-        parts = slices(np.diff(offsets_of(columns[0])) + 1, slice_size)
+        parts = slices(np.diff(offsets_of(columns[0])) + _ROW_OVERHEAD, slice_size)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
     run.__name__ = getattr(function, "func", function).__name__.lstrip("_")

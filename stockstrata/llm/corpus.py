@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,16 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """Return a text that Python can decode: null is empty, and broken bytes are U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Return ``use(value)``, computing the value once however often, or in what loop, it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def key_columns() -> list[Column]:
     """Return the columns named by ``KEY``, which identify and order the documents.
 

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-# The odd multipliers of the SplitMix64 generator.
+# 2**64 divided by the golden ratio, the usual multiplier for hashing.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_FINISH = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -15,10 +14,10 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     hashes = words_of(data)[: max(len(data) - covered + 1, 0)] >> np.uint64(64 - 8 * covered)
     while covered < width:
         step = min(covered, width - covered)
-        wider = _mixed(hashes[:-step], _SPREAD)
+        wider = scrambled(hashes[:-step])
         wider += hashes[step:]
         hashes, covered = wider, covered + step
-    return _mixed(hashes, _FINISH)
+    return scrambled(hashes)
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,8 +38,9 @@ def words_of(data: np.ndarray, beyond: int = 0) -> np.ndarray:
     return np.ndarray(len(data) + beyond, ">u8", padded, strides=1)
 
 
-def _mixed(values: np.ndarray, multiplier: np.uint64) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Map unsigned 64-bit numbers one to one, so that the high bits depend on all bits."""
     mixed = values >> np.uint64(31)
     mixed ^= values
-    mixed *= multiplier
+    mixed *= _SPREAD
     return mixed
