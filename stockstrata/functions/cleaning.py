@@ -17,8 +17,9 @@ MATERIAL_WIDTH = 18
 SUPPLIER_WIDTH = 10
 QUANTITY_TYPE = "decimal(18,4)"
 
-# The exponent is bounded because scaling by an absurd one would stall a task.
-_NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,5})?\s*\z"
+_MANTISSA = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_EXPONENT = _MANTISSA + r"[eE]([+-]?[0-9]++)\s*\z"
+_QUANTITY_DIGITS = 18
 # Spark's cast takes a zero with a large exponent for an overflow.
 _ZERO = r"\A\s*[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]+\s*\z"
 _DAY = r"\A(?!0000)[0-9]{8}\z"
@@ -49,8 +50,14 @@ def number(value: Column) -> Column:
     """Read a quantity or price, rounding half away from zero to four places."""
     # Most values hold nothing but digits and a point, which is quicker to test than the pattern.
     is_plain = F.ltrim(value, F.lit("0123456789.")) == ""
-    cast = F.when(is_plain | value.rlike(_NUMBER), value.try_cast(QUANTITY_TYPE))
-    return F.coalesce(cast, F.when(value.rlike(_ZERO), 0))
+    # An exponent beyond this moves all digits out of range, and scaling by it could stall a task.
+    reach = F.length(value) + _QUANTITY_DIGITS
+    exponent = F.regexp_extract(value, _EXPONENT, 1).try_cast("double")
+    return (
+        F.when(is_plain | value.rlike(_MANTISSA + r"\s*\z"), value.try_cast(QUANTITY_TYPE))
+        .when(value.rlike(_ZERO) | (exponent < -reach), 0)
+        .when(exponent <= reach, value.try_cast(QUANTITY_TYPE))
+    )
 
 
 def whole_number(value: Column) -> Column:

@@ -19,11 +19,6 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def added(values: Iterable[Column | str]) -> Column:
-    """Add columns of one row, counting missing values as 0."""
-    return reduce(operator.add, map(or_zero, values))
-
-
 def any_null(values: Iterable[Column | str]) -> Column:
     """Test whether any of the columns is null."""
     return reduce(operator.or_, map(F.isnull, values))

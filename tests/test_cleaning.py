@@ -25,6 +25,8 @@ CASES = {
         " 2.00005\t": Decimal("2.0001"),
         "-0.00005": Decimal("-0.0001"),
         "1.5E+2": 150,
+        **dict.fromkeys(["1e-99999", "1e-100000", "-7e-" + "9" * 400, "0e999999999"], 0),
+        "5" + "0" * 300 + "e-301": Decimal("0.5"),
         "99999999999999.9999": Decimal("99999999999999.9999"),
         "99999999999999.99995": None,
         **dict.fromkeys(["12.5-", "2,417.5", "n/a", "", "NaN", "1d", "\u0663", "1e999999999"]),
