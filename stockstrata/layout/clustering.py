@@ -12,7 +12,13 @@ from stockstrata.functions.measures import or_zero, ratio
 from stockstrata.gold.facts import PURCHASE_ORDER
 from stockstrata.gold.store import store_missing
 from stockstrata.lake import Lake
-from stockstrata.layout.files import TARGET_FILE_BYTES, footprints, rewrite, row_position_hash
+from stockstrata.layout.files import (
+    TARGET_FILE_BYTES,
+    file_count,
+    footprints,
+    rewrite,
+    row_position_hash,
+)
 from stockstrata.operators.combine import stack
 from stockstrata.operators.keys import KEY_BITS
 from stockstrata.operators.lookup import lookup
@@ -21,9 +27,6 @@ from stockstrata.storage.table import Table
 
 PURCHASE_ORDER_KEYS = ("product_key", "supplier_key", "location_key")
 
-# Skipping needs files to skip: with three keys, this many give each key four ranges.
-MIN_CLUSTERED_FILES = 64
-
 _CURVE_BITS = 60
 _RANK_BUCKET_BITS = 12
 
@@ -115,20 +118,22 @@ def file_skipping(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cluster_purchase_orders(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    files: int | None = None,
 ) -> DataFrame:
     """Keep a copy of the order fact clustered on product, supplier and plant, across all dates.
 
     Buyers look up a product or a supplier over the years, which partitions by day don't help
-    with. Returns the file skipping of both layouts for each key.
+    with. The copy has as many files as the fact, unless ``files`` says otherwise. Returns the file
+    skipping of both layouts for each key.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
     store_missing(lake, [PURCHASE_ORDER])
     gold = lake.warehouse.gold
     by_date, clustered = gold[PURCHASE_ORDER.name], gold[f"{PURCHASE_ORDER.name}_clustered"]
-    size = sum(footprint.size for footprint in footprints(by_date).values())
-    files = max(ceil(size / TARGET_FILE_BYTES), MIN_CLUSTERED_FILES)
-    clustered_copy(by_date, clustered, PURCHASE_ORDER_KEYS, files)
+    clustered_copy(by_date, clustered, PURCHASE_ORDER_KEYS, files or file_count(by_date) or 1)
     return stack(
         file_skipping(table.read(), PURCHASE_ORDER_KEYS).select(F.lit(layout).alias("layout"), "*")
         for layout, table in (("by_date", by_date), ("clustered", clustered))
