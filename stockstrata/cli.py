@@ -1,6 +1,6 @@
 """The command line: ``python -m stockstrata <job> <landing folder> [options]``.
 
-A job is any public function of the package that starts with the parameters ``spark`` and
+A job is any public function of the ``AREAS`` that starts with the parameters ``spark`` and
 ``landing_dir``. Its further parameters become options.
 """
 
@@ -20,17 +20,21 @@ from pyspark.sql import DataFrame
 import stockstrata
 from stockstrata.session import build_session
 
+AREAS = "bronze silver gold plans quality kpi supply forecasting streaming layout".split()
+
 _JOB_PARAMETERS = ["spark", "landing_dir", "warehouse_dir"]
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job by its name, ``<area>.<function>``."""
     jobs = {}
-    for found in pkgutil.walk_packages(stockstrata.__path__, f"{stockstrata.__name__}."):
-        area = found.name.split(".")[1]
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                jobs[f"{area}.{name}"] = member
+    for area in AREAS:
+        package = importlib.import_module(f"{stockstrata.__name__}.{area}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and _is_job(function):
+                    jobs[f"{area}.{name}"] = function
     return jobs
 
 
