@@ -13,9 +13,9 @@ from stockstrata.session import run_concurrently
 from stockstrata.sources.deliveries import (
     BAD_HEADER,
     FILE_COLUMNS,
+    Deliveries,
     is_extract,
     is_loadable,
-    record_lines,
 )
 
 
@@ -39,59 +39,60 @@ def header_faults(files: DataFrame) -> DataFrame:
     )
 
 
-def malformed_records(files: DataFrame) -> DataFrame:
-    """List the records of packed, loadable files with fewer or more fields than their header."""
-    loadable = files.where(is_loadable()).withColumn("column_count", F.size("columns"))
-    return (
-        record_lines(loadable, [*FILE_COLUMNS, "column_count"])
-        .select(*FILE_COLUMNS, "column_count", F.size("fields").alias("field_count"), "line")
-        .where(F.col("field_count") != F.col("column_count"))
-    )
+def malformed_records(deliveries: Deliveries) -> DataFrame:
+    """List the records of the loadable files that have fewer or more fields than their header."""
+    records = _with_field_counts(deliveries, *FILE_COLUMNS)
+    return records.where(F.col("field_count") != F.col("column_count"))
 
 
-def file_summaries(files: DataFrame) -> DataFrame:
-    """Replace the text of each packed file with its digest and, if it loads, its record count."""
-    records = F.filter(csv_text.body_lines(F.col("file_text")), csv_text.has_content)
-    summary = {
-        "digest": F.sha2("file_text", 256),
-        "record_count": F.when(is_loadable(), F.size(records)).cast("bigint"),
+def file_summaries(deliveries: Deliveries) -> DataFrame:
+    """Return every file with, if it loads, its numbers of records and of short and long ones."""
+    surplus = F.col("field_count") - F.col("column_count")
+    counts = {
+        "record_count": F.count("*"),
+        "short_records": F.count_if(surplus < 0),
+        "long_records": F.count_if(surplus > 0),
     }
-    return files.withColumns(summary).drop("file_text")
+    by_file = _with_field_counts(deliveries, "file_id").groupBy("file_id")
+    counted = by_file.agg(*(count.alias(name) for name, count in counts.items()))
+    files = deliveries.files().join(counted, "file_id", "left")
+    return files.withColumns({name: F.when(is_loadable(), or_zero(name)) for name in counts})
+
+
+def _with_field_counts(deliveries: Deliveries, *of_file: str) -> DataFrame:
+    lines = deliveries.lines(F.lit(True), *of_file, F.size("columns").alias("column_count"))
+    return lines.withColumn("field_count", F.size(csv_text.split_fields(F.col("line"))))
 
 
 def file_audit(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Report on every packed file: whether it loads, its records, and what it is a copy of.
+    """Report on every delivered file: whether it loads, its records, and what it is a copy of.
 
     The details go to the audit tables ``delivered_files``, ``malformed_records`` and
-    ``header_faults``. Copies are found by their digest, so no file text is shuffled.
+    ``header_faults``. Copies are found by their digest, so no whole file is shuffled.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    packed, audit = lake.landing.packed_deliveries().files(), lake.warehouse.audit
-    details = {"delivered_files": file_summaries, "malformed_records": malformed_records}
-    files, malformed = run_concurrently(
-        spark, lambda name: audit.save(name, details[name](packed)), details
-    )
-    audit["header_faults"].overwrite(header_faults(files))
+    deliveries, audit = lake.landing.deliveries(), lake.warehouse.audit
+    details = {
+        "delivered_files": file_summaries(deliveries).join(deliveries.digests(), "file_id", "left"),
+        "malformed_records": malformed_records(deliveries),
+        "header_faults": header_faults(deliveries.files()),
+    }
+    files, *_ = run_concurrently(spark, lambda name: audit.save(name, details[name]), details)
 
-    surplus = F.col("field_count") - F.col("column_count")
-    faults = malformed.groupBy("file_id").agg(
-        F.count_if(surplus < 0).alias("short_records"),
-        F.count_if(surplus > 0).alias("long_records"),
-    )
     same_file = ["source_root", "file_name", "digest"]
     originals = files.groupBy(*same_file).agg(
         F.min_by("file_id", F.struct("arrived_ts", "file_id")).alias("original_id")
     )
-    return lookup(files.join(faults, "file_id", "left"), originals, same_file).select(
+    return lookup(files, originals, same_file).select(
         "file_id",
         "file_name",
         "status",
         F.when(is_loadable(), F.size("columns")).alias("column_count"),
         "record_count",
-        F.when(is_loadable(), or_zero("short_records")).alias("short_records"),
-        F.when(is_loadable(), or_zero("long_records")).alias("long_records"),
+        "short_records",
+        "long_records",
         F.nullif("original_id", "file_id").alias("copy_of"),
     )
 

@@ -2,66 +2,30 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstrata.functions.cleaning import whole_number
-from stockstrata.functions.csv_text import clean_column_name
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows, stack
 from stockstrata.operators.profile import TEXT_PROFILE_SCHEMA, summary_rows, text_profile
 from stockstrata.session import run_concurrently
-from stockstrata.settings import LOADED_AT
-from stockstrata.sources.deliveries import MAPPING_FOLDER, Deliveries, is_extract
+from stockstrata.sources.deliveries import is_extract
 from stockstrata.storage.catalog import quoted
 
-RULE_NAMES = ("source_table", "source_column", "business_name")
-SHEET_COLUMNS = (*RULE_NAMES, "include_in_gold")
-
 _REPORT_SCHEMA = (
     f"source_table string, business_name string, source_column string, {TEXT_PROFILE_SCHEMA}"
 )
 
 
-def standing_rules(deliveries: Deliveries) -> DataFrame:
-    """Return the source column behind each business name that the sheets include.
-
-    A reissued sheet overrides earlier ones, column by column. Within one issue the smallest
-    business name wins, then the greatest flag; and a name claimed twice goes to the smallest
-    source column.
-    """
-    in_sheets = F.col("source_root") == MAPPING_FOLDER
-    records = deliveries.records(in_sheets, {name: name for name in SHEET_COLUMNS})
-    flag = whole_number(F.col("include_in_gold"))
-    precedence = F.struct(
-        -F.unix_micros(LOADED_AT),
-        "business_name",
-        flag.isNull(),
-        -flag.cast("bigint"),
-        flag.alias("flag"),
-    )
-    return (
-        records.dropna(subset=RULE_NAMES)
-        .groupBy("source_table", clean_column_name(F.col("source_column")).alias("source_column"))
-        .agg(F.min(precedence).alias("rule"))
-        .where(F.col("rule.flag") == 1)
-        .groupBy("source_table", "rule.business_name")
-        .agg(F.min("source_column").alias("source_column"))
-    )
-
-
 def apply_mapping(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store each mapped source with just its included columns, renamed, and profile them."""
     lake = Lake(spark, landing_dir, warehouse_dir)
     deliveries = lake.landing.deliveries()
-    mappings: dict[str, dict[str, str]] = defaultdict(dict)
-    for source, business_name, column in sorted(standing_rules(deliveries).collect()):
-        mappings[source][business_name] = column
+    mappings = lake.mappings()
 
     def store_and_profile(source: str) -> DataFrame:
         mapping = mappings[source]

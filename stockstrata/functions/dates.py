@@ -95,7 +95,17 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
-def instant_literal(instant: datetime) -> Column:
-    """Return a point in time as a column; one without a zone is taken as UTC."""
+def micros_of(instant: datetime) -> int:
+    """Return the microseconds since the epoch; a point in time without a zone is taken as UTC."""
     aware = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant_at(micros: int) -> datetime:
+    """Return the point in time so many microseconds after the epoch."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
+def instant_literal(instant: datetime) -> Column:
+    """Return a point in time as a column."""
+    return F.timestamp_micros(F.lit(micros_of(instant)))

@@ -82,7 +82,9 @@ UOM = Dimension("dim_uom", "uom_key", ("uom_code",), _units)
 BATCH = Dimension(
     "dim_batch", "batch_key", ("matnr", "batch_code"), _batches, unknown={"batch_code": NO_BATCH}
 )
-CUSTOMER = Dimension("dim_customer", "customer_key", ("customer_id",), _customers)
+CUSTOMER = Dimension(
+    "dim_customer", "customer_key", ("customer_id",), _customers, always_matches_unknown=False
+)
 CUSTOMER_PRODUCT = Dimension(
     "dim_customer_product",
     "customer_product_key",

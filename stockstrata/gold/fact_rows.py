@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +10,13 @@ from stockstrata.functions.dates import date_key, fiscal_month, key_of
 from stockstrata.functions.measures import or_zero
 from stockstrata.gold.model import DATE_KEY
 from stockstrata.lake import Lake
-from stockstrata.operators.lookup import lookup
 from stockstrata.settings import NO_BATCH
 from stockstrata.silver import tables as silver
 from stockstrata.silver.model import CleansedTable, SilverTable
 from stockstrata.sources.definitions import SUPPLIER_INSPECTION
 
 ORDER_ITEM = ["ebeln", "ebelp"]
+ITEM_COLUMNS = (*ORDER_ITEM, "matnr", "werks", "lgort", "meins", "menge", "netpr")
 FISCAL_PERIOD = ["lfgja", "lfmon"]
 STOCK_FIGURES = ("unrestricted_qty", "quality_qty", "blocked_qty")
 
@@ -55,13 +53,6 @@ def stock_history(lake: Lake) -> DataFrame:
     return _stock(lake, silver.MARDH, silver.MCHBH)
 
 
-def valued(stock: DataFrame, prices: DataFrame) -> DataFrame:
-    """Value stock at the ``price`` that the other columns of ``prices`` select, else at 0."""
-    priced = lookup(stock, prices, [name for name in prices.columns if name != "price"])
-    value = F.try_multiply("total_stock_qty", or_zero("price"))
-    return priced.withColumn("total_stock_value", value)
-
-
 def standard_costs(lake: Lake) -> DataFrame:
     """Return the present cost of one unit by material and plant, the plant being the area."""
     prices = lake.silver(silver.MBEW, "matnr", "bwkey", "effective_unit_cost")
@@ -74,25 +65,24 @@ def moving_average_prices(lake: Lake) -> DataFrame:
     return prices.toDF("matnr", "plant_code", *FISCAL_PERIOD, "price")
 
 
-def inventory(lake: Lake, prices: Callable[[Lake], DataFrame] = standard_costs) -> DataFrame:
-    """Return present stock with its value, dated on the run date."""
-    dated = present_stock(lake).withColumn(DATE_KEY, F.lit(key_of(lake.run_date)))
-    return valued(dated, prices(lake))
+def inventory(lake: Lake) -> DataFrame:
+    """Return present stock, dated on the run date."""
+    return present_stock(lake).withColumn(DATE_KEY, F.lit(key_of(lake.run_date)))
 
 
-def month_end_stock(
-    lake: Lake, prices: Callable[[Lake], DataFrame] = moving_average_prices
-) -> DataFrame:
-    """Return month-end stock with its value, dated on the last day of its month."""
-    month_end = F.last_day(fiscal_month(*FISCAL_PERIOD))
-    return valued(stock_history(lake).withColumn(DATE_KEY, date_key(month_end)), prices(lake))
+def month_end_key() -> Column:
+    """Return the date key of the last day of a row's fiscal period."""
+    return date_key(F.last_day(fiscal_month(*FISCAL_PERIOD)))
+
+
+def month_end_stock(lake: Lake) -> DataFrame:
+    """Return month-end stock, dated on the last day of its month."""
+    return stock_history(lake).withColumn(DATE_KEY, month_end_key())
 
 
 def order_items(lake: Lake, deliveries: SilverTable = silver.EKBE_AGG) -> DataFrame:
     """Return the order items with their ordered, delivered and open quantity and their value."""
-    items = lake.silver(
-        silver.EKPO, *ORDER_ITEM, "matnr", "werks", "lgort", "meins", "menge", "netpr"
-    )
+    items = lake.silver(silver.EKPO, *ITEM_COLUMNS)
     ordered, delivered = or_zero("menge"), or_zero("delivered_qty")
     return items.join(lake.silver(deliveries), ORDER_ITEM, "left").select(
         *ORDER_ITEM,
@@ -113,10 +103,9 @@ def order_headers(lake: Lake) -> DataFrame:
     return headers.toDF("ebeln", "supplier_id", "currency_code", "order_date")
 
 
-def purchase_orders(lake: Lake, deliveries: SilverTable = silver.EKBE_AGG) -> DataFrame:
-    """Return the order items with their header, dated on the day of the order."""
-    items = lookup(order_items(lake, deliveries), order_headers(lake), ["ebeln"])
-    return items.withColumn(DATE_KEY, date_key("order_date"))
+def dated_headers(lake: Lake) -> DataFrame:
+    """Return the order headers with the key of the day that dates their items."""
+    return order_headers(lake).withColumn(DATE_KEY, date_key("order_date"))
 
 
 def _demand(rows: DataFrame, month: str, *measures: Column | str) -> DataFrame:
@@ -150,6 +139,17 @@ def demand_forecast(lake: Lake) -> DataFrame:
     )
 
 
+def system_consensus(lake: Lake) -> DataFrame:
+    """Return the planning system's own consensus, as it stands and as it stood earlier."""
+    return _demand(
+        lake.silver(silver.SYSTEM_CONSENSUS),
+        "period_date",
+        or_zero("ibp_consensus_forecast").alias("forecast_ibp_consensus"),
+        F.col("fcst_snapshot_3").alias("forecast_lag3"),
+        F.col("fcst_snapshot_6").alias("forecast_lag6"),
+    )
+
+
 def forecast_snapshots(lake: Lake) -> DataFrame:
     """Return every issued forecast, repeats included, dated on its target month."""
     return _demand(

@@ -17,6 +17,7 @@ from stockstrata.gold.dimensions import (
     UOM,
 )
 from stockstrata.gold.model import DATE_KEY, Fact
+from stockstrata.silver import tables as silver
 
 
 def _typed(data_type: str, *names: str) -> dict[str, str]:
@@ -43,6 +44,7 @@ INVENTORY = Fact(
     control_measure="total_stock_qty",
     unknown_where={BATCH: "tabname = 'MARD'"},
     has_one_date=True,
+    prices=fact_rows.standard_costs,
 )
 MONTH_END_STOCK = Fact(
     "fact_inventory_month_end_stock",
@@ -56,10 +58,11 @@ MONTH_END_STOCK = Fact(
     },
     control_measure="total_stock_qty",
     unknown_where={BATCH: "tabname = 'MARDH'"},
+    prices=fact_rows.moving_average_prices,
 )
 PURCHASE_ORDER = Fact(
     "fact_purchase_order",
-    fact_rows.purchase_orders,
+    fact_rows.order_items,
     identifiers={
         **_typed("string", "ebeln", "ebelp", "matnr", "supplier_id", "plant_code"),
         **_typed("string", "storage_location_code", "currency_code", "uom_code"),
@@ -73,6 +76,12 @@ PURCHASE_ORDER = Fact(
         "net_order_value": "decimal(37,8)",
     },
     control_measure="order_quantity",
+    header=fact_rows.dated_headers,
+    shared_inputs={
+        silver.EKPO: fact_rows.ITEM_COLUMNS,
+        silver.EKKO: silver.EKKO.columns,
+        silver.MARA: silver.MARA.columns,
+    },
 )
 DEMAND_ACTUAL = Fact(
     "fact_demand_actual",
@@ -126,3 +135,13 @@ FACTS = (
     MONTH_END_STOCK,
     FORECAST_SNAPSHOT,
 )
+
+# Not stored with the others: it is no more than its silver table under business names.
+SYSTEM_CONSENSUS = Fact(
+    "fact_system_consensus",
+    fact_rows.system_consensus,
+    identifiers={DATE_KEY: "int"} | _SERIES,
+    dimensions=(PRODUCT, CUSTOMER),
+    measures=_typed(QUANTITY_TYPE, "forecast_ibp_consensus", "forecast_lag3", "forecast_lag6"),
+    control_measure="forecast_ibp_consensus",
+)

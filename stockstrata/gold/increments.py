@@ -1,51 +1,54 @@
 """Bringing stored gold tables up to date from a new load, without rebuilding them.
 
-Each merge is published in one step and changes nothing when repeated, so one that was stopped
-can simply be run again.
+A merge also reaches the stored silver table, the bridges and the keys of the other facts. It changes
+nothing when repeated, so one that was stopped can simply be run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstrata.gold.dimensions import CUSTOMER, PRODUCT, PRODUCT_ATTRIBUTES
-from stockstrata.gold.facts import DEMAND_ACTUAL
+from stockstrata.gold.dimensions import (
+    CUSTOMER,
+    CUSTOMER_PRODUCT,
+    LOCATION_PRODUCT,
+    PRODUCT,
+    PRODUCT_ATTRIBUTES,
+    UOM,
+)
+from stockstrata.gold.facts import DEMAND_ACTUAL, FACTS
+from stockstrata.gold.merging import merge_dimension, merge_fact
 from stockstrata.gold.model import DATE_KEY, Dimension
 from stockstrata.gold.store import store_dimensions, store_missing
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import drill_across
-from stockstrata.operators.keys import with_surrogate_key
 from stockstrata.operators.lookup import lookup
-from stockstrata.storage.merge import merge, replacing
+from stockstrata.session import run_concurrently
+from stockstrata.silver import tables as silver
+from stockstrata.silver.merging import merge_silver
+from stockstrata.silver.model import CleansedTable
 
 # Where the new load starts, unless the caller says otherwise.
 MATERIAL_LOAD_START = datetime(2024, 4, 1, tzinfo=timezone.utc)
 SALES_LOAD_START = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 
-def merge_dimension(load: Lake, dimension: Dimension) -> None:
-    """Merge the members in a load into a stored dimension.
-
-    Known members take the new attributes and keep their key, so facts that were stored earlier
-    stay valid. New members get unused keys. Nothing is deleted.
-    """
-    key, natural_key = dimension.key, dimension.natural_key
-    table = load.warehouse.gold[dimension.name]
-    stored = table.read()
-    incoming = lookup(
-        dimension.known_members(load),
-        stored.select(key, *natural_key),
-        natural_key,
-        null_matches=True,
-    )
-    new = incoming.where(F.isnull(key)).drop(key)
-    changes = incoming.where(F.isnotnull(key)).unionByName(
-        with_surrogate_key(new, natural_key, key, existing=stored)
-    )
-    table.overwrite(replacing(natural_key)(stored, changes))
+def _merge_source(
+    lake: Lake, since: datetime, table: CleansedTable, dimensions: Sequence[Dimension]
+) -> None:
+    """Take one source's new rows into all stored tables that depend on it, parents first."""
+    load, gold = lake.loaded_since(since, only=table.source), lake.warehouse.gold
+    if lake.warehouse.silver[table.name].exists():
+        merge_silver(load, table)
+    for dimension in dimensions:
+        if gold[dimension.name].exists():
+            merge_dimension(lake, load, dimension)
+    facts = [each for each in FACTS if dimensions[0] in each.dimensions and gold[each.name].exists()]
+    run_concurrently(lake.spark, lambda fact: merge_fact(lake, load, fact), facts)
 
 
 def upsert_products(
@@ -66,7 +69,7 @@ def upsert_products(
     before = lake.dimension(PRODUCT).select(
         "matnr", F.col(PRODUCT.key).alias("previous_key"), attributes.alias("previous")
     )
-    merge_dimension(lake.loaded_since(since), PRODUCT)
+    _merge_source(lake, since, silver.MARA, [PRODUCT, UOM, CUSTOMER_PRODUCT, LOCATION_PRODUCT])
 
     change = (
         F.when(F.isnull("previous_key"), "inserted")
@@ -98,11 +101,10 @@ def merge_sales(
     table, grain = lake.warehouse.gold[DEMAND_ACTUAL.name], list(DEMAND_ACTUAL.identifiers)
     before = table.read().select(*grain, F.lit(True).alias("was_stored"))
 
-    load = lake.loaded_since(since)
-    merge_dimension(load, CUSTOMER)
-    merge(table, DEMAND_ACTUAL.build(load), DATE_KEY, replacing(grain))
+    _merge_source(lake, since, silver.DEMAND_ACTUAL, [CUSTOMER, CUSTOMER_PRODUCT])
 
-    changes = lookup(DEMAND_ACTUAL.rows(load), before, grain, null_matches=True).select(
+    loaded = DEMAND_ACTUAL.rows(lake.loaded_since(since))
+    changes = lookup(loaded, before, grain, null_matches=True).select(
         DATE_KEY,
         F.isnull("was_stored").cast("int").alias("inserted_rows"),
         F.isnotnull("was_stored").cast("int").alias("replaced_rows"),

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockstrata.functions.measures import or_zero
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows
 from stockstrata.operators.keys import with_surrogate_key
 from stockstrata.operators.lookup import lookup
 from stockstrata.settings import UNKNOWN_CODE, UNKNOWN_KEY
+from stockstrata.silver.model import SilverTable
 
 DATE_KEY = "date_key"
+STOCK_VALUE = "total_stock_value"
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,6 +33,8 @@ class Dimension:
         members: Returns one row per member, with the natural key and any attributes.
         parents: The dimensions that a member refers to in turn.
         unknown: Where the unknown member differs from keys of -1, ``UNKNOWN`` codes and nulls.
+        always_matches_unknown: Whether a code that is spelled as the unknown member refers to it
+            even if the members' own source lacks that code.
     """
 
     name: str
@@ -36,24 +43,36 @@ class Dimension:
     members: Callable[[Lake], DataFrame]
     parents: tuple[Dimension, ...] = ()
     unknown: Mapping[str, object] = field(default_factory=dict)
+    always_matches_unknown: bool = True
 
     def build(self, lake: Lake) -> DataFrame:
         """Return the members with their keys, and the unknown member."""
-        rows = self.known_members(lake)
+        rows = self.known(self.members(lake), lake)
         if self.key not in rows.columns:
             rows = with_surrogate_key(rows, self.natural_key, self.key)
-        unknown = [self._unknown_values().get(name) for name in rows.columns]
+        unknown = [self.unknown_values().get(name) for name in rows.columns]
         return rows.union(literal_rows(lake.spark, [unknown], rows.schema))
 
-    def known_members(self, lake: Lake) -> DataFrame:
-        """Return the members with their parents' keys, less one spelled as the unknown member."""
-        members = self.members(lake)
-        spelling = [F.lit(self._unknown_values()[name]).alias(name) for name in self.natural_key]
-        known = members.where(F.struct(*self.natural_key) != F.struct(*spelling))
-        parent_keys = [parent.key for parent in self.parents]
-        return resolve_keys(known, self.parents, lake).select(*parent_keys, *members.columns)
-
-    def _unknown_values(self) -> dict[str, object]:
+    def known(self, members: DataFrame, lake: Lake) -> DataFrame:
+        """Return members with their parents' keys, less one spelled as the unknown member."""
+        known = resolve_keys(members.where(~self._is_spelled_unknown()), self.parents, lake)
+        return known.select(*(parent.key for parent in self.parents), *members.columns)
+
+    def matchable(self, lake: Lake) -> DataFrame:
+        """Return the rows of the dimension that a natural key can refer to."""
+        rows = lake.dimension(self)
+        if self.always_matches_unknown:
+            return rows
+        held = self.members(lake).where(self._is_spelled_unknown())
+        unknown = held.withColumn(self.key, F.lit(UNKNOWN_KEY))
+        return rows.where(F.col(self.key) != UNKNOWN_KEY).unionByName(unknown)
+
+    def _is_spelled_unknown(self) -> Column:
+        spelling = self.unknown_values()
+        return reduce(and_, (F.col(name).eqNullSafe(spelling[name]) for name in self.natural_key))
+
+    def unknown_values(self) -> dict[str, object]:
+        """Return the columns of the unknown member that aren't null."""
         keys = dict.fromkeys([self.key, *(parent.key for parent in self.parents)], UNKNOWN_KEY)
         return {**keys, **dict.fromkeys(self.natural_key, UNKNOWN_CODE), **self.unknown}
 
@@ -67,13 +86,17 @@ class Fact:
 
     Attributes:
         name: The table name.
-        rows: Returns the rows with everything but the surrogate keys.
+        rows: Returns the rows, without surrogate keys and what ``header`` and ``prices`` add.
         identifiers: The type of each natural key and date key.
         dimensions: The dimensions that the rows refer to. A key is null where nothing matches.
         measures: The type of each measure.
         control_measure: The quantity whose total is compared across rebuilds and rewrites.
         unknown_where: For a dimension, an SQL condition on the rows that take its unknown member.
         has_one_date: Whether all rows share a date, so that writing needs no shuffle by date.
+        header: Returns the columns that rows share with all others of the same first column. Their
+            keys are looked up there, once for all those rows.
+        prices: Returns the ``price`` that values the stock which its other columns select.
+        shared_inputs: The silver columns that the fact and its dimensions read several times.
     """
 
     name: str
@@ -84,6 +107,9 @@ class Fact:
     control_measure: str
     unknown_where: Mapping[Dimension, str] = field(default_factory=dict)
     has_one_date: bool = False
+    header: Callable[[Lake], DataFrame] | None = None
+    prices: Callable[[Lake], DataFrame] | None = None
+    shared_inputs: Mapping[SilverTable, Sequence[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> dict[str, str]:
@@ -91,23 +117,39 @@ class Fact:
         keys = {dimension.key: "bigint" for dimension in self.dimensions}
         return {**self.identifiers, **keys, **self.measures}
 
-    def columns(self, dimensions: Sequence[Dimension] | None = None) -> list[str]:
-        """Return the column names, with the keys of all dimensions or of the given ones."""
-        left_out = {other.key for other in self.dimensions if other not in self._only(dimensions)}
-        return [name for name in self.schema if name not in left_out]
+    def narrowed(self, dimensions: Sequence[Dimension] | None, measures: Sequence[str] | None) -> Fact:
+        """Return the fact with only some of its dimensions and measures; None stands for all."""
+        kept = self.measures if measures is None else {name: self.measures[name] for name in measures}
+        own = tuple(each for each in self.dimensions if dimensions is None or each in dimensions)
+        return replace(self, dimensions=own, measures=kept)
 
-    def build(self, lake: Lake, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
-        """Return the fact, resolved against all its dimensions or the given ones."""
-        rows = resolve_keys(self.rows(lake), self._only(dimensions), lake)
+    def build(self, lake: Lake) -> DataFrame:
+        """Return the fact's rows from the silver tables."""
+        rows = self.rows(lake)
+        if self.header:
+            header = self.header(lake)
+            own = [each for each in self.dimensions if set(each.natural_key) <= set(header.columns)]
+            rows = lookup(rows, resolve_keys(header, own, lake), header.columns[:1])
+        if self.prices and STOCK_VALUE in self.measures:
+            prices = self.prices(lake)
+            rows = lookup(rows, prices, [name for name in prices.columns if name != "price"])
+            rows = rows.withColumn(STOCK_VALUE, F.try_multiply("total_stock_qty", or_zero("price")))
+        return self.with_keys(rows, lake).select(*self.schema)
+
+    def with_keys(self, rows: DataFrame, lake: Lake) -> DataFrame:
+        """Add the surrogate keys that some rows of the fact lack."""
+        lacking = [each for each in self.dimensions if each.key not in rows.columns]
         unknown = {
             dimension.key: F.when(F.expr(condition), UNKNOWN_KEY).otherwise(F.col(dimension.key))
             for dimension, condition in self.unknown_where.items()
-            if dimension in self._only(dimensions)
+            if dimension in lacking
         }
-        return rows.withColumns(unknown).select(*self.columns(dimensions))
+        return resolve_keys(rows, lacking, lake).withColumns(unknown)
 
-    def _only(self, dimensions: Sequence[Dimension] | None) -> Sequence[Dimension]:
-        return self.dimensions if dimensions is None else dimensions
+    def code(self, dimension: Dimension, name: str) -> Column:
+        """Return a column of the natural key by which a row refers to a dimension."""
+        takes_unknown = F.expr(self.unknown_where.get(dimension, "false"))
+        return F.when(takes_unknown, dimension.unknown_values()[name]).otherwise(F.col(name))
 
 
 def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
@@ -118,6 +160,6 @@ def dimensions_of(facts: Iterable[Fact]) -> list[Dimension]:
 def resolve_keys(rows: DataFrame, dimensions: Iterable[Dimension], lake: Lake) -> DataFrame:
     """Add the surrogate key of each dimension by natural key, never adding or dropping a row."""
     for dimension in dimensions:
-        keys = lake.dimension(dimension).select(dimension.key, *dimension.natural_key)
+        keys = dimension.matchable(lake).select(dimension.key, *dimension.natural_key)
         rows = lookup(rows, keys, dimension.natural_key)
     return rows

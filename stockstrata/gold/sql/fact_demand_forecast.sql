@@ -7,4 +7,6 @@ SELECT
     coalesce(budget_volumes, 0) AS forecast_budget
 FROM (SELECT *, material AS matnr, market AS customer_id FROM plan_figures)
 LEFT JOIN dim_product USING (matnr)
-LEFT JOIN dim_customer USING (customer_id)
+LEFT JOIN (
+    SELECT * FROM dim_customer WHERE customer_id IN (SELECT market FROM current_sales)
+) USING (customer_id)

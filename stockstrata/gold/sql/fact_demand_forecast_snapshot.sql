@@ -5,4 +5,6 @@ SELECT
     matnr, customer_id, product_key, customer_key, forecast_consensus
 FROM (SELECT *, material AS matnr, market AS customer_id FROM typed_snapshots)
 LEFT JOIN dim_product USING (matnr)
-LEFT JOIN dim_customer USING (customer_id)
+LEFT JOIN (
+    SELECT * FROM dim_customer WHERE customer_id IN (SELECT market FROM current_sales)
+) USING (customer_id)

@@ -9,7 +9,11 @@ SELECT
     net_order_value,
     scheduled_qty
 FROM fact_purchase_order
-LEFT JOIN schedule_by_item USING (ebeln, ebelp)
+LEFT JOIN (
+    SELECT ebeln, ebelp, sum(menge) AS scheduled_qty, max(eindt) AS next_schedule_date
+    FROM current_schedule_lines
+    GROUP BY ebeln, ebelp
+) USING (ebeln, ebelp)
 LEFT JOIN (
     SELECT ebeln, ebelp, sum(if(shkzg = 'H', -menge, menge)) AS received
     FROM current_movements

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from stockstrata.functions.measures import or_zero, total
 from stockstrata.gold.model import DATE_KEY, Dimension, Fact, dimensions_of
 from stockstrata.lake import Lake
 from stockstrata.session import run_concurrently
+from stockstrata.silver.model import SilverTable
+from stockstrata.storage.staging import staged
 
 
 def store_dimension(lake: Lake, dimension: Dimension) -> DataFrame:
@@ -39,15 +42,28 @@ def store_facts(lake: Lake, facts: Sequence[Fact]) -> None:
     """Overwrite facts, schema included, partitioned by date."""
 
     def overwrite(fact: Fact) -> None:
-        table, rows = lake.warehouse.gold[fact.name], fact.build(lake)
-        if fact.has_one_date:
-            table.publish(table.stage(rows, DATE_KEY))
-        else:
-            table.overwrite(rows, DATE_KEY)
+        table = lake.warehouse.gold[fact.name]
+        with _cleansed_once(lake, fact) as inputs:
+            if fact.has_one_date:
+                table.publish(table.stage(fact.build(inputs), DATE_KEY))
+            else:
+                table.overwrite(fact.build(inputs), DATE_KEY)
 
     run_concurrently(lake.spark, overwrite, facts)
 
 
+@contextmanager
+def _cleansed_once(lake: Lake, fact: Fact) -> Iterator[Lake]:
+    """Stage those of a fact's shared inputs that aren't stored, in place of deriving them anew."""
+    derived = [each for each in fact.shared_inputs if not lake.warehouse.silver[each.name].exists()]
+    with ExitStack() as held:
+
+        def stage(table: SilverTable) -> DataFrame:
+            return held.enter_context(staged(lake.silver(table, *fact.shared_inputs[table])))
+
+        yield lake.with_tables(dict(zip(derived, run_concurrently(lake.spark, stage, derived))))
+
+
 def store_missing(lake: Lake, tables: Sequence[Dimension | Fact]) -> None:
     """Store those of the tables that the warehouse lacks, and the dimensions that they need."""
     gold = lake.warehouse.gold

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +44,8 @@ def _moving_average_unit_prices(lake: Lake) -> DataFrame:
 
 
 def _scheduled_net_orders(lake: Lake) -> DataFrame:
-    orders = fact_rows.purchase_orders(lake, deliveries=silver.EKBE_NET)
-    return orders.join(lake.silver(silver.EKET_AGG), fact_rows.ORDER_ITEM, "left")
+    orders = fact_rows.order_items(lake, deliveries=silver.EKBE_NET)
+    return orders.join(lake.silver(silver.EKET_NET), fact_rows.ORDER_ITEM, "left")
 
 
 def _decided_supplier_lots(lake: Lake) -> DataFrame:
@@ -57,12 +56,12 @@ def _decided_supplier_lots(lake: Lake) -> DataFrame:
 INVENTORY_AT_MATERIAL_COST = replace(
     facts.INVENTORY,
     name="fact_inventory_at_material_cost",
-    rows=partial(fact_rows.inventory, prices=_highest_cost_of_material),
+    prices=_highest_cost_of_material,
 )
 MONTH_END_STOCK_PER_UNIT = replace(
     facts.MONTH_END_STOCK,
     name="fact_month_end_stock_per_unit",
-    rows=partial(fact_rows.month_end_stock, prices=_moving_average_unit_prices),
+    prices=_moving_average_unit_prices,
     measures={**facts.MONTH_END_STOCK.measures, "total_stock_value": "decimal(38,6)"},
 )
 PURCHASE_ORDER_NET = replace(
@@ -100,7 +99,7 @@ def month_end_stock_per_unit(
 def purchase_orders_net(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the order fact with deliveries net of reversals and returns, and with its schedule."""
+    """Build the order fact with deliveries net of reversals and returns, and its current schedule."""
     return store_fact(Lake(spark, landing_dir, warehouse_dir), PURCHASE_ORDER_NET)
 
 

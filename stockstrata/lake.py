@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from datetime import date, datetime
 from typing import TYPE_CHECKING
 
@@ -11,17 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.dates import instant_literal
-from stockstrata.operators.combine import stack
-from stockstrata.settings import LOADED_AT, REPORTING_DATE
+from stockstrata.operators.combine import literal_rows, stack
+from stockstrata.settings import LOADED_AT, MONTH_KEY, REPORTING_DATE
 from stockstrata.sources.definitions import Source, sources_within
-from stockstrata.sources.deliveries import is_extract
+from stockstrata.sources.deliveries import is_extract, is_loadable
 from stockstrata.sources.landing import Landing
+from stockstrata.sources.mapping_sheets import rules_by_source, standing_rules
 from stockstrata.storage.warehouse import Warehouse
 
 if TYPE_CHECKING:
     from stockstrata.gold.model import Dimension, Fact
     from stockstrata.silver.model import SilverTable
 
+# The audit table that keeps the rules of the mapping sheets beside the bronze layer.
+MAPPING_RULES = "mapping_rules"
+
 
 class Lake:
     """Reads any table of the model.
@@ -49,19 +53,67 @@ class Lake:
         self.warehouse = Warehouse(spark, warehouse_dir)
         self.run_date = run_date
         self._loads: Column | None = None
+        self._only_source: Source | None = None
+        self._given: dict[Hashable, DataFrame] = {}
         self._plans: dict[Hashable, DataFrame] = {}
+        self._mappings: dict[str, dict[str, str]] | None = None
 
     def loaded_before(self, cutoff: datetime) -> Lake:
         """Return a view whose raw and silver tables know only the loads before a point in time."""
         return self._only_loads(F.col(LOADED_AT) < instant_literal(cutoff))
 
-    def loaded_since(self, cutoff: datetime) -> Lake:
-        """Return a view whose raw and silver tables know only the loads from a point in time on."""
-        return self._only_loads(F.col(LOADED_AT) >= instant_literal(cutoff))
+    def loaded_since(self, cutoff: datetime, only: Source | None = None) -> Lake:
+        """Return a view that knows only the loads from a point in time on, or those of one source."""
+        view = self._only_loads(F.col(LOADED_AT) >= instant_literal(cutoff))
+        view._only_source = only or self._only_source
+        return view
+
+    def with_tables(self, tables: Mapping[SilverTable | Dimension, DataFrame]) -> Lake:
+        """Return a view in which some silver tables or dimensions have the given rows."""
+        view = copy.copy(self)
+        view._given, view._plans = {**self._given, **tables}, {}
+        return view
+
+    def mappings(self) -> dict[str, dict[str, str]]:
+        """Return, for each source that the mapping sheets name, the column of each business name."""
+        if self._mappings is None:
+            stored = self.warehouse.audit[MAPPING_RULES]
+            if self.landing.has_deliveries():
+                self._mappings = rules_by_source(standing_rules(self.landing.deliveries()))
+            else:
+                self._mappings = rules_by_source(stored.read()) if stored.exists() else {}
+        return self._mappings
+
+    def mapped_columns(self, source: Source, files: str) -> dict[str, str]:
+        """Return where the mapping sheets find a source's columns in the files of some name."""
+        rules = self.mappings().get(files, {})
+        business = {name: source.business_names.get(name, name) for name in source.columns}
+        found = {name: rules.get(business[name], rules.get(name)) for name in source.columns}
+        return {name: column for name, column in found.items() if column}
+
+    def delivered_columns(self, files: str) -> set[str]:
+        """Return the columns that any of the CSV files of some name has."""
+        stored = self.warehouse.bronze[files]
+        if stored.exists():
+            return set(stored.release().schema.names)
+        loadable = self.landing.deliveries().files().where(is_extract(files) & is_loadable())
+        return {name for (name,) in loadable.select(F.explode("columns")).distinct().collect()}
+
+    def records(self, files: str, columns: Sequence[str]) -> DataFrame:
+        """Return columns of the CSV files of some name, null where absent, and the load time."""
+        stored, wanted = self.warehouse.bronze[files], {name: name for name in columns}
+        if stored.exists():
+            rows = stored.read()
+        else:
+            rows = self.landing.deliveries().records(is_extract(files), wanted)
+        absent = dict.fromkeys(wanted.keys() - rows.columns, F.lit(None).cast("string"))
+        return rows.withColumns(absent).select(*wanted, LOADED_AT)
 
     def raw(self, source: Source) -> DataFrame:
         """Return all rows of a source as text, with their load time."""
-        if self.landing.has_landed(source):
+        if self._only_source not in (None, source):
+            rows = literal_rows(self.spark, [], source.schema)
+        elif self.landing.has_landed(source):
             rows = self.landing.landed(source)
         elif parts := sources_within(source):
             rows = stack(
@@ -74,23 +126,30 @@ class Lake:
     def silver(self, table: SilverTable, *columns: str) -> DataFrame:
         """Return a cleansed table, or some of its columns."""
         stored = self.warehouse.silver[table.name]
+        if table in self._given:
+            return self._given[table].select(*columns or "*")
         if self._loads is None and stored.exists():
-            return stored.read().select(*columns or "*")
+            return stored.read().drop(MONTH_KEY).select(*columns or "*")
         return self._derived((table, columns), lambda: table.build(self.raw(table.source), columns))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """Return a dimension, with its unknown member."""
         stored = self.warehouse.gold[dimension.name]
+        if dimension in self._given:
+            return self._given[dimension]
         if stored.exists():
             return stored.read()
         return self._derived(dimension, lambda: dimension.build(self))
 
-    def fact(self, fact: Fact, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
-        """Return a fact with the surrogate keys of all its dimensions, or of the given ones."""
-        stored = self.warehouse.gold[fact.name]
-        if stored.exists():
-            return stored.read().select(*fact.columns(dimensions))
-        return fact.build(self, dimensions)
+    def fact(
+        self,
+        fact: Fact,
+        dimensions: Sequence[Dimension] | None = None,
+        measures: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Return a fact, or just the surrogate keys of some dimensions and some of its measures."""
+        stored, wanted = self.warehouse.gold[fact.name], fact.narrowed(dimensions, measures)
+        return stored.read().select(*wanted.schema) if stored.exists() else wanted.build(self)
 
     def _derived(self, key: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
         """Plan a table once, however many facts refer to it."""
@@ -99,17 +158,24 @@ class Lake:
         return self._plans[key]
 
     def _csv(self, source: Source) -> DataFrame:
-        stored = self.warehouse.bronze[source.name]
-        if stored.exists():
-            rows = stored.read()
-        else:
-            wanted = {name: name for name in source.columns}
-            rows = self.landing.deliveries().records(is_extract(source.name), wanted)
-        absent = dict.fromkeys(source.columns.keys() - rows.columns, F.lit(None).cast("string"))
-        return rows.withColumns(absent).select(*source.columns, LOADED_AT)
+        """Read a source's files; those of an export by business name or as the sheets map them."""
+        if not source.is_export:
+            return self.records(source.name, list(source.columns))
+        mapped, delivered = self.mapped_columns(source, source.name), self.delivered_columns(source.name)
+        unmapped = {name: name for name in source.columns if name not in mapped.values()}
+        supplies = {
+            name: [names[name] for names in (mapped, unmapped) if names.get(name) in delivered]
+            for name in source.columns
+        }
+        if delivered and (lacking := [name for name in source.grain if not supplies[name]]):
+            raise ValueError(f"no file of {source.name} has {lacking}, by that name or by a sheet")
+        rows = self.records(source.name, [column for each in supplies.values() for column in each])
+        absent = F.lit(None).cast("string")
+        values = (F.coalesce(*columns, absent).alias(name) for name, columns in supplies.items())
+        return rows.select(*values, LOADED_AT)
 
     def _only_loads(self, condition: Column) -> Lake:
         view = copy.copy(self)
         view._loads = condition if self._loads is None else self._loads & condition
-        view._plans = {}
+        view._given, view._plans = {}, {}
         return view

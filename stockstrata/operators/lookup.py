@@ -29,6 +29,7 @@ def lookup(
         table: The one side.
         on: The key columns, named alike on both sides.
         how: ``left`` keeps rows without a match, ``inner`` drops them, ``anti`` keeps only them.
+            ``semi`` drops them too, and adds no column.
         null_matches: Whether null equals null. By default a null key refers to nothing.
     """
     theirs = {name: f"looked_up_{name}" for name in on}

@@ -1,7 +1,7 @@
-"""Windows over monthly series.
+"""Windows over monthly and daily series.
 
-All of them expect one row per series and month. Aggregating to that grain first bounds every
-window by the number of months, however many raw rows a series has.
+All of them expect one row per series and period. Aggregating to that grain first bounds every
+window by the number of periods, however many raw rows a series has.
 """
 
 from __future__ import annotations
@@ -60,3 +60,16 @@ def carry_forward(rows: DataFrame, series: Sequence[str], month: str, until: dat
         .withColumns({month: F.add_months(month, F.col("age")), "is_carried": F.col("age") > 0})
         .drop("following", "age")
     )
+
+
+def as_of(days: DataFrame, history: DataFrame, value: str) -> DataFrame:
+    """Give each distinct row of ``days`` the latest ``value`` of its series up to that day.
+
+    The last column of ``days`` is the day, and the others name the series. ``history`` has those
+    columns too. The two are merged in one sort, so no day is paired with all the days before it.
+    """
+    *series, day = days.columns
+    asked = days.dropna().distinct().withColumn("is_asked", F.lit(True))
+    timeline = asked.unionByName(history.dropna(), allowMissingColumns=True)
+    latest = F.last(value, ignorenulls=True).over(Window.partitionBy(*series).orderBy(day, "is_asked"))
+    return timeline.withColumn(value, latest).where("is_asked").drop("is_asked")

@@ -15,26 +15,34 @@ from stockstrata.operators.combine import count_rows, stack
 from stockstrata.session import run_concurrently
 from stockstrata.settings import REPORTING_DATE
 from stockstrata.silver.model import SilverTable
-from stockstrata.silver.tables import CORE_TABLES, GOLD_INPUTS, OPTIONAL_TABLES
+from stockstrata.silver.tables import CORE_TABLES, GOLD_INPUTS, REPORT_TABLES
 
 
 def store_silver(lake: Lake) -> None:
-    """Overwrite the core silver tables, and any optional one that has been stored before."""
-    stored_before = [each for each in OPTIONAL_TABLES if lake.warehouse.silver[each.name].exists()]
+    """Overwrite the core silver tables, and any other one that has been stored before."""
+    stored_before = [each for each in REPORT_TABLES if lake.warehouse.silver[each.name].exists()]
     _overwrite_silver(lake, [*CORE_TABLES, *stored_before])
 
 
+def store_report_tables(lake: Lake) -> None:
+    """Store the silver tables that only reports read, so that none of them needs raw data."""
+    _overwrite_silver(lake, _missing(lake, REPORT_TABLES))
+
+
 def store_gold(lake: Lake) -> None:
     """Overwrite all dimensions, then all facts, resolved against those stored dimensions.
 
     Most silver tables feed several gold tables, so any that is missing is stored first.
     """
-    missing = [each for each in GOLD_INPUTS if not lake.warehouse.silver[each.name].exists()]
-    _overwrite_silver(lake, missing)
+    _overwrite_silver(lake, _missing(lake, GOLD_INPUTS))
     store_dimensions(lake, DIMENSIONS)
     store_facts(lake, FACTS)
 
 
+def _missing(lake: Lake, tables: Sequence[SilverTable]) -> list[SilverTable]:
+    return [each for each in tables if not lake.warehouse.silver[each.name].exists()]
+
+
 def _overwrite_silver(lake: Lake, tables: Sequence[SilverTable]) -> None:
     def overwrite(table: SilverTable) -> None:
         lake.warehouse.silver[table.name].overwrite(table.build(lake.raw(table.source)))

@@ -12,7 +12,7 @@ from stockstrata.bronze.ingest import store_bronze
 from stockstrata.kpi.accuracy import customer_scorecard
 from stockstrata.lake import Lake
 from stockstrata.layout.upkeep import optimize
-from stockstrata.plans.layers import store_gold, store_silver
+from stockstrata.plans.layers import store_gold, store_report_tables, store_silver
 from stockstrata.quality.validation import validate
 from stockstrata.settings import REPORTING_DATE
 from stockstrata.storage.paths import SharedPath
@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 STAGES = {
     "bronze": store_bronze,
     "silver": store_silver,
+    "report_tables": store_report_tables,
     "gold": store_gold,
     "validation": validate,
     "upkeep": optimize,
@@ -54,10 +55,8 @@ def full_refresh(
 
 def _open_journal(lake: Lake) -> SharedPath:
     """Return the folder that marks this run's finished stages: the last run's, or a new one."""
-    landing = lake.landing.path
-    request = json.dumps(
-        {"landing": str(landing), "files_and_bytes": landing.size(), "run_date": str(lake.run_date)}
-    )
+    landing = lake.landing
+    request = json.dumps([str(landing.path), landing.fingerprint(), str(lake.run_date)])
     runs = lake.warehouse.path / "_runs"
     earlier = runs.names()
     if earlier:

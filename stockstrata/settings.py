@@ -5,6 +5,9 @@ from datetime import date
 # The day that jobs report as of, unless they are given another run date.
 REPORTING_DATE = date(2025, 12, 31)
 
+# The currency of stock prices, into which exchange rates convert.
+COMPANY_CURRENCY = "EUR"
+
 # The span of the date dimension. Reports by period leave out dates beyond it.
 CALENDAR_START = date(2015, 1, 1)
 CALENDAR_END = date(2035, 12, 31)
@@ -16,3 +19,6 @@ NO_BATCH = "NO_BATCH"
 
 # The column that holds the load time of a raw row.
 LOADED_AT = "ingestion_ts"
+
+# The partition column of silver tables that loads are merged into.
+MONTH_KEY = "month_key"

@@ -66,12 +66,16 @@ class CleansedTable:
 
 @dataclass(frozen=True, eq=False)
 class ReshapedTable:
-    """A table that a function makes of the raw rows, at another grain than theirs."""
+    """A table that a function makes of the raw rows, at another grain than theirs.
+
+    ``totals`` has the aggregate that combines each other column across loads, if all have one.
+    """
 
     name: str
     source: Source
     reshape: Callable[[DataFrame], DataFrame]
     grain: tuple[str, ...]
+    totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
     def build(self, raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Return the table, or some of its columns, for raw rows."""

@@ -34,6 +34,14 @@ def schedule_by_item(eket: DataFrame) -> DataFrame:
     )
 
 
+def current_schedule_by_item(eket: DataFrame) -> DataFrame:
+    """Total the schedule of each order item, counting each line once and as last corrected."""
+    lines = current_rows(eket, EKET, ["ebeln", "ebelp", "eindt", "menge"])
+    return lines.groupBy("ebeln", "ebelp").agg(
+        F.sum("menge").alias("scheduled_qty"), F.max("eindt").alias("next_schedule_date")
+    )
+
+
 def delivered_by_item(ekbe: DataFrame) -> DataFrame:
     """Total the goods movements of each order item, whatever their type and direction."""
     items = ekbe.groupBy(*EKBE.cleaned("ebeln", "ebelp"))

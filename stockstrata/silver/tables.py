@@ -43,7 +43,11 @@ MCHB = _grain_and(sources.MCHB, *BATCH_STOCK)
 MARDH = _grain_and(sources.MARDH, *LOOSE_STOCK)
 MCHBH = _grain_and(sources.MCHBH, *BATCH_STOCK)
 MARCH_AGG = ReshapedTable(
-    "march_agg", sources.MARCH, reshape.in_transit_by_period, ("matnr", "werks", "lfgja", "lfmon")
+    "march_agg",
+    sources.MARCH,
+    reshape.in_transit_by_period,
+    ("matnr", "werks", "lfgja", "lfmon"),
+    {"in_transit_qty": F.sum},
 )
 MBEW = _grain_and(
     sources.MBEW,
@@ -52,6 +56,8 @@ MBEW = _grain_and(
 )
 MBEWH = _grain_and(sources.MBEWH, "stprs", "verpr", "peinh")
 CKMLCR = _grain_and(sources.CKMLCR, "stprs", "pvprs", "peinh")
+MARM = _grain_and(sources.MARM, "umrez", "umren")
+TCURR = _grain_and(sources.TCURR, "ukurs", "ffact")
 
 # Purchasing
 LFA1 = _grain_and(sources.LFA1, "name1", "land1")
@@ -62,14 +68,29 @@ EKPO = _grain_and(
     as_stored=("werks", "lgort", "meins", "aedat"),
 )
 EKET = _grain_and(sources.EKET, "eindt", "menge")
-EKET_AGG = ReshapedTable("eket_agg", sources.EKET, reshape.schedule_by_item, EKPO.grain)
+EKET_AGG = ReshapedTable(
+    "eket_agg",
+    sources.EKET,
+    reshape.schedule_by_item,
+    EKPO.grain,
+    {"scheduled_qty": F.sum, "next_schedule_date": F.max},
+)
+EKET_NET = ReshapedTable("eket_net", sources.EKET, reshape.current_schedule_by_item, EKPO.grain)
 EKBE = _grain_and(sources.EKBE, "bwart", "shkzg", "budat", "menge")
-EKBE_AGG = ReshapedTable("ekbe_agg", sources.EKBE, reshape.delivered_by_item, EKPO.grain)
+EKBE_AGG = ReshapedTable(
+    "ekbe_agg", sources.EKBE, reshape.delivered_by_item, EKPO.grain, {"delivered_qty": F.sum}
+)
 EKBE_NET = ReshapedTable("ekbe_net", sources.EKBE, reshape.net_receipts_by_item, EKPO.grain)
 
 # Quality inspection
 QALS = CleansedTable("qals", sources.QALS, tuple(sources.QALS.columns))
-QAVE_AGG = ReshapedTable("qave_agg", sources.QAVE, reshape.decisions_by_lot, QALS.grain)
+QAVE_AGG = ReshapedTable(
+    "qave_agg",
+    sources.QAVE,
+    reshape.decisions_by_lot,
+    QALS.grain,
+    {"ud_code": F.max, "ud_date": F.max},
+)
 LATEST_DECISION = ReshapedTable(
     "latest_decision", sources.QAVE, reshape.standing_decisions, QALS.grain
 )
@@ -93,6 +114,12 @@ FORECAST_CANDIDATES = CleansedTable(
     (*_PLAN_MONTH, "consensus_demand", "ibp_forecast", "statistical_forecast"),
     _PERIOD_DATE,
 )
+SYSTEM_CONSENSUS = CleansedTable(
+    "system_consensus",
+    sources.DEMAND_FORECAST,
+    (*_PLAN_MONTH, "ibp_consensus_forecast", "fcst_snapshot_3", "fcst_snapshot_6"),
+    _PERIOD_DATE,
+)
 DEMAND_FORECAST_SNAPSHOT = CleansedTable(
     "demand_forecast_snapshot",
     sources.DEMAND_FORECAST_SNAPSHOT,
@@ -126,5 +153,8 @@ GOLD_INPUTS = (
 # What every build of the layer stores.
 CORE_TABLES = (*GOLD_INPUTS, EKET_AGG, QAVE_AGG, MARCH_AGG)
 
-# Stored by jobs of their own. Once they are, a build of the layer refreshes them too.
-OPTIONAL_TABLES = (LFA1, CKMLCR)
+# What reports read beside the facts. A full refresh stores these, and then every build does.
+REPORT_TABLES = (
+    *(FORECAST_ISSUES, FORECAST_CANDIDATES, SYSTEM_CONSENSUS),
+    *(EKBE, EKET, LATEST_DECISION, LFA1, CKMLCR, MARM, TCURR),
+)

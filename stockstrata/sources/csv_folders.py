@@ -1,10 +1,18 @@
-"""Deliveries that lie as plain files in the landing folders, where one file may be very large."""
+"""Deliveries that lie as plain files in the landing folders, where one file may be very large.
+
+Spark's own listing leaves out empty files and those whose name starts with an underscore or a dot,
+and its readers can't stop after a header. So names and first lines come from the file system, as
+metadata. Tasks then read the records, once, splitting a large file among them.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,82 +20,132 @@ from pyspark.sql import functions as F
 from stockstrata.functions import csv_text
 from stockstrata.operators.combine import stack
 from stockstrata.operators.lookup import lookup
-from stockstrata.sources.deliveries import AUDIT_COLUMNS, audit_columns, describe, is_loadable
+from stockstrata.session import default_settings
+from stockstrata.sources.deliveries import (
+    CSV_SUFFIX,
+    Deliveries,
+    describe,
+    is_loadable,
+    source_name,
+)
+from stockstrata.storage.paths import Entry, SharedPath, is_hidden
 from stockstrata.storage.staging import staged
+from stockstrata.storage.table import listing_settings
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
-
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path")
-
+ENTRY_SCHEMA = "path string, size bigint, modified_ms bigint, is_folder boolean"
 
-def _decoded(uri: str) -> Column:
-    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-
-
-def _as_pattern(path: str) -> str:
-    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+# A file goes by the name of the folder if it is a visible part of a folder ``<name>.csv``.
+_FILE_NAME = r"/([^/]*\.csv(?=/[^/_.][^/]*$)|[^/]*$)"
+# With a separator and a quote that Unicode keeps out of texts, the reader just drops each header.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "﷐﷑", "quote": "﷒"}
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_OPEN_FILES = 16
 
 
-class CsvFolders:
-    """Files read with Spark's CSV source, which splits a large file over many tasks."""
+class CsvFolders(Deliveries):
+    """Plain files. Beside the usual columns, each has its ``path`` in the landing area."""
 
-    def __init__(self, described: DataFrame) -> None:
+    def __init__(self, described: DataFrame, visible: DataFrame, hidden: DataFrame) -> None:
         self._files = described
+        self._visible = visible
+        self._hidden = hidden
+
+    @classmethod
+    def in_folders(cls, spark: SparkSession, root: SharedPath, folders: Sequence[str]) -> CsvFolders:
+        """Take all files under some folders of ``root``, a full path."""
+        return cls.of(spark, root, [entry for name in folders for entry in root.walk(name)], folders)
 
     @classmethod
-    def of(cls, spark: SparkSession, root: str, folders: Sequence[str]) -> CsvFolders:
-        """Find the files in some folders of ``root``, a full path, and read their headers."""
-        line = F.ltrim("value", F.lit(csv_text.BYTE_ORDER_MARK))
-        place = F.when(csv_text.has_content(line), F.monotonically_increasing_id())
-        steps, depth = F.split("path", "/+"), len(re.split("/+", root))
-        files = (
-            spark.read.text([f"{_as_pattern(root)}/{folder}/*" for folder in folders])
-            .where(F.col("_metadata.file_block_start") == 0)
-            .select(
-                _file_id().alias("file_id"),
-                F.col("_metadata.file_modification_time").alias("arrived_ts"),
-                F.col("_metadata.file_path").alias("uri"),
-                line.alias("line"),
-                place.alias("place"),
-            )
-            .groupBy("file_id", "arrived_ts", "uri")
-            .agg(F.coalesce(F.min_by("line", "place"), F.lit("")).alias("header_line"))
-            .withColumn("path", _decoded("uri"))
-            .withColumns({"source_root": steps[depth], "file_name": steps[depth + 1]})
+    def of(
+        cls,
+        spark: SparkSession,
+        root: SharedPath,
+        entries: Sequence[Entry],
+        folders: Sequence[str] = (),
+    ) -> CsvFolders:
+        """Take some entries of ``root``. If they are all that some folders hold, scan by those."""
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            headers = list(pool.map(partial(_header_line, root), entries))
+        filled = [entry.path for entry, header in zip(entries, headers) if header]
+        visible = folders or [path for path in filled if not is_hidden(path)]
+        hidden = [path for path in filled if is_hidden(path)]
+
+        listed = [(*entry, header) for entry, header in zip(entries, headers)]
+        files = spark.createDataFrame(listed, f"{ENTRY_SCHEMA}, header_line string")
+        arrival = {"file_id": F.xxhash64(*Entry._fields), "arrived_ts": F.timestamp_millis("modified_ms")}
+        files = describe(_named(files).withColumns(arrival), F.col("header_line"))
+        status = F.when(F.col("is_folder"), "hidden_folder").otherwise(F.col("status"))
+        return cls(
+            files.withColumn("status", status).drop("modified_ms", "is_folder"),
+            _visible_lines(spark, root, visible),
+            _hidden_lines(spark, root, hidden),
         )
-        return cls(describe(files, F.col("header_line")))
 
     def files(self) -> DataFrame:
-        """Return one row per file that isn't empty."""
         return self._files
 
-    def records(self, of_files: Column, columns: Mapping[str, str]) -> DataFrame:
-        """Scan the files once per distinct header. Only headers and paths are collected."""
-        files = self._files.where(of_files & is_loadable())
-        layouts = files.groupBy("columns").agg(F.collect_list("path")).collect()
-        if not layouts:
-            nothing = (F.lit(None).cast("string").alias(name) for name in columns)
-            return files.limit(0).select(*nothing, *audit_columns())
-        records = stack(self._scan(header, paths, columns) for header, paths in layouts)
-        traced = lookup(records, files.select(*audit_columns()), ["source_file_id"])
-        return traced.select(*columns, *AUDIT_COLUMNS)
+    def lines(self, of_files: Column, *of_file: Column | str) -> DataFrame:
+        # Stated on the path, the condition spares the scan from opening other files.
+        visible = _named(self._visible).where(of_files).select(*self._hidden.columns)
+        files = self._files.where(of_files & is_loadable()).select("path", *of_file)
+        lines = lookup(stack([visible, self._hidden]), files, ["path"], how="inner")
+        line = F.regexp_replace("line", r"\r\z", "").alias("line")
+        return lines.where(csv_text.has_content(F.col("line"))).select(*files.columns[1:], line)
+
+    def digests(self) -> DataFrame:
+        """Compare files by size, header and records, in any order, as no task holds a whole file.
+
+        Those that can't be loaded aren't read, and so have no digest unless they are empty.
+        """
+        hashes = F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("records")
+        records = self.lines(F.lit(True), "file_id").groupBy("file_id").agg(hashes)
+        files = self._files.where(is_loadable() | (F.col("size") == 0))
+        digest = F.concat_ws(":", "size", "records", "header_line").alias("digest")
+        return files.join(records, "file_id", "left").select("file_id", digest)
 
     @contextmanager
     def by_source(self) -> Iterator[CsvFolders]:
-        """Stage the list of files, so that their headers are read only once."""
+        """Stage the list of files, so that the planner knows its size and can broadcast it."""
         with staged(self._files) as files:
-            yield CsvFolders(files)
-
-    def _scan(self, header: list[str], paths: list[str], columns: Mapping[str, str]) -> DataFrame:
-        fields = {name: f"field_{place}" for place, name in enumerate(header)}
-        schema = ", ".join(f"{field} string" for field in fields.values())
-        reader = self._files.sparkSession.read.options(**_CSV_OPTIONS).schema(schema)
-        values = [
-            (F.col(fields[name]) if name in fields else F.lit(None).cast("string")).alias(alias)
-            for alias, name in columns.items()
-        ]
-        scan = reader.csv([_as_pattern(path) for path in paths])
-        return scan.select(*values, _file_id().alias("source_file_id"))
+            yield CsvFolders(files, self._visible, self._hidden)
+
+
+def _header_line(root: SharedPath, entry: Entry) -> str:
+    """Return the first line with content of a CSV file; blank if there is none."""
+    if not entry.size or not re.search(_FILE_NAME, entry.path)[1].endswith(CSV_SUFFIX):
+        return ""
+    with closing((root / entry.path).lines()) as lines:
+        for number, line in enumerate(lines):
+            line = line if number else line.removeprefix(csv_text.BYTE_ORDER_MARK)
+            if re.search(r"\S", line, re.ASCII):
+                return line
+    return ""
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    name = F.regexp_extract("path", _FILE_NAME, 1)
+    root = F.substring_index("path", "/", 1)
+    return rows.withColumns({"source_root": root, "file_name": name, "source_name": source_name(name)})
+
+
+def _visible_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -> DataFrame:
+    patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", str(root / path)) for path in paths]
+    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    above = rf"\A(?:[^/]*/+){{{len(re.split('/+', str(root)))}}}"
+    return _scan(spark, patterns, F.regexp_replace(F.url_decode(uri), above, ""))
+
+
+def _hidden_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -> DataFrame:
+    """Read files through a Hadoop mount table that gives each a number for a name."""
+    table = uuid.uuid4().hex
+    links = {f"fs.viewfs.mounttable.{table}.link./{n}": (root / p).uri() for n, p in enumerate(paths)}
+    number = F.col("_metadata.file_name").cast("int")
+    path = F.lit(list(paths)).cast("array<string>")[number]
+    return _scan(spark, [f"viewfs://{table}/{n}" for n in range(len(paths))], path, **links)
+
+
+def _scan(spark: SparkSession, patterns: list[str], path: Column, **options: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES, **options)
+    with default_settings(spark, listing_settings(spark)):
+        lines = reader.schema("line string").csv(patterns).select(path.alias("path"), "line")
+    return lines if patterns else lines.limit(0)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ SUPPLIER_INSPECTION = "01"
 ACCEPTED_PREFIX = "A"
 REJECTED_PREFIX = "R"
 FLAG_SET = "X"
+BOOKING_RATE = "M"
 
 # The plan columns that hold the consensus as it stood 1 to 12 months before the period.
 SNAPSHOT_COLUMNS = {lag: f"fcst_snapshot_{lag}" for lag in range(1, 13)}
@@ -43,12 +44,16 @@ class Source:
             between versions of a row that were loaded together.
         grain: The columns meant to identify a row. Raw data may repeat them.
         landed_in: The Parquet table that holds the source, unless it only comes as CSV.
+        is_export: Whether its files may have technical headers, which mapping sheets translate.
+        business_names: What those sheets call a column, where that isn't its name here.
     """
 
     name: str
     columns: Mapping[str, Rule]
     grain: tuple[str, ...] = ()
     landed_in: str | None = None
+    is_export: bool = False
+    business_names: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -166,6 +171,8 @@ DEMAND_ACTUAL = Source(
     {**_SERIES, "period": month, **_numbers("actual_qty", "net_actual_qty", "actual_revenue")},
     grain=(*_SERIES, "period"),
     landed_in="demand_actual",
+    is_export=True,
+    business_names={"actual_qty": "sales_history"},
 )
 DEMAND_FORECAST = Source(
     "demand_forecast",
@@ -179,12 +186,28 @@ DEMAND_FORECAST = Source(
     },
     grain=(*_SERIES, "period"),
     landed_in="demand_forecast",
+    is_export=True,
 )
 DEMAND_FORECAST_SNAPSHOT = Source(
     "demand_forecast_snapshot",
     {**_SERIES, "target_period": month, "snapshot_period": month, "consensus_forecast": number},
     grain=(*_SERIES, "target_period", "snapshot_period"),
     landed_in="demand_forecast_snapshot",
+    is_export=True,
+)
+
+# Exchange rates and unit conversions.
+TCURR = Source(
+    "tcurr",
+    {"kurst": code, "fcurr": code, "gdatu": day, **_numbers("ukurs", "ffact")},
+    grain=("kurst", "fcurr", "gdatu"),
+    landed_in="tcurr",
+)
+MARM = Source(
+    "marm",
+    {"matnr": material_number, "meinh": code, **_numbers("umrez", "umren")},
+    grain=("matnr", "meinh"),
+    landed_in="marm",
 )
 
 EKET = Source(

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions import csv_text
+from stockstrata.operators.combine import stack
 from stockstrata.settings import LOADED_AT
 from stockstrata.storage.staging import staged
 
 # The landing folders of the two source systems, and that of the mapping sheets.
 EXTRACT_FOLDERS = ("erp", "ibp")
 MAPPING_FOLDER = "mapping"
+FOLDERS = (*EXTRACT_FOLDERS, MAPPING_FOLDER)
 
 CSV_SUFFIX = ".csv"
 LOADABLE = "loadable"
@@ -30,21 +32,42 @@ PACKED_SCHEMA = (
 )
 
 
-class Deliveries(Protocol):
-    """A set of delivered files, however they are kept."""
+class Deliveries(ABC):
+    """A set of delivered files, however they are kept.
 
+    Files are chosen by a condition, ``of_files``, on their ``source_root`` and ``source_name``.
+    """
+
+    @abstractmethod
     def files(self) -> DataFrame:
         """Return one row per file: ``FILE_COLUMNS`` and what ``describe`` adds."""
 
+    @abstractmethod
+    def lines(self, of_files: Column, *of_file: Column | str) -> DataFrame:
+        """Return the ``line`` of each record of the loadable files, after some of their columns."""
+
+    @abstractmethod
+    def digests(self) -> DataFrame:
+        """Return each ``file_id`` with a ``digest`` that it shares with its copies."""
+
+    @abstractmethod
+    def by_source(self) -> AbstractContextManager[Deliveries]:
+        """Provide the same files in a form from which one source can be read without the rest."""
+
     def records(self, of_files: Column, columns: Mapping[str, str]) -> DataFrame:
-        """Return the records of the loadable files that meet a condition on ``files``.
+        """Return the records of the loadable files.
 
         ``columns`` maps each output name to a cleaned column name. Values are text, and null where
         a file lacks the column. ``AUDIT_COLUMNS`` follow them.
         """
-
-    def by_source(self) -> AbstractContextManager[Deliveries]:
-        """Provide the same files in a form from which one source can be read without the rest."""
+        places = [F.array_position("columns", name).cast("int") for name in columns.values()]
+        lines = self.lines(of_files, F.array(*places).alias("places"), *audit_columns())
+        values = [
+            csv_text.field_value(F.col("fields"), F.col("places")[index]).alias(name)
+            for index, name in enumerate(columns)
+        ]
+        split = lines.withColumn("fields", csv_text.split_fields(F.col("line")))
+        return split.select(*values, *AUDIT_COLUMNS)
 
 
 def source_name(file_name: Column) -> Column:
@@ -87,16 +110,7 @@ def audit_columns() -> list[Column]:
     return [value.alias(name) for value, name in zip(values, AUDIT_COLUMNS)]
 
 
-def record_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Turn packed files into one row per record, with its ``line`` and its ``fields``."""
-    return (
-        files.select(*keep, F.explode(csv_text.body_lines(F.col("file_text"))).alias("line"))
-        .where(csv_text.has_content(F.col("line")))
-        .withColumn("fields", csv_text.split_fields(F.col("line")))
-    )
-
-
-class PackedDeliveries:
+class PackedDeliveries(Deliveries):
     """Files packed one to a row, the way to keep very many small extracts on object storage."""
 
     def __init__(self, described: DataFrame) -> None:
@@ -108,20 +122,39 @@ class PackedDeliveries:
         return cls(describe(packed, csv_text.header_line(F.col("file_text"))))
 
     def files(self) -> DataFrame:
-        return self._files
+        return self._files.drop("file_text")
 
-    def records(self, of_files: Column, columns: Mapping[str, str]) -> DataFrame:
-        places = [F.array_position("columns", name).cast("int") for name in columns.values()]
-        files = self._files.where(of_files).where(is_loadable())
-        located = files.select("file_text", F.array(*places).alias("places"), *audit_columns())
-        values = [
-            csv_text.field_value(F.col("fields"), F.col("places")[index]).alias(name)
-            for index, name in enumerate(columns)
-        ]
-        return record_lines(located, ["places", *AUDIT_COLUMNS]).select(*values, *AUDIT_COLUMNS)
+    def lines(self, of_files: Column, *of_file: Column | str) -> DataFrame:
+        files = self._files.where(of_files).where(is_loadable()).select(*of_file, "file_text")
+        lines = files.withColumn("line", F.explode(csv_text.body_lines(F.col("file_text"))))
+        return lines.drop("file_text").where(csv_text.has_content(F.col("line")))
+
+    def digests(self) -> DataFrame:
+        return self._files.select("file_id", F.sha2("file_text", 256).alias("digest"))
 
     @contextmanager
     def by_source(self) -> Iterator[PackedDeliveries]:
         """Stage the files sorted by source, so that Parquet skips the text of other sources."""
         with staged(self._files.sortWithinPartitions("source_name")) as files:
             yield PackedDeliveries(files)
+
+
+class MixedDeliveries(Deliveries):
+    """The files of several forms together."""
+
+    def __init__(self, *forms: Deliveries) -> None:
+        self._forms = forms
+
+    def files(self) -> DataFrame:
+        return stack(form.files() for form in self._forms)
+
+    def lines(self, of_files: Column, *of_file: Column | str) -> DataFrame:
+        return stack(form.lines(of_files, *of_file) for form in self._forms)
+
+    def digests(self) -> DataFrame:
+        return stack(form.digests() for form in self._forms)
+
+    @contextmanager
+    def by_source(self) -> Iterator[MixedDeliveries]:
+        with ExitStack() as held:
+            yield MixedDeliveries(*(held.enter_context(form.by_source()) for form in self._forms))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.sources.csv_folders import CsvFolders
 from stockstrata.sources.definitions import Source
 from stockstrata.sources.deliveries import (
-    EXTRACT_FOLDERS,
-    MAPPING_FOLDER,
+    FOLDERS,
     PACKED_SCHEMA,
     Deliveries,
+    MixedDeliveries,
     PackedDeliveries,
 )
 from stockstrata.storage.paths import SharedPath
@@ -24,7 +26,7 @@ class Landing:
 
     * ``<table>.parquet``, raw tables that are landed already;
     * ``extract_files.parquet``, CSV files packed one to a row;
-    * ``erp/``, ``ibp/`` and ``mapping/``, plain CSV files, read if there are no packed ones.
+    * ``erp/``, ``ibp/`` and ``mapping/``, plain CSV files at any depth.
       A large extract may be a folder ``<name>.csv/`` of parts, each with its own header.
     """
 
@@ -32,6 +34,7 @@ class Landing:
         self.spark = spark
         self.path = SharedPath(spark, path)
         self._scans: dict[str, DataFrame] = {}
+        self._deliveries: Deliveries | None = None
 
     def has_landed(self, source: Source) -> bool:
         """Tell whether a source is present as a Parquet table."""
@@ -44,19 +47,35 @@ class Landing:
             return rows
         return rows.where(F.col("tabname") == source.tabname)
 
-    def packed_deliveries(self) -> PackedDeliveries:
-        """Return the packed CSV files."""
-        return PackedDeliveries.of(self._scan(PACKED_TABLE, PACKED_SCHEMA))
+    def has_packed_files(self) -> bool:
+        """Tell whether there is a table of packed CSV files."""
+        return self._table(PACKED_TABLE).exists()
+
+    def has_deliveries(self) -> bool:
+        """Tell whether CSV files are delivered here, in either form."""
+        return self.has_packed_files() or bool(self.plain_folders())
+
+    def plain_folders(self) -> list[str]:
+        """Return those folders for plain files that hold anything."""
+        return [name for name in FOLDERS if next(self.path.walk(name), None)]
 
     def deliveries(self) -> Deliveries:
-        """Return the delivered CSV files, packed or plain."""
-        if self._table(PACKED_TABLE).exists():
-            return self.packed_deliveries()
-        folders = (*EXTRACT_FOLDERS, MAPPING_FOLDER)
-        filled = [name for name in folders if (self.path / name).names()]
-        if not filled:
-            raise FileNotFoundError(f"{self.path} holds neither packed nor plain CSV files")
-        return CsvFolders.of(self.spark, str(self.path.absolute()), filled)
+        """Return the delivered CSV files, packed and plain, as they were when first asked for."""
+        if self._deliveries is None:
+            forms: list[Deliveries] = []
+            if self.has_packed_files():
+                forms.append(PackedDeliveries.of(self._scan(PACKED_TABLE, PACKED_SCHEMA)))
+            if folders := self.plain_folders():
+                forms.append(CsvFolders.in_folders(self.spark, self.path.absolute(), folders))
+            if not forms:
+                raise FileNotFoundError(f"{self.path} holds neither packed nor plain CSV files")
+            self._deliveries = MixedDeliveries(*forms)
+        return self._deliveries
+
+    def fingerprint(self) -> str:
+        """Return a digest that changes whenever a file is added, replaced or removed."""
+        digests = (sha256(repr(entry).encode()).digest() for entry in self.path.walk())
+        return f"{sum(map(int.from_bytes, digests)):x}"
 
     def stream(self, table: str, schema: str, max_bytes_per_batch: int) -> DataFrame:
         """Return a Parquet table as a stream of the files that arrive in it."""

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 _PLAIN_NAME = re.compile(r"[a-z0-9][a-z0-9_]{0,99}")
+_RELEASE_PROPERTY = "stockstrata.release"
 
 
 def catalog_name(name: str) -> str:
@@ -57,10 +58,36 @@ def add_partitions(
     spark: SparkSession, table: str, column: str, locations: Mapping[int | None, str]
 ) -> None:
     """Declare where the partitions of a table lie."""
-    clauses = [
-        f"PARTITION ({quoted(column)} = {'NULL' if value is None else value}) "
-        f"LOCATION {_string(location)}"
-        for value, location in locations.items()
-    ]
+    clauses = [f"{_partition(column, value)} LOCATION {_string(at)}" for value, at in locations.items()]
     if clauses:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+
+
+def move_partitions(
+    spark: SparkSession,
+    table: str,
+    column: str,
+    before: Mapping[int | None, str],
+    after: Mapping[int | None, str],
+) -> None:
+    """Redeclare just the partitions whose location has changed."""
+    gone = [_partition(column, value) for value, _ in before.items() - after.items()]
+    if gone:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(gone)}")
+    add_partitions(spark, table, column, dict(after.items() - before.items()))
+
+
+def release_of(spark: SparkSession, table: str) -> str | None:
+    """Return the release that a table was last declared from, if it is declared in full."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_RELEASE_PROPERTY)
+
+
+def mark_release(spark: SparkSession, table: str, release: str) -> None:
+    """Note the release that a table is declared from."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = {_string(release)})")
+
+
+def _partition(column: str, value: int | None) -> str:
+    return f"PARTITION ({quoted(column)} = {'NULL' if value is None else value})"

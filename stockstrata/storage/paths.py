@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_LEADING_BYTES = 4096
+
+
+class Entry(NamedTuple):
+    """An item of a listing, with its path inside the folder listed and its time in milliseconds."""
+
+    path: str
+    size: int
+    modified_ms: int
+    is_folder: bool
+
+
+def is_hidden(path: str) -> bool:
+    """Tell whether Spark's readers pass over a file or folder for its name."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
 
 class SharedPath:
     """The few metadata operations that the jobs need, through Hadoop's file system client."""
@@ -42,10 +60,52 @@ class SharedPath:
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         return sorted(path.getName() for path in paths)
 
-    def size(self) -> tuple[int, int]:
-        """Return the number of files under the path, and their bytes."""
-        summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def walk(self, folder: str = "") -> Iterator[Entry]:
+        """Yield all files at any depth, or those under one folder, and the hidden folders.
+
+        Hidden folders aren't entered, since writers keep their unfinished files in them.
+        """
+        listed = self / folder
+        if not listed.exists():
+            return
+        statuses = self._file_system.listStatusIterator(listed._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            entry = _entry(f"{folder}/{status.getPath().getName()}".lstrip("/"), status)
+            if entry.is_folder and not is_hidden(entry.path):
+                yield from self.walk(entry.path)
+            else:
+                yield entry
+
+    def entry(self, path: str) -> Entry | None:
+        """Return what ``walk`` would say of one path inside the folder, if it exists."""
+        child = self / path
+        return _entry(path, self._file_system.getFileStatus(child._path)) if child.exists() else None
+
+    def size(self) -> int:
+        """Return the bytes of all files under the path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def uri(self) -> str:
+        """Return the path with its special characters escaped."""
+        return self._path.toUri().toString()
+
+    def lines(self) -> Iterator[str]:
+        """Yield a file's lines, unpacked if it is compressed, reading only as far as is asked."""
+        settings = self._spark.sparkContext._jsc.hadoopConfiguration()
+        stream = self._file_system.open(self._path)
+        try:
+            if not self.name.endswith(".csv"):
+                codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")
+                codec = codecs(settings).getCodec(self._path)
+                stream = codec.createInputStream(stream) if codec else stream
+            rest = b""
+            while more := stream.readNBytes(max(_LEADING_BYTES, len(rest))):
+                *whole, rest = (rest + more).split(b"\n")
+                yield from (line.removesuffix(b"\r").decode(errors="replace") for line in whole)
+            yield rest.decode(errors="replace")
+        finally:
+            stream.close()
 
     def modified_at(self) -> float:
         """Return the time of the last change, in seconds since the epoch."""
@@ -86,6 +146,12 @@ class SharedPath:
         return getattr(self._spark.sparkContext._jvm, name)
 
 
+def _entry(path: str, status) -> Entry:
+    if status.isDirectory():
+        return Entry(path, 0, 0, True)
+    return Entry(path, status.getLen(), status.getModificationTime(), False)
+
+
 class OwnFolder(SharedPath):
     """A new folder under a random name. No other kind of path can be removed."""
 

@@ -24,12 +24,9 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Compute rows once, for a block that reads them several times, and clear them after it.
-
-    ``spark`` is the session to read them back in, if not their own.
-    """
-    spark = spark or rows.sparkSession
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once, for a block that reads them several times, and clear them after it."""
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
     try:
         rows.write.parquet(str(folder))

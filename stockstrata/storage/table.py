@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from functools import lru_cache
 from itertools import pairwise
@@ -42,20 +42,16 @@ class Release:
         partition_by: The integer column that the table is partitioned by, if any.
         folders: The folder of each partition, relative to the table. A table without partitions
             has one, under ``None``.
-        batch_id: The last micro-batch included, for tables that a stream adds to.
+        progress: For each stream or job that adds to the table, the last of its batches included.
         published_at: Seconds since the epoch.
     """
 
     schema: StructType
     partition_by: str | None
     folders: Mapping[Partition, str]
-    batch_id: int | None = None
+    progress: Mapping[str, int] = field(default_factory=dict)
     published_at: float | None = None
 
-    def includes(self, batch_id: int | None) -> bool:
-        """Tell whether a micro-batch has been applied already."""
-        return batch_id is not None and self.batch_id is not None and batch_id <= self.batch_id
-
     def to_json(self) -> str:
         plain = {"schema": self.schema.jsonValue(), "folders": list(self.folders.items())}
         return json.dumps(vars(self) | plain)
@@ -77,6 +73,7 @@ class Table:
         self.namespace = namespace
         self._release_folder = path / "_releases"
         self._own_loads: dict[str, OwnFolder] = {}
+        self._known_releases = 0
         # A written folder never changes, so reading it again needs no second listing.
         self._scan = lru_cache(maxsize=2)(self._list_and_scan)
 
@@ -87,14 +84,22 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether the table has been published."""
-        return bool(self._release_names())
+        return self._known_releases > 0 or self._count_releases() > 0
 
     def release(self) -> Release:
         """Return the present state."""
-        names = self._release_names()
-        if not names:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        return self._read_release(names[-1])
+        return self._read_release(self._count_releases())
+
+    def progress(self, writer: str) -> int | None:
+        """Return the last batch of a stream or job that the table includes, if any."""
+        return self.release().progress.get(writer) if self.exists() else None
+
+    def includes(self, writer: str, batch: int) -> bool:
+        """Tell whether a batch has been applied already, so that a replay must skip it."""
+        last = self.progress(writer)
+        return last is not None and batch <= last
 
     def read(
         self, partitions: Collection[Partition] | None = None, release: Release | None = None
@@ -108,16 +113,26 @@ class Table:
         )
         return self._scan(tuple(folders), release.schema, release.partition_by)
 
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace rows, schema and partitioning."""
-        self.publish(self.stage(_balanced(rows, partition_by), partition_by))
+    def overwrite(
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        progress: Mapping[str, int] | None = None,
+    ) -> None:
+        """Replace rows, schema, partitioning and progress."""
+        staged = self.stage(_balanced(rows, partition_by), partition_by)
+        self.publish(replace(staged, progress=progress or {}))
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str,
+        progress: Mapping[str, int] | None = None,
+        dropping: Collection[Partition] = (),
     ) -> None:
         """Replace the partitions that ``rows`` has, leaving the files of all others as they are."""
         staged = self.stage(_balanced(rows, partition_by), partition_by)
-        self.publish_partitions(replace(staged, batch_id=batch_id))
+        self.publish_partitions(replace(staged, progress=progress or {}), dropping)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Release:
         """Write rows to a new folder, in the arrangement they have, without publishing them."""
@@ -139,13 +154,13 @@ class Table:
     def publish(self, release: Release) -> None:
         """Make staged rows the whole table."""
         release = replace(release, published_at=time.time())
-        earlier = self._release_names()
-        number = int(earlier[-1].removesuffix(".json")) + 1 if earlier else 1
-        (self._release_folder / f"{number:010d}.json").create_text(release.to_json())
-        self.register(release)
+        number = self._count_releases() + 1
+        self._release_file(number).create_text(release.to_json())
+        self._known_releases = number
+        self._declare(release, self._read_release(number - 1) if number > 1 else None)
 
-    def publish_partitions(self, staged: Release) -> None:
-        """Add staged partitions to the table, in place of those with the same value.
+    def publish_partitions(self, staged: Release, dropping: Collection[Partition] = ()) -> None:
+        """Add staged partitions, in place of those with the same value and those to be dropped.
 
         New columns are added to the schema, and are null in the older partitions.
         """
@@ -155,25 +170,17 @@ class Table:
         live = self.release()
         if live.partition_by != staged.partition_by:
             raise ValueError(f"{self.sql_name} is not partitioned by {staged.partition_by}")
-        fields = {field.name: field for field in live.schema}
-        for field in staged.schema:
-            if fields.setdefault(field.name, field).dataType != field.dataType:
-                raise ValueError(f"column {field.name} of {self.sql_name} would change its type")
-        batch_id = live.batch_id if staged.batch_id is None else staged.batch_id
-        schema, folders = StructType(list(fields.values())), {**live.folders, **staged.folders}
-        self.publish(Release(schema, live.partition_by, folders, batch_id))
-
-    def register(self, release: Release | None = None) -> None:
+        columns = {column.name: column for column in live.schema}
+        for column in staged.schema:
+            if columns.setdefault(column.name, column).dataType != column.dataType:
+                raise ValueError(f"column {column.name} of {self.sql_name} would change its type")
+        kept = {value: folder for value, folder in live.folders.items() if value not in dropping}
+        folders, progress = {**kept, **staged.folders}, {**live.progress, **staged.progress}
+        self.publish(Release(StructType([*columns.values()]), live.partition_by, folders, progress))
+
+    def register(self) -> None:
         """Point the session catalog at the table, for SQL and BI users."""
-        release = release or self.release()
-        locations = {value: str(self.path / folder) for value, folder in release.folders.items()}
-        catalog.create_namespace(self.spark, self.namespace, str(self.path).rpartition("/")[0])
-        location = str(self.path) if release.partition_by else locations[None]
-        catalog.replace_table(
-            self.spark, self.sql_name, release.schema, location, release.partition_by
-        )
-        if release.partition_by:
-            catalog.add_partitions(self.spark, self.sql_name, release.partition_by, locations)
+        self._declare(self.release())
 
     def expire(self, retention: timedelta) -> dict[str, bool]:
         """Find the folders out of use for longer than ``retention``, and clear this run's own.
@@ -183,7 +190,7 @@ class Table:
         deletes a path that it didn't make.
         """
         deadline = time.time() - retention.total_seconds()
-        releases = [self._read_release(name) for name in self._release_names()]
+        releases = [self._read_release(n + 1) for n in range(self._count_releases())]
         superseded = [
             folder
             for old, new in pairwise(releases)
@@ -214,11 +221,40 @@ class Table:
             rows = reader.option("basePath", str(self.path)).parquet(*paths)
         return rows.select(*map(catalog.quoted, schema.names))
 
-    def _release_names(self) -> list[str]:
-        return [name for name in self._release_folder.names() if name.endswith(".json")]
-
-    def _read_release(self, name: str) -> Release:
-        return Release.from_json((self._release_folder / name).read_text())
+    def _declare(self, release: Release, previous: Release | None = None) -> None:
+        """Bring the catalog up to a release; from the previous one, by its changed partitions."""
+        spark, name, column = self.spark, self.sql_name, release.partition_by
+        locations = self._locations(release)
+        alike = column and previous and (previous.schema, previous.partition_by) == (release.schema, column)
+        if alike and catalog.release_of(spark, name) == str(previous.published_at):
+            catalog.move_partitions(spark, name, column, self._locations(previous), locations)
+        else:
+            catalog.create_namespace(spark, self.namespace, str(self.path).rpartition("/")[0])
+            location = str(self.path) if column else locations.pop(None)
+            catalog.replace_table(spark, name, release.schema, location, column)
+            catalog.add_partitions(spark, name, column, locations)
+        if column:
+            catalog.mark_release(spark, name, str(release.published_at))
+
+    def _locations(self, release: Release) -> dict[Partition, str]:
+        return {value: str(self.path / folder) for value, folder in release.folders.items()}
+
+    def _count_releases(self) -> int:
+        """Probe onwards from the last known release in doubling steps, without listing them all."""
+        count, step = self._known_releases, 1
+        while step:
+            if self._release_file(count + step).exists():
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known_releases = count
+        return count
+
+    def _release_file(self, number: int) -> SharedPath:
+        return self._release_folder / f"{number:010d}.json"
+
+    def _read_release(self, number: int) -> Release:
+        return Release.from_json(self._release_file(number).read_text())
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.cleaning import number
-from stockstrata.functions.dates import date_key, in_calendar
+from stockstrata.functions.dates import in_calendar
 from stockstrata.functions.measures import accuracy, ratio, total
-from stockstrata.gold.model import DATE_KEY
 from stockstrata.lake import Lake
 from stockstrata.operators import current
 from stockstrata.operators.combine import stack
+from stockstrata.operators.lookup import lookup
 from stockstrata.sources.definitions import DEMAND_ACTUAL, DEMAND_FORECAST, Source
-from stockstrata.storage.merge import merge
-from stockstrata.streaming.runner import BATCH_BYTES, run_available
+from stockstrata.storage.batches import FoldedTable, by_least
+from stockstrata.storage.merge import partitions_of
+from stockstrata.streaming.runner import BATCH_BYTES, run_in_two_steps
 
-
-def _keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Keep the current sales row and the current plan row of each material, market and month."""
-    cells = stored.unionByName(changes).groupBy(*DEMAND_ACTUAL.grain, DATE_KEY)
-    return cells.agg(F.min("sales").alias("sales"), F.min("plan").alias("plan"))
+# The month comes first, so that cells are stored in its order and other months can be skipped.
+_CELL = ["period", "market", "material"]
+_CURRENT_ROWS = {"sales": "min(sales)", "plan": "min(plan)"}
+_FIGURES = (
+    "actual_quantity",
+    "forecast_consensus",
+    "forecast_budget",
+    "fca_consensus",
+    "budget_attainment",
+)
 
 
 def _by_market(cells: DataFrame) -> DataFrame:
-    markets = cells.groupBy("market", F.col("period").alias("period_date"), DATE_KEY).agg(
+    markets = cells.groupBy("market", F.col("period").alias("period_date")).agg(
         total(number(F.col("sales.actual_qty"))).alias("actual_quantity"),
         total(number(F.col("plan.consensus_demand"))).alias("forecast_consensus"),
         total(number(F.col("plan.budget_volumes"))).alias("forecast_budget"),
@@ -46,24 +52,30 @@ def track_budget_attainment(
     """Update each market's monthly attainment and accuracy from new sales and plan rows.
 
     A correction must take back what its row contributed before, which a running sum can't do. So
-    the current rows are kept in the silver table ``demand_cells``, and each month that a batch
-    touches is totalled anew into the gold table ``market_attainment``, which is returned.
+    the rows are kept in the silver table ``demand_cells_changes``. Once for the whole run, just
+    the markets and months that it touched are totalled anew into the gold result
+    ``market_attainment``, which is returned.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    cells, markets = lake.warehouse.silver["demand_cells"], lake.warehouse.gold["market_attainment"]
+    silver, latest = lake.warehouse.silver, by_least("age", *_FIGURES)
+    arrived = FoldedTable(silver, "arrived_cells", _CELL, _CURRENT_ROWS)
+    cells = FoldedTable(silver, "demand_cells", _CELL, _CURRENT_ROWS)
+    markets = FoldedTable(
+        lake.warehouse.gold, "market_attainment", ["market", "period_date"], latest, ["age"]
+    )
 
     def arriving(source: Source, last_column: str, name: str) -> DataFrame:
         raw = lake.landing.stream(source.name, source.schema, batch_bytes)
         return current.versions(raw, source, [last_column]).withColumnRenamed(current.VERSION, name)
 
+    def totalled_anew(changes: DataFrame) -> DataFrame:
+        cells.add(changes, arrived.last_batch())
+        months = cells.changes.read().where(F.col("period").isin(partitions_of(changes, "period")))
+        touched = changes.select("period", "market").distinct()
+        affected = lookup(months, touched, touched.columns, how="semi", null_matches=True)
+        return _by_market(cells.fold(affected)).withColumn("age", arrived.age())
+
     sales = arriving(DEMAND_ACTUAL, "actual_qty", "sales")
     plans = arriving(DEMAND_FORECAST, "budget_volumes", "plan")
     arrivals = stack([sales, plans]).where(in_calendar("period"))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn(DATE_KEY, date_key("period"))
-        months = merge(cells, changes, DATE_KEY, _keep_latest, batch_id)
-        markets.replace_partitions(_by_market(cells.read(months)), DATE_KEY)
-
-    run_available(lake, markets.name, arrivals, apply_batch)
-    return markets.read().drop(DATE_KEY)
+    return run_in_two_steps(lake, arrivals, arrived, markets, totalled_anew)

@@ -1,44 +1,51 @@
-"""Append-only ingestion of the CSV files as they arrive."""
+"""Append-only ingestion of the CSV files as they arrive, packed or plain.
+
+Spark's file source would miss empty files and those with hidden names. So each run lists the
+landing folders and adds what is new to a queue in the warehouse, and the stream reads that queue.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockstrata.bronze.ingest import LOAD_BATCH, source_columns, source_records
+from stockstrata.bronze.audit import file_summaries
+from stockstrata.bronze.ingest import source_columns, source_records
+from stockstrata.functions.measures import or_zero
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows, stack
 from stockstrata.session import run_concurrently
+from stockstrata.sources.csv_folders import ENTRY_SCHEMA, CsvFolders
 from stockstrata.sources.deliveries import (
     AUDIT_COLUMNS,
+    FOLDERS,
     PACKED_SCHEMA,
+    Deliveries,
     PackedDeliveries,
+    is_extract,
+    is_loadable,
     source_name,
 )
 from stockstrata.sources.landing import PACKED_TABLE
+from stockstrata.storage.batches import LOAD_BATCH, append_batch
+from stockstrata.storage.paths import Entry
+from stockstrata.storage.staging import staged
 from stockstrata.storage.warehouse import Layer
 from stockstrata.streaming.runner import BATCH_BYTES, run_available
 
-_REPORT_SCHEMA = "file_id bigint, table_name string, record_count bigint, filled_count bigint"
-
-
-def append_files(bronze: Layer, files: DataFrame, batch_id: int) -> None:
-    """Add the records of packed files to the tables of their sources.
+logger = logging.getLogger(__name__)
 
-    Each micro-batch is a partition of its own, so a replay replaces it in place of adding it
-    again. A column that first appears now is added to the table, and is null in older records.
-    """
-    with PackedDeliveries.of(files).by_source() as deliveries:
-        schemas = source_columns(deliveries)
+# The most plain files in one micro-batch, and so the most paths that it collects.
+BATCH_FILES = 10_000
+ARRIVED_FILES = "arrived_files"
 
-        def append(source: str) -> None:
-            records = source_records(deliveries, source, schemas[source])
-            batch = records.withColumn(LOAD_BATCH, F.lit(batch_id))
-            bronze[source].publish_partitions(bronze[source].stage(batch, LOAD_BATCH))
-
-        run_concurrently(bronze.spark, append, schemas)
+_PACKED_STREAM = "extracts"
+_FOLDER_STREAM = "folders"
+_REPORT_SCHEMA = "file_id bigint, table_name string, record_count bigint, filled_count bigint"
 
 
 def append_extracts(
@@ -47,19 +54,97 @@ def append_extracts(
     warehouse_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Append the packed files that arrived since the last run to the bronze tables, each once.
+    """Append the files that arrived since the last run, packed or plain, to bronze, each once.
 
     Returns what the tables now hold of every file: its records and their non-null values.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    bronze = lake.warehouse.bronze
-    files = lake.landing.stream(PACKED_TABLE, PACKED_SCHEMA, batch_bytes)
-    run_available(lake, "extracts", files, partial(append_files, bronze))
-    reports = [_stored_by_file(table.read()) for table in bronze.tables()]
-    return stack(reports or [literal_rows(spark, [], _REPORT_SCHEMA)])
+    if not lake.landing.has_deliveries():
+        raise FileNotFoundError(f"{landing_dir} holds neither packed nor plain CSV files")
+    if lake.landing.has_packed_files():
+        files = lake.landing.stream(PACKED_TABLE, PACKED_SCHEMA, batch_bytes)
+        run_available(lake, _PACKED_STREAM, files, partial(_append_packed, lake))
+    if folders := lake.landing.plain_folders():
+        _stream_folders(lake, folders, BATCH_FILES)
+    return _stored_by_file(lake.warehouse.bronze)
+
+
+def ingest_folders(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    folders: Sequence[str] = FOLDERS,
+    batch_files: int = BATCH_FILES,
+) -> DataFrame:
+    """Append the new plain files of some landing folders to bronze, and account for every file.
+
+    A file is new if its path, size or modification time is, so it should appear whole, by a rename.
+    Each, loaded or not, gets a row in the audit table ``arrived_files``. Returns those rows, with
+    the records and non-null values that the bronze tables hold of the file.
+    """
+    lake = Lake(spark, landing_dir, warehouse_dir)
+    _stream_folders(lake, folders, batch_files)
+    stored = _stored_by_file(lake.warehouse.bronze).withColumnRenamed("record_count", "stored")
+    files = lake.warehouse.audit[ARRIVED_FILES].read()
+    return files.join(stored, "file_id", "left").select(
+        "path",
+        "file_name",
+        "status",
+        F.when(is_extract() & is_loadable(), F.col("source_name")).alias("table_name"),
+        or_zero("stored").alias("stored_records"),
+        or_zero("filled_count").alias("filled_count"),
+        "short_records",
+        "long_records",
+    )
+
+
+def _stream_folders(lake: Lake, folders: Sequence[str], batch_files: int) -> None:
+    spark, queue = lake.spark, lake.warehouse.path / "_streams" / "arrivals"
+    listing = [entry for folder in folders for entry in lake.landing.path.walk(folder)]
+    queued = spark.read.schema(ENTRY_SCHEMA).parquet(*[str(queue)] * queue.exists())
+    with staged(spark.createDataFrame(listing, ENTRY_SCHEMA).subtract(queued)) as new:
+        if not queue.exists() or not new.isEmpty():
+            writer = new.hint("rebalance").write.option("maxRecordsPerFile", batch_files)
+            writer.mode("append").parquet(str(queue))
+    arrivals = spark.readStream.option("maxFilesPerTrigger", 1).schema(ENTRY_SCHEMA)
+    run_available(lake, _FOLDER_STREAM, arrivals.parquet(str(queue)), partial(_append_plain, lake))
+
+
+def _append_plain(lake: Lake, arrivals: DataFrame, batch_id: int) -> None:
+    root, entries = lake.landing.path.absolute(), []
+    for entry in (Entry(*row) for row in arrivals.collect()):
+        if root.entry(entry.path) == entry:
+            entries.append(entry)
+        else:
+            logger.warning("%s was replaced or removed before it could be loaded", entry.path)
+    with CsvFolders.of(lake.spark, root, entries).by_source() as deliveries:
+        _append_records(lake.warehouse.bronze, deliveries, _FOLDER_STREAM, batch_id)
+        audit = lake.warehouse.audit[ARRIVED_FILES]
+        append_batch(audit, file_summaries(deliveries), _FOLDER_STREAM, batch_id)
+
+
+def _append_packed(lake: Lake, files: DataFrame, batch_id: int) -> None:
+    with PackedDeliveries.of(files).by_source() as deliveries:
+        _append_records(lake.warehouse.bronze, deliveries, _PACKED_STREAM, batch_id)
+
+
+def _append_records(bronze: Layer, deliveries: Deliveries, stream: str, batch_id: int) -> None:
+    """Add records to the tables of their sources. A new column is null in the older records."""
+    schemas = source_columns(deliveries)
+
+    def append(source: str) -> None:
+        records = source_records(deliveries, source, schemas[source])
+        append_batch(bronze[source], records, stream, batch_id)
+
+    run_concurrently(bronze.spark, append, schemas)
+
+
+def _stored_by_file(bronze: Layer) -> DataFrame:
+    reports = [_records_by_file(table.read()) for table in bronze.tables()]
+    return stack(reports or [literal_rows(bronze.spark, [], _REPORT_SCHEMA)])
 
 
-def _stored_by_file(records: DataFrame) -> DataFrame:
+def _records_by_file(records: DataFrame) -> DataFrame:
     delivered = [name for name in records.columns if name not in (*AUDIT_COLUMNS, LOAD_BATCH)]
     files = records.groupBy("source_file_id", "source_file").agg(
         F.count("*").alias("record_count"),

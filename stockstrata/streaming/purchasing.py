@@ -1,52 +1,29 @@
 """Order items, open quantities and daily receipts, kept current from the purchasing streams.
 
 None of these jobs has a watermark: corrections and postings come months late, and still count.
+A micro-batch only appends its own reduced rows, and reads no table.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.functions.cleaning import code
-from stockstrata.functions.dates import date_key
-from stockstrata.functions.measures import or_zero, total
+from stockstrata.functions.measures import or_zero
 from stockstrata.gold.fact_rows import ORDER_ITEM
 from stockstrata.lake import Lake
 from stockstrata.operators import current
-from stockstrata.operators.combine import drill_across, stack
 from stockstrata.operators.lookup import lookup
 from stockstrata.settings import LOADED_AT
 from stockstrata.silver import tables as silver
 from stockstrata.sources.definitions import EKBE, EKPO, OUTWARD_MOVEMENT
-from stockstrata.storage.merge import merge, partitions_of
-from stockstrata.storage.staging import staged
-from stockstrata.streaming.runner import BATCH_BYTES, run_available
-
-ORDER_BUCKET = "order_bucket"
-ORDER_BUCKETS = 1024
-POSTING_MONTH = "posting_month"
+from stockstrata.storage.batches import FoldedTable, by_least, totals
+from stockstrata.streaming.runner import BATCH_BYTES, run_available, run_in_two_steps
 
-_ITEM_COLUMNS = [*ORDER_ITEM, "matnr", "werks", "menge", "netpr", "netwr"]
+_ITEM_VALUES = ["matnr", "werks", "menge", "netpr", "netwr"]
 _MOVEMENT_COLUMNS = [*ORDER_ITEM, "belnr", "shkzg", "budat", "menge"]
-
-
-def _order_bucket() -> Column:
-    """Spread orders over the partitions of a table in runs of 10,000 consecutive numbers.
-
-    A micro-batch is mostly about recent orders, so it rewrites few partitions. Hashing the whole
-    order number would have every batch touch them all.
-    """
-    run = F.left(F.col("ebeln"), F.length("ebeln") - 4)
-    return F.pmod(F.xxhash64(run), F.lit(ORDER_BUCKETS)).cast("int")
-
-
-def _with_item(batch: DataFrame, items: DataFrame) -> DataFrame:
-    """Add columns of the order items to a staged batch, shuffling only the items of its buckets."""
-    nearby = items.where(_order_bucket().isin(partitions_of(batch, ORDER_BUCKET)))
-    return lookup(batch, nearby, ORDER_ITEM)
+_MOVEMENT_COUNT = {"movement_count": "sum(movement_count)"}
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
@@ -70,29 +47,19 @@ def upsert_order_items(
     warehouse_dir: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Merge new and corrected order items into the silver table ``order_items``, and return it.
+    """Add new and corrected order items to the silver result ``order_items``, and return it.
 
     Each stored row keeps its version, so an older one that arrives late can't replace it.
     """
-    lake = Lake(spark, landing_dir, warehouse_dir)
-    table = lake.warehouse.silver["order_items"]
+    lake, columns = Lake(spark, landing_dir, warehouse_dir), [*ORDER_ITEM, *_ITEM_VALUES]
+    latest = by_least(current.VERSION, *_ITEM_VALUES, LOADED_AT)
+    items = FoldedTable(lake.warehouse.silver, "order_items", ORDER_ITEM, latest, [current.VERSION])
     raw = lake.landing.stream(EKPO.name, EKPO.schema, batch_bytes)
-    arrivals = current.versions(raw, EKPO, _ITEM_COLUMNS).withColumn(ORDER_BUCKET, _order_bucket())
-
-    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        candidates = stored.select(*changes.columns).union(changes)
-        return current.latest_versions(candidates, EKPO, ORDER_BUCKET).select(
-            *current.unpacked(EKPO, _ITEM_COLUMNS),
-            current.loaded_at().alias(LOADED_AT),
-            current.VERSION,
-            ORDER_BUCKET,
-        )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge(table, batch, ORDER_BUCKET, keep_latest, batch_id)
-
-    run_available(lake, table.name, arrivals, apply_batch)
-    return table.read().drop(current.VERSION, ORDER_BUCKET)
+    arrivals = current.versions(raw, EKPO, columns).select(
+        *current.unpacked(EKPO, columns), current.loaded_at().alias(LOADED_AT), current.VERSION
+    )
+    run_available(lake, items.name, arrivals, items.add)
+    return items.read()
 
 
 def track_open_quantity(
@@ -103,43 +70,31 @@ def track_open_quantity(
 ) -> DataFrame:
     """Update each order item's delivered and open quantity from new goods movements.
 
-    The stream keeps a running total per item and emits the totals that changed. These replace
-    their rows in the gold table ``open_quantity``, which is returned.
+    The totals add up, so the stream needs no state. The items that moved are looked up once for
+    the whole run, and join the gold result ``open_quantity``, which is returned.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    table = lake.warehouse.gold["open_quantity"]
-    movements = lake.landing.stream(EKBE.name, EKBE.schema, batch_bytes)
-    delivered = (
-        movements.select(*EKBE.cleaned(*ORDER_ITEM, "budat", "menge"))
-        .dropna(subset=ORDER_ITEM)
-        .groupBy(*ORDER_ITEM)
-        .agg(
-            F.count("*").alias("movement_count"),
-            F.max("budat").alias("last_posting"),
-            total("menge").alias("delivered_quantity"),
-        )
-        .withColumn(ORDER_BUCKET, _order_bucket())
+    movements = lake.landing.stream(EKBE.name, EKBE.schema, batch_bytes).select(
+        *EKBE.cleaned(*ORDER_ITEM),
+        F.lit(1).alias("movement_count"),
+        EKBE.clean("budat").alias("last_posting"),
+        EKBE.clean("menge").alias("delivered_quantity"),
+    )
+    postings = _MOVEMENT_COUNT | {"last_posting": "max(last_posting)"}
+    ordered, delivered = by_least("age", "order_quantity"), totals("delivered_quantity")
+    still_open = f"{ordered['order_quantity']} - {delivered['delivered_quantity']}"
+    folds = postings | ordered | delivered | {"open_quantity": still_open}
+    moved = FoldedTable(lake.warehouse.silver, "moved_items", ORDER_ITEM, postings | delivered)
+    result = FoldedTable(lake.warehouse.gold, "open_quantity", ORDER_ITEM, folds, ["age"])
+
+    def with_order_quantity(changes: DataFrame) -> DataFrame:
+        items = lake.silver(silver.EKPO, *ORDER_ITEM, "menge")
+        quantities = items.select(*ORDER_ITEM, or_zero("menge").alias("order_quantity"))
+        return changes.join(quantities, ORDER_ITEM, "left").withColumn("age", moved.age())
+
+    return run_in_two_steps(
+        lake, movements.dropna(subset=ORDER_ITEM), moved, result, with_order_quantity
     )
-    items = lake.silver(silver.EKPO, *ORDER_ITEM, "menge")
-    ordered = items.select(*ORDER_ITEM, or_zero("menge").alias("order_quantity"))
-
-    def replace_totals(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        changes = _with_item(totals, ordered).select(
-            *ORDER_ITEM,
-            "movement_count",
-            "last_posting",
-            "order_quantity",
-            "delivered_quantity",
-            (F.col("order_quantity") - F.col("delivered_quantity")).alias("open_quantity"),
-            ORDER_BUCKET,
-        )
-        return stack([changes, stored.join(totals, ORDER_ITEM, "anti")])
-
-    def apply_batch(totals: DataFrame, batch_id: int) -> None:
-        merge(table, totals, ORDER_BUCKET, replace_totals, batch_id)
-
-    run_available(lake, table.name, delivered, apply_batch, output_mode="update")
-    return table.read().drop(ORDER_BUCKET)
 
 
 def track_daily_receipts(
@@ -150,32 +105,27 @@ def track_daily_receipts(
 ) -> DataFrame:
     """Add new goods movements to the inward and outward totals of their plant and posting day.
 
-    The stream drops a movement that it has seen before, however long ago. The totals are kept in
-    the gold table ``daily_receipts``, which is returned.
+    The stream drops a movement that it has seen before, however long ago. Plants are looked up once
+    for the whole run, and the totals join the gold result ``daily_receipts``, which is returned.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
-    table = lake.warehouse.gold["daily_receipts"]
     is_outward = F.col("shkzg").eqNullSafe(OUTWARD_MOVEMENT)
     raw = lake.landing.stream(EKBE.name, EKBE.schema, batch_bytes)
     postings = current.all_rows(raw, EKBE, _MOVEMENT_COLUMNS).dropna(subset="budat")
     movements = _first_arrivals(postings).select(
         *ORDER_ITEM,
-        _order_bucket().alias(ORDER_BUCKET),
         F.col("budat").alias("posting_date"),
-        date_key(F.trunc("budat", "month")).alias(POSTING_MONTH),
         F.lit(1).alias("movement_count"),
         F.when(~is_outward, F.col("menge")).alias("inward_qty"),
         F.when(is_outward, F.col("menge")).alias("outward_qty"),
     )
-    items = lake.silver(silver.EKPO, *ORDER_ITEM, "werks")
-    plants = items.select(*ORDER_ITEM, code(F.col("werks")).alias("plant_code"))
-    add_up = partial(drill_across, ["posting_date", "plant_code", POSTING_MONTH])
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream plans without adaptive execution, which the lookup needs for hot items.
-        with staged(batch, spark) as unseen:
-            days = add_up(_with_item(unseen, plants).drop(*ORDER_ITEM, ORDER_BUCKET))
-            merge(table, days, POSTING_MONTH, add_up, batch_id)
-
-    run_available(lake, table.name, movements, apply_batch, output_mode="update")
-    return table.read().drop(POSTING_MONTH)
+    warehouse, sums = lake.warehouse, _MOVEMENT_COUNT | totals("inward_qty", "outward_qty")
+    posted = FoldedTable(warehouse.silver, "posted_items", [*ORDER_ITEM, "posting_date"], sums)
+    result = FoldedTable(warehouse.gold, "daily_receipts", ["posting_date", "plant_code"], sums)
+
+    def with_plant(changes: DataFrame) -> DataFrame:
+        items = lake.silver(silver.EKPO, *ORDER_ITEM, "werks")
+        plants = items.select(*ORDER_ITEM, code(F.col("werks")).alias("plant_code"))
+        return lookup(changes, plants, ORDER_ITEM)
+
+    return run_in_two_steps(lake, movements, posted, result, with_plant, output_mode="update")

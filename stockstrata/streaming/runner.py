@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows
 from stockstrata.session import default_settings
+from stockstrata.storage.batches import FoldedTable
 
 # The most input to take into one micro-batch; a backlog is worked off in several.
 BATCH_BYTES = 64 * 1024**3
 
-# No row is ever too late for these jobs, so their state outgrows the heap.
+# No row is ever too late for these jobs, so any state that they keep outgrows the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,3 +52,29 @@ def run_available(
             query.stop()
     if not (checkpoint / "commits").names():
         apply_batch(literal_rows(lake.spark, [], stream.schema), -1)
+
+
+def run_in_two_steps(
+    lake: Lake,
+    stream: DataFrame,
+    pending: FoldedTable,
+    result: FoldedTable,
+    complete: Callable[[DataFrame], DataFrame],
+    output_mode: str = "append",
+) -> DataFrame:
+    """Gather the new input of a stream in ``pending``, and add it to ``result`` once completed.
+
+    ``complete`` may read a large table, since it runs once for the whole run and not for each
+    micro-batch. Returns the result.
+    """
+    pending.hand_over(result, complete)
+    run_available(lake, result.name, stream, partial(_gather, pending, output_mode), output_mode)
+    pending.hand_over(result, complete)
+    return result.read()
+
+
+def _gather(pending: FoldedTable, output_mode: str, batch: DataFrame, batch_id: int) -> None:
+    if output_mode == "update" and pending.last_batch() == batch_id:
+        # The rows are stored already, but computing them is what updates the stream's own state.
+        batch.write.format("noop").mode("overwrite").save()
+    pending.add(batch, batch_id)

@@ -9,12 +9,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from stockstrata.sources.definitions import LANDED_TABLES
+from stockstrata.sources.definitions import LANDED_TABLES, MARM, TCURR
 
 _INSTANT = pa.timestamp("us", tz="UTC")
 SCHEMAS = {
     table.name: pa.schema({**dict.fromkeys(table.columns, pa.string()), "ingestion_ts": _INSTANT})
-    for table in LANDED_TABLES
+    for table in (*LANDED_TABLES, TCURR, MARM)
 }
 SCHEMAS["extract_files"] = pa.schema(
     {

@@ -49,6 +49,7 @@ _VALUES = {
     "bwart": (["101"], ["102", "122", "101 "]),
     "shkzg": (["S", "S", "H"], ["h", "H "]),
     "art": (["01", "04"], ["1", "01 "]),
+    "kurst": (["M"], [" M", "m", "B"]),
     "xchar": (["X"], ["x", "X ", " "]),
     "vcode": (["A", "A1", "R1"], ["r", "X", " R"]),
 }
@@ -127,6 +128,16 @@ def _deliver_odd_files(landing: LandingBuilder) -> None:
         landing.deliver("sheet.csv", _SHEET_HEADER + "\n".join(rules), "mapping", arrived)
 
 
+def _deliver_planning_exports(landing: LandingBuilder, random: Random) -> None:
+    exports = {"history": definitions.DEMAND_ACTUAL, "outlook": definitions.DEMAND_FORECAST}
+    for name, source in exports.items():
+        for lacking, arrived in zip((0, 0, 1), _LOAD_TIMES):
+            text = _csv_file(random, source, lacking)
+            landing.deliver(f"planning_{name}.csv", text, "ibp", arrived)
+        rules = (f"planning_{name},{c},{source.business_names.get(c, c)},1" for c in source.columns)
+        landing.deliver(f"{name}.csv", _SHEET_HEADER + "\n".join(rules), "mapping")
+
+
 def fill_with_odd_rows(landing: LandingBuilder, seed: int = 7) -> LandingBuilder:
     random = Random(seed)
     for table in definitions.LANDED_TABLES:
@@ -142,4 +153,8 @@ def fill_with_odd_rows(landing: LandingBuilder, seed: int = 7) -> LandingBuilder
             for _ in range(random.choice([1, 2])):
                 landing.deliver(f"{name}.csv", text, arrived=random.choice(_LOAD_TIMES[:2]))
     _deliver_odd_files(landing)
+    for table in (definitions.TCURR, definitions.MARM):
+        for loaded in _LOAD_TIMES[:2]:
+            landing.add(table.name, *(_row(random, table) for _ in range(20)), loaded=loaded)
+    _deliver_planning_exports(landing, random)
     return landing

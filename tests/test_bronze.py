@@ -15,6 +15,8 @@ FILES = {
     "erp/Plan [1] 100%+.csv": '\ufeff"Sold To",Qty\r\n" 007 ",1\r\n\r\n"a ""b"", c",\r\n',
     "ibp/plan [1] 100%+.csv": "\nqty,Note\n2\n3,x,surplus\n",
     "erp/clash.csv": "A b,a_b\n1,2\n",
+    "erp/_b [1].csv": ' \t\nx,y\n"open,1\nx,y\n',
+    "erp/void.csv": "",
     "erp/notes.txt": "a\n1\n",
     "mapping/sheet.csv": (
         "source_table,source_column,business_name,include_in_gold\n"
@@ -50,8 +52,11 @@ def test_files_of_one_name_form_one_text_table(spark, delivered, warehouse_dir):
     assert tuples_of(warehouse.audit["skipped_files"].read(), "file_name", "status") == [
         ("clash.csv", "bad_header"),
         ("notes.txt", "not_csv"),
+        ("void.csv", "empty"),
     ]
-    listed = tuples_of(warehouse.audit["bronze_tables"].read(), "column_name")
+    assert tuples_of(warehouse.bronze["_b [1]"].read(), "x", "y") == [("open,1", None), ("x", "y")]
+    tables = warehouse.audit["bronze_tables"].read()
+    listed = tuples_of(tables.where("table_name LIKE 'plan%'"), "column_name")
     assert [name for (name,) in listed] == sorted(records.columns)
 
 
@@ -90,3 +95,26 @@ def test_audit_keeps_malformed_records_and_colliding_columns(spark, landing, war
         (3, "a_b", "collision"),
         (4, "#", "empty_name"),
     ]
+
+
+def test_audit_says_the_same_of_both_forms(spark, delivered):
+    assert tuples_of(file_audit(spark, delivered).drop("file_id")) == [
+        ("Plan [1] 100%+.csv", "loadable", 2, 2, 0, 0, None),
+        ("_b [1].csv", "loadable", 2, 2, 1, 0, None),
+        ("clash.csv", "bad_header", None, None, None, None, None),
+        ("notes.txt", "not_csv", None, None, None, None, None),
+        ("plan [1] 100%+.csv", "loadable", 2, 2, 1, 1, None),
+        ("sheet.csv", "loadable", 4, 2, 0, 0, None),
+        ("void.csv", "empty", None, None, None, None, None),
+    ]
+
+
+def test_mixed_landing_area_loses_nothing_unreported(spark, landing, warehouse_dir):
+    landing.deliver("plan.csv", "a\n1\n")
+    plain = {"erp/plan.csv": "a\n2\n", "erp/_upload/plan.csv": "a\n3\n", "erp/mara.csv": "matnr\n1\n"}
+    ingest(spark, write_plain_files(landing.path, plain), warehouse_dir)
+    assert tuples_of(spark.table("warehouse_bronze.plan"), "a") == [("1",), ("2",)]
+    assert tuples_of(spark.table("warehouse_audit.skipped_files"), "file_name", "status") == [
+        ("_upload", "hidden_folder"),
+        ("mara.csv", "passed_over"),
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.operators.combine import literal_rows
 from stockstrata.session import default_settings, shared_folder
+from stockstrata.storage.batches import MERGED_AT_ONCE, FoldedTable, totals
 from stockstrata.storage.catalog import catalog_name
 from stockstrata.storage.merge import merge, replacing
 from stockstrata.storage.paths import SharedPath
@@ -60,10 +62,35 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert table.read([1]).inputFiles() == untouched
 
 
-def test_replayed_batch_is_applied_once(spark, table):
-    for _ in range(2):
-        merge(table, literal_rows(spark, ROWS[:1], SCHEMA), "day", lambda a, b: a.union(b), 5)
-    assert table.read().count() == 4
+def test_publishing_partitions_leaves_the_table_declared(spark, table):
+    spark.sql(f"ALTER TABLE {table.sql_name} SET TBLPROPERTIES ('team' = 'supply')")
+    table.replace_partitions(literal_rows(spark, [("d", None, 40)], SCHEMA), "day", dropping=[1])
+    declared = spark.table(table.sql_name)
+    assert tuples_of(declared, "code", "day", "quantity") == [ROWS[1], ("d", None, 40)]
+    assert ("team", "supply") in tuples_of(spark.sql(f"SHOW TBLPROPERTIES {table.sql_name}"))
+
+
+def test_small_batches_cost_the_same_beside_a_large_table(spark, warehouse_dir):
+    layer = Warehouse(spark, warehouse_dir).gold
+    result = FoldedTable(layer, "counts", ["id"], totals("quantity"))
+    result.add(spark.range(50_000).withColumn("quantity", F.lit(1)), 0)
+    large = [Path(file.removeprefix("file://")) for file in result.changes.read().inputFiles()]
+    contents = [file.read_bytes() for file in large]
+    for file, content in zip(large, contents):
+        # The file is corrupted for the test, so that reading it would fail.
+        file.write_bytes(bytes(len(content)))
+
+    sizes = [result.changes.path.size()]
+    for batch in [*range(1, 17), 16, 3]:
+        result.add(spark.range(5).withColumn("quantity", F.lit(1)), batch)
+        sizes.append(result.changes.path.size())
+    assert max(after - before for before, after in pairwise(sizes)) < sizes[0] / 20
+    assert len(result.changes.release().folders) <= MERGED_AT_ONCE
+
+    for file, content in zip(large, contents):
+        file.write_bytes(content)
+    for rows in (result.read(), spark.table(f"{layer.namespace}.counts")):
+        assert tuples_of(rows.groupBy("quantity").count()) == [(1, 49_995), (17, 5)]
 
 
 def test_partitions_of_another_type_are_refused(spark, table):

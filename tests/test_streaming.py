@@ -4,33 +4,44 @@ from __future__ import annotations
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockstrata import Lake
 from stockstrata.bronze.ingest import ingest
 from stockstrata.crosscheck import statement
 from stockstrata.storage.warehouse import Warehouse
 from stockstrata.streaming.demand import track_budget_attainment
-from stockstrata.streaming.extracts import append_extracts
+from stockstrata.streaming.extracts import append_extracts, ingest_folders
 from stockstrata.streaming.purchasing import (
     track_daily_receipts,
     track_open_quantity,
     upsert_order_items,
 )
 from tests.comparison import assert_matches_sql, tuples_of
+from tests.landing import write_plain_files
 from tests.stops import stopped
 
-# For each job: the tables that it streams, the one that it writes, and its statement.
+# For each job: the tables that it streams, the first and last that it writes, and its statement.
 STREAMS = {
-    append_extracts: (["extract_files"], "eket", "appended_files"),
-    upsert_order_items: (["ekpo"], "order_items", "upserted_order_items"),
-    track_open_quantity: (["ekbe"], "open_quantity", "open_quantities"),
-    track_daily_receipts: (["ekbe"], "daily_receipts", "daily_receipts"),
+    append_extracts: (["extract_files"], ["eket"], "appended_files"),
+    upsert_order_items: (["ekpo"], ["order_items_changes"], "upserted_order_items"),
+    track_open_quantity: (
+        ["ekbe"],
+        ["moved_items_changes", "open_quantity_changes"],
+        "open_quantities",
+    ),
+    track_daily_receipts: (
+        ["ekbe"],
+        ["posted_items_changes", "daily_receipts_changes"],
+        "daily_receipts",
+    ),
     track_budget_attainment: (
         ["demand_actual", "demand_forecast"],
-        "demand_cells",
+        ["arrived_cells_changes", "market_attainment_changes"],
         "market_attainment",
     ),
 }
@@ -57,12 +68,14 @@ def test_stream_survives_stops_and_any_arrival_order(
     if streamed == ["ekbe"]:
         landing.add("ekpo", *odd_rows("ekpo"))
     land(0)
-    with stopped("before", written):
-        job(spark, landing.dir, warehouse_dir)
+    for table in written:
+        with stopped("before", table):
+            job(spark, landing.dir, warehouse_dir)
     job(spark, landing.dir, warehouse_dir)
     land(1)
-    with stopped("after", written):
-        job(spark, landing.dir, warehouse_dir)
+    for table in written:
+        with stopped("after", table):
+            job(spark, landing.dir, warehouse_dir)
     land(2)
     for _ in range(2):
         assert_matches_sql(job(spark, landing.dir, warehouse_dir), statement(name), landing.dir)
@@ -88,3 +101,53 @@ def test_files_that_a_full_load_stored_are_not_appended_again(spark, landing, wa
 def test_stream_that_never_had_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "ekpo.parquet").mkdir()
     assert upsert_order_items(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("job", [track_open_quantity, track_daily_receipts])
+def test_order_items_are_read_once_for_many_batches(spark, sql_settings, landing, job):
+    sql_settings({"spark.sql.shuffle.partitions": "2"})
+    item = {"ebeln": "45", "ebelp": "10", "menge": "2"}
+    landing.add("ekpo", item)
+    for document in "123":
+        landing.add("ekbe", item | {"belnr": document, "budat": "20250101"})
+    with patch.object(Lake, "silver", autospec=True, side_effect=Lake.silver) as reads:
+        result = job(spark, landing.dir, batch_bytes=1)
+    assert reads.call_count == 1 and tuples_of(result, "movement_count") == [(3,)]
+
+
+def test_a_late_sale_changes_only_its_own_market_and_month(spark, landing, warehouse_dir):
+    cells = [(market, period) for market in ("DE", "FR") for period in ("202501", "202502")]
+    sales = [{"material": "1", "market": m, "period": p, "actual_qty": "5"} for m, p in cells]
+    landing.add("demand_actual", *sales)
+    track_budget_attainment(spark, landing.dir, warehouse_dir)
+    landing.add("demand_actual", sales[0] | {"actual_qty": "7"}, loaded="2025-07-01")
+    track_budget_attainment(spark, landing.dir, warehouse_dir)
+    assert spark.table("warehouse_gold.market_attainment_changes").count() == 5
+    result = spark.table("warehouse_gold.market_attainment")
+    assert tuples_of(result, "actual_quantity") == [(5,), (5,), (5,), (7,)]
+
+
+def test_plain_files_are_appended_once_and_all_accounted_for(spark, tmp_path, warehouse_dir):
+    first = {"erp/plan.csv": "a\n1\n", "erp/_b.csv": "x,y\n1\n1,2,3\n", "erp/void.csv": ""}
+    later = {"ibp/2025/PLAN.csv": "b,a\nx,2\n", "erp/.log": "ok", "mapping/m.csv": "a\n1\n"}
+    landing_dir = write_plain_files(tmp_path / "landing", first)
+    with stopped("after", "plan"):
+        ingest_folders(spark, landing_dir, warehouse_dir)
+    write_plain_files(tmp_path / "landing", later)
+    for _ in range(2):
+        assert tuples_of(ingest_folders(spark, landing_dir, warehouse_dir, batch_files=2)) == [
+            ("erp/.log", ".log", "not_csv", None, 0, 0, None, None),
+            ("erp/_b.csv", "_b.csv", "loadable", "_b", 2, 3, 1, 1),
+            ("erp/plan.csv", "plan.csv", "loadable", "plan", 1, 1, 0, 0),
+            ("erp/void.csv", "void.csv", "empty", None, 0, 0, None, None),
+            ("ibp/2025/PLAN.csv", "PLAN.csv", "loadable", "plan", 1, 2, 0, 0),
+            ("mapping/m.csv", "m.csv", "loadable", None, 0, 0, 0, 0),
+        ]
+    assert tuples_of(spark.table("warehouse_bronze.plan"), "a", "b") == [("1", None), ("2", "x")]
+
+
+def test_packed_and_plain_files_are_appended_to_one_table(spark, landing, warehouse_dir):
+    landing.deliver("plan.csv", "a\n1\n")
+    write_plain_files(landing.path, {"erp/plan.csv": "a\n2\n3\n"})
+    report = append_extracts(spark, landing.dir, warehouse_dir)
+    assert tuples_of(report, "table_name", "record_count") == [("plan", 1), ("plan", 2)]
