@@ -14,6 +14,7 @@ from stockstrata.kpi.demand import with_material_group
 from stockstrata.lake import Lake
 from stockstrata.operators.lookup import lookup
 from stockstrata.silver.tables import DEMAND_ACTUAL, FORECAST_CANDIDATES
+from stockstrata.storage.staging import materialized
 
 TEST_START = date(2025, 1, 1)
 RIDGE_PENALTY = 1.0
@@ -71,7 +72,8 @@ def blend_model(
     cell = ["material", "market", "period_date"]
     sales = lake.silver(DEMAND_ACTUAL, *cell, "actual_qty")
     cells = lookup(sales, lake.silver(FORECAST_CANDIDATES), cell, how="inner").dropna()
-    examples = with_material_group(cells.withColumnRenamed("material", "matnr"), lake)
+    grouped = with_material_group(cells.withColumnRenamed("material", "matnr"), lake)
+    examples = materialized(grouped.drop("matnr", "market"))
     is_training = F.col("period_date") < date_literal(test_start)
 
     fitted = fit_ridge(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.dates import key_in_calendar, month_of_key
 from stockstrata.gold.dimensions import PRODUCT
 from stockstrata.gold.facts import DEMAND_ACTUAL, DEMAND_FORECAST
-from stockstrata.gold.model import DATE_KEY, Dimension, Fact
+from stockstrata.gold.model import DATE_KEY, Dimension, Fact, resolve_keys
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import drill_across, stack
 from stockstrata.operators.lookup import lookup
@@ -23,16 +25,27 @@ def member_code(dimension: Dimension) -> Column:
     return F.when(F.isnotnull(dimension.key), F.col(code)).alias(code)
 
 
-def monthly_rows(lake: Lake, fact: Fact, *dimensions: Dimension) -> DataFrame:
+def _member_codes(dimensions: Sequence[Dimension]) -> dict[str, Column]:
+    return {dimension.natural_key[-1]: member_code(dimension) for dimension in dimensions}
+
+
+def monthly_rows(
+    lake: Lake, fact: Fact, *dimensions: Dimension, measures: Sequence[str] | None = None
+) -> DataFrame:
     """Return a fact's rows within the calendar, with ``PERIOD`` and the given member codes."""
-    codes = {dimension.natural_key[-1]: member_code(dimension) for dimension in dimensions}
-    rows = lake.fact(fact, dimensions).where(key_in_calendar(DATE_KEY))
-    return rows.withColumns({PERIOD: month_of_key(DATE_KEY), **codes})
+    rows = lake.fact(fact, dimensions, measures).where(key_in_calendar(DATE_KEY))
+    return rows.withColumns({PERIOD: month_of_key(DATE_KEY), **_member_codes(dimensions)})
 
 
 def demand_rows(lake: Lake, *dimensions: Dimension) -> DataFrame:
     """Stack the rows of the sales fact and the plan fact."""
-    rows = stack(monthly_rows(lake, fact, *dimensions) for fact in (DEMAND_ACTUAL, DEMAND_FORECAST))
+    facts = (DEMAND_ACTUAL, DEMAND_FORECAST)
+    if all(lake.warehouse.gold[fact.name].exists() for fact in facts):
+        rows = stack(monthly_rows(lake, fact, *dimensions) for fact in facts)
+    else:
+        # Keys that have to be looked up are looked up once, for both facts together.
+        rows = resolve_keys(stack(monthly_rows(lake, fact) for fact in facts), dimensions, lake)
+        rows = rows.withColumns(_member_codes(dimensions))
     return rows.select(PERIOD, "matnr", "customer_id", *DEMAND_MEASURES)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.measures import ratio
 from stockstrata.gold import facts
 from stockstrata.gold.dimensions import BATCH, CURRENCY, LOCATION, PRODUCT, SUPPLIER
+from stockstrata.gold.model import resolve_keys
 from stockstrata.kpi.demand import PERIOD, member_code, monthly_rows
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import drill_across
@@ -34,10 +35,11 @@ def cross_process(
     lake = Lake(spark, landing_dir, warehouse_dir)
     grain = ["matnr", PERIOD]
     processes = [
-        monthly_rows(lake, fact, PRODUCT).select(*grain, *measures)
+        monthly_rows(lake, fact, measures=measures).select(*grain, *measures)
         for fact, measures in _PROCESS_MEASURES.items()
     ]
-    return drill_across(grain, *processes)
+    materials = resolve_keys(drill_across(grain, *processes), [PRODUCT], lake)
+    return drill_across(grain, materials.withColumn("matnr", member_code(PRODUCT)).drop(PRODUCT.key))
 
 
 def open_order_summary(

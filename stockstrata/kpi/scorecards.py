@@ -34,19 +34,29 @@ def any_grain(
     warehouse_dir: str | None = None,
     measures: Sequence[str] = HEADLINE_MEASURES,
     grain: Sequence[str] = (PERIOD, "matkl"),
-    filters: Filters = WHOLE_CALENDAR,
+    filters: Filters | None = None,
     span: Span | None = None,
 ) -> DataFrame:
-    """Evaluate any measures at any grain; by default all facts by month and material group."""
+    """Evaluate any measures at any grain; by default all facts by month and material group.
+
+    Without filters every fact row counts, those without a date under a null one.
+    """
     return evaluate(Lake(spark, landing_dir, warehouse_dir), measures, grain, filters, span)
 
 
+def _by_period(
+    lake: Lake, measures: Sequence[str], grain: Sequence[str], span: Span | None = None
+) -> DataFrame:
+    """Evaluate a report whose rows are periods, and which so has no place for undated facts."""
+    return evaluate(lake, measures, grain, WHOLE_CALENDAR, span)
+
+
 def sales_history(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Return gross sales, net sales and revenue by quarter and material type."""
     measures = ["total_sales_history", "net_sales", "revenue"]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, ["year", "quarter", "mtart"])
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, ["year", "quarter", "mtart"])
 
 
 def system_accuracy(
@@ -54,7 +64,7 @@ def system_accuracy(
 ) -> DataFrame:
     """Return the accuracy of the planning system's forecast by year and product."""
     measures = ["total_sales_history", "forecast_ibp", "fca_ibp"]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, ["year", "matnr"])
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, ["year", "matnr"])
 
 
 def budget_attainment(
@@ -62,7 +72,7 @@ def budget_attainment(
 ) -> DataFrame:
     """Return sales against budget by quarter and material group."""
     measures = ["total_sales_history", "forecast_budget", "budget_attainment"]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, ["year", "quarter", "matkl"])
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, ["year", "quarter", "matkl"])
 
 
 def lag_accuracy_by_group(
@@ -70,7 +80,7 @@ def lag_accuracy_by_group(
 ) -> DataFrame:
     """Return consensus accuracy at lags of three and six months, by year and material group."""
     measures = ["total_sales_history", "forecast_lag3", "forecast_lag6", "fca_lag3", "fca_lag6"]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, ["year", "matkl"])
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, ["year", "matkl"])
 
 
 def actual_versus_forecast(
@@ -78,7 +88,7 @@ def actual_versus_forecast(
 ) -> DataFrame:
     """Return the monthly trend lines of sales and both forecasts for each material type."""
     measures = ["total_sales_history", "forecast_consensus", "forecast_ibp"]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, [PERIOD, "mtart"])
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, [PERIOD, "mtart"])
 
 
 def spend_to_date(
@@ -87,7 +97,7 @@ def spend_to_date(
     """Return what was ordered from each supplier in each currency since January, month by month."""
     measures = ["order_quantity", "order_value", "delivered_share"]
     grain = ["supplier_id", "currency_code", PERIOD]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, grain, span="ytd")
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, grain, span="ytd")
 
 
 def trailing_defect_rate(
@@ -96,4 +106,4 @@ def trailing_defect_rate(
     """Return the defect rate of each plant and material group over its last few months."""
     measures = ["inspection_lot_qty", "defective_qty", "defect_rate"]
     grain = ["plant_code", "matkl", PERIOD]
-    return any_grain(spark, landing_dir, warehouse_dir, measures, grain, span=months)
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, grain, span=months)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions import dates
 from stockstrata.functions.measures import accuracy, or_zero, ratio
 from stockstrata.gold import dimensions, facts
-from stockstrata.gold.model import DATE_KEY, Fact
+from stockstrata.gold.model import DATE_KEY, Dimension, Fact
 from stockstrata.kpi.demand import PERIOD
 from stockstrata.kpi.lags import snapshot_lag
 from stockstrata.lake import Lake
@@ -73,6 +75,7 @@ SUMS = {
     "forecast_consensus": Sum(facts.DEMAND_FORECAST, "forecast_consensus"),
     "forecast_ibp": Sum(facts.DEMAND_FORECAST, "forecast_ibp"),
     "forecast_budget": Sum(facts.DEMAND_FORECAST, "forecast_budget"),
+    "forecast_ibp_consensus": Sum(facts.SYSTEM_CONSENSUS, "forecast_ibp_consensus"),
     "forecast_lag3": _issued_before(3),
     "forecast_lag6": _issued_before(6),
     "order_quantity": Sum(facts.PURCHASE_ORDER, "order_quantity"),
@@ -91,6 +94,7 @@ SUMS = {
 FORMULAS = {
     "fca_consensus": Formula(accuracy, ("total_sales_history", "forecast_consensus")),
     "fca_ibp": Formula(accuracy, ("total_sales_history", "forecast_ibp")),
+    "fca_ibp_consensus": Formula(accuracy, ("total_sales_history", "forecast_ibp_consensus")),
     "fca_lag3": Formula(accuracy, ("total_sales_history", "forecast_lag3")),
     "fca_lag6": Formula(accuracy, ("total_sales_history", "forecast_lag6")),
     "budget_attainment": Formula(ratio, ("total_sales_history", "forecast_budget")),
@@ -121,15 +125,17 @@ def evaluate(
 ) -> DataFrame:
     """Return measures for each combination of the grain's attributes that any of their facts has.
 
-    Each fact is filtered through its own dimensions, and the facts then meet in one aggregation,
-    never in a join. Fact rows that match no member of a dimension have null attributes.
+    The facts meet in one aggregation by their codes, never in a join, and only those totals are
+    looked up in the dimensions. Fact rows that match no member of a dimension, or have no date in
+    the calendar, have null attributes.
 
     Args:
         lake: Where the facts are.
         measures: Names from ``SUMS`` and ``FORMULAS``.
         grain: Names from ``ATTRIBUTES``; none for one grand total.
         filters: The values to keep of any attributes.
-        span: The months, of those that pass the filters, that each row of a monthly grain totals.
+        span: The months that each row of a monthly grain totals. Filters on dates then choose the
+            rows to show, and take no month out of a span.
 
     Raises:
         ValueError: If a name is unknown, or a measure has no meaning at that grain.
@@ -139,11 +145,13 @@ def evaluate(
     sums = _sums_behind(measures)
     fixed = {*grain, *(name for name, values in filters.items() if len(values) == 1)}
     _check_request(sums, attributes, fixed)
+    if span is not None:
+        _check_span(sums, grain, attributes, span)
 
-    contributions = []
-    for fact in dict.fromkeys(each.fact for each in sums.values()):
-        values = [each.row_value().alias(name) for name, each in sums.items() if each.fact is fact]
-        contributions.append(_sliced(lake, fact, attributes, filters).select(*grain, *values))
+    on_dates = {name: values for name, values in filters.items() if _is_date(name)}
+    cells = _cells(lake, sums, attributes, _dates_to_read(on_dates, span))
+    for name in filters.keys() - on_dates.keys():
+        cells = cells.where(F.col(name).isin(list(filters[name])))
     totals = [
         (F.sum(name) if each.null_if_absent else or_zero(F.sum(name))).alias(name)
         for name, each in sums.items()
@@ -152,9 +160,9 @@ def evaluate(
         FORMULAS[name].function(*FORMULAS[name].inputs).alias(name) if name in FORMULAS else name
         for name in measures
     ]
-    rows = stack(contributions).groupBy(*grain).agg(*totals)
+    rows = cells.groupBy(*grain).agg(*totals)
     if span is not None:
-        rows = _accumulated(rows, grain, sums, span)
+        rows = _accumulated(rows, grain, sums, span).where(_passes(F.col(PERIOD), on_dates))
     return rows.select(*grain, *results)
 
 
@@ -162,14 +170,7 @@ def _accumulated(
     months: DataFrame, grain: Sequence[str], sums: Mapping[str, Sum], span: Span
 ) -> DataFrame:
     """Replace each monthly sum with its total over the span."""
-    if span != "ytd" and not (isinstance(span, int) and span > 0):
-        raise ValueError(f'a span is "ytd" or a number of months, not {span!r}')
-    if PERIOD not in grain or "calendar_date" in grain:
-        raise ValueError(f"a span needs {PERIOD} as the finest date in the grain")
-    for name, each in sums.items():
-        if each.needs == PERIOD:
-            raise ValueError(f"{name} can't be added across values of {PERIOD}")
-    series = [name for name in grain if ATTRIBUTES[name] is not dimensions.DATE]
+    series = [name for name in grain if not _is_date(name)]
     window = (
         time_series.year_to_date(series, PERIOD)
         if span == "ytd"
@@ -198,19 +199,68 @@ def _check_request(sums: Mapping[str, Sum], attributes: Sequence[str], fixed: se
                 raise ValueError(f"{name} has no relationship to {attribute}")
 
 
-def _sliced(lake: Lake, fact: Fact, attributes: Sequence[str], filters: Filters) -> DataFrame:
-    """Return the fact rows that pass the filters, with the attributes from their dimensions."""
-    owners = [each for each in fact.dimensions if each in map(ATTRIBUTES.get, attributes)]
-    rows = lake.fact(fact, owners).drop(*attributes).withColumns(_date_attributes())
+def _check_span(
+    sums: Mapping[str, Sum], grain: Sequence[str], attributes: Sequence[str], span: Span
+) -> None:
+    if span != "ytd" and not (isinstance(span, int) and span > 0):
+        raise ValueError(f'a span is "ytd" or a number of months, not {span!r}')
+    if PERIOD not in grain or "calendar_date" in attributes:
+        raise ValueError(f"a span needs {PERIOD} in the grain, and as the finest date in use")
+    for name, each in sums.items():
+        if each.needs == PERIOD:
+            raise ValueError(f"{name} can't be added across values of {PERIOD}")
+
+
+def _cells(
+    lake: Lake, sums: Mapping[str, Sum], attributes: Sequence[str], dates_to_read: Column
+) -> DataFrame:
+    """Return parts of the sums, each with its attributes."""
+    dated = {name: _date_attributes(_day())[name] for name in attributes if _is_date(name)}
+    owners = dict.fromkeys(ATTRIBUTES[name] for name in attributes if not _is_date(name))
+    codes = {alias: (owner, name) for owner in owners for alias, name in _code_names(owner).items()}
+
+    def contribution(fact: Fact) -> DataFrame:
+        own = {name: each for name, each in sums.items() if each.fact is fact}
+        columns = dated | {alias: fact.code(*code) for alias, code in codes.items()}
+        columns |= {name: each.row_value() for name, each in own.items()}
+        rows = lake.fact(fact, (), [each.column for each in own.values()]).where(dates_to_read)
+        return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+    cells = stack(map(contribution, dict.fromkeys(each.fact for each in sums.values())))
+    if owners:
+        cells = cells.groupBy(*dated, *codes).agg(*(F.sum(name).alias(name) for name in sums))
     for owner in owners:
+        keys = (F.col(name).alias(alias) for alias, name in _code_names(owner).items())
         names = [name for name in attributes if ATTRIBUTES[name] is owner]
-        rows = lookup(rows, lake.dimension(owner).select(owner.key, *names), [owner.key])
-    for name, values in filters.items():
-        rows = rows.where(F.col(name).isin(list(values)))
-    return rows
+        cells = lookup(cells, owner.matchable(lake).select(*keys, *names), [*_code_names(owner)])
+    return cells
+
+
+def _code_names(dimension: Dimension) -> dict[str, str]:
+    """Name the columns of a natural key apart from the attributes, which are null if it misses."""
+    return {f"{dimension.name}_{name}": name for name in dimension.natural_key}
+
+
+def _dates_to_read(on_dates: Filters, span: Span | None) -> Column:
+    """Select the fact rows that count in some row shown. As a test of the key, it prunes partitions."""
+    if span is None or not on_dates:
+        return _passes(_day(), on_dates)
+    months_on = F.sequence(F.lit(0), 12 - F.month(_day()) if span == "ytd" else F.lit(span - 1))
+    return F.exists(months_on, lambda months: _passes(F.add_months(_day(), months), on_dates))
+
+
+def _passes(day: Column, on_dates: Filters) -> Column:
+    calendar = _date_attributes(day)
+    return reduce(and_, (calendar[name].isin([*kept]) for name, kept in on_dates.items()), F.lit(True))
+
+
+def _is_date(attribute: str) -> bool:
+    return ATTRIBUTES[attribute] is dimensions.DATE
+
+
+def _day() -> Column:
+    return F.when(dates.key_in_calendar(DATE_KEY), dates.day_of_key(DATE_KEY))
 
 
-def _date_attributes() -> dict[str, Column]:
-    """Compute the calendar from the date key: without a join, a filter on it prunes partitions."""
-    day = F.when(dates.key_in_calendar(DATE_KEY), dates.day_of_key(DATE_KEY))
+def _date_attributes(day: Column) -> dict[str, Column]:
     return {**dates.calendar_attributes(day), PERIOD: F.trunc(day, "month")}

@@ -1,6 +1,6 @@
 -- Measures of all eight facts by month and material group.
 SELECT
-    as_key_month(date_key) AS period_date,
+    if(date_key BETWEEN 20150101 AND 20351231, as_key_month(date_key), NULL) AS period_date,
     matkl,
     coalesce(sum(actual_quantity), 0) AS total_sales_history,
     coalesce(sum(planned), 0) AS forecast_consensus,
@@ -28,5 +28,4 @@ FROM (
     FROM all_fact_rows
 )
 LEFT JOIN current_materials USING (matnr)
-WHERE date_key BETWEEN 20150101 AND 20351231
 GROUP BY 1, 2

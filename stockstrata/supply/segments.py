@@ -16,6 +16,7 @@ from stockstrata.operators.combine import drill_across
 from stockstrata.operators.lookup import lookup
 from stockstrata.operators.running import with_running_total
 from stockstrata.settings import REPORTING_DATE
+from stockstrata.storage.staging import materialized
 
 # The percent of revenue at which classes A and B end; the rest is C.
 REVENUE_CLASSES = {"A": 80, "B": 95}
@@ -40,7 +41,7 @@ def abc_xyz_classes(
     quantities over their mean, with 0 for each month up to the run date that had no sales.
     """
     lake = Lake(spark, landing_dir, warehouse_dir, run_date)
-    years = _yearly_sales(lake)
+    years = materialized(_yearly_sales(lake))
     materials = lookup(years, _revenue_levels(years), ["year", "actual_revenue"])
     ahead = F.col("through") - F.col("level_revenue")
     by_revenue = {

@@ -11,10 +11,12 @@ from stockstrata import Lake
 from stockstrata.gold import dimensions, facts, variants
 from stockstrata.gold.history import product_history
 from stockstrata.gold.increments import merge_sales, upsert_products
-from stockstrata.gold.jobs import fact_inventory, fact_purchase_order
+from stockstrata.gold.jobs import fact_demand_forecast, fact_inventory, fact_purchase_order
 from stockstrata.gold.model import Fact
-from stockstrata.gold.store import store_missing
+from stockstrata.gold.store import store_fact, store_missing
+from stockstrata.kpi.accuracy import customer_scorecard
 from stockstrata.plans.replay import replay_demand
+from stockstrata.silver import jobs as silver
 from tests.comparison import tuples_of
 from tests.landing import material
 from tests.stops import MOMENTS, stopped
@@ -134,3 +136,35 @@ def test_replay_takes_its_cutoff_and_writes_apart(spark, landing, warehouse_dir)
     restated = replay_demand(spark, landing.dir, warehouse_dir, cutoff=datetime(2025, 3, 1))
     assert tuples_of(restated) == [(date(2025, 1, 1), 1, 12, 0, 0, 1, 1)]
     assert Lake(spark, landing.dir, warehouse_dir).warehouse.path.names() == ["replay"]
+
+
+def test_market_spelled_unknown_matches_only_if_it_has_sales(spark, landing):
+    plan = {"material": "1", "period": "202501", "consensus_demand": "4"}
+    landing.add("demand_forecast", plan | {"market": "UNKNOWN"}, plan | {"market": "FR"})
+    assert tuples_of(fact_demand_forecast(spark, landing.dir), "customer_key") == [(None,)] * 2
+    scorecard = customer_scorecard(spark, landing.dir)
+    assert tuples_of(scorecard, "customer_id", "forecast_consensus") == [(None, 8)]
+    landing.add("demand_actual", sale("202501", "1", " UNKNOWN"))
+    assert tuples_of(fact_demand_forecast(spark, landing.dir), "customer_key") == [(None,), (-1,)]
+
+
+def test_schedule_that_is_delivered_twice_counts_once(spark, landing):
+    landing.add("ekpo", {"ebeln": "45", "ebelp": "10"})
+    for _ in range(2):
+        landing.deliver("eket.csv", "ebeln,ebelp,etenr,menge\n45,10,1,3\n45,10,2,4\n")
+    assert tuples_of(variants.purchase_orders_net(spark, landing.dir), "scheduled_qty") == [(7,)]
+
+
+def test_sales_merge_reaches_silver_and_the_plans_of_a_new_customer(spark, landing, warehouse_dir):
+    landing.add("demand_actual", sale("202501", "5"))
+    landing.add("demand_forecast", {"market": "FR", "period": "202501", "consensus_demand": "4"})
+    lake = Lake(spark, landing.dir, warehouse_dir)
+    silver.demand_actual(spark, landing.dir, warehouse_dir)
+    store_missing(lake, [facts.DEMAND_ACTUAL, facts.DEMAND_FORECAST])
+
+    landing.add("demand_actual", sale("202501", "50"), sale("202501", "8", "FR"), loaded="2025-11-01")
+    merge_sales(spark, landing.dir, warehouse_dir)
+    rebuilt = tuples_of(customer_scorecard(spark, landing.dir))
+    assert [row[1:4] for row in rebuilt] == [("DE", 50, 0), ("FR", 8, 4)]
+    assert tuples_of(customer_scorecard(spark, landing.dir, warehouse_dir)) == rebuilt
+    assert tuples_of(store_fact(lake, facts.DEMAND_ACTUAL), "actual_quantity") == [(8,), (50,)]

@@ -86,7 +86,8 @@ def test_clustering_serves_both_keys_and_splits_a_hot_one(table):
 
 
 def test_skipping_report_agrees_with_the_files_themselves(spark, small_landing, warehouse_dir):
-    report = cluster_purchase_orders(spark, small_landing, warehouse_dir)
+    report = cluster_purchase_orders(spark, small_landing, warehouse_dir, files=64)
+    assert set(tuples_of(report.where("layout = 'clustered'"), "file_count")) == {(64,)}
     found = tuples_of(report.where("layout = 'clustered'"), "key_column", "mean_files_skipped")
     files = files_of(Warehouse(spark, warehouse_dir).gold["fact_purchase_order_clustered"].read())
 

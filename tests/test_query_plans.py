@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from stockstrata import Lake
 from stockstrata.cli import find_jobs
 from stockstrata.gold import fact_rows, facts
+from stockstrata.gold.store import store_facts
 from stockstrata.kpi.lags import lag_analysis
+from stockstrata.kpi.operations import cross_process
+from stockstrata.kpi.scorecards import any_grain
 from stockstrata.silver import tables as silver
+from stockstrata.storage.table import Table
 from tests.comparison import plan_of
 
 REPORTS = {name: job for name, job in find_jobs().items() if name.startswith(("kpi.", "supply."))}
@@ -55,3 +60,24 @@ def test_items_meet_their_deliveries_without_a_further_shuffle(lake):
 def test_filters_on_dates_do_not_parse_them_again(spark, small_landing):
     conditions = re.findall(r"^Condition : .*", plan_of(lag_analysis(spark, small_landing)), re.M)
     assert conditions and not any("RLIKE" in condition for condition in conditions)
+
+
+def test_processes_meet_the_products_once_and_need_no_prices(lake, small_landing):
+    report = cross_process(lake.spark, small_landing)
+    assert "valuation" not in plan_of(report)
+    # Order items meet their deliveries and their headers, and the totals meet the products.
+    assert steps_of(report).count("SortMergeJoin") == 3
+
+
+def test_measures_are_totalled_before_they_meet_a_dimension(lake, small_landing):
+    steps = steps_of(any_grain(lake.spark, small_landing, None, ["fca_consensus", "defect_rate"]))
+    assert steps.count("SortMergeJoin") == 1
+
+
+def test_order_fact_cleanses_each_source_once_and_keys_its_headers(lake):
+    plans = []
+    with patch.object(Table, "overwrite", lambda _, rows, __: plans.append(plan_of(rows))):
+        store_facts(lake, [facts.PURCHASE_ORDER])
+    assert not re.search(r"(ekpo|ekko|mara)\.parquet", plans[0])
+    shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: .*(?:supplier_id|currency_code)", plans[0])
+    assert shuffled and not any("ebelp" in columns for columns in shuffled)

@@ -12,26 +12,33 @@ from pyspark.sql import functions as F
 
 from stockstrata import Lake
 from stockstrata.crosscheck import statement
-from stockstrata.gold.dimensions import DIMENSIONS
+from stockstrata.gold.dimensions import CUSTOMER, DIMENSIONS
 from stockstrata.gold.facts import DEMAND_ACTUAL, FACTS
 from stockstrata.kpi.accuracy import customer_scorecard
-from stockstrata.kpi.operations import cross_process
-from stockstrata.kpi.scorecards import any_grain
+from stockstrata.layout.upkeep import CLUSTER_KEYS, optimize_gold
 from stockstrata.plans import refresh
 from stockstrata.quality.contents import warehouse_inventory
-from stockstrata.quality.references import relationships
+from stockstrata.quality.references import dimension_uniqueness, relationships
 from stockstrata.quality.sources import reject_counts
 from stockstrata.quality.validation import validate_gold
-from stockstrata.silver.tables import CORE_TABLES
+from stockstrata.silver.tables import CORE_TABLES, REPORT_TABLES
 from tests.comparison import assert_matches_sql, rows_of, run_sql, tuples_of
 from tests.landing import write_plain_files
 from tests.stops import stopped
+from tests.test_jobs_against_sql import STATEMENTS
+from tests.test_query_plans import REPORTS
 
 PLAIN_FILES = {
     "ibp/Demand_Actual.csv": "Material,Market,Period,Actual Qty\n1,DE,202501,80\n",
     "ibp/demand_forecast.csv": "period,market,material,consensus_demand\n202502,DE,01,100\n",
     "erp/MARD.csv": "MATNR,WERKS,LABST,INSME\n1,P1,5,n/a\n",
 }
+TECHNICAL_EXPORT = {"ibp/Demand_Actual.csv": "Prd-Code,Sold To#,Bucket,KF_1\n1,DE,202502,100\n"}
+MAPPING_SHEET = {
+    "mapping/sheet.csv": "source_table,source_column,business_name,include_in_gold\n"
+    "demand_actual,Prd-Code,material,1\ndemand_actual,Sold To#,market,1\n"
+    "demand_actual,Bucket,period,1\ndemand_actual,KF_1,sales_history,1\n"
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,18 +57,10 @@ def test_resumed_and_optimized_table_holds_exactly_its_rows(refreshed, odd_landi
     assert_matches_sql(stored, statement(table.name), odd_landing)
 
 
-@pytest.mark.parametrize(
-    ("job", "name"),
-    [
-        (customer_scorecard, "customer_scorecard"),
-        (cross_process, "processes_side_by_side"),
-        (any_grain, "headline_measures"),
-        (relationships, "relationship_counts"),
-    ],
-)
-def test_stored_report_needs_no_raw_data(spark, refreshed, odd_landing, tmp_path, job, name):
+@pytest.mark.parametrize("job", [*REPORTS.values(), relationships], ids=lambda job: job.__name__)
+def test_stored_report_needs_no_raw_data(spark, refreshed, odd_landing, tmp_path, job):
     report = job(spark, str(tmp_path), str(refreshed.warehouse.path))
-    assert_matches_sql(report, statement(name), odd_landing)
+    assert_matches_sql(report, statement(STATEMENTS[job]), odd_landing)
 
 
 def test_refresh_keeps_the_report_of_its_checks(refreshed, odd_landing):
@@ -89,12 +88,48 @@ def test_inventory_lists_every_table_with_its_rows(spark, refreshed, odd_landing
     for layer, name in (("silver", "silver_row_counts"), ("gold", "gold_control_totals")):
         for expected in run_sql(statement(name), odd_landing)[1]:
             assert listed[layer, expected["table_name"]]["row_count"] == expected["row_count"]
-    assert sum(layer == "silver" for layer, _ in listed) == len(CORE_TABLES)
+    assert sum(layer == "silver" for layer, _ in listed) == len(CORE_TABLES + REPORT_TABLES)
     sales = listed["gold", DEMAND_ACTUAL.name]
     assert sales["partitioned_by"] == "date_key"
     assert sales["file_count"] == sales["partition_count"] > 1
 
 
+def test_upkeep_reports_its_rewrites_and_the_folders_past_retention(spark, refreshed, odd_landing):
+    warehouse = refreshed.warehouse
+    assert warehouse.audit["expired_folders"].read().isEmpty()
+    sales = warehouse.gold[DEMAND_ACTUAL.name]
+    sales.publish(sales.stage(sales.read().repartition(3), "date_key"))
+    superseded = {str(sales.path / folder) for folder in sales.release().folders.values()}
+    fragments = len(sales.read().inputFiles())
+
+    report = rows_of(optimize_gold(spark, odd_landing, str(warehouse.path), retention_hours=0))
+    totals = {row["table_name"]: row for row in run_sql(statement("gold_control_totals"), odd_landing)[1]}
+    assert [row["table_name"] for row in report] == [fact.name for fact in CLUSTER_KEYS]
+    for row in report:
+        before = fragments if row["table_name"] == sales.name else row["date_count"]
+        files = {"files_before": before, "files_after": row["date_count"]}
+        assert row == totals[row["table_name"]] | files
+    expired = {path for (path,) in tuples_of(warehouse.audit["expired_folders"].read(), "path")}
+    live = {str(sales.path / folder) for folder in sales.release().folders.values()}
+    assert superseded <= expired and not live & expired
+
+
+def test_checks_find_a_shared_key_and_a_lost_member(spark, landing, warehouse_dir):
+    landing.add("demand_actual", *({"market": market} for market in ("DE", "FR", "IT")))
+    lake = Lake(spark, landing.dir, warehouse_dir)
+    lake.warehouse.gold[DEMAND_ACTUAL.name].overwrite(lake.fact(DEMAND_ACTUAL))
+    # The dimension is damaged for the test: FR is lost, and AT has the key of DE.
+    members = lake.dimension(CUSTOMER).where("customer_id != 'FR'")
+    twin = members.where("customer_id = 'DE'").withColumn("customer_id", F.lit("AT"))
+    lake.warehouse.gold[CUSTOMER.name].overwrite(members.union(twin))
+
+    links = relationships(spark, landing.dir, warehouse_dir).where("dangling_rows > 0")
+    faults = tuples_of(links, "fact_name", "dimension_name", "duplicate_keys", "dangling_rows")
+    assert faults == [(DEMAND_ACTUAL.name, CUSTOMER.name, 1, 1)]
+    counts = dimension_uniqueness(spark, landing.dir, warehouse_dir)
+    assert tuples_of(counts.where("member_count != distinct_keys")) == [(CUSTOMER.name, 4, 3, 4, 1)]
+
+
 def test_only_the_same_request_resumes_a_stopped_run(spark, landing, warehouse_dir):
     def stages_run(failing: str | None = None, **options) -> list[str]:
         stages = {name: Mock(side_effect=OSError if name == failing else None) for name in "abc"}
@@ -108,6 +143,9 @@ def test_only_the_same_request_resumes_a_stopped_run(spark, landing, warehouse_d
     assert stages_run(failing="c") == ["a", "b", "c"]
     landing.add("mara", {"matnr": "1"})
     assert stages_run(failing="c") == ["a", "b", "c"]
+    for quantity in "12":
+        write_plain_files(landing.path, {"erp/march.csv": f"trame\n{quantity}\n"})
+        assert stages_run(failing="c") == ["a", "b", "c"]
     assert stages_run(run_date=date(2026, 1, 31)) == ["a", "b", "c"]
 
 
@@ -131,8 +169,7 @@ def test_report_runs_on_nothing_but_plain_csv_files(spark, tmp_path):
 def test_second_refresh_from_plain_files_replaces_the_first(spark, tmp_path, warehouse_dir):
     landing_dir = write_plain_files(tmp_path / "landing", PLAIN_FILES)
     refresh.full_refresh(spark, landing_dir, warehouse_dir)
-    reissued = {"ibp/Demand_Actual.csv": "material,market,period,actual_qty\n1,DE,202502,100\n"}
-    write_plain_files(tmp_path / "landing", reissued)
+    write_plain_files(tmp_path / "landing", TECHNICAL_EXPORT | MAPPING_SHEET)
     scorecard = refresh.full_refresh(spark, landing_dir, warehouse_dir)
     assert tuples_of(scorecard) == [(2025, "DE", 100, 100, 0, 1.0, None)]
     assert tuples_of(spark.table("warehouse_gold.fact_inventory"), "total_stock_qty") == [(5,)]

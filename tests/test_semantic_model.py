@@ -10,6 +10,7 @@ import pytest
 from stockstrata import Lake
 from stockstrata.gold.facts import DEMAND_ACTUAL
 from stockstrata.gold.store import store_missing
+from stockstrata.kpi.scorecards import any_grain
 from stockstrata.kpi.semantic_model import evaluate
 from tests.comparison import tuples_of
 
@@ -28,7 +29,7 @@ def lake(spark, landing) -> Lake:
     columns = ("material", "market", "period", "actual_qty")
     landing.add("demand_actual", *(dict(zip(columns, sale)) for sale in sales))
     plan = {"material": "1", "market": "DE", "period": "202501", "consensus_demand": "8"}
-    landing.add("demand_forecast", plan)
+    landing.add("demand_forecast", plan | {"ibp_consensus_forecast": "9"})
     landing.add("qals", {"prueflos": "1", "matnr": "1", "ersteldat": "20250115", "losmenge": "4"})
     return Lake(spark, landing.dir)
 
@@ -53,6 +54,38 @@ def test_date_filter_never_opens_the_files_of_other_dates(lake):
     # The file is corrupted for the test, so that reading it would fail.
     Path(december.removeprefix("file://")).write_bytes(b"not Parquet")
     assert tuples_of(evaluate(lake, [SALES], filters={"year": [2025]})) == [(140,)]
+    to_date = evaluate(lake, [SALES], ["period_date"], {"month_number": [3]}, "ytd")
+    assert tuples_of(to_date) == [(date(2025, 3, 1), 140)]
+
+
+@pytest.mark.parametrize(
+    ("span", "filters", "totals"),
+    [
+        ("ytd", {"period_date": [date(2025, 3, 1)]}, [140]),
+        (12, {"year": [2025]}, [41, 141]),
+        (2, {"month_name": ["January"], "customer_id": ["DE"]}, [11]),
+    ],
+)
+def test_date_slicers_choose_rows_and_leave_their_spans_whole(lake, span, filters, totals):
+    result = evaluate(lake, [SALES], ["period_date"], filters, span)
+    assert [total for _, total in tuples_of(result)] == totals
+
+
+def test_total_without_filters_has_the_undated_rows_too(spark, lake, landing):
+    landing.add("demand_actual", {"actual_qty": "1000"}, {"period": "205201", "actual_qty": "2000"})
+    assert tuples_of(any_grain(spark, landing.dir, measures=[SALES], grain=[])) == [(3141,)]
+
+
+def test_the_planning_systems_own_consensus_is_a_measure(lake):
+    filters = {"year": [2025], "matkl": ["G1"]}
+    assert tuples_of(evaluate(lake, ["fca_consensus", "fca_ibp_consensus"], [], filters)) == [(0.8, 0.9)]
+
+
+def test_stock_outside_batches_shows_under_the_unknown_batch(lake, landing):
+    loose, batch = {"tabname": "MARD", "labst": "1"}, {"tabname": "MCHB", "charg": "B", "clabs": "2"}
+    landing.add("stock_levels", {"matnr": "1"} | loose, {"matnr": "1"} | batch, batch)
+    stock = evaluate(lake, ["stock_qty"], ["matkl", "batch_code"])
+    assert tuples_of(stock) == [(None, None, 2), ("G1", "B", 2), ("G1", "NO_BATCH", 1)]
 
 
 @pytest.mark.parametrize(("span", "totals"), [("ytd", [1, 40, 140]), (2, [1, 41, 100])])
