@@ -12,12 +12,13 @@ from stockstrata.functions.dates import in_calendar, month_index, months_between
 from stockstrata.functions.measures import (
     absolute_error,
     accuracy,
+    amount,
     or_zero,
     ratio,
     total,
     weighted_accuracy,
 )
-from stockstrata.gold.facts import DEMAND_ACTUAL, FORECAST_SNAPSHOT
+from stockstrata.gold.facts import DEMAND_ACTUAL, FORECAST_SNAPSHOT, SYSTEM_CONSENSUS
 from stockstrata.gold.model import DATE_KEY
 from stockstrata.kpi.demand import PERIOD, monthly_rows
 from stockstrata.lake import Lake
@@ -67,6 +68,26 @@ def lag_analysis(
     )
 
 
+def system_consensus_accuracy(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Set the planning system's own consensus against sales, by month, by year and in all.
+
+    It is scored as it stands, and as the plan says it stood three and six months before. Without
+    such an earlier figure, its accuracy is null. A year's row has no month, and the last no year.
+    """
+    lake = Lake(spark, landing_dir, warehouse_dir)
+    figures = ["actual_quantity", *SYSTEM_CONSENSUS.measures]
+    rows = stack(monthly_rows(lake, fact) for fact in (DEMAND_ACTUAL, SYSTEM_CONSENSUS))
+    sums = [F.sum(name).cast("decimal(38,4)").alias(name) for name in figures]
+    months = rows.groupBy(F.year(PERIOD).alias("year"), F.month(PERIOD).alias("month_number"))
+    levels = months.agg(*sums).rollup("year", "month_number").agg(*sums)
+    levels = levels.withColumns({name: amount(name) for name in figures[:2]})
+    return levels.withColumns(
+        {name.replace("forecast", "fca"): accuracy(figures[0], name) for name in figures[1:]}
+    )
+
+
 def accuracy_by_lag(
     spark: SparkSession,
     landing_dir: str,
