@@ -29,7 +29,7 @@ def valid_text(text: Column | str) -> Column:
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Return ``use(value)``, computing the value once however often, or in what loop, it is used."""
+    """Return ``use(value)``, computing the value once even if a loop uses it."""
     return F.transform(F.array(value), use)[0]
 
 

@@ -39,7 +39,7 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
             else:
                 branches.append((_END_OF_WORD, 0, tuple(entries[next(group)])))
         written = commonprefix([ids for _, _, ids in branches]) if depth else ()
-        arcs = tuple((label, target, ids[len(written) :]) for label, target, ids in sorted(branches))
+        arcs = tuple(sorted((label, state, ids[len(written) :]) for label, state, ids in branches))
         return states.setdefault(arcs, len(states)), written
 
     start, _ = state_for(sorted(entries), 0)

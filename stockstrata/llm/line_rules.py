@@ -1,7 +1,7 @@
 """Line-first cleaning: remove the lines that aren't prose, then the documents that lost too much.
 
 Judging lines before documents keeps an article that comes with a menu and a cookie notice, and
-still rejects a page that is little else. The rules are built-in expressions, and nothing is shuffled.
+still rejects a page that is little else. The rules are built-in expressions and need no shuffle.
 """
 
 from __future__ import annotations

@@ -53,7 +53,7 @@ class MixSettings:
 
     def __post_init__(self) -> None:
         if self.budget < 0 or min(self.max_epochs, self.block_tokens, self.shard_blocks) < 1:
-            raise ValueError(f"the budget must not be negative, and counts must be positive: {self}")
+            raise ValueError(f"the budget is negative, or a count isn't positive: {self}")
 
 
 @dataclass(frozen=True)

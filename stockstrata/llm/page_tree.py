@@ -20,6 +20,7 @@ _BLOCKS = HEADINGS | frozenset(
     " table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b big code em font i s small strong tt u".split())
 _FRAME = frozenset("html head body".split())
 _RAW_TEXT = "script style title textarea noscript iframe noframes".split()
 _NOT_PROSE = frozenset(
@@ -107,7 +108,7 @@ class PageTree:
         self._link_chars = 0
         self._after_break = False
 
-        at = int(page.startswith("﻿"))
+        at = int(page.startswith("\ufeff"))
         while markup := _MARKUP.search(page, at):
             self._add_text(page[at : markup.start()])
             at, tag = markup.end(), (markup[2] or "").lower()
@@ -126,7 +127,8 @@ class PageTree:
         if tag in _BLOCKS or tag == "br" and self._after_break:
             self._end_paragraph()
         if tag in _BLOCKS:
-            while (open_tag := self._open[-1].block.tag) == "p" or open_tag in _ENDED_BY.get(tag, ()):
+            ended = {"p", *_ENDED_BY.get(tag, ())}
+            while (open_tag := self._open[-1].block.tag) in ended:
                 self._close(open_tag)
         elif tag == "a":
             self._end_tag(tag)
@@ -152,17 +154,20 @@ class PageTree:
         if tag in _BLOCKS:
             self._end_paragraph()
         if depths := self._depths[tag]:
-            if tag in _BLOCKS or tag in _NOT_PROSE or self._open[depths[-1]].block is self._open[-1].block:
+            in_same_block = self._open[depths[-1]].block is self._open[-1].block
+            if tag not in _FORMATTING or in_same_block:
                 self._close(tag)
 
     def _close(self, tag: str) -> None:
         depth = self._depths[tag][-1]
+        if self._open[depth - 1].block is not self._open[-1].block:
+            self._end_paragraph()
         while len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
 
     def _add_text(self, source: str) -> None:
         if source and not self._open[-1].muted:
-            text = html.unescape(_ENDLESS_REFERENCE.sub("�", source))
+            text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source))
             self._parts.append(text)
             self._link_chars += len(text.strip()) * self._open[-1].in_link
             self._after_break &= text.isspace()
@@ -175,7 +180,8 @@ class PageTree:
 
 
 def _described(tag: str, source: str, parent: Element) -> Element:
-    element = Element(tag, parent, "", tag in _NOT_PROSE, tag in _FURNITURE_TAGS, tag in _ARTICLE_TAGS)
+    element = Element(tag, parent, hidden=tag in _NOT_PROSE)
+    element.like_furniture, element.like_article = tag in _FURNITURE_TAGS, tag in _ARTICLE_TAGS
     if source:
         found = ((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(source))
         attributes = defaultdict(str, found)

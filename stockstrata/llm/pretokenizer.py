@@ -49,7 +49,7 @@ def _special_spans(content: bytes, offsets: np.ndarray, special: Collection[byte
     present = sorted((token for token in special if token in content), key=len, reverse=True)
     pattern = re.compile(b"|".join(map(re.escape, present)))
     texts = pairwise(offsets) if present else ()
-    spans = [match.span() for start, end in texts for match in pattern.finditer(content, start, end)]
+    spans = [match.span() for text in texts for match in pattern.finditer(content, *text)]
     return np.array(spans, np.int64).reshape(-1, 2)
 
 

@@ -89,7 +89,7 @@ def grant(
     flows, quotas, loads = Counter(), Counter(), list(loads)
     for move, count in requested.items():
         flows[move.shard, move.target] += count
-    trades = {(here, there): min(count, flows[there, here]) for (here, there), count in flows.items()}
+    trades = {way: min(count, flows[way[::-1]]) for way, count in flows.items()}
     best_first = sorted(requested, reverse=True)
     for move in best_first:
         quotas[move] = min(requested[move], trades[move.shard, move.target])
@@ -168,7 +168,8 @@ def _wishes(edges: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     ``urge`` is highest for those that gain most for their weight, and then have the fewest links.
     """
     seen = lookup(edges, labels.toDF("neighbour", "target"), ["neighbour"])
-    pulls = seen.groupBy("node", "target").agg(F.sum("weight").alias("pull"), F.count("*").alias("n"))
+    by_target = seen.groupBy("node", "target")
+    pulls = by_target.agg(F.sum("weight").alias("pull"), F.count("*").alias("n"))
     pull, chance = F.col("pull"), F.xxhash64(F.lit(turn), "node", "target")
     own_pull = F.when(F.col("target") == F.col("shard"), pull).otherwise(0)
     options = lookup(pulls, labels, ["node"]).groupBy("node", "shard")

@@ -1,8 +1,8 @@
 """Document fingerprints made of closed syncmers (Edgar, 2021).
 
 A k-mer is ``k`` consecutive bytes of a text. It is an anchor if the least of its substrings of
-``s`` bytes, by their hashes, is its first or its last. That depends on the k-mer alone, so a passage
-has the same anchors wherever it stands, and one of ``2k - s - 1`` bytes is sure to have some.
+``s`` bytes, by their hashes, is its first or its last. That depends on the k-mer alone, so a
+passage has the same anchors wherever it stands, and one of ``2k - s - 1`` bytes always has some.
 
 A fingerprint lists a text's anchors in order. Each takes eight Base64 characters: 40 bits of its
 hash, and 8 for its distance from the one before, which is at most ``k - s``.
@@ -29,7 +29,7 @@ _HASH_BITS = 40
 _ANCHOR_BYTES = 6
 _ANCHOR_CHARS = 8
 _WHOLE_TEXT = 255
-_COMPARISON = "likeness double, passages array<struct<start: long, other_start: long, length: long>>"
+_PASSAGES = "array<struct<start: long, other_start: long, length: long>>"
 
 
 class _Anchors(NamedTuple):
@@ -64,7 +64,7 @@ def compare(one: Column | str, other: Column | str, k: int = KMER_BYTES) -> Colu
     has ``likeness``, the share of all anchors that are paired, which is 1 for equal texts; and
     ``passages``, the byte spans over which pairs follow each other at the same distances in both.
     """
-    match = batches.batch_udf(partial(_compare, k=k), _COMPARISON)
+    match = batches.batch_udf(partial(_compare, k=k), f"likeness double, passages {_PASSAGES}")
     return match(corpus.or_empty(one), corpus.or_empty(other))
 
 

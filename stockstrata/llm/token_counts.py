@@ -91,7 +91,8 @@ def _count(
     data, byte_offsets = batches.flat_bytes(texts)
     begun = batches.offsets_for(data & 0xC0 != 0x80)
     ids, token_offsets = tokenizer.ids_of(texts)
-    bounds = batches.offsets_for(np.diff(batches.offsets_of(tokenizer.vocabulary.value.tokens))[ids])
+    token_sizes = np.diff(batches.offsets_of(tokenizer.vocabulary.value.tokens))
+    bounds = batches.offsets_for(token_sizes[ids])
     tokens = begun[bounds[:-1] + 1] - 1, begun[bounds[1:]]
 
     rows = np.repeat(np.arange(len(texts)), np.diff(batches.offsets_of(starts)))

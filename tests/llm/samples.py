@@ -38,7 +38,7 @@ def odd_rows() -> list[tuple]:
         (7, prose(8), "web"),
         (None, prose(9), "web"),
         (None, None, None),
-        (-8, "naïve 世界 😀\x00   end", "Zines"),
+        (-8, "naïve 世界 😀\x00\xa0\u2028 end", "Zines"),
         (2**62, prose(1), "web"),
     ]
 

@@ -23,7 +23,8 @@ from tests.llm.samples import documents
 
 FRAGMENTS = [
     *"' '' s t re ve m ll d S the ing 1 23 ² . ! é 世 😀 <|endoftext|> <|endof text|>".split(),
-    *(" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "　", "́", "Ᲊ"),
+    *" \n\t\x00\x1c\x85\xa0\u3000\u0301\u1c89",
+    *("  ", "\r\n"),
     "ab" * 30,
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
@@ -55,13 +56,15 @@ def test_splitting_and_merging_give_the_standard_ids(vocabulary, standard, texts
 @settings(deadline=None)
 @given(
     entries=st.dictionaries(
-        st.text("ab\0é", max_size=5).map(str.encode), st.lists(st.integers(0, 3), min_size=1, max_size=4)
+        st.text("ab\0é", max_size=5).map(str.encode),
+        st.lists(st.integers(0, 3), min_size=1, max_size=4),
     ),
     others=st.lists(st.text("ab\0é", max_size=6).map(str.encode)),
 )
 def test_the_lexicon_knows_exactly_its_words(tmp_path_factory, entries, others):
     words = [*entries, *others]
-    found = mapped(entries, tmp_path_factory.mktemp("lexicon")).look_up(pa.array(words, pa.binary()))
+    lexicon = mapped(entries, tmp_path_factory.mktemp("lexicon"))
+    found = lexicon.look_up(pa.array(words, pa.binary()))
     assert by_word(*found, len(words)) == [entries.get(word, []) for word in words]
 
 
@@ -92,7 +95,7 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, standard):
 def test_any_ids_decode_as_the_standard_does(spark, tokenizer, standard):
     chance = random.Random(1)
     lists = [chance.choices([*range(300), 50_256, 60_000], k=n) for n in range(60)]
-    table = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    table = spark.createDataFrame(zip([*lists, None, [None, -1, 64]]), "ids array<int>")
     decoded = [text for text, in table.coalesce(1).select(tokenizer.decode("ids")).collect()]
     assert decoded == [*standard.decode_batch(lists, skip_special_tokens=False), "", "a"]
 

@@ -8,7 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockstrata.llm.classifier import NeighbourModel, fit_neighbours, quality_score_report, score_quality
+from stockstrata.llm.classifier import (
+    NeighbourModel,
+    fit_neighbours,
+    quality_score_report,
+    score_quality,
+)
 from stockstrata.llm.corpus import read_table
 from stockstrata.llm.terms import term_frequencies
 from tests.llm import samples
@@ -31,7 +36,8 @@ def labelled(spark):
 
 def test_votes_match_a_plain_search():
     chance = np.random.default_rng(0)
-    vectors, texts, labels = chance.normal(size=(50, 6)), chance.normal(size=(20, 6)), chance.random(50)
+    vectors, texts = chance.normal(size=(50, 6)), chance.normal(size=(20, 6))
+    labels = chance.random(50)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     for text, score in zip(texts, NeighbourModel(np.eye(6), vectors, labels).vote(texts, 5)):
         cosines = [vector @ text / np.linalg.norm(text) for vector in vectors]

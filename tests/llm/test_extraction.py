@@ -49,7 +49,8 @@ def test_the_article_is_found(layout):
 
 def test_all_blocks_of_an_article_are_kept_and_tidied():
     page = (
-        "<article><h1 id=search-tips>Fish &amp;\n chips</h1><p> 1 &lt; 2 < 3, caf&#xe9;<b>s</b>&nbsp;"
+        "<article><h1 id=search-tips>Fish &amp;\n chips</h1>"
+        "<p> 1 &lt; 2 < 3, caf&#xe9;<b>s</b>&nbsp;"
         "<a href=/>too</a>.<ul><li>One<li>Two</ul><pre>a\n\tb</pre><p>Ok</article>"
     )
     assert main_text(page) == "Fish & chips\n\n1 < 2 < 3, cafés too.\n\nOne\n\nTwo\n\na b\n\nOk"
@@ -65,7 +66,7 @@ def test_huge_broken_pages_are_read_in_one_pass(filler):
     assert main_text(f"<article>{BODY}</article>&#" + filler * 20_000).startswith(A)
 
 
-@given(st.lists(st.sampled_from([*re.findall(r"<[^<>]*>", "".join(LAYOUTS.values())), A, " ", "<"])))
+@given(st.lists(st.sampled_from([*re.findall("<[^<>]*>", str(LAYOUTS)), A, " ", "<"])))
 def test_any_markup_gives_tidy_paragraphs(parts):
     text = main_text("".join(parts))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))

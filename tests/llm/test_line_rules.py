@@ -23,7 +23,8 @@ LINES = {
     "He said: “It costs $5 & no more.”": None,
     "A sentence ends. Another breaks off": None,
     "这是一个句子。还有": None,
-    "Il a dit « oui » puis « non », et il est reparti sans rien ajouter de plus à ce que nous savions.": None,
+    "Il a dit « oui » puis « non », et il est reparti sans rien ajouter de plus"
+    " à ce que nous savions.": None,
     "É.\r": None,
     "  ": None,
 }

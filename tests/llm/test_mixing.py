@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockstrata.llm.corpus import read_table
-from stockstrata.llm.mixing import MixSettings, mix_report, plan_mix, weights_by_name, weights_in_turn
+from stockstrata.llm.mixing import (
+    MixSettings,
+    mix_report,
+    plan_mix,
+    weights_by_name,
+    weights_in_turn,
+)
 from stockstrata.llm.shuffling import permuted
 from tests.comparison import plan_of, tuples_of
 from tests.llm import samples
@@ -38,7 +44,8 @@ def assert_meets_targets(usage: list, docs: list) -> None:
     targets = plain_targets(sizes)
     assert len(usage) == len(docs)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[name] - target) <= 0.5 for name, target in targets.items())

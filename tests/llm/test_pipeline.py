@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, standard):
         samples.assert_clashing_columns_kept(results[-1])
     cleaned, distinct, cut, mixed, encoded = results
 
-    assert Counter(row.doc_id for row in cleaned) == Counter([1, 5, 6, 6, 7, 7, None, 2**62, 21, 22, 23])
+    passing = [1, 5, 6, 6, 7, 7, None, 2**62, 21, 22, 23]
+    assert Counter(row.doc_id for row in cleaned) == Counter(passing)
     assert Counter(row.doc_id for row in distinct) == Counter([1, 5, 6, 7, 7, None, 22, 23])
     assert {(row.doc_id, row.text) for row in set(cut) - set(distinct)} == {(23, f"\n{prose(23)}")}
     n_words = [sum(len(row.text.split()) for row in rows) for rows in (cut, mixed)]
@@ -39,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, standard):
 
 
 def test_a_run_on_rejected_documents_gives_no_rows(spark, tmp_path):
-    documents(spark, [(1, None), (2, "Too short.")]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = documents(spark, [(1, None), (2, "Too short.")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
     assert result.collect() == []

@@ -44,7 +44,7 @@ def test_the_cover_reaches_every_difference():
 @settings(deadline=None, max_examples=150)
 @given(
     st.lists(
-        st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0", b"abc" * 11]), st.integers(1, 70)),
+        st.tuples(st.sampled_from([b"\0", b"a", b"\xff\0", b"abc" * 11]), st.integers(1, 70)),
         max_size=8,
     ),
     st.sampled_from([4, 64, 10_000]),

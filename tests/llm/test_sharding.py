@@ -11,7 +11,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stockstrata.llm.corpus import read_table
-from stockstrata.llm.sharding import Move, assign_shards, grant, group_links, shard_report, write_shards
+from stockstrata.llm.sharding import (
+    Move,
+    assign_shards,
+    grant,
+    group_links,
+    shard_report,
+    write_shards,
+)
 from tests.llm import samples
 from tests.llm.samples import documents
 
@@ -103,4 +110,5 @@ def test_report_keeps_copies_together(spark, sample_landing):
     assert_even_and_gapless(rows, 16)
     assert all(len(shards) == 1 for shards in shards_by_text(rows).values())
     for row in rows:
-        assert (row.size, row.text_crc32) == (len(row.text.encode()) + 1, zlib.crc32(row.text.encode()))
+        content = row.text.encode()
+        assert (row.size, row.text_crc32) == (len(content) + 1, zlib.crc32(content))

@@ -113,5 +113,6 @@ def test_no_rows_give_no_rows(spark):
 def test_report_matches_brute_force(spark, sample_landing):
     rows = read_table(spark, sample_landing, "documents").select("doc_id", "text").collect()
     prints = {doc_id: plain_simhash(text) for doc_id, text in rows}
-    expected = {(n, f"{prints[n]:016x}", min(group)) for group in plain_groups(prints) for n in group}
+    groups = plain_groups(prints)
+    expected = {(n, f"{prints[n]:016x}", min(group)) for group in groups for n in group}
     assert set(map(tuple, near_duplicate_report(spark, sample_landing).collect())) == expected

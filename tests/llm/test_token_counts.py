@@ -78,7 +78,8 @@ def test_odd_sections_have_defined_counts(spark, tokenizer):
 
 
 def test_fields_are_counted_within_their_joined_text(spark, tokenizer):
-    docs = spark.createDataFrame([("A title", None, "The body of it")], "a string, b string, c string")
+    fields = [("A title", None, "The body of it")]
+    docs = spark.createDataFrame(fields, "a string, b string, c string")
     text, spans = joined_fields(["a", "b", "c"], " ")
     result = count_section_tokens(docs.withColumn("text", text), spans, tokenizer)
     assert tuple(result.select(*COUNTS).first()) == (7, 1, 1, [2, 0, 4])
@@ -102,7 +103,8 @@ def test_no_rows_give_no_rows_and_rules_are_checked(spark, tokenizer):
 
 
 def test_report_matches_brute_force(spark, small_landing, standard):
-    result = {doc_id: tuple(rest) for doc_id, *rest in sentence_token_report(spark, small_landing).collect()}
+    report = sentence_token_report(spark, small_landing)
+    result = {doc_id: tuple(rest) for doc_id, *rest in report.collect()}
     for row in read_table(spark, small_landing, "documents").where("n_chars < 4000").collect():
         sentences = [match.span() for match in re.finditer(SENTENCE, row.text)]
         assert result[row.doc_id] == brute_force(standard, row.text, sentences)
