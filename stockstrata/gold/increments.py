@@ -1,7 +1,7 @@
 """Bringing stored gold tables up to date from a new load, without rebuilding them.
 
-A merge also reaches the stored silver table, the bridges and the keys of the other facts. It changes
-nothing when repeated, so one that was stopped can simply be run again.
+A merge also reaches the stored silver table, the bridges and the keys of the other facts. It
+changes nothing when repeated, so one that was stopped can simply be run again.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def _merge_source(
     for dimension in dimensions:
         if gold[dimension.name].exists():
             merge_dimension(lake, load, dimension)
-    facts = [each for each in FACTS if dimensions[0] in each.dimensions and gold[each.name].exists()]
+    related = [each for each in FACTS if dimensions[0] in each.dimensions]
+    facts = [each for each in related if gold[each.name].exists()]
     run_concurrently(lake.spark, lambda fact: merge_fact(lake, load, fact), facts)
 
 

@@ -117,9 +117,11 @@ class Fact:
         keys = {dimension.key: "bigint" for dimension in self.dimensions}
         return {**self.identifiers, **keys, **self.measures}
 
-    def narrowed(self, dimensions: Sequence[Dimension] | None, measures: Sequence[str] | None) -> Fact:
+    def narrowed(
+        self, dimensions: Sequence[Dimension] | None, measures: Sequence[str] | None
+    ) -> Fact:
         """Return the fact with only some of its dimensions and measures; None stands for all."""
-        kept = self.measures if measures is None else {name: self.measures[name] for name in measures}
+        kept = {name: self.measures[name] for name in measures or self.measures}
         own = tuple(each for each in self.dimensions if dimensions is None or each in dimensions)
         return replace(self, dimensions=own, measures=kept)
 

@@ -99,7 +99,7 @@ def month_end_stock_per_unit(
 def purchase_orders_net(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the order fact with deliveries net of reversals and returns, and its current schedule."""
+    """Build the order fact net of reversals and returns, and with each item's current schedule."""
     return store_fact(Lake(spark, landing_dir, warehouse_dir), PURCHASE_ORDER_NET)
 
 

@@ -39,7 +39,8 @@ def cross_process(
         for fact, measures in _PROCESS_MEASURES.items()
     ]
     materials = resolve_keys(drill_across(grain, *processes), [PRODUCT], lake)
-    return drill_across(grain, materials.withColumn("matnr", member_code(PRODUCT)).drop(PRODUCT.key))
+    products = materials.withColumn("matnr", member_code(PRODUCT))
+    return drill_across(grain, products.drop(PRODUCT.key))
 
 
 def open_order_summary(

@@ -56,7 +56,8 @@ def sales_history(
 ) -> DataFrame:
     """Return gross sales, net sales and revenue by quarter and material type."""
     measures = ["total_sales_history", "net_sales", "revenue"]
-    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, ["year", "quarter", "mtart"])
+    grain = ["year", "quarter", "mtart"]
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, grain)
 
 
 def system_accuracy(
@@ -72,7 +73,8 @@ def budget_attainment(
 ) -> DataFrame:
     """Return sales against budget by quarter and material group."""
     measures = ["total_sales_history", "forecast_budget", "budget_attainment"]
-    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, ["year", "quarter", "matkl"])
+    grain = ["year", "quarter", "matkl"]
+    return _by_period(Lake(spark, landing_dir, warehouse_dir), measures, grain)
 
 
 def lag_accuracy_by_group(

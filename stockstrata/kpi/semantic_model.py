@@ -242,7 +242,7 @@ def _code_names(dimension: Dimension) -> dict[str, str]:
 
 
 def _dates_to_read(on_dates: Filters, span: Span | None) -> Column:
-    """Select the fact rows that count in some row shown. As a test of the key, it prunes partitions."""
+    """Select the fact rows that count in some row shown, in a form that prunes partitions."""
     if span is None or not on_dates:
         return _passes(_day(), on_dates)
     months_on = F.sequence(F.lit(0), 12 - F.month(_day()) if span == "ytd" else F.lit(span - 1))
@@ -251,7 +251,8 @@ def _dates_to_read(on_dates: Filters, span: Span | None) -> Column:
 
 def _passes(day: Column, on_dates: Filters) -> Column:
     calendar = _date_attributes(day)
-    return reduce(and_, (calendar[name].isin([*kept]) for name, kept in on_dates.items()), F.lit(True))
+    tests = (calendar[name].isin(list(values)) for name, values in on_dates.items())
+    return reduce(and_, tests, F.lit(True))
 
 
 def _is_date(attribute: str) -> bool:

@@ -63,7 +63,7 @@ class Lake:
         return self._only_loads(F.col(LOADED_AT) < instant_literal(cutoff))
 
     def loaded_since(self, cutoff: datetime, only: Source | None = None) -> Lake:
-        """Return a view that knows only the loads from a point in time on, or those of one source."""
+        """Return a view that knows just the loads from some time on, and ``only`` one source's."""
         view = self._only_loads(F.col(LOADED_AT) >= instant_literal(cutoff))
         view._only_source = only or self._only_source
         return view
@@ -75,7 +75,7 @@ class Lake:
         return view
 
     def mappings(self) -> dict[str, dict[str, str]]:
-        """Return, for each source that the mapping sheets name, the column of each business name."""
+        """Return, for each source that the sheets name, the column of each business name."""
         if self._mappings is None:
             stored = self.warehouse.audit[MAPPING_RULES]
             if self.landing.has_deliveries():
@@ -161,7 +161,8 @@ class Lake:
         """Read a source's files; those of an export by business name or as the sheets map them."""
         if not source.is_export:
             return self.records(source.name, list(source.columns))
-        mapped, delivered = self.mapped_columns(source, source.name), self.delivered_columns(source.name)
+        mapped = self.mapped_columns(source, source.name)
+        delivered = self.delivered_columns(source.name)
         unmapped = {name: name for name in source.columns if name not in mapped.values()}
         supplies = {
             name: [names[name] for names in (mapped, unmapped) if names.get(name) in delivered]

@@ -71,5 +71,6 @@ def as_of(days: DataFrame, history: DataFrame, value: str) -> DataFrame:
     *series, day = days.columns
     asked = days.dropna().distinct().withColumn("is_asked", F.lit(True))
     timeline = asked.unionByName(history.dropna(), allowMissingColumns=True)
-    latest = F.last(value, ignorenulls=True).over(Window.partitionBy(*series).orderBy(day, "is_asked"))
+    in_order = Window.partitionBy(*series).orderBy(day, "is_asked")
+    latest = F.last(value, ignorenulls=True).over(in_order)
     return timeline.withColumn(value, latest).where("is_asked").drop("is_asked")

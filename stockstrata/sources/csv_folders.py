@@ -37,7 +37,7 @@ ENTRY_SCHEMA = "path string, size bigint, modified_ms bigint, is_folder boolean"
 # A file goes by the name of the folder if it is a visible part of a folder ``<name>.csv``.
 _FILE_NAME = r"/([^/]*\.csv(?=/[^/_.][^/]*$)|[^/]*$)"
 # With a separator and a quote that Unicode keeps out of texts, the reader just drops each header.
-_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "﷐﷑", "quote": "﷒"}
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\ufdd0", "quote": "\ufdd1"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _OPEN_FILES = 16
 
@@ -51,9 +51,12 @@ class CsvFolders(Deliveries):
         self._hidden = hidden
 
     @classmethod
-    def in_folders(cls, spark: SparkSession, root: SharedPath, folders: Sequence[str]) -> CsvFolders:
+    def in_folders(
+        cls, spark: SparkSession, root: SharedPath, folders: Sequence[str]
+    ) -> CsvFolders:
         """Take all files under some folders of ``root``, a full path."""
-        return cls.of(spark, root, [entry for name in folders for entry in root.walk(name)], folders)
+        entries = [entry for name in folders for entry in root.walk(name)]
+        return cls.of(spark, root, entries, folders)
 
     @classmethod
     def of(
@@ -72,7 +75,10 @@ class CsvFolders(Deliveries):
 
         listed = [(*entry, header) for entry, header in zip(entries, headers)]
         files = spark.createDataFrame(listed, f"{ENTRY_SCHEMA}, header_line string")
-        arrival = {"file_id": F.xxhash64(*Entry._fields), "arrived_ts": F.timestamp_millis("modified_ms")}
+        arrival = {
+            "file_id": F.xxhash64(*Entry._fields),
+            "arrived_ts": F.timestamp_millis("modified_ms"),
+        }
         files = describe(_named(files).withColumns(arrival), F.col("header_line"))
         status = F.when(F.col("is_folder"), "hidden_folder").otherwise(F.col("status"))
         return cls(
@@ -125,7 +131,8 @@ def _header_line(root: SharedPath, entry: Entry) -> str:
 def _named(rows: DataFrame) -> DataFrame:
     name = F.regexp_extract("path", _FILE_NAME, 1)
     root = F.substring_index("path", "/", 1)
-    return rows.withColumns({"source_root": root, "file_name": name, "source_name": source_name(name)})
+    names = {"source_root": root, "file_name": name, "source_name": source_name(name)}
+    return rows.withColumns(names)
 
 
 def _visible_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -> DataFrame:
@@ -138,7 +145,8 @@ def _visible_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str])
 def _hidden_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -> DataFrame:
     """Read files through a Hadoop mount table that gives each a number for a name."""
     table = uuid.uuid4().hex
-    links = {f"fs.viewfs.mounttable.{table}.link./{n}": (root / p).uri() for n, p in enumerate(paths)}
+    link = f"fs.viewfs.mounttable.{table}.link."
+    links = {f"{link}/{n}": (root / path).uri() for n, path in enumerate(paths)}
     number = F.col("_metadata.file_name").cast("int")
     path = F.lit(list(paths)).cast("array<string>")[number]
     return _scan(spark, [f"viewfs://{table}/{n}" for n in range(len(paths))], path, **links)

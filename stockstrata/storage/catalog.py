@@ -58,7 +58,10 @@ def add_partitions(
     spark: SparkSession, table: str, column: str, locations: Mapping[int | None, str]
 ) -> None:
     """Declare where the partitions of a table lie."""
-    clauses = [f"{_partition(column, value)} LOCATION {_string(at)}" for value, at in locations.items()]
+    clauses = [
+        f"{_partition(column, value)} LOCATION {_string(location)}"
+        for value, location in locations.items()
+    ]
     if clauses:
         spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
 

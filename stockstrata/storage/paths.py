@@ -80,7 +80,9 @@ class SharedPath:
     def entry(self, path: str) -> Entry | None:
         """Return what ``walk`` would say of one path inside the folder, if it exists."""
         child = self / path
-        return _entry(path, self._file_system.getFileStatus(child._path)) if child.exists() else None
+        if not child.exists():
+            return None
+        return _entry(path, self._file_system.getFileStatus(child._path))
 
     def size(self) -> int:
         """Return the bytes of all files under the path."""

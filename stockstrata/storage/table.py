@@ -225,7 +225,8 @@ class Table:
         """Bring the catalog up to a release; from the previous one, by its changed partitions."""
         spark, name, column = self.spark, self.sql_name, release.partition_by
         locations = self._locations(release)
-        alike = column and previous and (previous.schema, previous.partition_by) == (release.schema, column)
+        layout = previous and (previous.schema, previous.partition_by)
+        alike = column and layout == (release.schema, column)
         if alike and catalog.release_of(spark, name) == str(previous.published_at):
             catalog.move_partitions(spark, name, column, self._locations(previous), locations)
         else:

@@ -1,4 +1,4 @@
-"""What orders cost against the standard, in the company's currency and each material's base unit."""
+"""What orders cost against the standard, in one currency and each material's base unit."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ def price_variance(
     items = lookup(_items_in_base_units(lake), _headers_with_rates(lake), ["ebeln"])
     earlier_costs = F.filter("costs", lambda cost: cost["month"] <= F.col("order_date"))
     order_value = F.col("menge").cast("double") * F.col("netpr") * F.col("exchange_rate")
-    variance = F.col("order_value") - F.col("standard_value")
+    difference = F.col("order_value") - F.col("standard_value")
+    variance = F.when(F.abs(difference) < LEAST_VARIANCE, 0).otherwise(difference)
     return (
         lookup(items, _cost_histories(lake), ["matnr", "plant_code"])
         .select(
@@ -42,7 +43,7 @@ def price_variance(
             order_value.alias("order_value"),
         )
         .withColumn("standard_value", F.col("base_quantity") * F.col("standard_cost"))
-        .withColumn("price_variance", F.when(F.abs(variance) < LEAST_VARIANCE, 0).otherwise(variance))
+        .withColumn("price_variance", variance)
     )
 
 
@@ -54,10 +55,11 @@ def _items_in_base_units(lake: Lake) -> DataFrame:
     items = lake.silver(silver.EKPO, *ORDER_ITEM, "matnr", "werks", "meins", "menge", "netpr")
     items = items.withColumns({"plant_code": code(F.col("werks")), "meinh": code(F.col("meins"))})
     materials = lake.silver(silver.MARA, "matnr", "meins").toDF("matnr", "base_unit")
-    units = lake.silver(silver.MARM).select("matnr", "meinh", _quotient("umrez", "umren").alias("size"))
+    size = _quotient("umrez", "umren").alias("size")
+    units = lake.silver(silver.MARM).select("matnr", "meinh", size)
     items = lookup(lookup(items, materials, ["matnr"]), units, ["matnr", "meinh"])
-    size = F.when(F.col("meinh") == code(F.col("base_unit")), 1.0).otherwise(F.col("size"))
-    return items.withColumn("base_quantity", F.col("menge") * size)
+    factor = F.when(F.col("meinh") == code(F.col("base_unit")), 1.0).otherwise(F.col("size"))
+    return items.withColumn("base_quantity", F.col("menge") * factor)
 
 
 def _headers_with_rates(lake: Lake) -> DataFrame:

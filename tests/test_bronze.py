@@ -111,7 +111,7 @@ def test_audit_says_the_same_of_both_forms(spark, delivered):
 
 def test_mixed_landing_area_loses_nothing_unreported(spark, landing, warehouse_dir):
     landing.deliver("plan.csv", "a\n1\n")
-    plain = {"erp/plan.csv": "a\n2\n", "erp/_upload/plan.csv": "a\n3\n", "erp/mara.csv": "matnr\n1\n"}
+    plain = {"erp/plan.csv": "a\n2\n", "erp/_upload/plan.csv": "a\n3\n", "erp/mara.csv": "matnr\n"}
     ingest(spark, write_plain_files(landing.path, plain), warehouse_dir)
     assert tuples_of(spark.table("warehouse_bronze.plan"), "a") == [("1",), ("2",)]
     assert tuples_of(spark.table("warehouse_audit.skipped_files"), "file_name", "status") == [

@@ -162,7 +162,8 @@ def test_sales_merge_reaches_silver_and_the_plans_of_a_new_customer(spark, landi
     silver.demand_actual(spark, landing.dir, warehouse_dir)
     store_missing(lake, [facts.DEMAND_ACTUAL, facts.DEMAND_FORECAST])
 
-    landing.add("demand_actual", sale("202501", "50"), sale("202501", "8", "FR"), loaded="2025-11-01")
+    corrected, new = sale("202501", "50"), sale("202501", "8", "FR")
+    landing.add("demand_actual", corrected, new, loaded="2025-11-01")
     merge_sales(spark, landing.dir, warehouse_dir)
     rebuilt = tuples_of(customer_scorecard(spark, landing.dir))
     assert [row[1:4] for row in rebuilt] == [("DE", 50, 0), ("FR", 8, 4)]

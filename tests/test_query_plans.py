@@ -79,5 +79,6 @@ def test_order_fact_cleanses_each_source_once_and_keys_its_headers(lake):
     with patch.object(Table, "overwrite", lambda _, rows, __: plans.append(plan_of(rows))):
         store_facts(lake, [facts.PURCHASE_ORDER])
     assert not re.search(r"(ekpo|ekko|mara)\.parquet", plans[0])
-    shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: .*(?:supplier_id|currency_code)", plans[0])
+    by_header_code = r"Exchange\nInput (.*)\nArguments: .*(?:supplier_id|currency_code)"
+    shuffled = re.findall(by_header_code, plans[0])
     assert shuffled and not any("ebelp" in columns for columns in shuffled)

@@ -103,7 +103,8 @@ def test_upkeep_reports_its_rewrites_and_the_folders_past_retention(spark, refre
     fragments = len(sales.read().inputFiles())
 
     report = rows_of(optimize_gold(spark, odd_landing, str(warehouse.path), retention_hours=0))
-    totals = {row["table_name"]: row for row in run_sql(statement("gold_control_totals"), odd_landing)[1]}
+    _, expected = run_sql(statement("gold_control_totals"), odd_landing)
+    totals = {row["table_name"]: row for row in expected}
     assert [row["table_name"] for row in report] == [fact.name for fact in CLUSTER_KEYS]
     for row in report:
         before = fragments if row["table_name"] == sales.name else row["date_count"]

@@ -78,11 +78,13 @@ def test_total_without_filters_has_the_undated_rows_too(spark, lake, landing):
 
 def test_the_planning_systems_own_consensus_is_a_measure(lake):
     filters = {"year": [2025], "matkl": ["G1"]}
-    assert tuples_of(evaluate(lake, ["fca_consensus", "fca_ibp_consensus"], [], filters)) == [(0.8, 0.9)]
+    result = evaluate(lake, ["fca_consensus", "fca_ibp_consensus"], [], filters)
+    assert tuples_of(result) == [(0.8, 0.9)]
 
 
 def test_stock_outside_batches_shows_under_the_unknown_batch(lake, landing):
-    loose, batch = {"tabname": "MARD", "labst": "1"}, {"tabname": "MCHB", "charg": "B", "clabs": "2"}
+    loose = {"tabname": "MARD", "labst": "1"}
+    batch = {"tabname": "MCHB", "charg": "B", "clabs": "2"}
     landing.add("stock_levels", {"matnr": "1"} | loose, {"matnr": "1"} | batch, batch)
     stock = evaluate(lake, ["stock_qty"], ["matkl", "batch_code"])
     assert tuples_of(stock) == [(None, None, 2), ("G1", "B", 2), ("G1", "NO_BATCH", 1)]
