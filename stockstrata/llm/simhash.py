@@ -84,8 +84,10 @@ def near_links(
         .agg(F.collect_set("fingerprint").alias("members"))
         .where(F.size("members") > 1)
     )
+    # In a fixed order, so that a task that is run again chooses the same links.
+    members = buckets.select(F.sort_array("members").alias("members"))
     connect = partial(_connect_members, max_distance=max_distance)
-    return batches.map_batches(buckets.select("members"), connect, "a long, b long")
+    return batches.map_batches(members, connect, "a long, b long")
 
 
 def near_duplicate_groups(
