@@ -1,15 +1,20 @@
-"""Arrow batches as flat NumPy arrays, in slices of a bounded size."""
+"""Work inside Python tasks: Arrow batches as flat NumPy arrays, in slices of a bounded size."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Value = TypeVar("Value")
+
 SLICE_SIZE = 1 << 18
 
 _ROW_OVERHEAD = 128
@@ -44,6 +49,19 @@ def map_batches(
     )
 
 
+def broadcast(spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Send a value to the executors once, together with the code of its class."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
+class _WithItsCode:
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Keep batches of long texts small, unless the session has a limit of its own."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -111,7 +111,7 @@ def build_tokenizer(
     file = folder / f"{folder.name}.bin"
     file.create_bytes(compile_lexicon(dict(zip(words, ids))))
     spark.sparkContext.addFile(str(file.absolute()))
-    return Tokenizer(spark.sparkContext.broadcast(vocabulary), file.name)
+    return Tokenizer(batches.broadcast(spark, vocabulary), file.name)
 
 
 def encode_documents(

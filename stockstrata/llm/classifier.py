@@ -105,7 +105,7 @@ def score_quality(
     is null, has no words or resembles no example gets the examples' mean label; 0.5 if there are
     none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = batches.broadcast(docs.sparkSession, model)
     score = batches.batch_udf(partial(_scores, model=shared, neighbours=neighbours), "double")
     scored = corpus.with_fields(docs, F.struct(score(corpus.or_empty("text")).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
