@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from stockstrata.llm.page_tree import HEADINGS, Element, PageTree, Paragraph
 # The shares of a paragraph's points that go to its container and to each ancestor of that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
+TITLE_FACTOR = 2
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 
-_TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "td", "th"}
+_TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption"}
+_CELLS = frozenset({"td", "th"})
 _PARTS_OF_A_TEXT = frozenset({"blockquote", "dl", "figure", "li", "ol", "ul"})
 _MOSTLY_LINKS = 0.5
 _FEW_LINKS = 0.25
@@ -62,9 +65,10 @@ def main_text(page: str) -> str:
     best = scoring.best_container()
     kept = _subtrees(tree, lambda element: element is best or scoring.continues(element, best))
     kept -= _subtrees(tree, lambda element: element in kept and scoring.is_link_list(element))
+    kept -= {each for each in furniture if (each.tag, best.tag) != ("h1", "article")}
     loose = None if best.like_article else best.parent
     return "\n\n".join(
-        p.text for p in paragraphs if p.element in kept or p.element is loose and _is_prose(p)
+        p.text for p in tree.paragraphs if p.element in kept or p.element is loose and _is_prose(p)
     )
 
 
@@ -77,27 +81,30 @@ class _Scoring:
         self._link_chars = _totals(tree, ((p.element, p.link_chars) for p in paragraphs))
         self._prose = _totals(tree, ((p.element, 1) for p in paragraphs if _is_prose(p)))
         self._points: Counter[Element] = Counter()
-        for element, text, _ in paragraphs:
+        self._own_points: Counter[Element] = Counter()
+        self._titled = {p.element.parent for p in paragraphs if p.element.tag == "h1"}
+        for (_, text, _), container in zip(paragraphs, _containers(paragraphs)):
             commas = text.count(",") + text.count("，")
             points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
-            container = element if element.has_children else element.parent or element
+            self._own_points[container] += points
             for share in ANCESTOR_SHARES:
                 self._points[container] += points * share
                 if not (container := container.parent):
                     break
+        for element in reversed(tree.elements[1:]):
+            if self._is_wrapped(element):
+                self._own_points[element.parent] += self._own_points[element]
 
     def best_container(self) -> Element:
         """Return the element of the highest score, or the whole of which it is plainly a part."""
         scored = (element for element in self._elements if element in self._points)
-        best = outer = max(scored, key=lambda e: self._score(e, ARTICLE_BONUS * e.like_article))
+        best = outer = max(scored, key=self._score)
         while outer and outer.tag != "article":
             outer = outer.parent
         if outer:
             return outer
-        while (parent := best.parent) and best.tag != "main":
-            if best.tag not in _PARTS_OF_A_TEXT and self._chars[parent] > self._chars[best]:
-                break
-            best = parent
+        while best.tag in _PARTS_OF_A_TEXT or best.tag != "main" and self._is_wrapped(best):
+            best = best.parent
         return best
 
     def continues(self, element: Element, best: Element) -> bool:
@@ -105,28 +112,52 @@ class _Scoring:
         if element.parent is not best.parent or self._link_density(element) > _FEW_LINKS:
             return False
         alike = (element.tag, element.classes) == (best.tag, best.classes)
-        strong = self._score(element) >= SIBLING_SHARE * self._score(best)
+        # Only its own paragraphs count: a list of comments or teasers has them in many boxes.
+        needed = max(SIBLING_SHARE * self._own_points[best], SIBLING_POINTS)
+        strong = self._own_points[element] >= needed
         if best.tag in ("article", "main"):
             return alike and strong
         if element.tag in HEADINGS or element.tag == "p" and element in self._prose:
             return True
-        if alike and (best.classes or best.tag == "section"):
-            return True
-        return strong and self._score(element) >= SIBLING_POINTS
+        return strong or alike and (best.classes != "" or best.tag == "section")
 
     def is_link_list(self, element: Element) -> bool:
         """Tell whether an element is a bare link, or a container of links without any prose."""
-        if element.tag in _TEXT_TAGS:
+        if element.tag in _TEXT_TAGS | _CELLS:
             return element.tag == "p" and self._link_density(element) == 1
         return self._link_density(element) > _MOSTLY_LINKS and element not in self._prose
 
-    def _score(self, element: Element, bonus: float = 0) -> float:
-        return (self._points[element] + bonus) * (1 - self._link_density(element))
+    def _score(self, element: Element) -> float:
+        points = self._points[element] * (TITLE_FACTOR if element in self._titled else 1)
+        return (points + ARTICLE_BONUS * element.like_article) * (1 - self._link_density(element))
+
+    def _is_wrapped(self, element: Element) -> bool:
+        """Tell whether an element has text, and its parent no other."""
+        return 0 < self._chars[element] == self._chars[element.parent]
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
 
 
+def _containers(paragraphs: list[Paragraph]) -> list[Element]:
+    """Return the container of each paragraph.
+
+    A box that holds one paragraph and nothing else is its own, unless it is one of a run of alike
+    boxes, which then stand for paragraphs themselves.
+    """
+    held = Counter(p.element for p in paragraphs)
+
+    def kind(element: Element) -> tuple:
+        is_leaf = held[element] == 1 and not element.has_children and element.parent is not None
+        return is_leaf, element.parent, element.tag, element.classes
+
+    containers = []
+    for (is_leaf, parent, tag, _), run in groupby((p.element for p in paragraphs), kind):
+        run = list(run)
+        containers += [parent] * len(run) if is_leaf and (tag in _TEXT_TAGS or run[1:]) else run
+    return containers
+
+
 def _is_prose(paragraph: Paragraph) -> bool:
     _, text, link_chars = paragraph
     if len(text) >= _LONG_PARAGRAPH:

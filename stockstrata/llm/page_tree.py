@@ -40,12 +40,15 @@ _ENDED_BY = {
 # What marks the furniture around an article: tags, roles, and words in a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner"
-    " breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disclaimer discussion disqus footer gdpr header masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
-    " related replies reply respond search share sharing sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle alert alertdialog complementary consent contentinfo copyright dialog"
+    " disclaimer discussion disqus foot gdpr masthead modal nav notice pager pagination popup promo"
+    " recommended related replies reply respond search share sharing side signup social subscribe"
+    " toolbar topbar topnav widget".split()
+)
+# These count inside a longer word too.
+_FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ar)|cookie|footer|header|menu|navbar|navigation|newsletter"
+    "|sidebar|sponsor"
 )
 # What marks an article itself.
 _ARTICLE_TAGS = frozenset("article main".split())
@@ -188,10 +191,11 @@ def _described(tag: str, source: str, parent: Element) -> Element:
         element.hidden |= "hidden" in attributes or attributes["aria-hidden"] == "true"
         element.hidden |= bool(_HIDING_STYLE.search(attributes["style"]))
         element.classes = attributes["class"]
-        # The id of a heading is usually made of its words, and says nothing about its part.
-        own_id = "" if tag in HEADINGS else attributes["id"]
-        names = " ".join((element.classes, own_id, attributes["role"], attributes["itemprop"]))
+        # A heading is named after its words or its looks, which says nothing about its part.
+        naming = () if tag in HEADINGS else ("class", "id", "role", "itemprop")
+        names = " ".join(attributes[name] for name in naming)
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
         element.like_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
+        element.like_furniture |= any(map(_FURNITURE_STEMS.search, words))
         element.like_article |= not words.isdisjoint(_ARTICLE_WORDS)
     return element

@@ -25,13 +25,17 @@ LAYOUTS = {
     "unnamed boxes": f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>{NOISE}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Noise<tr><td>{NOISE}</table>",
     "longer comments": f"<div>{BODY}</div><div id=userComments>{f'<p>{NOISE}' * 20}</div>",
+    "unnamed comments": f"<div>{BODY}</div><div>{f'<div><b>Jo</b><p>{NOISE}</div>' * 5}</div>",
+    "boxes as paragraphs": f"<div class=a>{NOISE}</div><div class=b><div>{A}</div><div>{B}</div>"
+    f"<div>{C}</div></div><div class=c>{NOISE}</div><div id=sitefooter>{f'<p>{NOISE}' * 9}</div>",
     "split by an advert": f"<div class=part><p>{A}<p>{B}</div><div class=ad-slot><p>{NOISE}</div>"
     f"<div class=part><p>{C}</div>",
     "sections": f"<article><section><p>{A}<p>{B}</section><div><div><p>{C}</div></div></article>",
     "lead beside the body": f"<p>{A}</p><div><p>{B}<p>{C}</div><p><a href=/>More</a>",
     "furniture inside": f"<article><p>{A}<div class='share-bar'>{NOISE}</div><p>{B}<form><p>{NOISE}"
     f"<input></form><p>{C}<span class=ad>Noise</span><div>{LINKS}</div></article>",
-    "line breaks": f"<div>{A.replace(' ', '<br>', 1)}<br><br>{B}<BR/> <br>{C}</div>",
+    "line breaks": f"<div>{A.replace(' ', '<br>', 1)}<br><br>{B}<BR/> <br>{C}</div>"
+    f"<div>{NOISE}</div>",
     "hidden": f"<div><p>{A}<p hidden>{NOISE}<p>{B}<p style='display: none'>{NOISE}<p>{C}</div>",
     "layout named after its sidebar": f"<div class=content-sidebar-wrap><main>{BODY}</main>"
     f"<div class=sidebar><p>{NOISE}</div></div>",
@@ -49,7 +53,7 @@ def test_the_article_is_found(layout):
 
 def test_all_blocks_of_an_article_are_kept_and_tidied():
     page = (
-        "<article><h1 id=search-tips>Fish &amp;\n chips</h1>"
+        "<article><header><h1 id=search-tips>Fish &amp;\n chips</h1>Noise</header>"
         "<p> 1 &lt; 2 < 3, caf&#xe9;<b>s</b>&nbsp;"
         "<a href=/>too</a>.<ul><li>One<li>Two</ul><pre>a\n\tb</pre><p>Ok</article>"
     )
