@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,15 +41,24 @@ _FILE_NAME = r"/([^/]*\.csv(?=/[^/_.][^/]*$)|[^/]*$)"
 _WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\ufdd0", "quote": "\ufdd1"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _OPEN_FILES = 16
+_BROADCAST_FILES = 50_000
 
 
+@dataclass(frozen=True, eq=False)
 class CsvFolders(Deliveries):
-    """Plain files. Beside the usual columns, each has its ``path`` in the landing area."""
+    """Plain files.
 
-    def __init__(self, described: DataFrame, visible: DataFrame, hidden: DataFrame) -> None:
-        self._files = described
-        self._visible = visible
-        self._hidden = hidden
+    Attributes:
+        listed: The files, each with the usual columns and its ``path`` in the landing area.
+        visible: The ``path`` and ``line`` of the records in files that Spark finds by itself.
+        hidden: The same for the others.
+        is_short_list: Whether the list is small enough to broadcast, so that no line is shuffled.
+    """
+
+    listed: DataFrame
+    visible: DataFrame
+    hidden: DataFrame
+    is_short_list: bool
 
     @classmethod
     def in_folders(
@@ -85,16 +95,19 @@ class CsvFolders(Deliveries):
             files.withColumn("status", status).drop("modified_ms", "is_folder"),
             _visible_lines(spark, root, visible),
             _hidden_lines(spark, root, hidden),
+            is_short_list=len(entries) <= _BROADCAST_FILES,
         )
 
     def files(self) -> DataFrame:
-        return self._files
+        return self.listed
 
     def lines(self, of_files: Column, *of_file: Column | str) -> DataFrame:
         # Stated on the path, the condition spares the scan from opening other files.
-        visible = _named(self._visible).where(of_files).select(*self._hidden.columns)
-        files = self._files.where(of_files & is_loadable()).select("path", *of_file)
-        lines = lookup(stack([visible, self._hidden]), files, ["path"], how="inner")
+        wanted = of_files & F.col("file_name").endswith(CSV_SUFFIX)
+        lines = stack([_named(self.visible).where(wanted).select("path", "line"), self.hidden])
+        files = self.listed.where(of_files & is_loadable()).select("path", *of_file)
+        files = F.broadcast(files) if self.is_short_list else files
+        lines = lookup(lines, files, ["path"], how="inner")
         line = F.regexp_replace("line", r"\r\z", "").alias("line")
         return lines.where(csv_text.has_content(F.col("line"))).select(*files.columns[1:], line)
 
@@ -105,15 +118,15 @@ class CsvFolders(Deliveries):
         """
         hashes = F.sum(F.xxhash64("line").cast("decimal(38,0)")).alias("records")
         records = self.lines(F.lit(True), "file_id").groupBy("file_id").agg(hashes)
-        files = self._files.where(is_loadable() | (F.col("size") == 0))
+        files = self.listed.where(is_loadable() | (F.col("size") == 0))
         digest = F.concat_ws(":", "size", "records", "header_line").alias("digest")
         return files.join(records, "file_id", "left").select("file_id", digest)
 
     @contextmanager
     def by_source(self) -> Iterator[CsvFolders]:
-        """Stage the list of files, so that the planner knows its size and can broadcast it."""
-        with staged(self._files) as files:
-            yield CsvFolders(files, self._visible, self._hidden)
+        """Stage the list of files, so that it is sent to the cluster only once."""
+        with staged(self.listed) as files:
+            yield replace(self, listed=files)
 
 
 def _header_line(root: SharedPath, entry: Entry) -> str:

@@ -178,6 +178,12 @@ class Table:
         folders, progress = {**kept, **staged.folders}, {**live.progress, **staged.progress}
         self.publish(Release(StructType([*columns.values()]), live.partition_by, folders, progress))
 
+    def clear(self) -> None:
+        """Empty a partitioned table that nobody else reads, removing what this run wrote to it."""
+        self.publish(replace(self.release(), folders={}))
+        while self._own_loads:
+            self._own_loads.popitem()[1].remove()
+
     def register(self) -> None:
         """Point the session catalog at the table, for SQL and BI users."""
         self._declare(self.release())

@@ -7,6 +7,8 @@ import pytest
 from stockstrata.bronze.audit import file_audit
 from stockstrata.bronze.ingest import ingest
 from stockstrata.bronze.mapping import apply_mapping
+from stockstrata.sources.deliveries import is_extract
+from stockstrata.sources.landing import Landing
 from stockstrata.storage.warehouse import Warehouse
 from tests.comparison import tuples_of
 from tests.landing import write_plain_files
@@ -118,3 +120,10 @@ def test_mixed_landing_area_loses_nothing_unreported(spark, landing, warehouse_d
         ("_upload", "hidden_folder"),
         ("mara.csv", "passed_over"),
     ]
+
+
+def test_one_source_is_read_without_opening_the_others(spark, tmp_path):
+    write_plain_files(tmp_path, {"erp/a.csv": "x\n1\n", "erp/b.csv": "x\n2\n"})
+    deliveries = Landing(spark, str(tmp_path)).deliveries()
+    (tmp_path / "erp/b.csv").unlink()
+    assert tuples_of(deliveries.records(is_extract("a"), {"x": "x"}), "x") == [("1",)]
