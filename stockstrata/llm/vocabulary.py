@@ -22,6 +22,7 @@ _TO_LATIN_1 = {0x100 + number: byte for number, byte in enumerate(_UNPRINTABLE)}
 
 _LONG_WORD = 48
 _LOW_HALF = 2**32 - 1
+_AFTER_ALL_PAIRS = 2**62
 
 
 class Vocabulary:
@@ -47,11 +48,11 @@ class Vocabulary:
         self._byte_ids = np.array([singles[bytes([byte])] for byte in range(256)])
 
         merges = [m.split(" ") if isinstance(m, str) else m for m in content["model"]["merges"]]
-        pairs = np.array([*(ids[left] << 32 | ids[right] for left, right in merges), 2**62])
+        self._rank_of = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
-        self._pair_ranks = np.argsort(pairs)
-        self._sorted_pairs = pairs[self._pair_ranks]
         self._no_merge = len(merges)
+        in_order = [*sorted(self._rank_of.items()), (_AFTER_ALL_PAIRS, self._no_merge)]
+        self._sorted_pairs, self._pair_ranks = map(np.array, zip(*in_order))
 
     def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode non-empty words, always merging the leftmost of the pairs of lowest rank.
@@ -112,7 +113,8 @@ class Vocabulary:
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < len(ids):
-                    ranks[left] = int(self._ranks(ids[left], ids[after[left]]))
+                    pair = ids[left] << 32 | ids[after[left]]
+                    ranks[left] = self._rank_of.get(pair, self._no_merge)
                     heapq.heappush(queue, ranks[left] << 32 | left)
         return [token for token in ids if token is not None]
 
