@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.llm import batches, corpus
 from stockstrata.llm.lexicon import Lexicon, compile_lexicon
-from stockstrata.llm.pretokenizer import split_words
+from stockstrata.llm.pretokenizer import in_stretches, split_words
 from stockstrata.llm.vocabulary import Vocabulary
 from stockstrata.storage.staging import scratch_folder
 
@@ -53,6 +53,11 @@ class Tokenizer:
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Inside a task, return the ids of a batch of texts, and each text's offset among them."""
+        parts, offsets = in_stretches(texts, self.vocabulary.value.special, 2 * SLICE_BYTES)
+        ids, counts = map(np.concatenate, zip(*map(self._ids_and_counts, parts)))
+        return ids, batches.offsets_for(counts)[offsets]
+
+    def _ids_and_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         vocabulary = self.vocabulary.value
         words, word_offsets = split_words(texts, vocabulary.special)
         words = words.dictionary_encode()
@@ -63,7 +68,7 @@ class Tokenizer:
         owners = np.concatenate([owners, unseen[unseen_owners]])
         by_word = _lists(owners, np.concatenate([ids, unseen_ids]), len(distinct))
         in_order = by_word.take(words.indices)
-        return in_order.flatten().to_numpy(), batches.offsets_of(in_order)[word_offsets]
+        return in_order.flatten().to_numpy(), np.diff(batches.offsets_of(in_order)[word_offsets])
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         ids, offsets = self.ids_of(texts)
@@ -137,9 +142,8 @@ def round_trip_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def _count_words(batch: pa.RecordBatch, special: list[bytes]) -> Iterator[pa.RecordBatch]:
-    texts = batch["text"]
-    parts = batches.slices(np.diff(batches.offsets_of(texts)), batches.SLICE_SIZE)
-    words = pa.chunked_array([split_words(texts[part], special)[0] for part in parts])
+    parts, _ = in_stretches(batch["text"], special, batches.SLICE_SIZE)
+    words = pa.chunked_array([split_words(part, special)[0] for part in parts])
     yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
 
 

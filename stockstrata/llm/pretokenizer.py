@@ -24,6 +24,23 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _EXAMPLES = "a1!\t"
 _WHITE = _EXAMPLES.index("\t")
 _known_kinds: dict[int, int] = {}
+_AFTER_A_WORD = re.compile(rb"(?<=[!-~])\s")
+
+
+def in_stretches(
+    texts: pa.Array, special: Collection[bytes], size: int
+) -> tuple[list[pa.Array], np.ndarray]:
+    """Cut texts, between words, into batches of about ``size`` bytes that have the same words.
+
+    Returns the batches, and the offsets of each text's stretches among those of them all.
+    """
+    data, offsets = batches.flat_bytes(texts)
+    marks = () if any(map(_AFTER_A_WORD.search, special)) else range(size, len(data), size)
+    cuts = [gap.start() for at in marks if (gap := _AFTER_A_WORD.search(data, at, at + size))]
+    bounds = np.union1d(offsets, np.array(cuts, np.int64))
+    stretches = batches.binary_array(data, bounds)
+    parts = batches.slices(np.diff(bounds), size)
+    return [stretches[part] for part in parts], np.searchsorted(bounds, offsets)
 
 
 def split_words(texts: pa.Array, special: Collection[bytes]) -> tuple[pa.Array, np.ndarray]:

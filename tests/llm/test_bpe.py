@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from stockstrata.llm.bpe import encode_documents, round_trip_report
 from stockstrata.llm.corpus import read_table
 from stockstrata.llm.lexicon import Lexicon, compile_lexicon
-from stockstrata.llm.pretokenizer import split_words
+from stockstrata.llm.pretokenizer import in_stretches, split_words
 from stockstrata.llm.vocabulary import Vocabulary
 from tests.llm import samples
 from tests.llm.samples import documents
@@ -53,6 +53,15 @@ def test_splitting_and_merging_give_the_standard_ids(vocabulary, standard, texts
         assert sum(ids[start:end], []) == standard.encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None)
+@given(texts=st.lists(TEXTS, max_size=4), size=st.integers(1, 20))
+def test_cutting_long_texts_changes_no_word(vocabulary, texts, size):
+    whole, special = pa.array(texts, pa.string()), vocabulary.special
+    parts, _ = in_stretches(whole, special, size)
+    words = [word for part in parts for word in split_words(part, special)[0].to_pylist()]
+    assert words == split_words(whole, special)[0].to_pylist()
+
+
 @settings(deadline=None)
 @given(
     entries=st.dictionaries(
