@@ -13,6 +13,11 @@ _SWAP_ROUNDS = 48
 _BUCKETS_PER_PARTITION = 4
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return the number of tasks that the session shuffles rows to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], by: Sequence[Column | str], size: Column | int = 1
 ) -> DataFrame:
@@ -21,7 +26,7 @@ def with_position(
     The order is that of a hash of the columns ``by``, so ranges of the hash split a group of any
     size evenly over the tasks. Their number doesn't change the result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = shuffle_partitions(rows) * _BUCKETS_PER_PARTITION
     draw = F.xxhash64(*by)
     totals = with_running_total(
         rows,
@@ -29,7 +34,7 @@ def with_position(
         group=group,
         order=F.struct(draw, *by),
         value=F.lit(size),
-        bucket=F.shiftright(draw, 64 - (partitions * _BUCKETS_PER_PARTITION).bit_length()),
+        bucket=F.shiftright(draw, 64 - n_buckets.bit_length()),
     )
     return totals.withColumn("position", F.col("position") - size)
 
