@@ -79,8 +79,8 @@ def ingest_folders(
     """Append the new plain files of some landing folders to bronze, and account for every file.
 
     A file is new if its path, size or modification time is, so it should appear whole, by a rename.
-    Each, loaded or not, gets a row in the audit table ``arrived_files``. Returns those rows, with
-    the records and non-null values that the bronze tables hold of the file.
+    Only the folders of the source systems are loaded, but each file gets a row in the audit table
+    ``arrived_files``. Returns those rows, with the records and non-null values stored of the file.
     """
     lake = Lake(spark, landing_dir, warehouse_dir)
     _stream_folders(lake, folders, batch_files)
