@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from stockstrata.llm import batches, corpus
 from stockstrata.llm.lexicon import Lexicon, compile_lexicon
 from stockstrata.llm.pretokenizer import in_stretches, split_words
 from stockstrata.llm.vocabulary import Vocabulary
-from stockstrata.storage.staging import scratch_folder
+from stockstrata.storage.staging import scratch_folder, staged
 
 LEXICON_WORDS = 100_000
 LEXICON_WORD_BYTES = 48
@@ -51,6 +52,11 @@ class Tokenizer:
         """
         return batches.batch_udf(self._decode, "string")(F.coalesce(ids, F.array()))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Return a struct of a text's ``ids`` and their ``decoded`` text, from one Python call."""
+        both = batches.batch_udf(self._round_trip, "ids array<int>, decoded string", SLICE_BYTES)
+        return both(corpus.valid_text(text))
+
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Inside a task, return the ids of a batch of texts, and each text's offset among them."""
         parts, offsets = in_stretches(texts, self.vocabulary.value.special, 2 * SLICE_BYTES)
@@ -74,6 +80,10 @@ class Tokenizer:
         ids, offsets = self.ids_of(texts)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode(texts)
+        return batches.struct_array(ids=ids, decoded=self._decode(ids))
+
     def _decode(self, lists: pa.Array) -> pa.Array:
         tokens = self.vocabulary.value.tokens
         ids = lists.flatten().fill_null(-1).to_numpy()
@@ -92,25 +102,14 @@ def build_tokenizer(
     The lexicon stays in the shared folder, from which an executor that joins later fetches it.
 
     Args:
-        docs: The corpus. Null texts have no words, and equally frequent words go by their bytes.
+        docs: The corpus. Null texts have no words.
         tokenizer_path: The vocabulary's file, by default the one that ``Vocabulary`` names.
-        lexicon_words: How many words of up to ``LEXICON_WORD_BYTES`` bytes to compile. It bounds
-            what is collected, and changes the speed of encoding but never its result.
+        lexicon_words: The most words, of up to ``LEXICON_WORD_BYTES`` bytes, to compile; those that
+            tie at the limit are all left out. It bounds what is collected, and changes the speed of
+            encoding but never its result.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_path)
-    counts = batches.map_batches(
-        docs.select(corpus.valid_text("text").alias("text")),
-        partial(_count_words, special=list(vocabulary.special)),
-        "word binary, count long",
-    )
-    frequent = (
-        counts.where(F.octet_length("word") <= LEXICON_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(lexicon_words)
-    )
-    words = [bytes(row.word) for row in frequent.collect()]
+    words = _frequent_words(docs, list(vocabulary.special), lexicon_words)
     ids = _lists(*vocabulary.merge(pa.array(words, pa.binary())), len(words)).to_pylist()
     folder = scratch_folder(spark, "lexicon")
     file = folder / f"{folder.name}.bin"
@@ -131,20 +130,32 @@ def encode_documents(
 def round_trip_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Encode and decode each document, and report its token count and digests of both forms."""
     docs = corpus.read_table(spark, corpus_dir, "documents")
-    tokenizer = build_tokenizer(docs)
-    encoded = corpus.with_fields(docs, F.struct(tokenizer.encode("text").alias("ids")))
-    return encoded.select(
+    return corpus.with_fields(docs, build_tokenizer(docs).round_trip("text")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
+def _frequent_words(docs: DataFrame, special: list[bytes], limit: int) -> list[bytes]:
+    """Find from a histogram the count that a word must exceed, so that no other is collected."""
+    count = partial(_count_words, special=special)
+    texts = docs.select(corpus.valid_text("text").alias("text"))
+    words = batches.map_batches(texts, count, "word binary, uses long")
+    short = words.where(F.octet_length("word") <= LEXICON_WORD_BYTES)
+    with staged(short.groupBy("word").agg(F.sum("uses").alias("uses"))) as totals:
+        levels = sorted(totals.groupBy("uses").count().collect(), reverse=True)
+        reached = zip(levels, accumulate(n_words for _, n_words in levels))
+        too_few = next((level.uses for level, n_words in reached if n_words > limit), 0)
+        frequent = totals.where(F.col("uses") > too_few).select("word")
+        return frequent.toArrow()["word"].to_pylist()
+
+
 def _count_words(batch: pa.RecordBatch, special: list[bytes]) -> Iterator[pa.RecordBatch]:
     parts, _ = in_stretches(batch["text"], special, batches.SLICE_SIZE)
     words = pa.chunked_array([split_words(part, special)[0] for part in parts])
-    yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "count"])
+    yield pa.record_batch(pc.value_counts(words).flatten(), names=["word", "uses"])
 
 
 def _lists(owners: np.ndarray, ids: np.ndarray, n_words: int) -> pa.Array:

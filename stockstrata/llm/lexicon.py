@@ -11,6 +11,7 @@ outputs; and those outputs.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from os.path import commonprefix
@@ -28,7 +29,21 @@ _NUMBER = np.dtype("<i4")
 
 def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
     """Return the file of the smallest transducer that gives each word its ids."""
-    states: dict[tuple, int] = {(): 0}
+    states = {b"": 0}
+    keys, targets, offsets, outputs = array("i"), array("i"), array("i", [0]), array("i")
+
+    def registered(arcs: list[tuple[int, int, tuple[int, ...]]]) -> int:
+        """Return the one state that has these arcs, each a label, a target and some ids."""
+        spelled = (n for label, target, ids in arcs for n in (label, target, len(ids), *ids))
+        signature = array("i", spelled).tobytes()
+        if signature not in states:
+            states[signature] = len(states)
+            for label, target, ids in arcs:
+                keys.append(states[signature] * _LABELS + label)
+                targets.append(target)
+                outputs.extend(ids)
+                offsets.append(len(outputs))
+        return states[signature]
 
     def state_for(words: list[bytes], depth: int) -> tuple[int, tuple[int, ...]]:
         """Return the state after the words' first ``depth`` bytes, and the ids written by then."""
@@ -39,15 +54,13 @@ def compile_lexicon(entries: Mapping[bytes, Sequence[int]]) -> bytes:
             else:
                 branches.append((_END_OF_WORD, 0, tuple(entries[next(group)])))
         written = commonprefix([ids for _, _, ids in branches]) if depth else ()
-        arcs = tuple(sorted((label, state, ids[len(written) :]) for label, state, ids in branches))
-        return states.setdefault(arcs, len(states)), written
+        arcs = sorted((label, state, ids[len(written) :]) for label, state, ids in branches)
+        return registered(arcs), written
 
     start, _ = state_for(sorted(entries), 0)
-    arcs = [(n * _LABELS + label, *rest) for own, n in states.items() for label, *rest in own]
-    keys, targets, outputs = zip(*arcs, (_NO_KEY, 0, ()))
-    offsets = batches.offsets_for(np.array([len(ids) for ids in outputs])).tolist()
-    numbers = [start, len(keys), *keys, *targets, *offsets, *(n for ids in outputs for n in ids)]
-    return np.array(numbers, _NUMBER).tobytes()
+    # One arc that no key matches closes the list, so that every search ends on an arc.
+    sections = [start, len(keys) + 1], keys, [_NO_KEY], targets, [0], offsets, offsets[-1:], outputs
+    return np.concatenate(sections).astype(_NUMBER).tobytes()
 
 
 class Lexicon:
