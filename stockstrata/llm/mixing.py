@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.llm import corpus
 from stockstrata.llm.corpus import KEY
-from stockstrata.llm.shuffling import permuted, with_position
+from stockstrata.llm.shuffling import permuted, shuffle_partitions, with_position
 from stockstrata.operators.lookup import lookup
 from stockstrata.operators.running import with_running_total
 from stockstrata.storage.staging import materialized, staged
@@ -196,7 +196,7 @@ def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
         _div(ticket, _TICKETS_PER_CELL).alias("cell"),
     )
     holders = due.select("stream", "first_ticket", "n_draws", F.explode(cells).alias("cell"))
-    drawn = picks.join(holders, "cell").where(F.col("ticket").between(first, last))
+    drawn = _joined(picks, holders, "cell").where(F.col("ticket").between(first, last))
     closing = F.lit(-(-n_slots // settings.shard_blocks)).alias("shard")
     rest = due.select(closing, "stream", F.col("n_draws").alias("count"))
     return drawn.groupBy("shard", "stream").count().unionByName(rest)
@@ -212,7 +212,7 @@ def _slots(counts: DataFrame, sources: DataFrame, settings: MixSettings) -> Data
     draws = (
         lookup(counts, sources.select("stream", "source_size", "quota", "n_draws"), ["stream"])
         .where(first <= last)
-        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
+        .repartition(shuffle_partitions(sources), "shard")
         .withColumn("draw", F.explode(F.sequence(first, last)))
     )
     size, length = F.col("source_size"), settings.block_tokens
@@ -240,10 +240,15 @@ def _spans(slots: DataFrame, placed: DataFrame, block_tokens: int) -> DataFrame:
         "start": F.greatest(block_start, F.lit(0)),
         "end": F.least(block_start + F.col("length"), size),
     }
-    spans = packed.join(slots, ["stream", "block"]).withColumns(edges).drop("length")
+    spans = _joined(packed, slots, "stream", "block").withColumns(edges).drop("length")
     return spans.where(F.col("start") < F.col("end"))
 
 
+def _joined(rows: DataFrame, expanded: DataFrame, *on: str) -> DataFrame:
+    """Join by a shuffle. Spark sizes exploded rows by their source, and would broadcast them."""
+    return rows.join(expanded.hint("merge"), list(on))
+
+
 def _with_tokens(pattern: str) -> Column:
     """Return each ``span`` of the column ``spans`` with its ``tokens``, splitting the text once."""
 

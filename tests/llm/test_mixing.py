@@ -102,6 +102,10 @@ def test_the_mix_does_not_depend_on_partitioning(mix, numbered, sql_settings):
     assert tuples_of(plan_mix(numbered.repartition(5), weights_in_turn(), SMALL).spans) == expected
 
 
+def test_slots_and_tickets_are_never_broadcast(mix):
+    assert plan_of(mix.spans).count(") SortMergeJoin") >= 2
+
+
 def test_sources_without_weight_give_nothing(spark):
     docs = documents(spark, [(1, "a b c", "web"), (2, "d e", None), (3, "f g h i", "spam")])
     usage = plan_mix(docs, weights_by_name({"web": 1.0, None: 3.0})).usage()
