@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from stockstrata.llm import batches, corpus
 from stockstrata.llm.corpus import KEY
 from stockstrata.llm.pieces import cut, other_windows, packed_runs
+from stockstrata.llm.shuffling import shuffle_partitions
 from stockstrata.llm.suffix_array import SuffixSorter
 from stockstrata.session import default_settings
 from stockstrata.storage.staging import materialized, staged
@@ -114,8 +115,9 @@ def _fresh_windows(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
         pieces = _uncrowded_pieces(unsettled, width, shard_bytes // _ANCHORS_PER_SHARD, steps)
         n_shards = (pieces.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes + 1
         earliest = (
-            pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
+            pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).cast("int"))
             .drop("anchor", "bytes")
+            .repartitionById(min(n_shards, shuffle_partitions(texts)), "shard")
             .groupBy("shard")
             .applyInArrow(lambda shard: _earliest_windows(shard, width), f"{_KEY_SCHEMA}, run long")
         )
