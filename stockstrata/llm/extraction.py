@@ -29,6 +29,8 @@ SIBLING_POINTS = 10
 _TEXT_TAGS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt", "figcaption"}
 _CELLS = frozenset({"td", "th"})
 _PARTS_OF_A_TEXT = frozenset({"blockquote", "dl", "figure", "li", "ol", "ul"})
+# What stands above an advert, in English, German, French and Spanish.
+_ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
 _MOSTLY_LINKS = 0.5
 _FEW_LINKS = 0.25
 _LONG_PARAGRAPH = 80
@@ -67,9 +69,8 @@ def main_text(page: str) -> str:
     kept -= _subtrees(tree, lambda element: element in kept and scoring.is_link_list(element))
     kept -= {each for each in furniture if (each.tag, best.tag) != ("h1", "article")}
     loose = None if best.like_article else best.parent
-    return "\n\n".join(
-        p.text for p in tree.paragraphs if p.element in kept or p.element is loose and _is_prose(p)
-    )
+    taken = (p for p in tree.paragraphs if p.element in kept or p.element is loose and _is_prose(p))
+    return "\n\n".join(p.text for p in taken if not _is_advert_label(p))
 
 
 class _Scoring:
@@ -83,6 +84,8 @@ class _Scoring:
         self._points: Counter[Element] = Counter()
         self._own_points: Counter[Element] = Counter()
         self._titled = {p.element.parent for p in paragraphs if p.element.tag == "h1"}
+        items = (p for p in paragraphs if p.element.tag == "li")
+        self._prose_lists = {item.element.parent for item in items if _is_prose(item)}
         for (_, text, _), container in zip(paragraphs, _containers(paragraphs)):
             commas = text.count(",") + text.count("，")
             points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
@@ -108,18 +111,23 @@ class _Scoring:
         return best
 
     def continues(self, element: Element, best: Element) -> bool:
-        """Tell whether an element is a sibling of the best one that belongs to the same text."""
-        if element.parent is not best.parent or self._link_density(element) > _FEW_LINKS:
+        """Tell whether an element is a sibling of the best one that belongs to the same text.
+
+        Where a text is dealt over alike wrappers, the same place in each counts as a sibling.
+        """
+        beside = element.parent is best.parent
+        if not (beside or _in_same_place(element, best)):
+            return False
+        if self._link_density(element) > _FEW_LINKS:
             return False
-        alike = (element.tag, element.classes) == (best.tag, best.classes)
+        alike = _are_alike(element, best)
         # Only its own paragraphs count: a list of comments or teasers has them in many boxes.
         needed = max(SIBLING_SHARE * self._own_points[best], SIBLING_POINTS)
         strong = self._own_points[element] >= needed
-        if best.tag in ("article", "main"):
+        if best.tag in ("article", "main") or not beside:
             return alike and strong
-        if element.tag in HEADINGS or element.tag == "p" and element in self._prose:
-            return True
-        return strong or alike and (best.classes != "" or best.tag == "section")
+        named_alike = alike and (best.classes != "" or best.tag == "section")
+        return strong or named_alike or self._is_running_text(element)
 
     def is_link_list(self, element: Element) -> bool:
         """Tell whether an element is a bare link, or a container of links without any prose."""
@@ -127,6 +135,12 @@ class _Scoring:
             return element.tag == "p" and self._link_density(element) == 1
         return self._link_density(element) > _MOSTLY_LINKS and element not in self._prose
 
+    def _is_running_text(self, element: Element) -> bool:
+        """Tell whether an element is a heading, a listing, or prose in no box of its own."""
+        if element.tag in ("p", "blockquote"):
+            return element in self._prose
+        return element.tag in HEADINGS or element.tag == "pre" or element in self._prose_lists
+
     def _score(self, element: Element) -> float:
         points = self._points[element] * (TITLE_FACTOR if element in self._titled else 1)
         return (points + ARTICLE_BONUS * element.like_article) * (1 - self._link_density(element))
@@ -158,6 +172,22 @@ def _containers(paragraphs: list[Paragraph]) -> list[Element]:
     return containers
 
 
+def _are_alike(one: Element, other: Element) -> bool:
+    return (one.tag, one.classes) == (other.tag, other.classes)
+
+
+def _in_same_place(one: Element, other: Element) -> bool:
+    """Tell whether the parents of two elements are siblings of one tag and class."""
+    mine, theirs = one.parent, other.parent
+    if not (mine and theirs and mine.classes):
+        return False
+    return mine.parent is theirs.parent and _are_alike(mine, theirs)
+
+
+def _is_advert_label(paragraph: Paragraph) -> bool:
+    return paragraph.element.tag in ("div", "p") and paragraph.text.lower() in _ADVERT_LABELS
+
+
 def _is_prose(paragraph: Paragraph) -> bool:
     _, text, link_chars = paragraph
     if len(text) >= _LONG_PARAGRAPH:
@@ -168,19 +198,29 @@ def _is_prose(paragraph: Paragraph) -> bool:
 def _furniture(tree: PageTree) -> set[Element]:
     """Return what surrounds an article.
 
-    A form around the whole page, or a layout named after its sidebar, only looks like that: it
-    holds most of the page's text, and its title or its main element.
+    A form around the whole page, a layout named after its sidebar, or a post named after its topic
+    only looks like that. It holds most of the page's text, and either its title or main element,
+    or prose where the rest of the page has none.
     """
     chars = _totals(tree, ((p.element, len(p.text) - p.link_chars) for p in tree.paragraphs))
     landmarks = _totals(tree, ((e, 1) for e in tree.elements if e.tag in ("h1", "main")))
     articles = _totals(tree, ((e, 1) for e in tree.elements if e.like_article))
+    around_sidebars = {element.parent for element in tree.elements if element.like_sidebar}
+    suspects = _subtrees(tree, lambda element: element.like_furniture)
+    with_prose = [p.element for p in tree.paragraphs if _is_prose(p)]
+    prose = _totals(tree, ((element, 1) for element in with_prose))
+    has_other_prose = not suspects.issuperset(with_prose)
+
+    def wraps(element: Element) -> bool:
+        if 2 * chars[element] <= chars[tree.elements[0]]:
+            return False
+        if landmarks[element] and (articles[element] or element.tag == "form"):
+            return True
+        is_layout = element.tag == "div" and element.like_sidebar and element in around_sidebars
+        frames_text = (is_layout or element.tag == "form") and prose[element] > 1
+        return not has_other_prose and (element.named_article or frames_text)
 
-    def is_furniture(element: Element) -> bool:
-        holds_page = landmarks[element] and 2 * chars[element] > chars[tree.elements[0]]
-        wraps = holds_page and (articles[element] or element.tag == "form")
-        return element.like_furniture and not wraps
-
-    return _subtrees(tree, is_furniture)
+    return _subtrees(tree, lambda element: element.like_furniture and not wraps(element))
 
 
 def _totals(tree: PageTree, amounts: Iterable[tuple[Element, int]]) -> Counter[Element]:

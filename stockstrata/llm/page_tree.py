@@ -50,6 +50,8 @@ _FURNITURE_STEMS = re.compile(
     "advert|banner|breadcrumb|comment(?!ar)|cookie|footer|header|menu|navbar|navigation|newsletter"
     "|sidebar|sponsor"
 )
+# The only furniture that is placed in the middle of a sentence.
+_ADVERT_NAME = re.compile(r"\b(?:ads?\b|adsbygoogle|advert|promo|sponsor)")
 # What marks an article itself.
 _ARTICLE_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -62,21 +64,30 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(
+    r"\b(?:(?:has|with|no|tag|category)[-_]\S*|comments[-_](?:open|closed|enabled|disabled))"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, and what its tag and attributes suggest about it."""
+    """A block-level element, and what its tag and attributes suggest about it.
+
+    ``named_article`` is stricter than ``like_article``: one of its names speaks of an article and
+    of no furniture, as ``post`` does and ``comment-content`` doesn't.
+    """
 
     tag: str
     parent: Element | None
     classes: str = ""
     hidden: bool = False
     like_furniture: bool = False
+    like_advert: bool = False
+    like_sidebar: bool = False
     like_article: bool = False
+    named_article: bool = False
     has_children: bool = False
 
 
@@ -110,6 +121,7 @@ class PageTree:
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
+        self._in_sentence = False
 
         at = int(page.startswith("\ufeff"))
         while markup := _MARKUP.search(page, at):
@@ -119,7 +131,7 @@ class PageTree:
                 continue
             if markup[1]:
                 self._end_tag(tag)
-            elif tag in _RAW_TEXT_ENDS and not markup[3].endswith("/"):
+            elif tag in _RAW_TEXT_ENDS and not _closes_itself(markup[3]):
                 at = _RAW_TEXT_ENDS[tag].search(page, at).start()
             else:
                 self._start_tag(tag, markup[3])
@@ -137,8 +149,8 @@ class PageTree:
             self._end_tag(tag)
         elif tag == "br":
             self._parts.append(" ")
-            self._after_break = True
-        if tag in _VOID or tag != "a" and attributes.endswith("/"):
+            self._after_break, self._in_sentence = True, False
+        if tag in _VOID or tag != "a" and _closes_itself(attributes):
             return
 
         outer = self._open[-1]
@@ -148,7 +160,10 @@ class PageTree:
             outer.block.has_children = True
             block, muted = element, element.hidden
         else:
-            block, muted = outer.block, element.hidden or element.like_furniture
+            # Inside a sentence or a listing, a name such as "comment" only styles some words.
+            running = self._in_sentence or self._depths["pre"] or self._depths["code"]
+            set_apart = element.like_advert if running else element.like_furniture
+            block, muted = outer.block, element.hidden or set_apart
         self._depths[tag].append(len(self._open))
         in_link = outer.in_link or tag == "a" and "href" in attributes.lower()
         self._open.append(_Open(tag, block, in_link, outer.muted or muted))
@@ -173,18 +188,27 @@ class PageTree:
             text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", source))
             self._parts.append(text)
             self._link_chars += len(text.strip()) * self._open[-1].in_link
-            self._after_break &= text.isspace()
+            if words := text.rstrip():
+                self._after_break = False
+                self._in_sentence = words[-1].isalnum() or words[-1] in ",;:("
 
     def _end_paragraph(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             link_chars = min(self._link_chars, len(text))
             self.paragraphs.append(Paragraph(self._open[-1].block, text, link_chars))
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars = [], 0
+        self._after_break = self._in_sentence = False
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Tell whether a tag ends in a slash that isn't part of an unquoted value, such as a URL."""
+    return attributes.endswith("/") and attributes[-2:-1].strip() in ("", '"', "'")
 
 
 def _described(tag: str, source: str, parent: Element) -> Element:
     element = Element(tag, parent, hidden=tag in _NOT_PROSE)
     element.like_furniture, element.like_article = tag in _FURNITURE_TAGS, tag in _ARTICLE_TAGS
+    element.like_sidebar, element.named_article = tag == "aside", tag == "main"
     if source:
         found = ((name.lower(), "".join(value)) for name, *value in _ATTRIBUTE.findall(source))
         attributes = defaultdict(str, found)
@@ -194,8 +218,18 @@ def _described(tag: str, source: str, parent: Element) -> Element:
         # A heading is named after its words or its looks, which says nothing about its part.
         naming = () if tag in HEADINGS else ("class", "id", "role", "itemprop")
         names = " ".join(attributes[name] for name in naming)
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-        element.like_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
-        element.like_furniture |= any(map(_FURNITURE_STEMS.search, words))
-        element.like_article |= not words.isdisjoint(_ARTICLE_WORDS)
+        for name in _DESCRIPTIVE_NAME.sub("", names).split():
+            _read_name(element, " ".join(_NAME_WORD.findall(name)).lower())
     return element
+
+
+def _read_name(element: Element, name: str) -> None:
+    """Note what one class, id or role suggests, given its words in lower case."""
+    words = set(name.split())
+    furniture = bool(words & _FURNITURE_WORDS or _FURNITURE_STEMS.search(name))
+    article = bool(words & _ARTICLE_WORDS)
+    element.like_furniture |= furniture
+    element.like_advert |= furniture and bool(_ADVERT_NAME.search(name))
+    element.like_sidebar |= "sidebar" in name
+    element.like_article |= article
+    element.named_article |= article and not furniture

@@ -40,6 +40,21 @@ LAYOUTS = {
     "layout named after its sidebar": f"<div class=content-sidebar-wrap><main>{BODY}</main>"
     f"<div class=sidebar><p>{NOISE}</div></div>",
     "form around the page": f"<form><div>{LINKS}</div><main>{BODY}</main></form>",
+    "form around an untitled page": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
+    "untitled layout named after its sidebar": f"<div class=layout-sidebar><div>{BODY}</div>"
+    f"<div class=sidebar><p>{NOISE}</div></div>",
+    "post named after its topic": f"<article class='post social-media'>{BODY}</article>"
+    f"<footer><p>{NOISE}</footer>",
+    "post open to comments": f"<div class='text comments-open'>{BODY}</div>"
+    f"<div class=comments>{f'<p>{NOISE}' * 9}</div>",
+    "parts in alike wrappers": f"<div class=row><div><p>{A}<p>{B}<p>{C}</div><div>Noise</div></div>"
+    f"<div class=row><div><p>{NOISE}</div></div>",
+    "quotation beside the body": f"<div><p>{A}<p>{B}</div><blockquote>{C}</blockquote>",
+    "list beside the body": f"<div><p>{A}<p>{B}</div><ul><li>{C}</ul>"
+    f"<ol><li><b>Jo</b><p>{NOISE}</ol>",
+    "unquoted address": f"<article><p>{A}<div class=ad data-to=//a.example/><p>{NOISE}</div><p>{B}"
+    f"</p><script src=//b.example/>noise()</script><div class='ad'/><p>{C}</article>",
+    "advert label": f"<article><p>{A}<div>ADVERTISEMENT</div><p>{B}<p>{C}</article>",
     "unclosed tags": f"<head><title>Noise</title><div title='a>b'><p><b>{A}<br><p><i>{B}</b><p>{C}",
     "scripts": f"<script>x='</p><p>{NOISE}'</script><!-- <p>{NOISE} --><![if x]><div>{BODY}"
     f"<style>p{{}}</style><svg><text>Noise</text></svg></div><!-- {NOISE}",
@@ -60,6 +75,31 @@ def test_all_blocks_of_an_article_are_kept_and_tidied():
     assert main_text(page) == "Fish & chips\n\n1 < 2 < 3, cafés too.\n\nOne\n\nTwo\n\na b\n\nOk"
 
 
+def test_styled_words_stay_in_their_sentence_or_listing():
+    page = (
+        "<article><p>The <span class=search-hit>mill</span> <span class=ad>Noise</span> burnt."
+        " <a class=share href=/>Noise</a><pre><span class=comment># one</span> x = 1</pre>"
+    )
+    assert main_text(page) == "The mill burnt.\n\n# one x = 1"
+
+
+def test_a_text_dealt_over_alike_wrappers_is_whole():
+    part = f"<div class=part><div>{BODY}</div><div>Noise</div></div>"
+    assert main_text(f"{part}<div class=ad>{NOISE}</div>{part}") == "\n\n".join([A, B, C] * 2)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><p>{NOISE}<input></form>",
+        f"<div class=comments><article class=comment-content>{BODY}</article></div>",
+        f"<div class=sidebar><div class=sidebar-box>{BODY}</div></div>",
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(page):
+    assert main_text(page) == ""
+
+
 def test_a_page_of_nothing_but_furniture_has_no_text():
     assert main_text(f"<nav>{LINKS}</nav><div class=cookie-notice>{NOISE}</div>") == ""
     assert main_text(LINKS) == ""
