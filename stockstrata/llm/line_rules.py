@@ -29,7 +29,7 @@ NAVIGATION_LABELS = (
 )
 # Phrases of legal and technical notices, in the same languages.
 NOTICE_PHRASES = (
-    "all rights reserved|©|licensed under|terms of use|terms of service|privacy policy"
+    "all rights reserved|licensed under|terms of use|terms of service|privacy policy"
     "|cookie policy|uses cookies|use cookies|enable javascript|subscribe to our|lorem ipsum"
     "|alle rechte vorbehalten|datenschutzerklärung|tous droits réservés|mentions légales"
     "|todos los derechos reservados|política de privacidad"
@@ -37,6 +37,7 @@ NOTICE_PHRASES = (
 
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*(?:\s|$)|[。！？।؟]"""
 _MENU_SEPARATOR = r"[|•·›»]"
+_NOTICE = rf"©|(?<!\p{{L}})(?:{NOTICE_PHRASES})(?!\p{{L}})"
 _LONGEST_LABEL = 30
 _LONGEST_NOTICE = 200
 
@@ -64,7 +65,7 @@ def _is_a_link_label(line: Column) -> Column:
 
 
 def _is_a_notice(line: Column) -> Column:
-    return _is_short_match(line, _LONGEST_NOTICE, NOTICE_PHRASES)
+    return _is_short_match(line, _LONGEST_NOTICE, _NOTICE)
 
 
 RULES: Mapping[str, LineRule] = {

@@ -16,6 +16,9 @@ LINES = {
     "Home | News | Sport | Weather.": "navigation_menu",
     "« Back to top": "navigation_label",
     "This site uses cookies to get better.": "boilerplate_notice",
+    "©Example Press.": "boilerplate_notice",
+    "They came early, because cookies were served.": None,
+    "In terms of users, it is the largest.": None,
     "win$$$ big%%% now###.": "punctuation_symbols",
     "DO NOT MISS THIS OFFER.": "punctuation_shouting",
     "wow!! so!! cheap!!": "punctuation_shouting",
