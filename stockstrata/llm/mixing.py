@@ -9,15 +9,17 @@
 
 Free draws would overshoot the limit on repetition and miss the targets of small sources. So draws
 beyond a source's target lapse, and one closing shard holds what the others fell short by.
-Only counts are shuffled until the texts are asked for.
+Only counts are shuffled until the texts are asked for. The table of sources is spread over the
+tasks like any other, so each host of a crawl may be a source.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockstrata.llm import corpus
@@ -117,8 +119,8 @@ def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -
 
 def weights_in_turn(weights: tuple[float, ...] = DEFAULT_WEIGHTS) -> Column:
     """Return weights that repeat over the sources in the order of their code points, null last."""
-    turn = F.row_number().over(_by_name()) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+    turn = (F.col("stream") - 1) % len(weights)
+    return F.lit([float(weight) for weight in weights])[turn.cast("int")]
 
 
 def plan_mix(docs: DataFrame, weights: Column, settings: MixSettings = MixSettings()) -> Mix:
@@ -138,8 +140,12 @@ def plan_mix(docs: DataFrame, weights: Column, settings: MixSettings = MixSettin
         settings: The budget and the layout.
     """
     size = F.regexp_count(corpus.or_empty("text"), F.lit(corpus.WORD)).cast("long").alias("size")
-    with staged(docs.select(*corpus.key_columns(), "doc_id", "source", size)) as sizes:
-        sources = materialized(_with_draws(_targets(sizes, weights, settings), settings))
+    measured = docs.select(*corpus.key_columns(), "doc_id", "source", size)
+    with ExitStack() as steps:
+        sizes = steps.enter_context(staged(measured))
+        weighted = _sources(sizes, steps).withColumn("weight", F.greatest(weights, F.lit(0.0)))
+        targets = _with_targets(steps.enter_context(staged(weighted)), settings)
+        sources = materialized(_with_draws(targets, settings))
         streams = lookup(sizes, sources.select("source", "stream"), ["source"], null_matches=True)
         order = [F.lit(settings.seed), *KEY]
         placed = materialized(with_position(streams, ["stream"], order, F.col("size")))
@@ -152,24 +158,37 @@ def mix_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return plan_mix(corpus.read_table(spark, corpus_dir, "documents"), weights_in_turn()).usage()
 
 
-def _targets(sizes: DataFrame, weights: Column, settings: MixSettings) -> DataFrame:
-    """Share the budget by weight, up to each source's cap. The table has one row per source.
+def _sources(sizes: DataFrame, steps: ExitStack) -> DataFrame:
+    """Return each source's size and ``stream``, its number from 1 in the order of the names."""
+    by_name = F.col("source").asc_nulls_last()
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # The ranges come from a sample, so they are stored before anything counts on them.
+    ranged = totals.repartitionByRange(by_name).withColumn("range", F.spark_partition_id())
+    ranged = steps.enter_context(staged(ranged))
+    return with_running_total(
+        ranged, "stream", group=[], order=by_name, value=F.lit(1), bucket=F.col("range")
+    ).drop("range")
+
 
-    Sources fill up in the order of cap per weight. Supposing all before one to be full gives the
-    rest some tokens per weight, and the true figure is the highest of those.
+def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Share the budget by weight, up to each source's cap.
+
+    Each round shares what the full sources leave among the others, until no more fill up. That is
+    Newton's method on the tokens per weight, so it takes few rounds, and each collects one row.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    totals = totals.withColumns(
-        {"weight": F.greatest(weights, F.lit(0.0)), "stream": F.row_number().over(_by_name())}
-    )
     cap, weight = F.col("source_size") * settings.max_epochs, F.col("weight")
-    room = F.try_divide(cap, weight)
-    full = F.sum(cap).over(Window.orderBy(room.asc_nulls_last(), "stream")) - cap
-    open_weight = F.sum(weight).over(Window.orderBy(room.desc_nulls_first(), F.desc("stream")))
-    budget = F.sum("source_size").over(Window.partitionBy()) * settings.budget
-    levels = totals.withColumn("level", F.try_divide(budget - full, open_weight))
-    level = F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0))
-    return levels.withColumn("target", F.least(cap.cast("double"), level * weight)).drop("level")
+    level, n_full = 0.0, -1
+    while True:
+        full = cap <= level * weight
+        state = sources.agg(
+            F.count_if(full).alias("n_full"),
+            (F.sum("source_size") * settings.budget).alias("budget"),
+            F.sum(F.when(full, cap).otherwise(0)).alias("spent"),
+            F.sum(F.when(~full, weight)).alias("open_weight"),
+        ).first()
+        if state.n_full <= n_full or not state.open_weight:
+            return sources.withColumn("target", F.least(cap.cast("double"), level * weight))
+        level, n_full = (state.budget - state.spent) / state.open_weight, state.n_full
 
 
 def _with_draws(sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -177,7 +196,11 @@ def _with_draws(sources: DataFrame, settings: MixSettings) -> DataFrame:
     size, quota = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
     per_epoch, rest = (_blocks_for(tokens, settings) for tokens in (size, quota % size))
     due = sources.withColumns({"quota": quota, "n_draws": _div(quota, size) * per_epoch + rest})
-    return due.withColumn("first_ticket", F.sum("n_draws").over(_by_name()) - F.col("n_draws"))
+    stream, n_draws = F.col("stream"), F.col("n_draws")
+    due = with_running_total(
+        due, "first_ticket", group=[], order=stream, value=n_draws, bucket=F.shiftright(stream, 14)
+    )
+    return due.withColumn("first_ticket", F.col("first_ticket") - n_draws)
 
 
 def _shard_counts(sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -263,10 +286,6 @@ def _with_tokens(pattern: str) -> Column:
     return corpus.evaluated_once(F.regexp_extract_all("row.text", F.lit(pattern), 0), cut)
 
 
-def _by_name() -> WindowSpec:
-    return Window.orderBy(F.col("source").asc_nulls_last())
-
-
 def _blocks_for(tokens: Column, settings: MixSettings) -> Column:
     return _div(tokens + settings.block_tokens - 1, settings.block_tokens)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import accumulate
 from statistics import pvariance
 
 import pytest
@@ -29,7 +30,8 @@ def plain_targets(sizes: dict) -> dict:
     weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
     while True:
         left = 1.5 * sum(sizes.values()) - sum(targets.values())
-        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        total_weight = sum(weights.values())
+        shares = {name: left * weight / total_weight for name, weight in weights.items()}
         full = {name: 2 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not full:
             return targets | shares
@@ -112,6 +114,18 @@ def test_sources_without_weight_give_nothing(spark):
     assert tuples_of(usage, "doc_id", "target", "taken") == [(1, 6.0, 6), (2, 4.0, 4), (3, 0.0, 0)]
 
 
+def test_many_sources_are_numbered_and_met_across_tasks(spark, sql_settings):
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [None, *(f"{'aZé😀ｚ'[n % 5]}{n}" for n in range(17_000))]
+    docs = documents(spark, [(n, "w " * (n * n % 37), name) for n, name in enumerate(names)])
+    mix = plan_mix(docs, weights_in_turn(), SMALL)
+    assert_meets_targets(mix.usage().collect(), docs.collect())
+    sources = mix.sources.orderBy("stream").collect()
+    assert [row.source for row in sources] == [*sorted(names[1:]), None]
+    tickets = accumulate((row.n_draws for row in sources[:-1]), initial=0)
+    assert [row.first_ticket for row in sources] == list(tickets)
+
+
 def test_odd_rows_are_all_mixed(spark):
     docs = samples.with_clashing_columns(documents(spark, [*samples.odd_rows(), (9, "", "void")]))
     mix = plan_mix(docs, weights_in_turn())
