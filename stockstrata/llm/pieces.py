@@ -47,6 +47,11 @@ def packed_runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return starts << 32 | ends
 
 
+def unpacked_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the starts and ends of packed runs."""
+    return runs >> 32, runs & _LOW_HALF
+
+
 def other_windows(
     offsets: np.ndarray, runs: pa.Array | None, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -54,10 +59,10 @@ def other_windows(
     starts = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     ends = offsets[1:]
     if runs is not None:
-        listed = runs.flatten().to_numpy()
+        listed_starts, listed_ends = unpacked_runs(runs.flatten().to_numpy())
         origins = np.repeat(offsets[:-1], np.diff(offsets_of(runs)))
-        starts = np.sort(np.concatenate([starts, origins + (listed >> 32)]))
-        ends = np.sort(np.concatenate([ends, origins + (listed & _LOW_HALF)]))
+        starts = np.sort(np.concatenate([starts, origins + listed_starts]))
+        ends = np.sort(np.concatenate([ends, origins + listed_ends]))
     gap_starts = np.concatenate([[0], ends])[:-1]
     wide = gap_starts < starts
     return gap_starts[wide], starts[wide]

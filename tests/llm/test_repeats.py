@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockstrata.llm.corpus import read_table
+from stockstrata.llm import repeats
+from stockstrata.llm.corpus import key_columns, read_table
 from stockstrata.llm.repeats import find_repeats, remove_repeats, repeat_report
 from stockstrata.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm import samples
@@ -94,6 +97,36 @@ def test_crowded_anchors_and_small_shards_change_nothing(spark, width, shard_byt
     assert result == brute_force(rows, width)
 
 
+def test_a_text_without_repeats_is_carried_as_one_run(spark):
+    rows = [(n, random.Random(n).randbytes(2500).hex()) for n in range(20)]
+    texts = documents(spark, rows).select(*key_columns(), "text")
+    fresh = repeats._fresh_windows(texts, 100, shard_bytes=1_000).collect()
+    assert {row.id: row.fresh for row in fresh} == {n: [5000 - 99] for n in range(20)}
+
+
+def test_anchors_are_shuffled_once_each_in_one_row_a_group():
+    texts = [random.Random(n % 2).randbytes(2500).hex() for n in range(50)]
+    batch = pa.record_batch({"id": range(50), "digest": range(50), "text": texts})
+    (sent,) = repeats._list_anchors(batch, width=100, n_groups=4)
+    anchors = sent["anchor"].flatten().to_pylist()
+    assert len(sent) == 4 and len(anchors) == len(set(anchors)) > 200
+
+
+def test_only_pieces_that_may_share_a_window_are_sorted():
+    shard = {
+        "id": [1, 2, 3, 4],
+        "digest": [0] * 4,
+        "start": [0] * 4,
+        "anchor": [7, 7, 8, 9],
+        "recurs": [False, False, False, True],
+        "text": [b"abcdefghi", b"abcdefghj", b"0123456789", b"z" * 12],
+    }
+    with patch.object(repeats, "SuffixSorter", wraps=SuffixSorter) as sorter:
+        fresh = repeats._fresh_in_shard(pa.table(shard), width=8)
+    assert sorter.call_args.args[0].tobytes() == b"abcdefghiabcdefghj" + b"z" * 12
+    assert sorted(zip(fresh["id"], fresh["run"])) == [(1, 2), (2, 1 << 32 | 2), (3, 3), (4, 1)]
+
+
 def test_texts_are_cut_between_characters(spark):
     passage = prose(3, 40)
     docs = documents(spark, [(1, f"é{passage}é"), (2, f"a©{passage}èb")])
