@@ -29,6 +29,7 @@ from stockstrata.sources.deliveries import (
     is_loadable,
     source_name,
 )
+from stockstrata.storage import mounted
 from stockstrata.storage.paths import Entry, SharedPath, is_hidden
 from stockstrata.storage.staging import staged
 from stockstrata.storage.table import listing_settings
@@ -41,6 +42,8 @@ _FILE_NAME = r"/([^/]*\.csv(?=/[^/_.][^/]*$)|[^/]*$)"
 _WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\ufdd0", "quote": "\ufdd1"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _OPEN_FILES = 16
+# The levels of subfolders that are dealt out anew, before each task walks all that is below its own.
+_DEALT_LEVELS = 2
 _BROADCAST_FILES = 50_000
 
 
@@ -129,6 +132,19 @@ class CsvFolders(Deliveries):
             yield replace(self, listed=files)
 
 
+def list_entries(spark: SparkSession, root: SharedPath, folders: Sequence[str]) -> DataFrame:
+    """Return the entries under some folders of a full path; if it is mounted, tasks list them."""
+    if not (base := root.mounted_at):
+        entries = [entry for name in folders for entry in root.walk(name)]
+        return spark.createDataFrame(entries, ENTRY_SCHEMA)
+    context = spark.sparkContext
+    found = context.parallelize(folders, len(folders) or 1).flatMap(partial(mounted.children, base))
+    for level in range(1, _DEALT_LEVELS + 1):
+        enter = partial(mounted.entered, base, deep=level == _DEALT_LEVELS)
+        found = found.repartition(context.defaultParallelism).flatMap(enter)
+    return spark.createDataFrame(found, ENTRY_SCHEMA)
+
+
 def _header_line(root: SharedPath, entry: Entry) -> str:
     """Return the first line with content of a CSV file; blank if there is none."""
     if not entry.size or not re.search(_FILE_NAME, entry.path)[1].endswith(CSV_SUFFIX):

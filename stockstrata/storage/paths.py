@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
@@ -9,6 +10,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from stockstrata.storage import mounted
+
 _LEADING_BYTES = 4096
 
 
@@ -44,6 +47,11 @@ class SharedPath:
         """The last step of the path."""
         return self._text.rpartition("/")[2]
 
+    @property
+    def mounted_at(self) -> str | None:
+        """Where the operating system has a full ``file:`` path, to spare calls to Java."""
+        return self._text.removeprefix("file:") if re.match("file:/[^/]", self._text) else None
+
     def absolute(self) -> SharedPath:
         """Return the path in full, with its scheme."""
         return SharedPath(self._spark, self._file_system.makeQualified(self._path).toString())
@@ -79,6 +87,9 @@ class SharedPath:
 
     def entry(self, path: str) -> Entry | None:
         """Return what ``walk`` would say of one path inside the folder, if it exists."""
+        if self.mounted_at:
+            found = mounted.entry(self.mounted_at, path)
+            return found and Entry(*found)
         child = self / path
         if not child.exists():
             return None
@@ -94,6 +105,10 @@ class SharedPath:
 
     def lines(self) -> Iterator[str]:
         """Yield a file's lines, unpacked if it is compressed, reading only as far as is asked."""
+        if self.mounted_at and self.name.endswith(".csv"):
+            with open(self.mounted_at, encoding="utf-8", errors="replace", newline="\n") as file:
+                yield from (re.sub(r"\r?\n\Z", "", line) for line in file)
+            return
         settings = self._spark.sparkContext._jsc.hadoopConfiguration()
         stream = self._file_system.open(self._path)
         try:

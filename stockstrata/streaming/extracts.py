@@ -18,8 +18,8 @@ from stockstrata.bronze.ingest import source_columns, source_records
 from stockstrata.functions.measures import or_zero
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows, stack
-from stockstrata.session import run_concurrently
-from stockstrata.sources.csv_folders import ENTRY_SCHEMA, CsvFolders
+from stockstrata.session import default_settings, run_concurrently
+from stockstrata.sources.csv_folders import ENTRY_SCHEMA, CsvFolders, list_entries
 from stockstrata.sources.deliveries import (
     AUDIT_COLUMNS,
     FOLDERS,
@@ -45,6 +45,8 @@ ARRIVED_FILES = "arrived_files"
 
 _PACKED_STREAM = "extracts"
 _FOLDER_STREAM = "folders"
+# Spark counts 4 MB for opening a file, which makes a task and a bronze file of every 32 small ones.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 _REPORT_SCHEMA = "file_id bigint, table_name string, record_count bigint, filled_count bigint"
 
 
@@ -100,9 +102,9 @@ def ingest_folders(
 
 def _stream_folders(lake: Lake, folders: Sequence[str], batch_files: int) -> None:
     spark, queue = lake.spark, lake.warehouse.path / "_streams" / "arrivals"
-    listing = [entry for folder in folders for entry in lake.landing.path.walk(folder)]
+    listing = list_entries(spark, lake.landing.path.absolute(), folders)
     queued = spark.read.schema(ENTRY_SCHEMA).parquet(*[str(queue)] * queue.exists())
-    with staged(spark.createDataFrame(listing, ENTRY_SCHEMA).subtract(queued)) as new:
+    with staged(listing.subtract(queued)) as new:
         if not queue.exists() or not new.isEmpty():
             writer = new.hint("rebalance").write.option("maxRecordsPerFile", batch_files)
             writer.mode("append").parquet(str(queue))
@@ -117,7 +119,8 @@ def _append_plain(lake: Lake, arrivals: DataFrame, batch_id: int) -> None:
             entries.append(entry)
         else:
             logger.warning("%s was replaced or removed before it could be loaded", entry.path)
-    with CsvFolders.of(lake.spark, root, entries).by_source() as deliveries:
+    files = CsvFolders.of(lake.spark, root, entries)
+    with files.by_source() as deliveries, default_settings(lake.spark, _SMALL_FILES):
         _append_records(lake.warehouse.bronze, deliveries, _FOLDER_STREAM, batch_id)
         audit = lake.warehouse.audit[ARRIVED_FILES]
         append_batch(audit, file_summaries(deliveries), _FOLDER_STREAM, batch_id)
