@@ -53,8 +53,8 @@ class CsvFolders(Deliveries):
 
     Attributes:
         listed: The files, each with the usual columns and its ``path`` in the landing area.
-        visible: The ``path`` and ``line`` of the records in files that Spark finds by itself.
-        hidden: The same for the others.
+        visible: The ``path``, names and ``line`` of the records in files that Spark finds itself.
+        hidden: The ``path`` and ``line`` of those in the others.
         is_short_list: Whether the list is small enough to broadcast, so that no line is shuffled.
     """
 
@@ -107,12 +107,14 @@ class CsvFolders(Deliveries):
     def lines(self, of_files: Column, *of_file: Column | str) -> DataFrame:
         # Stated on the path, the condition spares the scan from opening other files.
         wanted = of_files & F.col("file_name").endswith(CSV_SUFFIX)
-        lines = stack([_named(self.visible).where(wanted).select("path", "line"), self.hidden])
+        lines = stack([self.visible.where(wanted).select("path", "line"), self.hidden])
         files = self.listed.where(of_files & is_loadable()).select("path", *of_file)
         files = F.broadcast(files) if self.is_short_list else files
         lines = lookup(lines, files, ["path"], how="inner")
-        line = F.regexp_replace("line", r"\r\z", "").alias("line")
-        return lines.where(csv_text.has_content(F.col("line"))).select(*files.columns[1:], line)
+        line = F.col("line")
+        bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        records = lines.where(csv_text.has_content(line))
+        return records.select(*files.columns[1:], bare.alias("line"))
 
     def digests(self) -> DataFrame:
         """Compare files by size, header and records, in any order, as no task holds a whole file.
@@ -165,10 +167,21 @@ def _named(rows: DataFrame) -> DataFrame:
 
 
 def _visible_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -> DataFrame:
+    """Name each line's file as ``_named`` does, without patterns: Spark does it for every line."""
     patterns = [_GLOB_CHARACTER.sub(r"\\\g<0>", str(root / path)) for path in paths]
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    above = rf"\A(?:[^/]*/+){{{len(re.split('/+', str(root)))}}}"
-    return _scan(spark, patterns, F.regexp_replace(F.url_decode(uri), above, ""))
+    uri, depth = F.col("_metadata.file_path"), str(root).count("/") + 1
+    path = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
+    top = F.substring_index(F.substring_index(uri, "/", depth + 1), "/", -1)
+    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
+    name = F.when(folder.endswith(CSV_SUFFIX), folder).otherwise(F.col("_metadata.file_name"))
+    escaped = {"path": path, "source_root": top, "file_name": name}
+    lines = _scan(spark, patterns, *(_unescaped(part).alias(key) for key, part in escaped.items()))
+    return lines.withColumn("source_name", source_name(F.col("file_name")))
+
+
+def _unescaped(part: Column) -> Column:
+    decoded = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    return F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(part)
 
 
 def _hidden_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -> DataFrame:
@@ -178,11 +191,12 @@ def _hidden_lines(spark: SparkSession, root: SharedPath, paths: Sequence[str]) -
     links = {f"{link}/{n}": (root / path).uri() for n, path in enumerate(paths)}
     number = F.col("_metadata.file_name").cast("int")
     path = F.lit(list(paths)).cast("array<string>")[number]
-    return _scan(spark, [f"viewfs://{table}/{n}" for n in range(len(paths))], path, **links)
+    patterns = [f"viewfs://{table}/{n}" for n in range(len(paths))]
+    return _scan(spark, patterns, path.alias("path"), **links)
 
 
-def _scan(spark: SparkSession, patterns: list[str], path: Column, **options: str) -> DataFrame:
+def _scan(spark: SparkSession, patterns: list[str], *of_file: Column, **options: str) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES, **options)
     with default_settings(spark, listing_settings(spark)):
-        lines = reader.schema("line string").csv(patterns).select(path.alias("path"), "line")
+        lines = reader.schema("line string").csv(patterns).select(*of_file, "line")
     return lines if patterns else lines.limit(0)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from unittest.mock import patch
 
 from stockstrata.sources import csv_folders
+from stockstrata.sources.deliveries import is_extract
+from stockstrata.sources.landing import Landing
 from stockstrata.storage import paths
 from stockstrata.streaming.extracts import ingest_folders
-from tests.comparison import tuples_of
+from tests.comparison import plan_of, tuples_of
 from tests.landing import write_plain_files
 
 
@@ -25,3 +27,11 @@ def test_mounted_files_are_streamed_without_asking_java_about_each(spark, tmp_pa
         report = ingest_folders(spark, str(tmp_path))
     assert tuples_of(report, "table_name", "filled_count") == [("plan", 1)] * 40
     assert not asked.called
+
+
+def test_no_pattern_is_run_over_the_path_of_each_record(spark, tmp_path):
+    write_plain_files(tmp_path, {"erp/A.csv/part-1.csv": "x\r\n1\r\n", "erp/7/a.csv": "x\n2\n"})
+    with Landing(spark, str(tmp_path)).deliveries().by_source() as deliveries:
+        lines = deliveries.lines(is_extract("a"), "file_name")
+        assert "regexp_" not in plan_of(lines)
+        assert tuples_of(lines) == [("A.csv", "1"), ("a.csv", "2")]
