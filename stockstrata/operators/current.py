@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockstrata.functions.cleaning import PADDING_RULES, PERIOD_RULES, computed_once
+from stockstrata.operators.sizing import spread
 from stockstrata.settings import LOADED_AT
 from stockstrata.sources.definitions import Source
 
@@ -29,6 +30,11 @@ def version(source: Source, columns: Collection[str]) -> Column:
     return F.struct((-F.unix_micros(LOADED_AT)).alias("age"), *compared)
 
 
+def by_series(raw: DataFrame, source: Source) -> DataFrame:
+    """Bring the rows of each series together, if the source has any, while they are narrow."""
+    return spread(raw, *map(source.clean, source.series)) if source.series else raw
+
+
 def versions(raw: DataFrame, source: Source, columns: Collection[str]) -> DataFrame:
     """Return the cleaned grain and the ``VERSION`` of every raw row."""
     grain = _projection(source, {name: source.clean(name) for name in source.grain})
@@ -72,7 +78,7 @@ def current_rows(
     raw: DataFrame, source: Source, columns: Sequence[str], as_stored: Collection[str] = ()
 ) -> DataFrame:
     """Return the given columns of the current row of every cleaned grain."""
-    latest = latest_versions(versions(raw, source, columns), source)
+    latest = latest_versions(versions(by_series(raw, source), source, columns), source)
     return latest.select(*unpacked(source, columns, as_stored))
 
 

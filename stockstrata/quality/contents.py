@@ -11,6 +11,7 @@ from stockstrata.gold.facts import FACTS
 from stockstrata.gold.store import stored_gold
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows, stack
+from stockstrata.operators.sizing import spread
 from stockstrata.session import run_concurrently
 from stockstrata.silver.model import SilverTable
 from stockstrata.silver.tables import CORE_TABLES
@@ -32,7 +33,8 @@ def silver_grain(
     lake = Lake(spark, landing_dir, warehouse_dir)
 
     def grains(table: SilverTable) -> DataFrame:
-        counts = lake.silver(table, *table.grain).groupBy(*table.grain).count()
+        rows = spread(lake.silver(table, *table.grain), *(table.source.series or table.grain))
+        counts = rows.groupBy(*table.grain).count()
         return counts.select(
             F.lit(table.name).alias("table_name"), "count", any_null(table.grain).alias("has_null")
         )

@@ -46,6 +46,8 @@ class Source:
         landed_in: The Parquet table that holds the source, unless it only comes as CSV.
         is_export: Whether its files may have technical headers, which mapping sheets translate.
         business_names: What those sheets call a column, where that isn't its name here.
+        series: For a source that is read series by series, the part of the grain that names one.
+            A series is short, so one shuffle by it serves all steps.
     """
 
     name: str
@@ -54,6 +56,7 @@ class Source:
     landed_in: str | None = None
     is_export: bool = False
     business_names: Mapping[str, str] = field(default_factory=dict)
+    series: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -194,6 +197,7 @@ DEMAND_FORECAST_SNAPSHOT = Source(
     grain=(*_SERIES, "target_period", "snapshot_period"),
     landed_in="demand_forecast_snapshot",
     is_export=True,
+    series=tuple(_SERIES),
 )
 
 # Exchange rates and unit conversions.
