@@ -23,7 +23,7 @@ from stockstrata.gold.model import DATE_KEY
 from stockstrata.kpi.demand import PERIOD, monthly_rows
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import stack
-from stockstrata.operators.lookup import lookup
+from stockstrata.operators.sizing import task_count
 from stockstrata.operators.time_series import by_month
 from stockstrata.settings import REPORTING_DATE
 from stockstrata.silver import tables as silver
@@ -31,7 +31,8 @@ from stockstrata.silver import tables as silver
 REPORTED_LAGS = (3, 6)
 LONGEST_LAG = 12
 
-_CELL = ["material", "market", "target_date"]
+_SERIES = ["material", "market"]
+_CELL = [*_SERIES, "target_date"]
 
 
 def snapshot_lag() -> Column:
@@ -107,7 +108,7 @@ def accuracy_by_lag(
         .where(in_calendar("target_date", run_date) & F.col("lag_months").between(1, LONGEST_LAG))
     )
     sales = lake.silver(silver.DEMAND_ACTUAL, "material", "market", "period_date", "actual_qty")
-    cells = lookup(issues, sales.toDF(*_CELL, "actual_qty"), _CELL)
+    cells = _with_sales(issues, sales.where(in_calendar("period_date", run_date)))
     horizons = cells.groupBy(F.year("target_date").alias("year"), "lag_months").agg(
         F.count("*").alias("cell_count"),
         total("actual_qty").alias("actual_quantity"),
@@ -123,6 +124,14 @@ def accuracy_by_lag(
     )
 
 
+def _with_sales(issues: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add each issue's ``actual_qty``. Sales come by series, as the issues lie already."""
+    months = F.map_from_entries(F.collect_list(F.struct("period_date", "actual_qty")))
+    series = sales.repartition(task_count(issues), *_SERIES).groupBy(*_SERIES)
+    joined = issues.join(series.agg(months.alias("sold")).hint("shuffle_hash"), _SERIES, "left")
+    return joined.withColumn("actual_qty", F.try_element_at("sold", "target_date")).drop("sold")
+
+
 def forecast_stability(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -29,3 +29,8 @@ def shuffles(spark, small_landing, monkeypatch):
 def test_silver_grains_are_counted_in_bounded_tasks(shuffles):
     assert shuffles("silver_grain", "snapshot_period") == []
     assert sum(shuffles("silver_grain", "market")) == 3
+
+
+def test_issues_meet_their_sales_without_a_further_shuffle(shuffles):
+    assert shuffles("accuracy_by_lag", "target_date") == []
+    assert sorted(shuffles("accuracy_by_lag", "market")) == [False, True, True]
