@@ -13,6 +13,7 @@ from stockstrata.gold.facts import DEMAND_ACTUAL, INVENTORY
 from stockstrata.kpi.demand import PERIOD, monthly_rows
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import drill_across, stack
+from stockstrata.operators.sizing import spread
 from stockstrata.settings import REPORTING_DATE
 from stockstrata.supply.stock import month_end_balances
 
@@ -77,7 +78,8 @@ def inventory_turnover(
         "matnr", F.col("month").alias(PERIOD), "stock_qty", F.lit(1).alias("plants")
     )
     sales = monthly_rows(lake, DEMAND_ACTUAL).select("matnr", PERIOD, "actual_quantity")
-    months = drill_across(["matnr", PERIOD], balances, sales).where(F.col("plants") > 0)
+    both = spread(stack([balances, sales]), "matnr", PERIOD)
+    months = drill_across(["matnr", PERIOD], both).where(F.col("plants") > 0)
     years = months.groupBy("matnr", F.year(PERIOD).alias("year")).agg(
         F.count("*").alias("stock_months"),
         total("actual_quantity").alias("actual_quantity"),

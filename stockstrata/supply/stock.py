@@ -23,6 +23,7 @@ from stockstrata.lake import Lake
 from stockstrata.operators import time_series
 from stockstrata.operators.combine import drill_across
 from stockstrata.operators.lookup import lookup
+from stockstrata.operators.sizing import spread
 from stockstrata.settings import REPORTING_DATE
 from stockstrata.silver import tables as silver
 
@@ -43,16 +44,20 @@ def month_end_balances(lake: Lake) -> DataFrame:
     balance = F.col("total_stock_qty")
     previous = F.lag(balance).over(time_series.by_month(position, "month"))
     so_far = time_series.to_date(_MATERIAL_IN_PLANT, "month")
-    moved_months = (
+    history = (
         stock_history(lake)
         .dropna(subset=_MATERIAL_IN_PLANT)
         .withColumn("month", fiscal_month(*FISCAL_PERIOD))
         .where(in_calendar("month", lake.run_date))
-        .withColumn("change", balance - or_zero(previous))
+    )
+    changes = spread(history, *position).withColumn("change", balance - or_zero(previous))
+    totals = (
+        spread(changes, *_PLANT_MONTH)
         .groupBy(*_PLANT_MONTH)
         .agg(total("change").alias("change"), total(balance).alias("moved_qty"))
-        .withColumn("stock_qty", F.sum("change").over(so_far))
     )
+    by_plant = spread(totals, *_MATERIAL_IN_PLANT)
+    moved_months = by_plant.withColumn("stock_qty", F.sum("change").over(so_far))
     months = time_series.carry_forward(moved_months, _MATERIAL_IN_PLANT, "month", lake.run_date)
     carried = F.col("stock_qty") - or_zero(F.when(~F.col("is_carried"), F.col("moved_qty")))
     return months.select(*_PLANT_MONTH, "stock_qty", carried.alias("carried_qty"))

@@ -34,3 +34,7 @@ def test_silver_grains_are_counted_in_bounded_tasks(shuffles):
 def test_issues_meet_their_sales_without_a_further_shuffle(shuffles):
     assert shuffles("accuracy_by_lag", "target_date") == []
     assert sorted(shuffles("accuracy_by_lag", "market")) == [False, True, True]
+
+
+def test_stock_is_carried_forward_and_totalled_in_bounded_tasks(shuffles):
+    assert shuffles("inventory_turnover", "plant_code") == [True] * 3
