@@ -38,3 +38,7 @@ def test_issues_meet_their_sales_without_a_further_shuffle(shuffles):
 
 def test_stock_is_carried_forward_and_totalled_in_bounded_tasks(shuffles):
     assert shuffles("inventory_turnover", "plant_code") == [True] * 3
+
+
+def test_stability_shuffles_the_snapshots_once(shuffles):
+    assert shuffles("forecast_stability", "market") == [True]
