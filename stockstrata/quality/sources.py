@@ -11,6 +11,7 @@ from stockstrata.lake import Lake
 from stockstrata.operators import current
 from stockstrata.operators.combine import literal_rows, stack
 from stockstrata.operators.profile import summary_rows
+from stockstrata.operators.sizing import spread
 from stockstrata.settings import LOADED_AT
 from stockstrata.sources.definitions import (
     DEMAND_FORECAST_SNAPSHOT,
@@ -48,7 +49,7 @@ def _grains(raw: DataFrame, source: Source) -> DataFrame:
     # A hash passes over nulls, so their places go into it as well.
     digest = F.xxhash64(*content, *map(F.isnull, content))
     return (
-        raw.select(*source.cleaned(*source.grain), digest.alias("digest"))
+        spread(raw.select(*source.cleaned(*source.grain), digest.alias("digest")), *source.grain)
         .groupBy(*source.grain)
         .agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("conflicts"))
         .select(

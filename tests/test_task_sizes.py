@@ -42,3 +42,7 @@ def test_stock_is_carried_forward_and_totalled_in_bounded_tasks(shuffles):
 
 def test_stability_shuffles_the_snapshots_once(shuffles):
     assert shuffles("forecast_stability", "market") == [True]
+
+
+def test_source_grains_are_counted_in_bounded_tasks(shuffles):
+    assert shuffles("source_grain", "market") == [True] * 3
