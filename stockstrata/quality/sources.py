@@ -155,7 +155,7 @@ def snapshot_duplicates(
     raw = Lake(spark, landing_dir, warehouse_dir).raw(source)
     value = cleaning.number(F.col(current.VERSION)[forecast])
     return (
-        current.versions(raw, source, [forecast])
+        current.versions(current.by_series(raw, source), source, [forecast])
         .groupBy(*source.grain, value.alias("value"))
         .agg(F.count("*").alias("rows"), F.min(current.VERSION).alias(current.VERSION))
         .groupBy(*source.grain)

@@ -46,3 +46,7 @@ def test_stability_shuffles_the_snapshots_once(shuffles):
 
 def test_source_grains_are_counted_in_bounded_tasks(shuffles):
     assert shuffles("source_grain", "market") == [True] * 3
+
+
+def test_duplicates_are_found_with_one_shuffle(shuffles):
+    assert shuffles("snapshot_duplicates", "market") == [True]
