@@ -58,6 +58,7 @@ MONTH_END_STOCK = Fact(
     },
     control_measure="total_stock_qty",
     unknown_where={BATCH: "tabname = 'MARDH'"},
+    is_monthly=True,
     prices=fact_rows.moving_average_prices,
 )
 PURCHASE_ORDER = Fact(
@@ -90,6 +91,7 @@ DEMAND_ACTUAL = Fact(
     dimensions=(PRODUCT, CUSTOMER),
     measures=_typed(QUANTITY_TYPE, "actual_quantity", "net_actual_quantity", "actual_revenue"),
     control_measure="actual_quantity",
+    is_monthly=True,
 )
 DEMAND_FORECAST = Fact(
     "fact_demand_forecast",
@@ -98,6 +100,7 @@ DEMAND_FORECAST = Fact(
     dimensions=(PRODUCT, CUSTOMER),
     measures=_typed(QUANTITY_TYPE, "forecast_consensus", "forecast_ibp", "forecast_budget"),
     control_measure="forecast_consensus",
+    is_monthly=True,
 )
 FORECAST_SNAPSHOT = Fact(
     "fact_demand_forecast_snapshot",
@@ -106,6 +109,7 @@ FORECAST_SNAPSHOT = Fact(
     dimensions=(PRODUCT, CUSTOMER),
     measures={"forecast_consensus": QUANTITY_TYPE},
     control_measure="forecast_consensus",
+    is_monthly=True,
 )
 RELEASE_EXTERN = Fact(
     "fact_batch_release_extern",

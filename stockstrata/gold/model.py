@@ -93,6 +93,8 @@ class Fact:
         control_measure: The quantity whose total is compared across rebuilds and rewrites.
         unknown_where: For a dimension, an SQL condition on the rows that take its unknown member.
         has_one_date: Whether all rows share a date, so that writing needs no shuffle by date.
+        is_monthly: Whether the dates are months. They are few enough for each task of a large
+            build to write its own files of them, which spares the same shuffle.
         header: Returns the columns that rows share with all others of the same first column. Their
             keys are looked up there, once for all those rows.
         prices: Returns the ``price`` that values the stock which its other columns select.
@@ -107,6 +109,7 @@ class Fact:
     control_measure: str
     unknown_where: Mapping[Dimension, str] = field(default_factory=dict)
     has_one_date: bool = False
+    is_monthly: bool = False
     header: Callable[[Lake], DataFrame] | None = None
     prices: Callable[[Lake], DataFrame] | None = None
     shared_inputs: Mapping[SilverTable, Sequence[str]] = field(default_factory=dict)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockstrata.functions.measures import or_zero, total
 from stockstrata.gold.model import DATE_KEY, Dimension, Fact, dimensions_of
 from stockstrata.lake import Lake
+from stockstrata.operators.sizing import is_large
 from stockstrata.session import run_concurrently
 from stockstrata.silver.model import SilverTable
 from stockstrata.storage.staging import staged
@@ -44,12 +45,14 @@ def store_facts(lake: Lake, facts: Sequence[Fact]) -> None:
     def overwrite(fact: Fact) -> None:
         table = lake.warehouse.gold[fact.name]
         with _cleansed_once(lake, fact) as inputs:
-            if fact.has_one_date:
-                table.publish(table.stage(fact.build(inputs), DATE_KEY))
+            rows = fact.build(inputs)
+            if fact.has_one_date or (fact.is_monthly and is_large(rows)):
+                table.publish(table.stage(rows, DATE_KEY))
             else:
-                table.overwrite(fact.build(inputs), DATE_KEY)
+                table.overwrite(rows, DATE_KEY)
 
-    run_concurrently(lake.spark, overwrite, facts)
+    with lake.building():
+        run_concurrently(lake.spark, overwrite, facts)
 
 
 @contextmanager

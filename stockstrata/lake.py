@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable, Hashable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from typing import TYPE_CHECKING
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockstrata.functions.dates import instant_literal
 from stockstrata.operators.combine import literal_rows, stack
+from stockstrata.operators.sizing import sized_for
 from stockstrata.settings import LOADED_AT, MONTH_KEY, REPORTING_DATE
 from stockstrata.sources.definitions import Source, sources_within
 from stockstrata.sources.deliveries import is_extract, is_loadable
@@ -58,6 +60,10 @@ class Lake:
         self._plans: dict[Hashable, DataFrame] = {}
         self._mappings: dict[str, dict[str, str]] | None = None
 
+    def building(self) -> AbstractContextManager[None]:
+        """Size the tasks of the tables that are written inside the block by the landing area."""
+        return sized_for(self.spark, self.landing.stored_bytes)
+
     def loaded_before(self, cutoff: datetime) -> Lake:
         """Return a view whose raw and silver tables know only the loads before a point in time."""
         return self._only_loads(F.col(LOADED_AT) < instant_literal(cutoff))

@@ -6,10 +6,16 @@ hash table. Spark's usual split of 128 MB would be gigabytes there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from stockstrata.session import default_settings
 
 # The stored bytes whose rows one task takes after a shuffle.
 TASK_BYTES = 4 << 20
+# The stored bytes that one task of a build reads, and can sort without spilling.
+SPLIT_BYTES = 16 << 20
 
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -21,6 +27,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Tell whether rows come from more files than one task of a build reads."""
+    return input_bytes(rows) > SPLIT_BYTES
+
+
 def task_count(rows: DataFrame) -> int:
     """Return over how many tasks to shuffle rows: at least one for each core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -33,3 +44,17 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Left to itself, Spark would first group each whole split in memory, and save almost no rows.
     """
     return rows.repartition(task_count(rows), *keys)
+
+
+def sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
+    """Fit splits, shuffles and compression to a large input, where the user has set none."""
+    if stored_bytes <= SPLIT_BYTES:
+        return nullcontext()
+    tasks = max(stored_bytes // TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": str(SPLIT_BYTES // 64),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    return default_settings(spark, settings)

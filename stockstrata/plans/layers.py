@@ -47,7 +47,8 @@ def _overwrite_silver(lake: Lake, tables: Sequence[SilverTable]) -> None:
     def overwrite(table: SilverTable) -> None:
         lake.warehouse.silver[table.name].overwrite(table.build(lake.raw(table.source)))
 
-    run_concurrently(lake.spark, overwrite, tables)
+    with lake.building():
+        run_concurrently(lake.spark, overwrite, tables)
 
 
 def build_silver(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockstrata.sources.csv_folders import CsvFolders
-from stockstrata.sources.definitions import Source
+from stockstrata.sources.definitions import LANDED_TABLES, Source
 from stockstrata.sources.deliveries import (
     FOLDERS,
     PACKED_SCHEMA,
@@ -72,6 +73,13 @@ class Landing:
             self._deliveries = MixedDeliveries(*forms)
         return self._deliveries
 
+    @cached_property
+    def stored_bytes(self) -> int:
+        """The size of the landed tables and the delivered files."""
+        tables = [PACKED_TABLE, *(table.name for table in LANDED_TABLES)]
+        paths = [*map(self._table, tables), *(self.path / name for name in FOLDERS)]
+        return sum(path.size() for path in paths if path.exists())
+
     def fingerprint(self) -> str:
         """Return a digest that changes whenever a file is added, replaced or removed."""
         digests = (sha256(repr(entry).encode()).digest() for entry in self.path.walk())
