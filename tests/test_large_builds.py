@@ -48,3 +48,8 @@ def test_a_monthly_fact_is_written_without_a_shuffle_by_date(lake, writes):
     plan, split = writes[fact.name]
     assert "REBALANCE" not in plan and split == "1024"
     assert lake.spark.conf.get(SPLIT, None) is None
+
+
+def test_dimensions_read_raw_rows_in_small_splits(lake, writes):
+    store.store_missing(lake, facts.DEMAND_ACTUAL.dimensions)
+    assert [split for _, split in writes.values()] == ["1024"] * 2
