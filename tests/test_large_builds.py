@@ -53,3 +53,9 @@ def test_a_monthly_fact_is_written_without_a_shuffle_by_date(lake, writes):
 def test_dimensions_read_raw_rows_in_small_splits(lake, writes):
     store.store_missing(lake, facts.DEMAND_ACTUAL.dimensions)
     assert [split for _, split in writes.values()] == ["1024"] * 2
+
+
+def test_missing_tables_of_a_large_input_are_stored_densely(lake, writes):
+    store.store_missing(lake, [facts.DEMAND_ACTUAL])
+    files = [name for table in lake.warehouse.gold.tables() for name in table.read().inputFiles()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
