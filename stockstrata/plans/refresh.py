@@ -48,7 +48,8 @@ def full_refresh(
             logger.info("stage %s was finished before the stop", name)
             continue
         logger.info("running stage %s", name)
-        stage(lake)
+        with lake.building():
+            stage(lake)
         (journal / name).create_text("finished")
     return customer_scorecard(spark, landing_dir, str(lake.warehouse.path))
 

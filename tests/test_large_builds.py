@@ -7,6 +7,7 @@ import pytest
 from stockstrata import Lake
 from stockstrata.gold import facts, store
 from stockstrata.operators import sizing
+from stockstrata.plans import refresh
 from stockstrata.storage.table import Table
 from tests.comparison import plan_of, tuples_of
 
@@ -59,3 +60,11 @@ def test_missing_tables_of_a_large_input_are_stored_densely(lake, writes):
     store.store_missing(lake, [facts.DEMAND_ACTUAL])
     files = [name for table in lake.warehouse.gold.tables() for name in table.read().inputFiles()]
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_every_stage_of_a_refresh_reads_small_splits(spark, landing, writes, monkeypatch):
+    splits = []
+    noting = dict.fromkeys(refresh.STAGES, lambda _: splits.append(spark.conf.get(SPLIT, None)))
+    monkeypatch.setattr(refresh, "STAGES", noting)
+    refresh.full_refresh(spark, landing.dir)
+    assert splits == ["1024"] * len(noting)
