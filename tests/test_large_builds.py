@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from stockstrata import Lake
-from stockstrata.gold import facts, store
+from stockstrata.gold import facts, merging, store
 from stockstrata.operators import sizing
 from stockstrata.plans import refresh
 from stockstrata.storage.table import Table
 from tests.comparison import plan_of, tuples_of
+from tests.landing import utc
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -68,3 +69,22 @@ def test_every_stage_of_a_refresh_reads_small_splits(spark, landing, writes, mon
     monkeypatch.setattr(refresh, "STAGES", noting)
     refresh.full_refresh(spark, landing.dir)
     assert splits == ["1024"] * len(noting)
+
+
+def test_new_issues_are_added_once_without_shuffling_the_stored_ones(lake, landing, writes):
+    fact, cutoff = facts.FORECAST_SNAPSHOT, utc("2025-07-01")
+    landing.add("mara", {"matnr": "2"}, loaded="2025-08-01")
+    issues = issue("1", "202501", "5"), issue("1", "none", "9")
+    landing.add("demand_forecast_snapshot", *issues, loaded="2025-08-01")
+    expected, table = tuples_of(lake.fact(fact)), lake.warehouse.gold[fact.name]
+    store.store_fact(lake.loaded_before(cutoff), fact)
+    untouched = table.release().folders[20250301]
+
+    merging.merge_fact(lake, lake.loaded_since(cutoff), fact)
+    plan, _ = writes[fact.name]
+    assert "LeftAnti" not in plan and "REBALANCE" not in plan
+    assert tuples_of(table.read()) == expected
+
+    merging.merge_fact(lake, lake.loaded_since(cutoff), fact)
+    assert tuples_of(table.read()) == expected
+    assert table.release().folders[20250301] == untouched
