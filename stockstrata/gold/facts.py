@@ -29,6 +29,7 @@ _STOCK_POSITION = _typed(
 )
 _STOCK_FIGURES = _typed(QUANTITY_TYPE, *fact_rows.STOCK_FIGURES)
 _SERIES = _typed("string", "matnr", "customer_id")
+_SILVER_SERIES = ("material", "market")
 
 INVENTORY = Fact(
     "fact_inventory",
@@ -97,6 +98,7 @@ DEMAND_ACTUAL = Fact(
     measures=_typed(QUANTITY_TYPE, "actual_quantity", "net_actual_quantity", "actual_revenue"),
     control_measure="actual_quantity",
     is_monthly=True,
+    series_keys={silver.DEMAND_ACTUAL: _SILVER_SERIES},
 )
 DEMAND_FORECAST = Fact(
     "fact_demand_forecast",
@@ -106,6 +108,7 @@ DEMAND_FORECAST = Fact(
     measures=_typed(QUANTITY_TYPE, "forecast_consensus", "forecast_ibp", "forecast_budget"),
     control_measure="forecast_consensus",
     is_monthly=True,
+    series_keys={silver.DEMAND_FORECAST: _SILVER_SERIES},
 )
 FORECAST_SNAPSHOT = Fact(
     "fact_demand_forecast_snapshot",
@@ -115,6 +118,7 @@ FORECAST_SNAPSHOT = Fact(
     measures={"forecast_consensus": QUANTITY_TYPE},
     control_measure="forecast_consensus",
     is_monthly=True,
+    series_keys={silver.DEMAND_FORECAST_SNAPSHOT: _SILVER_SERIES},
 )
 RELEASE_EXTERN = Fact(
     "fact_batch_release_extern",

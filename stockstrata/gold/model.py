@@ -10,12 +10,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockstrata.functions.measures import or_zero
+from stockstrata.functions.cleaning import computed_once
+from stockstrata.functions.measures import any_null, or_zero
 from stockstrata.lake import Lake
 from stockstrata.operators.combine import literal_rows
 from stockstrata.operators.keys import with_surrogate_key
 from stockstrata.operators.lookup import lookup
-from stockstrata.operators.sizing import input_bytes, is_large
+from stockstrata.operators.sizing import fits_broadcast, input_bytes, is_large, task_count
 from stockstrata.settings import UNKNOWN_CODE, UNKNOWN_KEY
 from stockstrata.silver.model import CleansedTable, SilverTable
 
@@ -105,6 +106,8 @@ class Fact:
         price_keys: For each silver table behind the stock and its prices, those other columns
             under its own names. They must be part of its grain, and spread its rows evenly.
         shared_inputs: The silver columns that the fact and its dimensions read several times.
+        series_keys: For the silver table behind a fact of short series, the part of its grain that
+            names one. These are the natural keys of all the fact's dimensions.
     """
 
     name: str
@@ -120,6 +123,7 @@ class Fact:
     prices: Callable[[Lake], DataFrame] | None = None
     price_keys: Mapping[CleansedTable, Sequence[str]] = field(default_factory=dict)
     shared_inputs: Mapping[SilverTable, Sequence[str]] = field(default_factory=dict)
+    series_keys: Mapping[CleansedTable, Sequence[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> dict[str, str]:
@@ -148,6 +152,36 @@ class Fact:
             rows = rows.withColumn(STOCK_VALUE, F.try_multiply("total_stock_qty", or_zero("price")))
         return rows.select(*self.schema)
 
+    def build_whole(self, lake: Lake) -> DataFrame:
+        """Return the same rows as ``build``, planned for a reader that takes all of them.
+
+        Large raw series are shuffled at most once. Otherwise it would take one shuffle to find
+        their current rows, and another for each dimension that is too large to broadcast.
+        """
+        raw = [lake.raw(table.source) for table in self.series_keys if lake.derives(table)]
+        if not is_large(*raw):
+            return self.build(lake)
+        large = [each for each in self.dimensions if not fits_broadcast(lake.dimension(each))]
+        if len(large) <= 1 and all(table.keep_repeats for table in self.series_keys):
+            return self.build(lake)
+        rows = self.rows(lake.aligned(self.series_keys))
+        keyed = self._keyed_by_series(rows, lake) if large else self.with_keys(rows, lake)
+        return keyed.select(*self.schema)
+
+    def _keyed_by_series(self, rows: DataFrame, lake: Lake) -> DataFrame:
+        """Look up the keys once for each series, and bring them to rows that lie by series.
+
+        A row with a null code would join no series, but still needs the keys of its other codes.
+        """
+        names = [name for dimension in self.dimensions for name in dimension.natural_key]
+        named, unnamed = rows.where(~any_null(names)), rows.where(any_null(names))
+        # Spark reads one shuffle twice only if both readers take the same columns from it.
+        others = computed_once([F.col(name) for name in rows.columns if name not in names])
+        series = named.select(*names, others).select(*names).distinct()
+        keys = self.with_keys(series, lake).repartition(task_count(rows), *names)
+        keyed = named.join(keys.hint("shuffle_hash"), names, "left")
+        return keyed.unionByName(self.with_keys(unnamed, lake))
+
     def _priced_rows(self, lake: Lake) -> DataFrame:
         """Return the stock with its ``price``. Large raw tables meet where they are cleansed."""
         raw = [lake.raw(table.source) for table in self.price_keys if lake.derives(table)]

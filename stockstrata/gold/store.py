@@ -46,7 +46,7 @@ def store_facts(lake: Lake, facts: Sequence[Fact]) -> None:
     def overwrite(fact: Fact) -> None:
         table = lake.warehouse.gold[fact.name]
         with _cleansed_once(lake, [fact]) as inputs:
-            rows = fact.build(inputs)
+            rows = fact.build_whole(inputs)
             if fact.has_one_date or (fact.is_monthly and is_large(rows)):
                 table.publish(table.stage(rows, DATE_KEY))
             else:

@@ -16,6 +16,9 @@ from stockstrata.session import default_settings
 TASK_BYTES = 4 << 20
 # The stored bytes that one task of a build reads, and can sort without spilling.
 SPLIT_BYTES = 16 << 20
+# The shuffled bytes up to which adaptive execution merges the tasks of a build. Its usual 64 MB
+# hold millions of rows, which spill once in the sort of a join and again in that of the write.
+MERGED_BYTES = 8 << 20
 
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -32,6 +35,12 @@ def is_large(*rows: DataFrame) -> bool:
     return sum(map(input_bytes, rows)) > SPLIT_BYTES
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the files behind rows are within the session's limit for a broadcast join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def task_count(rows: DataFrame) -> int:
     """Return over how many tasks to shuffle rows: at least one for each core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -55,6 +64,8 @@ def sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[
         "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
         "spark.sql.files.openCostInBytes": str(SPLIT_BYTES // 64),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(MERGED_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * MERGED_BYTES),
         "spark.sql.parquet.compression.codec": "zstd",
     }
     return default_settings(spark, settings)

@@ -66,6 +66,15 @@ def test_missing_tables_of_a_large_input_are_stored_densely(lake, writes):
     assert files and all(name.endswith(".zstd.parquet") for name in files)
 
 
+def test_a_large_build_does_not_merge_its_tasks_until_they_spill(lake, writes, sql_settings):
+    # Only the size then limits merging, as with an input that is large enough for every core.
+    sql_settings({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    with lake.building():
+        rows = lake.spark.range(2_000_000).selectExpr("xxhash64(id) AS key").repartition("key")
+        assert rows.rdd.getNumPartitions() > 1
+    assert lake.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
 def test_every_stage_of_a_refresh_reads_small_splits(spark, landing, writes, monkeypatch):
     splits = []
     noting = dict.fromkeys(refresh.STAGES, lambda _: splits.append(spark.conf.get(SPLIT, None)))
@@ -93,6 +102,53 @@ def test_new_issues_are_added_once_without_shuffling_the_stored_ones(lake, landi
     assert table.release().folders[20250301] == untouched
 
 
+DEMAND_FACTS = (
+    *(facts.DEMAND_ACTUAL, facts.DEMAND_FORECAST, facts.FORECAST_SNAPSHOT),
+    variants.with_unknown_members(facts.DEMAND_FORECAST),
+)
+
+
+@pytest.fixture
+def demand_lake(lake, landing) -> Lake:
+    """Made-up series with repeats, corrections, and codes that are respelled, unknown or null."""
+    first = {"material": "1", "market": "DE"}
+    materials = [{"material": code} for code in (" 001", "9", None)]
+    markets = [{"market": code} for code in ("DE ", "UNKNOWN", "", None)]
+    series = [first | other for other in ({}, {}, *materials, *markets, dict.fromkeys(first))]
+    for table, periods, figure in (
+        ("demand_actual", ["period"], "actual_qty"),
+        ("demand_forecast", ["period"], "consensus_demand"),
+        ("demand_forecast_snapshot", ["target_period", "snapshot_period"], "consensus_forecast"),
+    ):
+        months = [dict.fromkeys(periods, month) | {figure: "2"} for month in ("202502", "none")]
+        landing.add(table, *(each | month for each in series for month in months))
+        landing.add(table, first | months[0] | {figure: "3"}, loaded="2025-07-01")
+    store.store_missing(lake, facts.DEMAND_ACTUAL.dimensions)
+    return lake
+
+
+@pytest.mark.parametrize("fact", DEMAND_FACTS, ids=lambda fact: fact.name)
+def test_series_move_once_to_meet_large_dimensions(demand_lake, writes, sql_settings, fact):
+    expected = tuples_of(demand_lake.fact(fact))
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert tuples_of(store.store_fact(demand_lake, fact)) == expected
+
+    sql_settings({"spark.sql.adaptive.enabled": "false"})
+    store.store_fact(demand_lake, fact)
+    # The steps after this join are those of the rows with a null code.
+    steps = writes[fact.name][0].partition(") ShuffledHashJoin")[0]
+    shuffled = re.findall(r"\) Exchange\nInput (.*(?:date_key|_qty|consensus|version).*)", steps)
+    assert len(shuffled) == 1 and "date_key" not in shuffled[0]
+
+
+def test_plans_are_shuffled_before_their_versions_are_packed(demand_lake, writes):
+    fact = facts.DEMAND_FORECAST
+    expected = tuples_of(demand_lake.fact(fact))
+    assert tuples_of(store.store_fact(demand_lake, fact)) == expected
+    (shuffled,) = re.findall(r"\) Exchange\nInput (.*(?:budget|version).*)", writes[fact.name][0])
+    assert "ingestion_ts" in shuffled
+
+
 @pytest.fixture
 def stock_lake(spark, landing, warehouse_dir) -> Lake:
     """A made-up stock history with repeats, corrections, and keys in several spellings or none."""
